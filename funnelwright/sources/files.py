@@ -1,0 +1,48 @@
+"""File operations through Hadoop's file system, so that they work wherever Spark can read and write."""
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def follow_files(spark: SparkSession) -> DataStreamReader:
+    """A reader for files that appear in a folder.
+
+    By default Spark skips a file that is over a week older than the newest it has seen, which would lose an
+    old export that is moved in late.
+    """
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+class Files:
+    """The file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualify(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def depth(self, path: str) -> int:
+        """How many levels below the root of the file system a path lies."""
+        return self._system.makeQualified(self._path(path)).depth()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def glob(self, pattern: str) -> list[str]:
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return sorted(match.getPath().toString() for match in matches)
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def touch(self, path: str) -> None:
+        self._system.createNewFile(self._path(path))
+
+    def move(self, path: str, destination: str) -> None:
+        target = self._path(destination)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._path(path), target):
+            raise OSError(f"Could not move {path} to {destination}")

@@ -1,0 +1,165 @@
+"""Parquet tables whose writes either happen completely or not at all.
+
+Overwriting a Parquet folder deletes the old files first, and appending to it cannot be repeated
+safely. So every write here goes to a new subfolder, named after its batch, and counts only once Spark
+has put its ``_SUCCESS`` marker there::
+
+    mart/0000000001-full-5c1e…/     the whole table as of batch 1
+    mart/0000000002-delta-90ab…/    rows that batch 2 added or replaced
+
+A stopped job leaves a folder without the marker, which readers ignore, and writing a finished batch
+again does nothing. Nothing is ever deleted. Each table expects one writer at a time.
+"""
+
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from funnelwright.operators.joins import join_null_safe
+from funnelwright.sources.files import Files
+
+FULL, DELTA = "full", "delta"
+
+
+class Write(NamedTuple):
+    batch: int
+    kind: str
+    path: str
+
+
+class StoredTable:
+    """A table that is replaced as a whole or appended to batch by batch."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._files = Files(spark, path)
+        self._schema: StructType | None = None
+
+    def exists(self) -> bool:
+        return bool(self._finished_writes())
+
+    def last_batch(self) -> int:
+        """The number of the newest finished batch. Batches count from 1, so a new table gives 0."""
+        return max((write.batch for write in self._finished_writes()), default=0)
+
+    def has_batch(self, batch: int) -> bool:
+        return batch <= self.last_batch()
+
+    def location(self) -> str:
+        """One path, a pattern if need be, under which any Parquet reader finds the stored rows."""
+        paths = [write.path for write in self._live_writes()]
+        if len(paths) == 1:
+            return paths[0]
+        return self.path + "/{" + ",".join(path.rpartition("/")[2] for path in paths) + "}"
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that a later full write has replaced, for whoever is in charge of retention."""
+        live = self._live_writes()
+        return [write.path for write in self._finished_writes() if write.batch < live[0].batch]
+
+    def read(self) -> DataFrame:
+        return self._rows(self._live_writes())
+
+    def read_before(self, batch: int) -> DataFrame | None:
+        """The table as ``batch`` found it, whether or not that has been written since; None if empty."""
+        earlier = [write for write in self._finished_writes() if write.batch < batch]
+        return self._rows(_since_last_full(earlier)) if earlier else None
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._scan([write for write in self._finished_writes() if write.batch == batch])
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        return self._scan([self._write(rows, self.last_batch() + 1, FULL)])
+
+    def replace_once(self, rows: DataFrame, batch: int) -> None:
+        if not self.has_batch(batch):
+            self._write(rows, batch, FULL)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        if not self.has_batch(batch):
+            self._write(rows, batch, DELTA)
+
+    def _write(self, rows: DataFrame, batch: int, kind: str) -> Write:
+        path = f"{self.path}/{batch:010d}-{kind}-{uuid.uuid4().hex}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self._schema = rows.schema
+        return Write(batch, kind, path)
+
+    def _finished_writes(self) -> list[Write]:
+        writes: dict[int, Write] = {}
+        for marker in self._files.glob(f"{self.path}/*-{{{FULL},{DELTA}}}-*/_SUCCESS"):
+            folder = marker.rpartition("/")[0]
+            batch, kind, _ = folder.rpartition("/")[2].split("-")
+            writes.setdefault(int(batch), Write(int(batch), kind, folder))
+        return list(writes.values())
+
+    def _live_writes(self) -> list[Write]:
+        writes = self._finished_writes()
+        if not writes:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return _since_last_full(writes)
+
+    def _rows(self, writes: list[Write]) -> DataFrame:
+        return self._scan(writes)
+
+    def _scan(self, writes: list[Write]) -> DataFrame:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(writes[-1].path).schema
+        return self.spark.read.schema(self._schema).parquet(*[write.path for write in writes])
+
+
+def _since_last_full(writes: list[Write]) -> list[Write]:
+    start = max((index for index, write in enumerate(writes) if write.kind == FULL), default=0)
+    return writes[start:]
+
+
+class KeyedTable(StoredTable):
+    """A table in which each batch replaces all rows of the keys it names. Null is a key like any other.
+
+    An upsert writes only those rows, and reading picks each key's newest batch. Once ``compact_after``
+    folders have piled up, the next upsert writes the table out in full, which keeps reading cheap.
+    """
+
+    _BATCH = "written_in_batch"
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16) -> None:
+        super().__init__(spark, path)
+        self.key = list(key)
+        self._compact_after = compact_after
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        if self.has_batch(batch):
+            return
+        rows = rows.withColumn(self._BATCH, F.lit(batch).cast("long"))
+        stored = _since_last_full(self._finished_writes())
+        if len(stored) >= self._compact_after:
+            self._write(self._newest(rows.unionByName(self._scan(stored))), batch, FULL)
+        else:
+            self._write(rows, batch, DELTA if stored else FULL)
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame | None:
+        """The rows that batch ``before`` found under the keys of ``wanted``; None if it found no table."""
+        earlier = [write for write in self._finished_writes() if write.batch < before]
+        if not earlier:
+            return None
+        stored = self._scan(_since_last_full(earlier))
+        found = join_null_safe(stored, wanted.select(*self.key).distinct(), self.key, "left_semi")
+        return (self._newest(found) if len(earlier) > 1 else found).drop(self._BATCH)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        return super().read_batch(batch).where(F.col(self._BATCH) == batch).drop(self._BATCH)
+
+    def _rows(self, writes: list[Write]) -> DataFrame:
+        rows = self._scan(writes)
+        return (self._newest(rows) if len(writes) > 1 else rows).drop(self._BATCH)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(self._BATCH)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

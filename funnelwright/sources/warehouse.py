@@ -1,0 +1,65 @@
+"""The place that jobs write to, divided into layers."""
+
+from collections.abc import Sequence
+from enum import StrEnum
+
+from pyspark.sql import DataFrame, SparkSession
+
+from funnelwright.session import new_scratch_folder
+from funnelwright.sources.files import Files
+from funnelwright.sources.tables import KeyedTable, StoredTable
+
+NAMESPACE_SETTING = "spark.funnelwright.namespace"
+
+
+class Layer(StrEnum):
+    RAW = "raw"
+    STAGING = "staging"
+    MARTS = "marts"
+    QUARANTINE = "quarantine"
+    AUDIT = "audit"
+    MODELS = "models"
+    SAMPLE = "sample"
+    STATE = "state"
+
+
+class Warehouse:
+    """Tables under ``<root>/<layer>/<name>``, with views in the databases ``<namespace>_<layer>``.
+
+    The namespace is ``main`` unless ``spark.funnelwright.namespace`` says otherwise. Without a root, the
+    warehouse is a new scratch folder with the namespace ``scratch``, so a trial run disturbs nobody.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.namespace = spark.conf.get(NAMESPACE_SETTING, "main") if root else "scratch"
+        root = root or new_scratch_folder(spark, "warehouse")
+        self.files = Files(spark, root)
+        self.root = self.files.qualify(root)
+
+    def path(self, layer: Layer, *names: str) -> str:
+        return "/".join([self.root, layer, *names])
+
+    def table(self, layer: Layer, name: str) -> StoredTable:
+        return StoredTable(self.spark, self.path(layer, name))
+
+    def keyed_table(self, layer: Layer, name: str, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(layer, name), key)
+
+    def catalog_name(self, layer: Layer, name: str) -> str:
+        return f"{self.namespace}_{layer}.{name}"
+
+    def publish_view(self, layer: Layer, name: str, location: str, columns: Sequence[str] = ("*",)) -> None:
+        """Let SQL users select ``columns`` (SQL expressions) from the Parquet files at ``location``."""
+        view = self.catalog_name(layer, name)
+        folder = self.path(layer).replace("'", r"\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.partition('.')[0]} LOCATION '{folder}'")
+        files = location.replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM parquet.`{files}`")
+
+    def publish_mart(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a mart, then point its catalog name at the new files. Returns the stored rows."""
+        table = self.table(Layer.MARTS, name)
+        stored = table.replace(rows)
+        self.publish_view(Layer.MARTS, name, table.location())
+        return stored
