@@ -7,7 +7,8 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
-    return F.col(column) if isinstance(column, str) else column
+    """A column itself, or the one that a name or any other SQL expression stands for."""
+    return F.expr(column) if isinstance(column, str) else column
 
 
 def or_zero(column: ColumnOrName) -> Column:

@@ -57,6 +57,10 @@ class Period:
         """How many calendar months the period touches."""
         return (self.last_day.year - self.first_day.year) * 12 + self.last_day.month - self.first_day.month + 1
 
+    def month_starts(self) -> list[date]:
+        first = self.first_day.year * 12 + self.first_day.month - 1
+        return [date(month // 12, month % 12 + 1, 1) for month in range(first, first + self.month_count)]
+
     def month_index(self, day: ColumnOrName) -> Column:
         """The position of a day's month in the period, from 0."""
         return (F.year(day) - self.first_day.year) * 12 + F.month(day) - self.first_day.month

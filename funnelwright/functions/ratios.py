@@ -21,7 +21,7 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int | None
 
     Money is summed exactly as a decimal and becomes a double only here, at the division.
     """
-    quotient = F.try_divide(as_column(numerator).cast("double"), denominator)
+    quotient = F.try_divide(as_column(numerator).cast("double"), as_column(denominator))
     return quotient if places is None else round_scaled(quotient, places)
 
 

@@ -26,9 +26,9 @@ _WEEKLY_MART_NAMES = {
 
 def _quality_counts() -> list[Column]:
     return [
-        F.count_if("insurance_accepted").alias("insurance_accepting"),
-        F.count_if("active_6m").alias("retained_6m"),
-        F.count_if(F.col("insurance_accepted") & F.col("active_6m")).alias("retained_and_insurance"),
+        F.expr("count_if(insurance_accepted) AS insurance_accepting"),
+        F.expr("count_if(active_6m) AS retained_6m"),
+        F.expr("count_if(insurance_accepted AND active_6m) AS retained_and_insurance"),
     ]
 
 

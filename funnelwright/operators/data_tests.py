@@ -1,12 +1,11 @@
 """Runs the data tests that ``sources.declarations`` attaches to source columns, and finds the rows behind
 their failures. Tests see raw text: case and white space matter, and empty text is a value."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.functions.columns import or_zero
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.skew import HotKeys, lookup
 from funnelwright.sources.declarations import (
@@ -19,13 +18,9 @@ from funnelwright.sources.declarations import (
 )
 
 
-def value_counts(raw: DataFrame, column: str) -> DataFrame:
-    """The ``row_count`` of every non-null value of a column."""
-    return raw.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
-
-
 def unaccepted_values(raw: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
-    return value_counts(raw, column).where(~F.col(column).isin(*accepted))
+    """The ``row_count`` of every non-null value of a column that is not among the accepted ones."""
+    return raw.where(~F.col(column).isin(*accepted)).groupBy(column).agg(F.count("*").alias("row_count"))
 
 
 def duplicate_ids(raw: DataFrame, source: Source) -> DataFrame:
@@ -45,13 +40,9 @@ def duplicate_ids(raw: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def _required_columns(source: Source) -> list[str]:
-    return [field.name for field in source.fields if NotNull() in field.tests]
-
-
 def null_violations(raw: DataFrame, source: Source) -> DataFrame:
     """Each row once per column that is declared ``NotNull`` and holds null."""
-    required = _required_columns(source)
+    required = [field.name for field in source.fields if NotNull() in field.tests]
     null_columns = F.array_compact(F.array(*[F.when(F.col(column).isNull(), column) for column in required]))
     return raw.where(" OR ".join(f"{column} IS NULL" for column in required)).select(
         F.explode(null_columns).alias("column_name"), F.col(source.id_column).alias("record_id"), "loaded_at"
@@ -69,48 +60,47 @@ def orphans(raw: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
     return lookup(linked, parent_ids, HotKeys.find(linked, column), "left_anti").select(*raw.columns)
 
 
-def _outcome(source: Source, column: str, test: DataTest, failures: Column) -> Column:
-    return F.struct(
-        F.lit(source.name).alias("source_table"),
-        F.lit(column).alias("column_name"),
-        F.lit(test.name).alias("test_name"),
-        failures.alias("failures"),
-    )
-
-
-def _measurements(source: Source, tables: Mapping[Source, DataFrame]) -> Iterator[tuple[DataFrame, list[Column]]]:
-    """The source's tests as rows to aggregate, each with the outcomes to compute over them."""
-    raw = tables[source]
-    if required := _required_columns(source):
-        yield raw, [_outcome(source, column, NotNull(), F.count_if(F.isnull(column))) for column in required]
-    for field in source.fields:
-        for test in field.tests:
-            match test:
-                case NotNull():
-                    continue
-                case Unique():
-                    rows, failures = value_counts(raw, field.name), F.count_if(F.col("row_count") > 1)
-                case AcceptedValues(values):
-                    rows, failures = unaccepted_values(raw, field.name, values), F.count("*")
-                case Relationship(parent):
-                    parent_ids = known_ids(tables[parent], parent, field.name)
-                    rows = value_counts(raw, field.name).join(parent_ids, field.name, "left_anti")
-                    failures = or_zero(F.sum("row_count"))
-                case _:
-                    raise TypeError(f"Unknown data test {test!r} on {source.name}.{field.name}")
-            yield rows, [_outcome(source, field.name, test, failures)]
+def _evidence(test: DataTest, values: DataFrame, tables: Mapping[Source, DataFrame]) -> tuple[DataFrame, str]:
+    """The rows of a column (``value``) that a test has to look at, and the SQL that turns a value's count of
+    ``rows`` and of ``parent_rows`` into its number of failures."""
+    match test:
+        case NotNull():
+            return values.where("value IS NULL"), "rows"
+        case Unique():
+            return values.where("value IS NOT NULL"), "if(rows > 1, 1, 0)"
+        case AcceptedValues(accepted):
+            return values.where(~F.col("value").isin(*accepted)), "1"
+        case Relationship(parent):
+            parent_ids = tables[parent].selectExpr(f"{parent.id_column} AS value", "true AS is_parent")
+            return values.unionByName(parent_ids).where("value IS NOT NULL"), "if(parent_rows = 0, rows, 0)"
+    raise TypeError(f"Unknown data test {test!r}")
 
 
 def run_declared_tests(tables: Mapping[Source, DataFrame]) -> DataFrame:
     """One row per declared test with its number of ``failures`` and its ``status``, ``pass`` or ``fail``.
 
     Failures are offending values for ``unique`` and ``accepted_values``, and offending rows for the others.
+    All tests share one count of values, so adding a test adds no shuffle.
     """
-    outcomes = union_all(
-        rows.agg(F.array(*outcomes).alias("outcomes"))
-        for source in tables
-        for rows, outcomes in _measurements(source, tables)
+    declared = [(source, field.name, test) for source in tables for field in source.fields for test in field.tests]
+    evidence, verdicts, names = [], [], []
+    for number, (source, column, test) in enumerate(declared):
+        values = tables[source].selectExpr(f"{column} AS value", "false AS is_parent")
+        rows, failures = _evidence(test, values, tables)
+        evidence.append(rows.withColumn("test", F.lit(number)))
+        verdicts.append(f"WHEN {number} THEN {failures}")
+        names.append(f"({number}, '{source.name}', '{column}', '{test.name}')")
+    found = (
+        union_all(evidence)
+        .groupBy("test", "value")
+        .agg(F.expr("count_if(NOT is_parent) AS rows"), F.expr("count_if(is_parent) AS parent_rows"))
+        .groupBy("test")
+        .agg(F.expr(f"sum(CASE test {' '.join(verdicts)} END) AS failures"))
     )
-    return outcomes.select(F.inline("outcomes")).withColumn(
-        "status", F.when(F.col("failures") == 0, "pass").otherwise("fail")
+    every_test = found.sparkSession.sql(f"VALUES {', '.join(names)} AS t(test, source_table, column_name, test_name)")
+    return (
+        every_test.join(found, "test", "left")
+        .fillna(0)
+        .drop("test")
+        .withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
     )

@@ -20,7 +20,7 @@ def with_request_flag(events: DataFrame) -> DataFrame:
 def funnel_events(sessions: DataFrame, contacts: DataFrame) -> DataFrame:
     """Every session row beside each request that names it, or once with nulls if none does."""
     requests = contacts.select("session_id", *REQUEST_COLUMNS).where(F.col("session_id").isNotNull())
-    hot = [HotKeys.find(side, "session_id") for side in (sessions, requests)]
+    hot = HotKeys.find_each((sessions, "session_id"), (requests, "session_id"))
     return with_request_flag(left_join_many(sessions, requests, *hot))
 
 

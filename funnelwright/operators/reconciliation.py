@@ -82,13 +82,15 @@ def reconcile_contacts(contacts: DataFrame, sessions: DataFrame) -> DataFrame:
 def audit_contact_links(contacts: DataFrame, sessions: DataFrame, signups: DataFrame) -> DataFrame:
     """Each request once per ``problem`` with its session, its therapist or the order of their dates."""
     requests = contacts.select("request_id", "therapist_id", "session_id", "request_date")
-    hot_sessions = HotKeys.find(requests, "session_id")
+    much_requested, hot_therapists, much_repeated = HotKeys.find_each(
+        (requests, "session_id"), (requests, "therapist_id"), (sessions, "session_id")
+    )
 
     # Most sessions have no request, so they are dropped before anything is worked out per session.
     named = lookup(
         sessions.select("session_id", "therapist_id", "session_date"),
         requests.select("session_id").distinct(),
-        HotKeys.find(sessions, "session_id"),
+        much_repeated,
         "left_semi",
     )
     visits = named.groupBy("session_id", "therapist_id").agg(F.min("session_date").alias("began"))
@@ -98,9 +100,9 @@ def audit_contact_links(contacts: DataFrame, sessions: DataFrame, signups: DataF
     visited = visits.select("session_id", "therapist_id", F.lit(True).alias("was_visited"))
     signed_up = signups.select("therapist_id", F.lit(True).alias("signed_up")).distinct()
 
-    linked = lookup(requests, signed_up, HotKeys.find(requests, "therapist_id"))
-    linked = lookup(linked, session_facts, hot_sessions)
-    linked = lookup(linked, visited, hot_sessions, also_on=["therapist_id"])
+    linked = lookup(requests, signed_up, hot_therapists)
+    linked = lookup(linked, session_facts, much_requested)
+    linked = lookup(linked, visited, much_requested, also_on=["therapist_id"])
     problems = {
         "missing_session_id": "session_id IS NULL",
         "unknown_session": "session_id IS NOT NULL AND therapists_visited IS NULL",

@@ -11,10 +11,13 @@ and a table without hot keys gets the plain join.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.session import run_together
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 SLICES_PER_PARTITION = 4
@@ -38,14 +41,19 @@ class HotKeys:
             rows.select(column)
             .sample(SAMPLE_FRACTION, seed=0)
             .rollup(column)
-            .agg(F.count("*").alias("rows"), F.grouping(column).alias("is_total"))
-            .where(F.col("rows") >= MIN_SAMPLED_ROWS)
-            .orderBy(F.desc("is_total"), F.desc("rows"))
+            .agg(F.expr("count(*) AS rows"), F.expr("grouping_id() AS is_total"))
+            .where(f"rows >= {MIN_SAMPLED_ROWS}")
+            .orderBy("is_total", "rows", ascending=False)
             .take(1 + all_slices)
         )
         needed = {key[column]: math.ceil(all_slices * key.rows / largest[0].rows) for key in largest[1:]}
         return cls(column, {key: slices for key, slices in needed.items() if slices > 1})
 
+    @classmethod
+    def find_each(cls, *searches: tuple[DataFrame, str]) -> list["HotKeys"]:
+        """``find`` for several pairs of table and column at the same time."""
+        return run_together(searches[0][0].sparkSession, *[partial(cls.find, *search) for search in searches])
+
     def __bool__(self) -> bool:
         return bool(self.slices)
 

@@ -23,8 +23,8 @@ def _own_faults(source: Source) -> Column:
 
 
 def _with_links(raw: DataFrame, source: Source, parents: DataFrame, link: str) -> DataFrame:
-    marked = mark_current(raw, source, HotKeys.find(raw, source.id_column))
-    return lookup(marked, parents.select(link, F.lit(True).alias("is_linked")), HotKeys.find(raw, link))
+    hot_ids, hot_links = HotKeys.find_each((raw, source.id_column), (raw, link))
+    return lookup(mark_current(raw, source, hot_ids), parents.withColumn("is_linked", F.lit(True)), hot_links)
 
 
 def judge_sessions(raw_sessions: DataFrame, signups: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def judge_sessions(raw_sessions: DataFrame, signups: DataFrame) -> DataFrame:
 
 
 def judge_contacts(raw_contacts: DataFrame, valid_sessions: DataFrame) -> DataFrame:
-    """A valid request is the current row of its id, with a date and a valid session."""
+    """A valid request is the current row of its id, with a date and a valid session, whose ``channel`` it gets."""
     reason = _own_faults(CONTACTS).when(F.isnull("is_linked"), "no_valid_session")
-    linked = _with_links(raw_contacts, CONTACTS, valid_sessions, "session_id")
-    return linked.select(*raw_contacts.columns, reason.alias("reason"))
+    linked = _with_links(raw_contacts, CONTACTS, valid_sessions.select("session_id", "channel"), "session_id")
+    return linked.select(*raw_contacts.columns, "channel", reason.alias("reason"))

@@ -65,11 +65,19 @@ class EventArchive:
 
     def backfill(self, sessions: DataFrame, contacts: DataFrame, months: Period) -> None:
         """Rebuild every month that ``months`` touches, and leave the other folders as they are."""
+        before = self._files_of(months)
         self._replace_months(sessions.where(months.whole_months().contains("session_date")), contacts)
+        # Spark replaces only the months that it has rows for. One that has lost them all must be emptied.
+        for folder in {file.rpartition("/")[0] for file in before & self._files_of(months)}:
+            self.read().drop("session_month").limit(0).write.mode("overwrite").parquet(folder)
 
     def read(self) -> DataFrame:
         return self._warehouse.spark.read.schema(self.SCHEMA).parquet(self.path)
 
+    def _files_of(self, months: Period) -> set[str]:
+        names = ",".join(map(str, months.month_starts()))
+        return set(self._warehouse.files.glob(f"{self.path}/session_month={{{names}}}/part-*"))
+
     def _replace_months(self, sessions: DataFrame, contacts: DataFrame) -> None:
         events = funnel_events(sessions, contacts).withColumn("session_month", month_of("session_date"))
         # Rebalancing gives each month files of a sensible size, and splits a month too large for one task.

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.operators import changes
+from funnelwright.operators.staging import stage
 from funnelwright.plans.upkeep import CurrentSessions, CurrentSignups, IncrementalCac, IncrementalFunnel
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUP_CHANGES, SIGNUPS, SPEND
+from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUP_CHANGES, SIGNUPS, SPEND, Source
 from funnelwright.sources.deliveries import Deliveries
 from funnelwright.sources.warehouse import Layer, Warehouse
 
@@ -25,13 +26,17 @@ def sessions_merge_latest(
     return current.read()
 
 
+def _staged_delivery(data: Dataset, deliveries: Deliveries, number: int, *sources: Source) -> list[DataFrame]:
+    return [stage(deliveries.rows(data.raw(source), number), source) for source in sources]
+
+
 def cac_incremental_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, deliveries: Deliveries = DELIVERIES
 ) -> DataFrame:
     """Refresh the weekly cost mart delivery by delivery, rewriting only the weeks that each touches."""
     data, cac = Dataset(spark, data_dir), IncrementalCac(Warehouse(spark, target))
     for number in deliveries.numbers:
-        cac.apply(number, *[deliveries.rows(data.raw(source), number) for source in (SIGNUPS, SPEND)])
+        cac.apply(number, *_staged_delivery(data, deliveries, number, SIGNUPS, SPEND))
     return cac.mart.read()
 
 
@@ -41,7 +46,7 @@ def funnel_incremental_refresh(
     """Refresh the weekly funnel mart delivery by delivery, also when a request precedes its session."""
     data, funnel = Dataset(spark, data_dir), IncrementalFunnel(Warehouse(spark, target))
     for number in deliveries.numbers:
-        funnel.apply(number, *[deliveries.rows(data.raw(source), number) for source in (SESSIONS, CONTACTS)])
+        funnel.apply(number, *_staged_delivery(data, deliveries, number, SESSIONS, CONTACTS))
     return funnel.mart.read()
 
 

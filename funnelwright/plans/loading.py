@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelwright.operators.acquisition import channel_summary
 from funnelwright.plans.marts import build_models
@@ -16,44 +15,39 @@ from funnelwright.sources.tables import StoredTable
 from funnelwright.sources.warehouse import Layer, Warehouse
 
 
-class ParsedExports:
-    """CSV lines, parsed once and kept for the several tables that are filled from them."""
+def destinations(parsed: DataFrame, warehouse: Warehouse) -> list[tuple[StoredTable, DataFrame]]:
+    """The four raw tables and the quarantine, each with the parsed lines that belong in it."""
+    raw = [(warehouse.table(Layer.RAW, source.name), csv_exports.source_rows(parsed, source)) for source in SOURCES]
+    return [*raw, (warehouse.table(Layer.QUARANTINE, "rejected_lines"), csv_exports.rejected_lines(parsed))]
 
-    def __init__(self, lines: DataFrame) -> None:
-        self.headers = materialize(csv_exports.read_headers(lines), "csv-headers")
-        self.records = materialize(csv_exports.parse_records(lines, self.headers), "csv-records")
 
-    def destinations(self, warehouse: Warehouse) -> list[tuple[StoredTable, DataFrame]]:
-        """The four raw tables and the quarantine, each with the rows that belong in it."""
-        raw = [
-            (warehouse.table(Layer.RAW, source.name), csv_exports.source_rows(self.records, source))
-            for source in SOURCES
-        ]
-        return [*raw, (warehouse.table(Layer.QUARANTINE, "rejected_lines"), csv_exports.rejected_lines(self.records))]
-
-
-def load_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the raw tables and the rejected lines with what ``lines`` hold. Returns each line's fate."""
-    exports = ParsedExports(lines)
-    run_together(warehouse.spark, *[partial(table.replace, rows) for table, rows in exports.destinations(warehouse)])
-    return exports.records.select("file_name", "line_no", "source_table", "status", "field_values")
+def replace_raw_layer(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the raw tables and the rejected lines, parsing only once. Returns the fate of each data line."""
+    parsed = materialize(parsed, "csv-records")
+    run_together(warehouse.spark, *[partial(table.replace, rows) for table, rows in destinations(parsed, warehouse)])
+    return parsed.where("status IS NOT NULL").select("file_name", "line_no", "source_table", "status", "field_values")
 
 
 def load_source_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the CSV exports kept in the table ``csv_lines`` into the raw layer, quarantining bad lines."""
-    # The table does not say when its files arrived, so their rows get no arrival stamp.
-    lines = Dataset(spark, data_dir).raw(CSV_LINES).withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
-    return load_lines(lines, Warehouse(spark, target))
+    parsed = csv_exports.parse_line_table(Dataset(spark, data_dir).raw(CSV_LINES))
+    return replace_raw_layer(parsed, Warehouse(spark, target))
+
+
+def load_export_folder(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load a folder of CSV exports, ``<source name>/<file>``, into the raw layer, quarantining bad lines."""
+    parsed = csv_exports.parse_text(csv_exports.read_text(spark, data_dir))
+    return replace_raw_layer(parsed, Warehouse(spark, target))
 
 
 def files_to_channel_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Go from a folder of CSV exports to the channel summary: load, stage, build the marts and test.
 
-    ``data_dir`` holds the files as ``<source name>/<file>``. Failed tests are recorded and remove nothing.
-    Every step replaces its tables whole, so after a stop the job is simply started again.
+    Failed tests are recorded and remove nothing. Every step replaces its tables whole, so after a stop the
+    job is simply started again.
     """
     warehouse = Warehouse(spark, target)
-    load_lines(csv_exports.read_lines(spark, data_dir), warehouse)
+    replace_raw_layer(csv_exports.parse_text(csv_exports.read_text(spark, data_dir)), warehouse)
     loaded = Dataset(spark, warehouse.path(Layer.RAW))
     run_together(spark, partial(build_models, loaded, warehouse), partial(run_source_tests, loaded, warehouse))
     return channel_summary(loaded.signups, loaded.spend)

@@ -1,7 +1,7 @@
 """Jobs that test, profile and reconcile the sources."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ class SuiteResult(NamedTuple):
 def run_source_tests(data: Dataset, warehouse: Warehouse) -> SuiteResult:
     """Run every declared test, keep the results in the audit layer and say whether all passed."""
     outcomes = data_tests.run_declared_tests(data.raw_sources())
-    results = warehouse.table(Layer.AUDIT, "source_tests").replace(outcomes.repartition(1))
+    results = warehouse.table(Layer.AUDIT, "source_tests").replace(outcomes)
     failed = results.where("status = 'fail'").collect()
     for test in failed:
         log.info("%s fails on %s.%s: %d failures", test.test_name, test.source_table, test.column_name, test.failures)
@@ -37,11 +37,12 @@ def run_source_tests(data: Dataset, warehouse: Warehouse) -> SuiteResult:
 
 
 def _per_source(
-    data: Dataset, check: Callable[[DataFrame, Source], DataFrame], sources: Iterable[Source] = SOURCES
+    data: Dataset, check: Callable[[DataFrame, Source], DataFrame], sources: Collection[Source] = SOURCES
 ) -> DataFrame:
     """A check's findings in each raw source, labelled with their ``source_table``."""
     return union_all(
-        check(data.raw(source), source).select(F.lit(source.name).alias("source_table"), "*") for source in sources
+        check(raw, source).select(F.lit(source.name).alias("source_table"), "*")
+        for source, raw in data.raw_sources(sources).items()
     )
 
 

@@ -1,6 +1,6 @@
 """Tables that are kept up to date batch by batch, by scheduled jobs and by streams alike.
 
-Each has an ``apply`` method that takes a batch number, rising from 1, and that batch's new raw rows. Every
+Each has an ``apply`` method that takes a batch number, rising from 1, and that batch's new rows. Every
 write is tied to that number and reads the other tables as they were before it. So a batch can be applied
 again after a stop at any point: finished writes are skipped and the others come out the same.
 """
@@ -16,7 +16,7 @@ from funnelwright.operators.joins import join_null_safe, union_all
 from funnelwright.operators.staging import stage
 from funnelwright.operators.versions import current_rows
 from funnelwright.session import run_together
-from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUPS, SPEND
+from funnelwright.sources.declarations import SESSIONS
 from funnelwright.sources.tables import KeyedTable
 from funnelwright.sources.warehouse import Layer, Warehouse
 
@@ -74,7 +74,7 @@ class CurrentSignups:
 
 
 class IncrementalCac:
-    """The weekly cost mart. Its totals also hold the spend of weeks that have had no signup yet."""
+    """The weekly cost mart, from staged rows. Its totals also hold the spend of weeks that have had no signup yet."""
 
     KEY = ("channel", "signup_week")
 
@@ -85,13 +85,13 @@ class IncrementalCac:
     def apply(self, batch: int, signups: DataFrame, spend: DataFrame) -> None:
         if self.mart.has_batch(batch):
             return
-        increments = acquisition.channel_totals(stage(signups, SIGNUPS), stage(spend, SPEND), signup_week=week_of)
+        increments = acquisition.channel_totals(signups, spend, signup_week=week_of)
         touched = add_to_totals(self.totals, increments, batch).where("signups > 0")
         self.mart.upsert(acquisition.with_weekly_costs(touched).withColumn("last_delivery", F.lit(batch)), batch)
 
 
 class IncrementalFunnel:
-    """The weekly funnel mart, for sessions and requests that may arrive in either order, any time apart.
+    """The weekly funnel mart, from staged sessions and requests that may arrive in either order, any time apart.
 
     Of past batches it keeps only what a later match needs: each session's channel and each session id's
     requests per week.
@@ -109,7 +109,6 @@ class IncrementalFunnel:
     def apply(self, batch: int, sessions: DataFrame, contacts: DataFrame) -> None:
         if self.mart.has_batch(batch):
             return
-        sessions, contacts = stage(sessions, SESSIONS), stage(contacts, CONTACTS)
         run_together(
             self._spark,
             lambda: self.sessions.append(funnel.weighted_sessions(sessions, "channel"), batch),

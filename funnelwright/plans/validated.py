@@ -1,45 +1,59 @@
 """A funnel mart from clean rows only, with every other row accounted for in the quarantine."""
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.functions.periods import week_of
 from funnelwright.operators import funnel
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.staging import stage
 from funnelwright.operators.validation import judge_contacts, judge_sessions
-from funnelwright.session import materialize
+from funnelwright.session import materialize, run_together
 from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUPS, Source
 from funnelwright.sources.warehouse import Layer, Warehouse
 
 
-class RowsUnaccountedFor(RuntimeError):
+class RowsUnaccountedForError(RuntimeError):
     """The valid and the quarantined rows of a source don't add up to its input."""
 
 
-def check_balance(source: Source, parts: Mapping[str, DataFrame]) -> None:
-    """Raise unless the ``valid`` and ``quarantined`` parts have as many rows together as the ``input``."""
-    labelled = union_all(rows.select(F.lit(part).alias("part")) for part, rows in parts.items())
-    counts = dict.fromkeys(parts, 0) | dict(labelled.groupBy("part").count().collect())
-    if counts["valid"] + counts["quarantined"] != counts["input"]:
-        raise RowsUnaccountedFor(f"The rows of {source.name} don't add up: {counts}")
+def _valid(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NULL")
 
 
-def _keep_valid(judged: DataFrame, source: Source, data: Dataset, warehouse: Warehouse) -> DataFrame:
-    """Quarantine the rejected rows, make sure that none went missing and return the valid ones, typed."""
-    judged = materialize(judged, f"judged-{source.name}")
-    valid = judged.where("reason IS NULL")
+def quarantine_rejected(judged: DataFrame, source: Source, data: Dataset, warehouse: Warehouse) -> None:
+    """Store the rejected rows, and raise unless they and the valid ones are as many as the source has."""
     quarantine = warehouse.table(Layer.QUARANTINE, f"invalid_{source.name}")
-    quarantined = quarantine.replace(judged.where("reason IS NOT NULL"))
-    check_balance(source, {"input": data.raw(source), "valid": valid, "quarantined": quarantined})
-    return stage(valid, source)
+    parts = {
+        "input": data.raw(source),
+        "valid": _valid(judged),
+        "quarantined": quarantine.replace(judged.where("reason IS NOT NULL")),
+    }
+    labelled = union_all(rows.select(F.lit(part).alias("part")) for part, rows in parts.items())
+    counts = dict.fromkeys(parts, 0) | dict(labelled.groupBy("part").count().collect())
+    if counts["valid"] + counts["quarantined"] != counts["input"]:
+        raise RowsUnaccountedForError(f"The rows of {source.name} don't add up: {counts}")
 
 
 def validated_funnel_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the weekly funnel without repeats, orphans and undated rows, which go to the quarantine."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
-    sessions = _keep_valid(judge_sessions(data.raw(SESSIONS), data.raw(SIGNUPS)), SESSIONS, data, warehouse)
-    contacts = _keep_valid(judge_contacts(data.raw(CONTACTS), sessions), CONTACTS, data, warehouse)
-    return warehouse.publish_mart("mart_validated_funnel", funnel.weekly_conversion(sessions, contacts))
+    sessions = materialize(judge_sessions(data.raw(SESSIONS), data.raw(SIGNUPS)), "judged-sessions")
+    contacts = materialize(judge_contacts(data.raw(CONTACTS), _valid(sessions)), "judged-contacts")
+    run_together(
+        spark,
+        partial(quarantine_rejected, sessions, SESSIONS, data, warehouse),
+        partial(quarantine_rejected, contacts, CONTACTS, data, warehouse),
+    )
+    requests = stage(_valid(contacts), CONTACTS, "channel").select(
+        "channel",
+        week_of("request_date").alias("session_week"),
+        F.lit(1).alias("contact_requests"),
+        F.col("converted").cast("int").alias("booked_sessions"),
+    )
+    counts = funnel.sum_entries(funnel.session_entries(stage(_valid(sessions), SESSIONS)), requests)
+    mart = funnel.with_conversion_rates(counts.where("total_sessions > 0"))
+    return warehouse.publish_mart("mart_validated_funnel", mart)

@@ -9,6 +9,8 @@ are cut out with column expressions:
 * an empty field, quoted or not, is null, and nothing is trimmed;
 * a final carriage return and the header's byte order mark are not content;
 * the header names each of the source's columns exactly once, in any order, and may name others.
+
+Parsing yields one row per line. Data lines have a ``status``; headers and empty lines have none.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,155 +21,153 @@ from funnelwright.session import materialize
 from funnelwright.sources.declarations import SOURCES, Source
 from funnelwright.sources.files import Files, follow_files
 
-LOADED, MALFORMED, BAD_HEADER = "loaded", "malformed", "bad_header"
-
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below a folder: ``file_name``, ``line_no``, ``line_text``, ``loaded_at``.
-
-    The name is relative to the folder, and the arrival stamp is the file's modification time.
-    """
-    return number_lines(_with_origin(spark.read.text(folder, **_TEXT_OPTIONS), folder))
+def read_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files below a folder, for ``parse_text``."""
+    return _with_origin(spark.read.text(folder, **_TEXT_OPTIONS), folder)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of files as they appear below a folder. Pass each batch to ``number_lines``."""
+def follow_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of files as they appear below a folder. Each micro-batch is for ``parse_text``."""
     return _with_origin(follow_files(spark).text(folder, **_TEXT_OPTIONS), folder)
 
 
 def _with_origin(text: DataFrame, folder: str) -> DataFrame:
-    depth = Files(text.sparkSession, folder).depth(folder)
     return text.selectExpr(
         "_metadata.file_path",
-        f"{depth} AS folder_depth",
+        f"{Files(text.sparkSession, folder).depth(folder)} AS folder_depth",
         "_metadata.file_block_start",
         "CAST(_metadata.file_modification_time AS timestamp_ntz) AS loaded_at",
         "value AS line_text",
     )
 
 
-def _relative_file_name() -> Column:
-    segments = F.split(F.parse_url("file_path", F.lit("PATH")), "/")
-    below_folder = F.array_join(F.slice(segments, F.col("folder_depth") + 2, F.size(segments)), "/")
-    # The path is part of a URI, in which a plus sign stands for itself.
-    return F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B")))
+def parse_text(text: DataFrame) -> DataFrame:
+    """Parse the lines of real files. A file's modification time becomes the arrival stamp of its rows.
 
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give lines their file's name and their number in it.
-
-    Several tasks read one large file, a block each. They number their own lines, and the sizes of the
-    blocks before supply the offset, so no file has to pass through a single task.
+    Several tasks read one large file, a block each, and number their own lines. A summary of the blocks
+    tells each its offset and its file's header, so no file has to pass through a single task.
     """
     block = ["file_path", "folder_depth", "file_block_start"]
-    counted = materialize(text.withColumn("position", F.monotonically_increasing_id()), "csv-lines")
-    through_block = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    lines = materialize(text.withColumn("position", F.monotonically_increasing_id()), "csv-lines")
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+    below_folder = "regexp_replace(parse_url(file_path, 'PATH'), '^(/[^/]*){' || folder_depth || '}/', '')"
     blocks = (
-        counted.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .withColumns({"file_name": _relative_file_name(), "offset": through_block - F.col("last_position")})
-    )
-    line_no = F.col("position") + F.col("offset")
-    return counted.join(materialize(blocks, "csv-blocks"), block).select(
-        "file_name", line_no.alias("line_no"), "line_text", "loaded_at"
+        lines.groupBy(*block)
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("position").alias("last_position"),
+            F.min_by("line_text", "position").alias("first_line"),
+        )
+        .select(
+            *block,
+            # The path is part of a URI, in which a plus sign stands for itself.
+            F.expr(f"url_decode(replace({below_folder}, '+', '%2B')) AS file_name"),
+            (F.sum("lines").over(so_far) - F.col("last_position")).alias("offset"),
+            F.first("first_line").over(so_far).alias("header"),
+        )
     )
+    numbered = lines.join(materialize(_with_layout(blocks), "csv-blocks"), block)
+    return _parse(numbered.withColumn("line_no", F.expr("position + offset")))
 
 
-def _without_carriage_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def parse_line_table(lines: DataFrame) -> DataFrame:
+    """Parse files that are kept as a table of numbered lines. Their rows get no arrival stamp."""
+    headers = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header")
+    layouts = materialize(_with_layout(headers), "csv-headers")
+    with_layouts = lookup(lines, layouts, HotKeys.find(lines, "file_name"))
+    return _parse(with_layouts.withColumn("loaded_at", F.expr("CAST(NULL AS timestamp_ntz)")))
 
 
-def _split(text: Column) -> Column:
-    """The values of a line's fields, or null if its quoting is broken."""
+def _source_table() -> Column:
+    return F.substring_index("file_name", "/", 1)
 
-    def unquote(field: Column) -> Column:
-        inside = F.substr(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), F.transform(fields, unquote))
+def _fields(text: str) -> Column:
+    """The fields of a line, still quoted; null if the line breaks the quoting rule."""
+    return F.expr(
+        f"""CASE
+            WHEN NOT contains({text}, '"') THEN split({text}, ',')
+            WHEN {text} RLIKE r'{_RECORD}' THEN regexp_extract_all({text} || ',', r'({_FIELD}),')
+        END"""
+    )
 
 
-def _source_table() -> Column:
-    return F.substring_index("file_name", "/", 1)
+def _value_sql(field: str) -> str:
+    return f"""CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field}
+    END"""
 
 
-def read_headers(lines: DataFrame) -> DataFrame:
-    """The files with a usable header: their ``field_count`` and the ``positions`` of the source's columns."""
-    text = F.regexp_replace(_without_carriage_return(F.col("line_text")), _LEADING_BYTE_ORDER_MARK, "")
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Replace each file's ``header`` by its ``field_count`` and, if it is usable, the ``positions`` (from 0)
+    of the source's columns."""
     declared = F.coalesce(*[F.when(_source_table() == source.name, F.lit(source.columns)) for source in SOURCES])
-    names = F.col("names")
+    names_each_once = "forall(declared, wanted -> array_size(filter(names, name -> name = wanted)) = 1)"
+    positions = "transform(declared, wanted -> int(array_position(names, wanted)) - 1)"
     return (
-        lines.where("line_no = 1")
-        .select("file_name", _split(text).alias("names"), declared.alias("declared"))
-        .where(F.forall("declared", lambda column: F.array_size(F.filter(names, lambda name: name == column)) == 1))
-        .select(
-            "file_name",
-            F.array_size(names).alias("field_count"),
-            F.transform("declared", lambda column: F.array_position(names, column).cast("int")).alias("positions"),
-        )
+        files.withColumn("header", F.regexp_replace("header", r"\A\x{FEFF}|\r\z", ""))
+        .withColumns({"header": _fields("header"), "declared": declared})
+        .withColumn("names", F.expr(f"transform(header, field -> {_value_sql('field')})"))
+        .selectExpr("*", "array_size(names) AS field_count", f"if({names_each_once}, {positions}, NULL) AS positions")
+        .drop("header", "declared", "names")
     )
 
 
-def parse_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every non-empty data line with its ``source_table`` and ``status``.
-
-    A loaded line has ``field_values`` in the source's declared order; a rejected one has a ``reason``.
-    """
-    data_lines = lines.where((F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r"))
-    fields = F.col("fields")
-    reason = (
-        F.when(F.isnull("positions"), "the file has no header that names the columns of a source")
-        .when(fields.isNull(), "a field breaks the quoting rule")
-        .when(
-            F.array_size(fields) != F.col("field_count"),
-            F.format_string("%d fields where the header has %d", F.array_size(fields), "field_count"),
-        )
-    )
-    is_loaded = F.isnull("reason")
-    values = F.transform("positions", lambda position: F.nullif(F.element_at(fields, position), F.lit("")))
+def _parse(lines: DataFrame) -> DataFrame:
+    """Judge lines that carry their file's layout. A loaded line gets ``field_values`` in the source's
+    declared order, a rejected one a ``reason``."""
+    content = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    status = """CASE
+        WHEN line_no <= 1 OR content = '' THEN NULL
+        WHEN positions IS NULL THEN 'bad_header'
+        WHEN array_size(fields) = field_count THEN 'loaded'
+        ELSE 'malformed'
+    END"""
+    reason = """CASE
+        WHEN status = 'bad_header' THEN 'the file has no header that names the columns of a source'
+        WHEN status = 'malformed' AND fields IS NULL THEN 'a field breaks the quoting rule'
+        WHEN status = 'malformed' THEN array_size(fields) || ' fields where the header has ' || field_count
+    END"""
+    widest = max(len(source.columns) for source in SOURCES)
+    values = ", ".join(_value_sql(f"get(fields, get(positions, {index}))") for index in range(widest))
     return (
-        lookup(data_lines, headers, HotKeys.find(lines, "file_name"))
-        .withColumn("fields", _split(_without_carriage_return(F.col("line_text"))))
-        .withColumn("reason", reason)
-        .select(
-            *lines.columns,
-            _source_table().alias("source_table"),
-            F.when(is_loaded, LOADED).when(F.isnull("positions"), BAD_HEADER).otherwise(MALFORMED).alias("status"),
-            F.when(is_loaded, values).alias("field_values"),
-            "reason",
+        lines.withColumns({"content": F.expr(content), "source_table": _source_table()})
+        .withColumn("fields", _fields("content"))
+        .withColumn("status", F.expr(status))
+        .selectExpr(
+            "file_name",
+            "line_no",
+            "source_table",
+            "status",
+            f"if(status = 'loaded', slice(array({values}), 1, array_size(positions)), NULL) AS field_values",
+            "loaded_at",
+            "positions IS NOT NULL AS header_ok",
+            f"{reason} AS reason",
+            "if(status != 'loaded', line_text, NULL) AS line_text",
         )
     )
 
 
-def source_rows(records: DataFrame, source: Source) -> DataFrame:
-    """The loaded records of one source, under its declared schema."""
+def source_rows(parsed: DataFrame, source: Source) -> DataFrame:
+    """The loaded lines of one source, under its declared schema."""
     values = [f"field_values[{index}] AS {column}" for index, column in enumerate(source.columns)]
-    loaded = records.where((F.col("source_table") == source.name) & (F.col("status") == LOADED))
-    return loaded.selectExpr(*values, "loaded_at")
+    return parsed.where(f"source_table = '{source.name}' AND status = 'loaded'").selectExpr(*values, "loaded_at")
 
 
-def rejected_lines(records: DataFrame) -> DataFrame:
-    return records.where(F.col("status") != LOADED).select("file_name", "line_no", "line_text", "status", "reason")
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where("status != 'loaded'").select("file_name", "line_no", "line_text", "status", "reason")
 
 
-def manifest(lines: DataFrame, headers: DataFrame, records: DataFrame) -> DataFrame:
+def manifest(parsed: DataFrame) -> DataFrame:
     """One row per file: whether its header was usable, and how many lines were loaded and rejected."""
-    counts = records.groupBy("file_name").agg(
-        F.count_if(F.col("status") == LOADED).alias("loaded_lines"),
-        F.count_if(F.col("status") != LOADED).alias("rejected_lines"),
-    )
-    return (
-        lines.select("file_name")
-        .distinct()
-        .join(headers, "file_name", "left")
-        .select("file_name", _source_table().alias("source_table"), F.isnotnull("positions").alias("header_ok"))
-        .join(counts, "file_name", "left")
-        .fillna(0)
+    return parsed.groupBy("file_name", "source_table", "header_ok").agg(
+        F.expr("count_if(status = 'loaded') AS loaded_lines"), F.expr("count_if(status != 'loaded') AS rejected_lines")
     )

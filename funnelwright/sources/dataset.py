@@ -1,11 +1,13 @@
 """A folder of input tables, read under their declared schemas."""
 
-from functools import cached_property
+from collections.abc import Collection
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.operators.staging import stage
 from funnelwright.operators.versions import current_rows
+from funnelwright.session import run_together
 from funnelwright.sources.declarations import (
     CONTACTS,
     SESSIONS,
@@ -58,10 +60,12 @@ class Dataset:
         missing = [column for column in table.schema.names if column not in rows.columns]
         if missing:
             raise MissingColumnsError(f"{table.name} at {location} lacks the columns {', '.join(missing)}")
-        return rows.to(table.schema)
+        return rows if rows.schema == table.schema else rows.to(table.schema)
 
-    def raw_sources(self) -> dict[Source, DataFrame]:
-        return {source: self.raw(source) for source in SOURCES}
+    def raw_sources(self, sources: Collection[Source] = SOURCES) -> dict[Source, DataFrame]:
+        """Several sources, whose files are listed side by side."""
+        opened = run_together(self.spark, *[partial(self.raw, source) for source in sources])
+        return dict(zip(sources, opened, strict=True))
 
     def staged(self, source: Source) -> DataFrame:
         """Every row of a source, typed."""

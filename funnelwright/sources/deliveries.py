@@ -12,7 +12,7 @@ from funnelwright.operators.joins import union_all
 
 def loaded_before(moment: datetime) -> Column:
     # A datetime literal would be taken as an instant in the local time zone; the stamps have none.
-    return F.col("loaded_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"loaded_at < TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 @dataclass(frozen=True)
@@ -34,10 +34,9 @@ class Deliveries:
     def numbers(self) -> range:
         return range(1, len(self.cutoffs) + 2)
 
+    def number(self) -> Column:
+        """The delivery that a row belongs to. Rows without an arrival stamp come first."""
+        return sum((F.when(~loaded_before(cutoff), 1).otherwise(0) for cutoff in self.cutoffs), F.lit(1))
+
     def rows(self, table: DataFrame, number: int) -> DataFrame:
-        """The rows of a table that belong to one delivery."""
-        if number > 1:
-            table = table.where(~loaded_before(self.cutoffs[number - 2]))
-        if number <= len(self.cutoffs):
-            table = table.where(loaded_before(self.cutoffs[number - 1]) | F.isnull("loaded_at"))
-        return table
+        return table.where(self.number() == number)

@@ -67,8 +67,8 @@ class StoredTable:
 
     def read_before(self, batch: int) -> DataFrame | None:
         """The table as ``batch`` found it, whether or not that has been written since; None if empty."""
-        earlier = [write for write in self._finished_writes() if write.batch < batch]
-        return self._rows(_since_last_full(earlier)) if earlier else None
+        earlier = self._writes_before(batch)
+        return self._rows(earlier) if earlier else None
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -100,6 +100,9 @@ class StoredTable:
             writes.setdefault(int(batch), Write(int(batch), kind, folder))
         return list(writes.values())
 
+    def _writes_before(self, batch: int) -> list[Write]:
+        return _since_last_full([write for write in self._finished_writes() if write.batch < batch])
+
     def _live_writes(self) -> list[Write]:
         writes = self._finished_writes()
         if not writes:
@@ -132,33 +135,38 @@ class KeyedTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16) -> None:
         super().__init__(spark, path)
         self.key = list(key)
-        self._compact_after = compact_after
+        self._compact_after = max(compact_after, 2)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         if self.has_batch(batch):
             return
-        rows = rows.withColumn(self._BATCH, F.lit(batch).cast("long"))
-        stored = _since_last_full(self._finished_writes())
+        rows = rows.withColumn(self._BATCH, F.lit(batch))
+        stored = self._writes_before(batch)
         if len(stored) >= self._compact_after:
-            self._write(self._newest(rows.unionByName(self._scan(stored))), batch, FULL)
+            newer = self._newest(self._scan(stored[1:]).unionByName(rows))
+            self._write(self._overlay(self._scan(stored[:1]), newer), batch, FULL)
         else:
             self._write(rows, batch, DELTA if stored else FULL)
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame | None:
         """The rows that batch ``before`` found under the keys of ``wanted``; None if it found no table."""
-        earlier = [write for write in self._finished_writes() if write.batch < before]
-        if not earlier:
+        stored = self._writes_before(before)
+        if not stored:
             return None
-        stored = self._scan(_since_last_full(earlier))
-        found = join_null_safe(stored, wanted.select(*self.key).distinct(), self.key, "left_semi")
-        return (self._newest(found) if len(earlier) > 1 else found).drop(self._BATCH)
+        found = join_null_safe(self._scan(stored), wanted.select(*self.key).distinct(), self.key, "left_semi")
+        return (self._newest(found) if len(stored) > 1 else found).drop(self._BATCH)
 
     def read_batch(self, batch: int) -> DataFrame:
-        return super().read_batch(batch).where(F.col(self._BATCH) == batch).drop(self._BATCH)
+        return super().read_batch(batch).where(f"{self._BATCH} = {batch}").drop(self._BATCH)
 
     def _rows(self, writes: list[Write]) -> DataFrame:
-        rows = self._scan(writes)
-        return (self._newest(rows) if len(writes) > 1 else rows).drop(self._BATCH)
+        rows, deltas = self._scan(writes[:1]), writes[1:]
+        if deltas:
+            rows = self._overlay(rows, self._newest(self._scan(deltas)) if len(deltas) > 1 else self._scan(deltas))
+        return rows.drop(self._BATCH)
+
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return join_null_safe(older, newer.select(*self.key), self.key, "left_anti").unionByName(newer)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(self._BATCH)))

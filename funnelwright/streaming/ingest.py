@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from funnelwright.plans.loading import ParsedExports
-from funnelwright.session import run_together
+from funnelwright.plans.loading import destinations
+from funnelwright.session import materialize, run_together
 from funnelwright.sources import csv_exports
 from funnelwright.sources.warehouse import Layer, Warehouse
 from funnelwright.streaming.live_job import LiveJob, for_each_batch
@@ -28,7 +28,7 @@ class FileIngest(LiveJob):
         self.manifest = warehouse.table(Layer.AUDIT, "file_manifest")
 
     def open_streams(self, landing: str) -> list[DataFrame]:
-        return [csv_exports.stream_lines(self.spark, landing)]
+        return [csv_exports.follow_text(self.spark, landing)]
 
     def writers(self, text: DataFrame) -> dict[str, DataStreamWriter]:
         return {"files": for_each_batch(self.apply, text)}
@@ -36,11 +36,10 @@ class FileIngest(LiveJob):
     def apply(self, batch: int, text: DataFrame) -> None:
         if self.manifest.has_batch(batch):
             return
-        lines = csv_exports.number_lines(text)
-        exports = ParsedExports(lines)
-        appends = [partial(table.append, rows, batch) for table, rows in exports.destinations(self.warehouse)]
+        parsed = materialize(csv_exports.parse_text(text), "csv-records")
+        appends = [partial(table.append, rows, batch) for table, rows in destinations(parsed, self.warehouse)]
         run_together(self.spark, *appends)
-        self.manifest.append(csv_exports.manifest(lines, exports.headers, exports.records), batch)
+        self.manifest.append(csv_exports.manifest(parsed), batch)
 
     def result(self) -> DataFrame:
         return self.manifest.read() if self.manifest.exists() else self.spark.createDataFrame([], _MANIFEST)

@@ -1,16 +1,32 @@
 """The streaming jobs as functions of ``(spark, data_dir)``: each works through what is there and returns
 its result. To keep one running instead, call ``start`` on its class."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.declarations import SIGNUPS
 from funnelwright.sources.warehouse import Warehouse
 from funnelwright.streaming.ingest import FileIngest
+from funnelwright.streaming.live_job import LiveJob
 from funnelwright.streaming.marts import LiveCac, LiveCohorts, LiveFunnel, LiveFunnelEvents
 from funnelwright.streaming.replay import replay
 from funnelwright.streaming.sessions import ActivitySpells, SessionChecks, SessionDedup, WeeklySessions
 
+# How each job is set up on a warehouse. Two of them also need the stored signups.
+LIVE_JOBS: dict[str, Callable[[Warehouse, Dataset], LiveJob]] = {
+    FileIngest.name: lambda warehouse, _: FileIngest(warehouse),
+    SessionDedup.name: lambda warehouse, _: SessionDedup(warehouse),
+    WeeklySessions.name: lambda warehouse, _: WeeklySessions(warehouse),
+    ActivitySpells.name: lambda warehouse, _: ActivitySpells(warehouse),
+    SessionChecks.name: lambda warehouse, data: SessionChecks(warehouse, data.raw(SIGNUPS)),
+    LiveCac.name: lambda warehouse, _: LiveCac(warehouse),
+    LiveFunnel.name: lambda warehouse, _: LiveFunnel(warehouse),
+    LiveFunnelEvents.name: lambda warehouse, _: LiveFunnelEvents(warehouse),
+    LiveCohorts.name: lambda warehouse, data: LiveCohorts(warehouse, data.current(SIGNUPS)),
+}
+
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the CSV exports in a folder that are not loaded yet to the raw tables, keeping a manifest."""

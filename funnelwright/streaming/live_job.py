@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from funnelwright.operators.joins import union_all
 from funnelwright.session import default_settings
 from funnelwright.sources.declarations import InputTable
-from funnelwright.sources.files import follow_files
+from funnelwright.sources.files import Files, follow_files
 from funnelwright.sources.tables import StoredTable
 from funnelwright.sources.warehouse import Layer, Warehouse
 
@@ -36,10 +36,12 @@ class LiveJob(ABC):
         """What the job has stored so far."""
 
     def open_streams(self, landing: str) -> list[DataFrame]:
-        return [
-            follow_files(self.spark).schema(table.schema).parquet(f"{landing}/{table.name}", recursiveFileLookup=True)
-            for table in self.inputs
-        ]
+        streams = []
+        for table in self.inputs:
+            folder = f"{landing}/{table.name}"
+            Files(self.spark, folder).make_folder(folder)
+            streams.append(follow_files(self.spark).schema(table.schema).parquet(folder, recursiveFileLookup=True))
+        return streams
 
     def start(self, landing: str, **trigger) -> list[StreamingQuery]:
         """Start, or resume, following a folder. ``trigger`` is as for ``DataStreamWriter.trigger``."""

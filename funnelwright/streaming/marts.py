@@ -52,7 +52,10 @@ class LiveFunnel(LiveJob):
         self.funnel = IncrementalFunnel(warehouse, self.name)
 
     def writers(self, sessions: DataFrame, contacts: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"funnel": for_each_batch(self.funnel.apply, sessions, contacts)}
+        # Columns are not pruned inside a micro-batch, so the streams carry only what the funnel uses.
+        visits = stage(sessions, SESSIONS).select("session_id", "channel", "session_date")
+        requests = stage(contacts, CONTACTS).select("session_id", "request_date", "converted")
+        return {"funnel": for_each_batch(self.funnel.apply, visits, requests)}
 
     def result(self) -> DataFrame:
         return self.funnel.mart.read().drop("last_delivery")

@@ -4,6 +4,7 @@ import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelwright.session import run_together
 from funnelwright.sources.dataset import Dataset
@@ -24,17 +25,22 @@ def replay(job: LiveJob, data: Dataset, batches: int = 3) -> DataFrame:
     """
     files, landing = job.warehouse.files, landing_folder(job)
     outbox = job.warehouse.path(Layer.STATE, job.name, f"outbox-{uuid.uuid4().hex}")
-    deliveries = Deliveries.spanning([data.raw(table) for table in job.inputs], batches)
-    loads = {
-        f"{table.name}/history-{number}": (number, deliveries.rows(data.raw(table), number))
-        for number in deliveries.numbers
-        for table in job.inputs
-    }
-    waiting = {folder: load for folder, load in loads.items() if not files.exists(f"{landing}/{folder}")}
-    run_together(job.spark, *[partial(rows.write.parquet, f"{outbox}/{folder}") for folder, (_, rows) in waiting.items()])
-    for due in deliveries.numbers:
-        for folder, (number, _) in waiting.items():
-            if number == due:
-                files.move(f"{outbox}/{folder}", f"{landing}/{folder}")
+    tables = {table.name: data.raw(table) for table in job.inputs}
+    deliveries = Deliveries.spanning(tables.values(), batches)
+
+    def pack(name: str) -> None:
+        """Write the deliveries of a table that have not landed yet to the outbox, in one pass."""
+        due = [number for number in deliveries.numbers if not files.exists(f"{landing}/{name}/history-{number}")]
+        numbered = tables[name].withColumn("delivery", deliveries.number())
+        numbered.where(F.col("delivery").isin(due)).write.partitionBy("delivery").parquet(f"{outbox}/{name}")
+        for number in due:
+            if not files.exists(empty := f"{outbox}/{name}/delivery={number}"):
+                tables[name].limit(0).write.parquet(empty)
+
+    run_together(job.spark, *[partial(pack, name) for name in tables])
+    for number in deliveries.numbers:
+        for name in tables:
+            if files.exists(packed := f"{outbox}/{name}/delivery={number}"):
+                files.move(packed, f"{landing}/{name}/history-{number}")
         job.catch_up(landing)
     return job.result()

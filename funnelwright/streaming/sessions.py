@@ -106,12 +106,18 @@ class ActivitySpells(LiveJob):
         return {"spells": for_each_batch(self.apply, stage(sessions, SESSIONS).select("therapist_id", "session_date"))}
 
     def apply(self, batch: int, visits: DataFrame) -> None:
-        # A day of visits is a spell of its own, so the calendar bounds the rows of even the busiest listing.
+        # No gap fits into a stretch of days this short, so its visits are one spell. That leaves even the
+        # busiest listing with a row per stretch before anything is sorted.
+        stretch = F.floor(F.unix_date("session_date") / (self.max_gap_days + 1))
         spells = (
             visits.dropna()
-            .groupBy("therapist_id", F.col("session_date").alias("spell_start"))
-            .agg(F.count("*").alias("sessions"))
-            .withColumn("spell_end", F.col("spell_start"))
+            .groupBy("therapist_id", stretch.alias("stretch"))
+            .agg(
+                F.min("session_date").alias("spell_start"),
+                F.max("session_date").alias("spell_end"),
+                F.count("*").alias("sessions"),
+            )
+            .drop("stretch")
         )
         if (stored := self.table.lookup(visits, before=batch)) is not None:
             spells = spells.unionByName(stored)
@@ -170,15 +176,14 @@ class SessionChecks(LiveJob):
 
     def _first_loads_set_by(self, loads: DataFrame, batch: int) -> DataFrame:
         """The ids that a batch loads for the first time, or on an earlier day than was known."""
-        incoming = (
-            loads.where(F.col("session_id").isNotNull())
-            .groupBy("session_id")
-            .agg(F.min("load_date").alias("first_load_date"))
+        sightings = loads.where("session_id IS NOT NULL").withColumn("known_date", F.lit(None).cast("date"))
+        if (history := self.first_loads.read_before(batch)) is not None:
+            sightings = union_all([sightings, history.selectExpr("session_id", "first_load_date AS known_date")])
+        return (
+            sightings.groupBy("session_id")
+            .agg(F.min("load_date").alias("first_load_date"), F.min("known_date").alias("replaced_date"))
+            .where("replaced_date IS NULL OR first_load_date < replaced_date")
         )
-        if (history := self.first_loads.read_before(batch)) is None:
-            return incoming.withColumn("replaced_date", F.lit(None).cast("date"))
-        known = history.groupBy("session_id").agg(F.min("first_load_date").alias("replaced_date"))
-        return incoming.join(known, "session_id", "left").where("replaced_date IS NULL OR first_load_date < replaced_date")
 
     def result(self) -> DataFrame:
         return self.table.read().withColumn("passed", F.greatest(*self.FAILURES) == 0)
