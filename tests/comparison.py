@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from funnelwright.definitions import over_typed_sources
+
 
 def query(data_dir: str | Path, sql: str) -> pa.Table:
     """Run SQL with every Parquet table of a folder as a view."""
@@ -17,9 +19,17 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def rows_of(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows of a query over the typed tables ``signups``, ``sessions``, ``therapists`` and so on."""
+    return _tuples(query(data_dir, over_typed_sources(sql)))
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*[column.to_pylist() for column in table.columns], strict=True)
-    return sorted(rows, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
+    return sorted(_tuples(table), key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
 
 
 def _same(left: object, right: object) -> bool:
