@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from funnelwright.functions.columns import or_zero
 from funnelwright.functions.ratios import ratio
 from funnelwright.operators.joins import join_null_safe, union_all
-from funnelwright.session import materialize
+from funnelwright.sources.scratch import Scratch
 
 HASHED_FEATURES = 2**14
 # The ridge penalty on the summed loss. It amounts to a prior standard deviation of 0.5 on each log-odds,
@@ -33,15 +33,12 @@ def fit(examples: DataFrame, label: str, features: Sequence[str]) -> PipelineMod
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS weight")
     # A fixed order makes the floating-point sums, and so the model, the same in every run.
     ordered = union_all([merged, prior]).repartition(*features).sortWithinPartitions(*features, "label", "weight")
-    training = materialize(ordered, "training-examples")
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=PENALTY / training.agg(F.sum("weight")).first()[0],
-        standardization=False,
-        tol=1e-4,
-    )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    regression = LogisticRegression(weightCol="weight", standardization=False, tol=1e-4)
+    with Scratch(examples.sparkSession, "training") as scratch:
+        training = scratch.materialize(ordered)
+        regression.setRegParam(PENALTY / training.agg(F.sum("weight")).first()[0])
+        return Pipeline(stages=[hasher, regression]).fit(training)
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

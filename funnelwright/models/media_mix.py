@@ -20,8 +20,9 @@ from funnelwright.functions.columns import money
 from funnelwright.functions.periods import REPORTING_PERIOD, Period, week_of
 from funnelwright.functions.ratios import ratio
 from funnelwright.operators.costs import gapless_weekly_totals
-from funnelwright.session import materialize, ship_with_tasks
+from funnelwright.session import ship_with_tasks
 from funnelwright.sources.declarations import ACCEPTED_CHANNELS
+from funnelwright.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 

@@ -73,31 +73,31 @@ def signup_versions(initial: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every signup, numbered from 1 and valid from one change until the next.
 
     States that repeat the one before them are dropped, and a deletion ends a version without starting
-    one. One therapist may own a large part of the feed, so no window spans all their states: each day is
-    worked on alone, and what must cross midnight comes from a window over the days' summaries.
+    one. One therapist may own a large part of the feed, so no window spans all their states: each hour is
+    worked on alone, and what it needs from the others comes from a window over their summaries.
     """
-    day = ["therapist_id", "day"]
-    within_day = Window.partitionBy(*day).orderBy("changed_at")
+    hour = ["therapist_id", "hour"]
+    within_hour = Window.partitionBy(*hour).orderBy("changed_at")
     signup = F.when(~F.col("is_deleted"), F.struct(*SIGNUPS.value_columns))
     states = (
         union_all([initial, changes])
         .groupBy("therapist_id", "changed_at")
         .agg(F.max(F.struct("change_id", signup.alias("signup")))["signup"].alias("signup"))
-        .withColumn("day", F.to_date("changed_at"))
+        .withColumn("hour", F.timestamp_diff("HOUR", F.expr("TIMESTAMP_NTZ '0001-01-01'"), "changed_at"))
         .withColumn(
             "alters",
             F.when(
-                F.row_number().over(within_day) > 1, ~F.col("signup").eqNullSafe(F.lag("signup").over(within_day))
+                F.row_number().over(within_hour) > 1, ~F.col("signup").eqNullSafe(F.lag("signup").over(within_hour))
             ),
         )
     )
-    valid_to = F.coalesce(F.lead("changed_at").over(within_day), "next_day_altered_at")
+    valid_to = F.coalesce(F.lead("changed_at").over(within_hour), "next_hour_altered_at")
     return (
-        join_null_safe(states, _day_boundaries(states), day)
+        join_null_safe(states, _hour_boundaries(states), hour)
         .where(F.coalesce("alters", "first_state_alters"))
         .select(
             "therapist_id",
-            (F.col("earlier_versions") + F.count("signup").over(within_day)).cast("int").alias("version_no"),
+            (F.col("earlier_versions") + F.count("signup").over(within_hour)).cast("int").alias("version_no"),
             "signup",
             F.col("changed_at").alias("valid_from"),
             valid_to.alias("valid_to"),
@@ -108,30 +108,30 @@ def signup_versions(initial: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _day_boundaries(states: DataFrame) -> DataFrame:
-    """What each of a therapist's days needs from the others: whether its first state alters anything, how
-    many versions came before it and when the next day that alters anything does so.
+def _hour_boundaries(states: DataFrame) -> DataFrame:
+    """What each of a therapist's hours needs from the others: whether its first state alters anything, how
+    many versions came before it and when the next hour that alters anything does so.
 
-    In ``states``, ``signup`` is null for a deletion and ``alters`` is null for the first state of a day.
+    In ``states``, ``signup`` is null for a deletion and ``alters`` is null for the first state of an hour.
     """
     timed = F.struct("changed_at", "signup")
-    days = states.groupBy("therapist_id", "day").agg(
+    hours = states.groupBy("therapist_id", "hour").agg(
         F.min(timed).alias("first"),
         F.max(timed).alias("last"),
         F.min(F.when(F.col("alters"), F.col("changed_at"))).alias("altered_later_at"),
         F.count(F.when(F.col("alters"), F.col("signup"))).alias("later_versions"),
     )
-    forwards = Window.partitionBy("therapist_id").orderBy("day")
-    backwards = Window.partitionBy("therapist_id").orderBy(F.desc("day"))
+    forwards = Window.partitionBy("therapist_id").orderBy("hour")
+    backwards = Window.partitionBy("therapist_id").orderBy(F.desc("hour"))
     first_alters = F.col("first_state_alters")
     versions = F.col("later_versions") + (first_alters & F.col("first.signup").isNotNull()).cast("int")
     altered_at = F.when(first_alters, F.col("first.changed_at")).otherwise(F.col("altered_later_at"))
-    return days.withColumn(
+    return hours.withColumn(
         "first_state_alters", ~F.col("first.signup").eqNullSafe(F.lag("last.signup").over(forwards))
     ).select(
         "therapist_id",
-        "day",
+        "hour",
         "first_state_alters",
         (F.sum(versions).over(forwards) - versions).alias("earlier_versions"),
-        F.min(altered_at).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("next_day_altered_at"),
+        F.min(altered_at).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("next_hour_altered_at"),
     )

@@ -1,5 +1,8 @@
 """Staging: raw text becomes typed columns. No row is dropped and no value stops the job."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,4 +33,5 @@ def unreadable_rows(raw: DataFrame, source: Source) -> DataFrame:
         )
         for field in source.typed_fields
     ]
-    return raw.select("*", F.inline(F.array(*findings))).where(F.col("column_name").isNotNull())
+    affected = raw.where(reduce(or_, [field.type.is_unreadable(field.name) for field in source.typed_fields]))
+    return affected.select("*", F.inline(F.array_compact(F.array(*findings))))

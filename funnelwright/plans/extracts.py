@@ -13,7 +13,7 @@ from funnelwright.operators.staging import stage
 from funnelwright.session import run_together
 from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUPS, Source
-from funnelwright.sources.deliveries import loaded_before
+from funnelwright.sources.deliveries import load_time
 from funnelwright.sources.warehouse import Layer, Warehouse
 
 FIRST_RUN_CUTOFF = datetime(2025, 10, 15)
@@ -99,7 +99,7 @@ def funnel_events_backfill(
     """
     data, archive = Dataset(spark, data_dir), EventArchive(Warehouse(spark, target))
     if not archive.is_complete():
-        early = loaded_before(first_run_cutoff)
+        early = F.col("loaded_at") < load_time(first_run_cutoff)
         archive.write_all(*[stage(data.raw(source).where(early), source) for source in (SESSIONS, CONTACTS)])
     archive.backfill(data.sessions, data.contacts, months)
     return (

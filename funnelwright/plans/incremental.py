@@ -1,5 +1,10 @@
-"""Jobs that bring stored tables up to date with new loads and with the signup change feed."""
+"""Jobs that bring stored tables up to date with new loads and with the signup change feed.
 
+Run again on the same warehouse, a job that works in deliveries skips the finished ones and goes on with
+whatever has been loaded since.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,58 +14,58 @@ from funnelwright.operators.staging import stage
 from funnelwright.plans.upkeep import CurrentSessions, CurrentSignups, IncrementalCac, IncrementalFunnel
 from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUP_CHANGES, SIGNUPS, SPEND, Source
-from funnelwright.sources.deliveries import Deliveries
+from funnelwright.sources.deliveries import DeliveryLog
 from funnelwright.sources.warehouse import Layer, Warehouse
 
-# The historical load, the last two months of the reporting period, and the stragglers after its end.
-DELIVERIES = Deliveries((datetime(2025, 11, 1), datetime(2026, 1, 1)))
+# They part the historical load, the last two months of the reporting period and the stragglers after it.
+CUTOFFS = (datetime(2025, 11, 1), datetime(2026, 1, 1))
 
 
 def sessions_merge_latest(
-    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: Deliveries = DELIVERIES
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
 ) -> DataFrame:
     """Merge successive deliveries into a table with one up-to-date row per session."""
-    sessions, current = Dataset(spark, data_dir).raw(SESSIONS), CurrentSessions(Warehouse(spark, target))
-    for number in deliveries.numbers:
+    sessions, warehouse = Dataset(spark, data_dir).raw(SESSIONS), Warehouse(spark, target)
+    current = CurrentSessions(warehouse)
+    deliveries = DeliveryLog(warehouse, current.name).plan([sessions], cutoffs)
+    for number in deliveries.after(current.table.last_batch()):
         current.apply(number, deliveries.rows(sessions, number))
     return current.read()
 
 
-def _staged_delivery(data: Dataset, deliveries: Deliveries, number: int, *sources: Source) -> list[DataFrame]:
-    return [stage(deliveries.rows(data.raw(source), number), source) for source in sources]
+def _refresh(
+    upkeep: IncrementalCac | IncrementalFunnel, tables: dict[Source, DataFrame], cutoffs: Sequence[datetime]
+) -> DataFrame:
+    deliveries = DeliveryLog(upkeep.warehouse, upkeep.name).plan(tables.values(), cutoffs)
+    for number in deliveries.after(upkeep.mart.last_batch()):
+        upkeep.apply(number, *[stage(deliveries.rows(raw, number), source) for source, raw in tables.items()])
+    return upkeep.mart.read()
 
 
 def cac_incremental_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: Deliveries = DELIVERIES
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
 ) -> DataFrame:
     """Refresh the weekly cost mart delivery by delivery, rewriting only the weeks that each touches."""
-    data, cac = Dataset(spark, data_dir), IncrementalCac(Warehouse(spark, target))
-    for number in deliveries.numbers:
-        cac.apply(number, *_staged_delivery(data, deliveries, number, SIGNUPS, SPEND))
-    return cac.mart.read()
+    tables = Dataset(spark, data_dir).raw_sources([SIGNUPS, SPEND])
+    return _refresh(IncrementalCac(Warehouse(spark, target)), tables, cutoffs)
 
 
 def funnel_incremental_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: Deliveries = DELIVERIES
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
 ) -> DataFrame:
     """Refresh the weekly funnel mart delivery by delivery, also when a request precedes its session."""
-    data, funnel = Dataset(spark, data_dir), IncrementalFunnel(Warehouse(spark, target))
-    for number in deliveries.numbers:
-        funnel.apply(number, *_staged_delivery(data, deliveries, number, SESSIONS, CONTACTS))
-    return funnel.mart.read()
+    tables = Dataset(spark, data_dir).raw_sources([SESSIONS, CONTACTS])
+    return _refresh(IncrementalFunnel(Warehouse(spark, target)), tables, cutoffs)
 
 
 def signups_upsert(spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 3) -> DataFrame:
-    """Merge the change feed, in order of arrival, into a table of current signups.
-
-    Merging a change twice does no harm, so the job can be run again whenever the feed has grown.
-    """
-    data, signups = Dataset(spark, data_dir), CurrentSignups(Warehouse(spark, target))
+    """Merge the change feed, in order of arrival, into a table of current signups."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
+    signups, feed = CurrentSignups(warehouse), data.raw(SIGNUP_CHANGES)
     signups.create(data.current(SIGNUPS))
-    feed = data.raw(SIGNUP_CHANGES)
-    deliveries = Deliveries.spanning([feed], batches)
-    for number in deliveries.numbers:
-        signups.apply(signups.table.last_batch() + 1, deliveries.rows(feed, number))
+    deliveries = DeliveryLog(warehouse, signups.name).plan([feed], parts=batches)
+    for number in deliveries.after(signups.table.last_batch()):
+        signups.apply(number, deliveries.rows(feed, number))
     return signups.read()
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelwright.operators.acquisition import channel_summary
 from funnelwright.plans.marts import build_models
 from funnelwright.plans.quality import run_source_tests
-from funnelwright.session import materialize, run_together
+from funnelwright.session import run_together
 from funnelwright.sources import csv_exports
 from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.declarations import CSV_LINES, SOURCES
+from funnelwright.sources.scratch import Scratch, materialize
 from funnelwright.sources.tables import StoredTable
 from funnelwright.sources.warehouse import Layer, Warehouse
 
@@ -22,21 +23,23 @@ def destinations(parsed: DataFrame, warehouse: Warehouse) -> list[tuple[StoredTa
 
 
 def replace_raw_layer(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the raw tables and the rejected lines, parsing only once. Returns the fate of each data line."""
-    parsed = materialize(parsed, "csv-records")
+    """Replace the raw tables and the rejected lines with materialized lines. Returns each data line's fate."""
     run_together(warehouse.spark, *[partial(table.replace, rows) for table, rows in destinations(parsed, warehouse)])
     return parsed.where("status IS NOT NULL").select("file_name", "line_no", "source_table", "status", "field_values")
 
 
 def load_source_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the CSV exports kept in the table ``csv_lines`` into the raw layer, quarantining bad lines."""
-    parsed = csv_exports.parse_line_table(Dataset(spark, data_dir).raw(CSV_LINES))
+    lines = Dataset(spark, data_dir).raw(CSV_LINES)
+    with Scratch(spark, "load") as scratch:
+        parsed = materialize(csv_exports.parse_line_table(lines, scratch), "parsed-lines")
     return replace_raw_layer(parsed, Warehouse(spark, target))
 
 
 def load_export_folder(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load a folder of CSV exports, ``<source name>/<file>``, into the raw layer, quarantining bad lines."""
-    parsed = csv_exports.parse_text(csv_exports.read_text(spark, data_dir))
+    with Scratch(spark, "load") as scratch:
+        parsed = materialize(csv_exports.parse_text(csv_exports.read_text(spark, data_dir), scratch), "parsed-lines")
     return replace_raw_layer(parsed, Warehouse(spark, target))
 
 
@@ -47,7 +50,9 @@ def files_to_channel_report(spark: SparkSession, data_dir: str, target: str | No
     job is simply started again.
     """
     warehouse = Warehouse(spark, target)
-    replace_raw_layer(csv_exports.parse_text(csv_exports.read_text(spark, data_dir)), warehouse)
+    with Scratch(spark, "load") as scratch:
+        parsed = csv_exports.parse_text(csv_exports.read_text(spark, data_dir), scratch)
+        replace_raw_layer(scratch.materialize(parsed), warehouse)
     loaded = Dataset(spark, warehouse.path(Layer.RAW))
     run_together(spark, partial(build_models, loaded, warehouse), partial(run_source_tests, loaded, warehouse))
     return channel_summary(loaded.signups, loaded.spend)

@@ -22,9 +22,9 @@ from funnelwright.models import (
     stages,
 )
 from funnelwright.operators.skew import HotKeys
-from funnelwright.session import materialize
 from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.declarations import SESSIONS
+from funnelwright.sources.scratch import Scratch, materialize
 from funnelwright.sources.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,15 +83,18 @@ def contact_propensity_model(
 
     The model learns from sessions before ``score_from`` and is saved as ``contact_propensity``, with its loss.
     """
-    data = Dataset(spark, data_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
     hot_therapists = HotKeys.find(data.raw(SESSIONS), "therapist_id")
     features = propensity.session_features(data.current(SESSIONS), data.contacts, data.therapists, hot_therapists)
-    features = materialize(features, "session-features")
-    training = features.where(F.col("session_date") < score_from)
-    model = propensity.fit(training)
-    scored = materialize(propensity.predict(model, features.where(F.col("session_date") >= score_from)), "scores")
-    evaluation = classifier.evaluate(training, scored, propensity.LABEL, propensity.PROBABILITY)
-    SavedModel(Warehouse(spark, target), "contact_propensity").save(model, evaluation)
+    is_recent = F.col("session_date") >= score_from
+    with Scratch(spark, "session-features") as scratch:
+        features = scratch.materialize(features)
+        training = features.where(~is_recent)
+        model = propensity.fit(training)
+        scores = warehouse.table(Layer.MODELS, "contact_propensity/scores")
+        scored = scores.replace(propensity.predict(model, features.where(is_recent)))
+        evaluation = classifier.evaluate(training, scored, propensity.LABEL, propensity.PROBABILITY)
+        SavedModel(warehouse, "contact_propensity").save(model, evaluation)
     return scored.select("session_id", propensity.LABEL, propensity.PROBABILITY)
 
 

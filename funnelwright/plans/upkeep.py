@@ -38,13 +38,13 @@ def add_to_totals(totals: KeyedTable, increments: DataFrame, batch: int) -> Data
 class CurrentSessions:
     """One up-to-date row per session. Rows stay raw, because ties between versions are decided on raw text."""
 
+    name = "current_sessions"
+
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.keyed_table(Layer.STAGING, "current_sessions", ["session_id"])
+        self.table = warehouse.keyed_table(Layer.STAGING, self.name, ["session_id"])
         self.quarantine = warehouse.table(Layer.QUARANTINE, "sessions_without_id")
 
     def apply(self, batch: int, sessions: DataFrame) -> None:
-        if self.table.has_batch(batch):
-            return
         self.quarantine.append(sessions.where(F.isnull("session_id")), batch)
         candidates = sessions.withColumn("first_loaded_at", F.col("loaded_at"))
         if (stored := self.table.lookup(sessions, before=batch)) is not None:
@@ -59,11 +59,12 @@ class CurrentSignups:
     """Each therapist's latest state under the change feed. Deleted therapists stay, marked as such."""
 
     def __init__(self, warehouse: Warehouse, name: str = "current_signups") -> None:
+        self.name = name
         self.table = warehouse.keyed_table(Layer.STAGING, name, ["therapist_id"])
 
     def create(self, current_signups: DataFrame) -> None:
-        """Store the signups as batch 1, unless the table exists."""
-        self.table.upsert(changes.initial_states(current_signups), 1)
+        """Store the signups that the feed starts from, unless the table exists."""
+        self.table.upsert(changes.initial_states(current_signups), batch=0)
 
     def apply(self, batch: int, raw_changes: DataFrame) -> None:
         stored = self.table.lookup(raw_changes, before=batch)
@@ -78,13 +79,13 @@ class IncrementalCac:
 
     KEY = ("channel", "signup_week")
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.totals = warehouse.keyed_table(Layer.STATE, "incremental_cac/totals", self.KEY)
-        self.mart = warehouse.keyed_table(Layer.MARTS, "incremental_cac", self.KEY)
+    def __init__(self, warehouse: Warehouse, name: str = "incremental_cac") -> None:
+        self.warehouse = warehouse
+        self.name = name
+        self.totals = warehouse.keyed_table(Layer.STATE, f"{name}/totals", self.KEY)
+        self.mart = warehouse.keyed_table(Layer.MARTS, name, self.KEY)
 
     def apply(self, batch: int, signups: DataFrame, spend: DataFrame) -> None:
-        if self.mart.has_batch(batch):
-            return
         increments = acquisition.channel_totals(signups, spend, signup_week=week_of)
         touched = add_to_totals(self.totals, increments, batch).where("signups > 0")
         self.mart.upsert(acquisition.with_weekly_costs(touched).withColumn("last_delivery", F.lit(batch)), batch)
@@ -100,17 +101,16 @@ class IncrementalFunnel:
     KEY = ("channel", "session_week")
 
     def __init__(self, warehouse: Warehouse, name: str = "incremental_funnel") -> None:
-        self._spark = warehouse.spark
+        self.warehouse = warehouse
+        self.name = name
         self.sessions = warehouse.table(Layer.STATE, f"{name}/sessions")
         self.requests = warehouse.table(Layer.STATE, f"{name}/requests")
         self.totals = warehouse.keyed_table(Layer.STATE, f"{name}/totals", self.KEY)
         self.mart = warehouse.keyed_table(Layer.MARTS, name, self.KEY)
 
     def apply(self, batch: int, sessions: DataFrame, contacts: DataFrame) -> None:
-        if self.mart.has_batch(batch):
-            return
         run_together(
-            self._spark,
+            self.warehouse.spark,
             lambda: self.sessions.append(funnel.weighted_sessions(sessions, "channel"), batch),
             partial(self.requests.append, funnel.weekly_requests(contacts), batch),
         )

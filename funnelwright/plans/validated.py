@@ -10,9 +10,10 @@ from funnelwright.operators import funnel
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.staging import stage
 from funnelwright.operators.validation import judge_contacts, judge_sessions
-from funnelwright.session import materialize, run_together
+from funnelwright.session import run_together
 from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUPS, Source
+from funnelwright.sources.scratch import Scratch
 from funnelwright.sources.warehouse import Layer, Warehouse
 
 
@@ -38,22 +39,27 @@ def quarantine_rejected(judged: DataFrame, source: Source, data: Dataset, wareho
         raise RowsUnaccountedForError(f"The rows of {source.name} don't add up: {counts}")
 
 
-def validated_funnel_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rebuild the weekly funnel without repeats, orphans and undated rows, which go to the quarantine."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
-    sessions = materialize(judge_sessions(data.raw(SESSIONS), data.raw(SIGNUPS)), "judged-sessions")
-    contacts = materialize(judge_contacts(data.raw(CONTACTS), _valid(sessions)), "judged-contacts")
-    run_together(
-        spark,
-        partial(quarantine_rejected, sessions, SESSIONS, data, warehouse),
-        partial(quarantine_rejected, contacts, CONTACTS, data, warehouse),
-    )
-    requests = stage(_valid(contacts), CONTACTS, "channel").select(
+def _weekly_funnel(valid_sessions: DataFrame, valid_contacts: DataFrame) -> DataFrame:
+    """The funnel mart without a join: validation has already given each request its session's channel."""
+    requests = stage(valid_contacts, CONTACTS, "channel").select(
         "channel",
         week_of("request_date").alias("session_week"),
         F.lit(1).alias("contact_requests"),
         F.col("converted").cast("int").alias("booked_sessions"),
     )
-    counts = funnel.sum_entries(funnel.session_entries(stage(_valid(sessions), SESSIONS)), requests)
-    mart = funnel.with_conversion_rates(counts.where("total_sessions > 0"))
-    return warehouse.publish_mart("mart_validated_funnel", mart)
+    counts = funnel.sum_entries(funnel.session_entries(stage(valid_sessions, SESSIONS)), requests)
+    return funnel.with_conversion_rates(counts.where("total_sessions > 0"))
+
+
+def validated_funnel_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the weekly funnel without repeats, orphans and undated rows, which go to the quarantine."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
+    with Scratch(spark, "validation") as scratch:
+        sessions = scratch.materialize(judge_sessions(data.raw(SESSIONS), data.raw(SIGNUPS)), "sessions")
+        contacts = scratch.materialize(judge_contacts(data.raw(CONTACTS), _valid(sessions)), "contacts")
+        run_together(
+            spark,
+            partial(quarantine_rejected, sessions, SESSIONS, data, warehouse),
+            partial(quarantine_rejected, contacts, CONTACTS, data, warehouse),
+        )
+        return warehouse.publish_mart("mart_validated_funnel", _weekly_funnel(_valid(sessions), _valid(contacts)))

@@ -1,17 +1,13 @@
-"""The Spark session, and what jobs need from it: shared scratch space and parallel actions."""
+"""The Spark session, and small aids for running work on it."""
 
 import sys
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 def get_session() -> SparkSession:
@@ -20,6 +16,7 @@ def get_session() -> SparkSession:
         SparkSession.builder.appName("funnelwright")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
@@ -42,32 +39,6 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, inside the folder that all machines of the cluster share."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or _fallback_shared_folder(spark)
-    return f"{shared.rstrip('/')}/funnelwright/{purpose}-{uuid.uuid4().hex}"
-
-
-def _fallback_shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="funnelwright-"))
-    return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to shared scratch space and read them back.
-
-    For results that several steps read. Unlike a cache, the files outlive any executor, later steps
-    read only the columns they use, and the planner learns their true size.
-    """
-    path = new_scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

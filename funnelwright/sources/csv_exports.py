@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelwright.operators.skew import HotKeys, lookup
-from funnelwright.session import materialize
 from funnelwright.sources.declarations import SOURCES, Source
 from funnelwright.sources.files import Files, follow_files
+from funnelwright.sources.scratch import Scratch
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -47,14 +47,14 @@ def _with_origin(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def parse_text(text: DataFrame) -> DataFrame:
+def parse_text(text: DataFrame, scratch: Scratch) -> DataFrame:
     """Parse the lines of real files. A file's modification time becomes the arrival stamp of its rows.
 
     Several tasks read one large file, a block each, and number their own lines. A summary of the blocks
     tells each its offset and its file's header, so no file has to pass through a single task.
     """
     block = ["file_path", "folder_depth", "file_block_start"]
-    lines = materialize(text.withColumn("position", F.monotonically_increasing_id()), "csv-lines")
+    lines = scratch.materialize(text.withColumn("position", F.monotonically_increasing_id()), "lines")
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     below_folder = "regexp_replace(parse_url(file_path, 'PATH'), '^(/[^/]*){' || folder_depth || '}/', '')"
     blocks = (
@@ -72,14 +72,14 @@ def parse_text(text: DataFrame) -> DataFrame:
             F.first("first_line").over(so_far).alias("header"),
         )
     )
-    numbered = lines.join(materialize(_with_layout(blocks), "csv-blocks"), block)
+    numbered = lines.join(scratch.materialize(_with_layout(blocks), "blocks"), block)
     return _parse(numbered.withColumn("line_no", F.expr("position + offset")))
 
 
-def parse_line_table(lines: DataFrame) -> DataFrame:
+def parse_line_table(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Parse files that are kept as a table of numbered lines. Their rows get no arrival stamp."""
     headers = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header")
-    layouts = materialize(_with_layout(headers), "csv-headers")
+    layouts = scratch.materialize(_with_layout(headers), "headers")
     with_layouts = lookup(lines, layouts, HotKeys.find(lines, "file_name"))
     return _parse(with_layouts.withColumn("loaded_at", F.expr("CAST(NULL AS timestamp_ntz)")))
 

@@ -1,42 +1,78 @@
-"""Cuts tables into the successive deliveries in which their rows arrived."""
+"""Cuts growing tables into the successive deliveries in which their rows arrived."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.operators.joins import union_all
+from funnelwright.sources.warehouse import Layer, Warehouse
 
 
-def loaded_before(moment: datetime) -> Column:
-    # A datetime literal would be taken as an instant in the local time zone; the stamps have none.
-    return F.expr(f"loaded_at < TIMESTAMP_NTZ '{moment.isoformat()}'")
+def load_time(moment: datetime) -> Column:
+    """A moment to compare with ``loaded_at``. A plain literal would be read in the local time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Delivery 1 is everything loaded before the first cutoff, and the last is everything after all of them."""
+    """Deliveries numbered from 1, each with the rows loaded after the previous one's end, up to its own."""
 
-    cutoffs: tuple[datetime, ...]
-
-    @classmethod
-    def spanning(cls, tables: Iterable[DataFrame], count: int) -> "Deliveries":
-        """``count`` deliveries of equal duration that cover the load times of the tables."""
-        stamps = union_all(table.select("loaded_at") for table in tables)
-        first, last = stamps.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-        if first == last:
-            return cls(())
-        return cls(tuple(first + (last - first) * part / count for part in range(1, count)))
+    ends: tuple[datetime, ...]
 
     @property
     def numbers(self) -> range:
-        return range(1, len(self.cutoffs) + 2)
+        return range(1, len(self.ends) + 1)
+
+    def after(self, last_finished: int) -> range:
+        return self.numbers[last_finished:]
 
     def number(self) -> Column:
-        """The delivery that a row belongs to. Rows without an arrival stamp come first."""
-        return sum((F.when(~loaded_before(cutoff), 1).otherwise(0) for cutoff in self.cutoffs), F.lit(1))
+        """The delivery of a row; null if it was loaded after the last. Rows without a stamp come first."""
+        number = F.when(F.isnull("loaded_at"), 1)
+        for candidate, end in zip(self.numbers, self.ends, strict=True):
+            number = number.when(F.col("loaded_at") <= load_time(end), candidate)
+        return number
 
     def rows(self, table: DataFrame, number: int) -> DataFrame:
-        return table.where(self.number() == number)
+        loaded_at = F.col("loaded_at")
+        up_to_end = loaded_at <= load_time(self.ends[number - 1])
+        if number == 1:
+            return table.where(up_to_end | loaded_at.isNull())
+        return table.where(up_to_end & (loaded_at > load_time(self.ends[number - 2])))
+
+
+class DeliveryLog:
+    """A job's record of where its deliveries end, as one empty file for each.
+
+    Deliveries are recorded before they are applied. So a job that is run again cuts the tables exactly as
+    before, even if they have grown, and finds whatever was loaded since in a further delivery.
+    """
+
+    def __init__(self, warehouse: Warehouse, job_name: str) -> None:
+        self._files = warehouse.files
+        self._folder = warehouse.path(Layer.STATE, job_name, "deliveries")
+
+    def plan(self, tables: Iterable[DataFrame], cutoffs: Sequence[datetime] = (), parts: int = 1) -> Deliveries:
+        """The recorded deliveries, followed by new ones that cover the rest of the tables.
+
+        The rest is cut just before each of the ``cutoffs``, and into ``parts`` of equal duration.
+        """
+        ends = [datetime.fromisoformat(path.rpartition("/")[2]) for path in self._files.glob(f"{self._folder}/[0-9]*")]
+        stamps = union_all(table.select("loaded_at") for table in tables)
+        if ends:
+            stamps = stamps.where(F.col("loaded_at") > load_time(ends[-1]))
+        first, last = stamps.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        if last is None:
+            # Even without rows there is a first delivery, which creates the job's tables.
+            new_ends = set() if ends else {datetime.min}
+        else:
+            new_ends = {last - (last - first) * part / parts for part in range(parts)}
+            new_ends |= {cutoff - timedelta.resolution for cutoff in cutoffs if cutoff <= last}
+        for end in sorted(new_ends):
+            if not ends or end > ends[-1]:
+                self._files.touch(f"{self._folder}/{end.isoformat(timespec='microseconds').replace(':', '')}")
+                ends.append(end)
+        return Deliveries(tuple(ends))

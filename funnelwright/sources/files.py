@@ -41,6 +41,9 @@ class Files:
     def touch(self, path: str) -> None:
         self._system.createNewFile(self._path(path))
 
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)
+
     def move(self, path: str, destination: str) -> None:
         target = self._path(destination)
         self._system.mkdirs(target.getParent())

@@ -1,0 +1,51 @@
+"""Space for intermediate results, in the folder that all machines of the cluster share."""
+
+import tempfile
+import uuid
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from funnelwright.sources.files import Files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return configured.rstrip("/")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="funnelwright-"))
+    return context.getCheckpointDir()
+
+
+class Scratch:
+    """A new folder that nothing else uses. As a context manager it is removed again at the end."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self.path = f"{_shared_folder(spark)}/funnelwright/{purpose}-{uuid.uuid4().hex}"
+
+    def materialize(self, rows: DataFrame, name: str = "rows") -> DataFrame:
+        """Write rows that several steps need, and read them back.
+
+        Unlike a cache, the files outlive any executor, later steps read only the columns they use, and the
+        planner learns their true size.
+        """
+        path = f"{self.path}/{name}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        Files(self._spark, self.path).remove(self.path)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """``Scratch.materialize`` for rows that a returned DataFrame still reads, and that therefore stay."""
+    return Scratch(rows.sparkSession, purpose).materialize(rows)

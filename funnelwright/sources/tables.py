@@ -44,11 +44,11 @@ class StoredTable:
         return bool(self._finished_writes())
 
     def last_batch(self) -> int:
-        """The number of the newest finished batch. Batches count from 1, so a new table gives 0."""
+        """The number of the newest finished batch, or 0. Batches count from 1; initial contents are batch 0."""
         return max((write.batch for write in self._finished_writes()), default=0)
 
     def has_batch(self, batch: int) -> bool:
-        return batch <= self.last_batch()
+        return any(write.batch >= batch for write in self._finished_writes())
 
     def location(self) -> str:
         """One path, a pattern if need be, under which any Parquet reader finds the stored rows."""

@@ -5,8 +5,8 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelwright.session import new_scratch_folder
 from funnelwright.sources.files import Files
+from funnelwright.sources.scratch import Scratch
 from funnelwright.sources.tables import KeyedTable, StoredTable
 
 NAMESPACE_SETTING = "spark.funnelwright.namespace"
@@ -33,7 +33,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.namespace = spark.conf.get(NAMESPACE_SETTING, "main") if root else "scratch"
-        root = root or new_scratch_folder(spark, "warehouse")
+        root = root or Scratch(spark, "warehouse").path
         self.files = Files(spark, root)
         self.root = self.files.qualify(root)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from funnelwright.plans.loading import destinations
-from funnelwright.session import materialize, run_together
+from funnelwright.session import run_together
 from funnelwright.sources import csv_exports
+from funnelwright.sources.scratch import Scratch
 from funnelwright.sources.warehouse import Layer, Warehouse
 from funnelwright.streaming.live_job import LiveJob, for_each_batch
 
@@ -36,10 +37,11 @@ class FileIngest(LiveJob):
     def apply(self, batch: int, text: DataFrame) -> None:
         if self.manifest.has_batch(batch):
             return
-        parsed = materialize(csv_exports.parse_text(text), "csv-records")
-        appends = [partial(table.append, rows, batch) for table, rows in destinations(parsed, self.warehouse)]
-        run_together(self.spark, *appends)
-        self.manifest.append(csv_exports.manifest(parsed), batch)
+        with Scratch(self.spark, "ingest") as scratch:
+            parsed = scratch.materialize(csv_exports.parse_text(text, scratch))
+            appends = [partial(table.append, rows, batch) for table, rows in destinations(parsed, self.warehouse)]
+            run_together(self.spark, *appends)
+            self.manifest.append(csv_exports.manifest(parsed), batch)
 
     def result(self) -> DataFrame:
         return self.manifest.read() if self.manifest.exists() else self.spark.createDataFrame([], _MANIFEST)

@@ -118,9 +118,8 @@ class LiveCohorts(LiveJob):
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         if not self.table.exists():
             self.signups.create(self._starting_signups)
-            self.table.replace_once(self._counts(self.signups.table.read_batch(1)), 1)
-        # Batch 1 of both tables is the signups that the feed starts from.
-        return {"cohorts": for_each_batch(lambda batch, rows: self.apply(batch + 1, rows), feed)}
+            self.table.replace_once(self._counts(self.signups.table.read_batch(0)), batch=0)
+        return {"cohorts": for_each_batch(self.apply, feed)}
 
     def apply(self, batch: int, feed: DataFrame) -> None:
         self.signups.apply(batch, feed)

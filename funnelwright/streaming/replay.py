@@ -1,4 +1,4 @@
-"""Fills a streaming job from stored history, by delivering it in the order in which it once arrived."""
+"""Fills a streaming job from stored tables, by delivering their rows in the order in which they arrived."""
 
 import uuid
 from functools import partial
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.session import run_together
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.deliveries import Deliveries
+from funnelwright.sources.deliveries import DeliveryLog
 from funnelwright.sources.warehouse import Layer
 from funnelwright.streaming.live_job import LiveJob
 
@@ -21,26 +21,28 @@ def landing_folder(job: LiveJob) -> str:
 def replay(job: LiveJob, data: Dataset, batches: int = 3) -> DataFrame:
     """Stream the job's input tables through it in order of ``loaded_at``, and return its result.
 
-    A replay that was stopped goes on where it was, provided that the tables have not changed.
+    Run again on the same warehouse, it goes on where it was stopped or with what has been loaded since.
     """
     files, landing = job.warehouse.files, landing_folder(job)
     outbox = job.warehouse.path(Layer.STATE, job.name, f"outbox-{uuid.uuid4().hex}")
     tables = {table.name: data.raw(table) for table in job.inputs}
-    deliveries = Deliveries.spanning(tables.values(), batches)
+    deliveries = DeliveryLog(job.warehouse, job.name).plan(tables.values(), parts=batches)
 
-    def pack(name: str) -> None:
-        """Write the deliveries of a table that have not landed yet to the outbox, in one pass."""
+    def pack(name: str) -> list[int]:
+        """Write those deliveries of a table that have not landed yet to the outbox, in one pass."""
         due = [number for number in deliveries.numbers if not files.exists(f"{landing}/{name}/history-{number}")]
         numbered = tables[name].withColumn("delivery", deliveries.number())
         numbered.where(F.col("delivery").isin(due)).write.partitionBy("delivery").parquet(f"{outbox}/{name}")
         for number in due:
-            if not files.exists(empty := f"{outbox}/{name}/delivery={number}"):
-                tables[name].limit(0).write.parquet(empty)
-
-    run_together(job.spark, *[partial(pack, name) for name in tables])
-    for number in deliveries.numbers:
-        for name in tables:
-            if files.exists(packed := f"{outbox}/{name}/delivery={number}"):
-                files.move(packed, f"{landing}/{name}/history-{number}")
+            if not files.exists(without_rows := f"{outbox}/{name}/delivery={number}"):
+                tables[name].limit(0).write.parquet(without_rows)
+        return due
+
+    packed = dict(zip(tables, run_together(job.spark, *[partial(pack, name) for name in tables]), strict=True))
+    # The last delivery is always visited: it may have landed just before a stop and still be unprocessed.
+    for number in sorted({deliveries.numbers[-1]}.union(*packed.values())):
+        for name, due in packed.items():
+            if number in due:
+                files.move(f"{outbox}/{name}/delivery={number}", f"{landing}/{name}/history-{number}")
         job.catch_up(landing)
     return job.result()

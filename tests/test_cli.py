@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from funnelwright import cli
-from funnelwright.session import new_scratch_folder, run_together
+from funnelwright.session import run_together
 from funnelwright.sources.declarations import SPEND
+from funnelwright.sources.scratch import Scratch
 from funnelwright.sources.warehouse import Warehouse
 from funnelwright.streaming.marts import LiveCac
 from tests.made_up import arrow_table
@@ -52,15 +53,19 @@ def test_a_streaming_job_catches_up_with_a_landing_folder(spark, tmp_path, targe
     assert LiveCac(Warehouse(spark, target)).result().select("total_spend_usd", "therapists_acquired").collect() == [(5, 0)]
 
 
-def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
-    first, second = new_scratch_folder(spark, "trial"), new_scratch_folder(spark, "trial")
-    assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_space_is_shared_and_takes_only_its_own_files_with_it(spark):
+    other = Scratch(spark, "trial").materialize(spark.range(3))
+    with Scratch(spark, "trial") as scratch:
+        assert scratch.materialize(spark.range(2)).count() == 2
+        assert Path(scratch.path).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert not Path(scratch.path).exists()
+    assert other.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_scratch_folder(cluster, "trial")
+        Scratch(cluster, "trial")
 
 
 def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):

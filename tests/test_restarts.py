@@ -1,6 +1,6 @@
 """A job that is stopped between two of its writes and started again ends with the same result."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -14,6 +14,7 @@ from funnelwright.plans.upkeep import IncrementalCac
 from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.warehouse import Layer, Warehouse
 from tests.comparison import assert_same_rows, query
+from tests.made_up import AwkwardRows
 from tests.stopping import Stopped, stop_after_write
 
 
@@ -46,6 +47,15 @@ def test_a_stopped_job_resumes_without_loss_or_repeats(
     assert_same_rows(job(spark, awkward_data, target), query(awkward_data, sql_definition(name)))
 
 
+@pytest.mark.parametrize("name", ["sessions_merge_latest", "stream_activity_spells"])
+def test_a_later_run_goes_on_with_what_has_been_loaded_since(spark, tables, target, name):
+    rows = AwkwardRows(seed=2).tables()["directory_sessions"]
+    earlier = tables(directory_sessions=[row for row in rows if row["loaded_at"] < datetime(2025, 7, 5)])
+    grown, job = tables(directory_sessions=rows), find_jobs()[name]
+    for data in (earlier, grown, grown):
+        assert_same_rows(job(spark, data, target), query(data, sql_definition(name)))
+
+
 def test_a_refresh_writes_only_the_weeks_that_its_delivery_touches(spark, small_data, target):
     mart = incremental.cac_incremental_refresh(spark, small_data, target)
     last_write = IncrementalCac(Warehouse(spark, target)).mart.read_batch(3)
