@@ -15,9 +15,9 @@ from funnelwright.operators.joins import join_null_safe, union_all
 from funnelwright.sources.scratch import Scratch
 
 HASHED_FEATURES = 2**14
-# The ridge penalty on the summed loss. It amounts to a prior standard deviation of 0.5 on each log-odds,
+# The ridge penalty on the summed loss. It amounts to a prior standard deviation of 0.35 on each log-odds,
 # which tames rare states and fades as the data grows.
-PENALTY = 4.0
+PENALTY = 8.0
 MIN_PROBABILITY = 1e-6
 
 

@@ -20,7 +20,7 @@ from funnelwright.sources.scratch import materialize
 
 TRAINING_PERIOD = Period(date(2024, 1, 1), date(2025, 9, 28))
 # Each week weighs this much in the level, relative to the week after it.
-LEVEL_MEMORY = 0.8
+LEVEL_MEMORY = 0.85
 # The trend is the least-squares slope over this many last weeks, and fades by this factor per week.
 TREND_WEEKS = 39
 TREND_DAMPING = 0.97

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.models import classifier
-from funnelwright.operators.conversion import page_depth, with_outcomes
+from funnelwright.operators.conversion import with_outcomes
 from funnelwright.operators.skew import HotKeys, lookup
 
 LABEL = "was_contacted"
 PROBABILITY = "contact_probability"
-FEATURES = ("channel", "page_depth", "weekday", "state", "insurance_accepted")
-# Interest grows with the pages viewed until the visitor is plainly a crawler, so depth is a category.
-DEEPEST_VISIT = 12
+FEATURES = ("channel", "log_page_views", "is_crawler", "weekday", "state", "insurance_accepted")
+# Interest grows with the pages viewed, but only up to a point; far beyond it the visitor is a crawler.
+TYPICAL_PAGE_VIEWS = 4
+KEENEST_PAGE_VIEWS = 12
 CRAWLER_PAGE_VIEWS = 50
 
 
@@ -20,17 +21,18 @@ def session_features(
     current_sessions: DataFrame, contacts: DataFrame, therapists: DataFrame, hot_therapists: HotKeys
 ) -> DataFrame:
     """Every dated session with its ``FEATURES`` and whether any request names it."""
-    depth = F.when(F.col("page_views") >= CRAWLER_PAGE_VIEWS, "crawler").otherwise(
-        page_depth(DEEPEST_VISIT).cast("string")
-    )
+    is_crawler = F.col("page_views") >= CRAWLER_PAGE_VIEWS
+    # Relative to a typical visit, which is what a session without a usable count is then taken for.
+    log_page_views = F.log2(F.least("page_views", F.lit(KEENEST_PAGE_VIEWS)) / TYPICAL_PAGE_VIEWS)
     visits = with_outcomes(current_sessions.where(F.col("session_date").isNotNull()), contacts, unique_ids=True)
     visits = visits.select(
         "session_id",
         "therapist_id",
         "session_date",
         "channel",
-        depth.alias("page_depth"),
-        F.dayname("session_date").alias("weekday"),
+        F.when(~is_crawler, log_page_views).alias("log_page_views"),
+        is_crawler.alias("is_crawler"),
+        F.weekday("session_date").cast("string").alias("weekday"),
         (F.col("requests") > 0).alias(LABEL),
     )
     listings = therapists.select("therapist_id", "state", "insurance_accepted")

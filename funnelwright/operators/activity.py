@@ -124,27 +124,26 @@ def rolling_active(
     """Exact numbers of distinct therapists visited in the trailing windows (in days) of every day.
 
     A visit vouches for its therapist from its own day until the next visit takes over. On any day each
-    therapist is then represented by one visit, the latest, and plain sums replace distinct counts.
+    therapist is then represented by one visit, the latest, and plain sums replace distinct counts. A
+    therapist's set of days is no longer than the period, however many sessions they have.
     """
     widest = max(windows)
     in_reach = Period(period.first_day - timedelta(days=widest - 1), period.last_day)
-    next_visit = F.lead("session_date").over(Window.partitionBy("channel", "therapist_id").orderBy("session_date"))
+    visits = sessions.where(is_accepted() & F.col("therapist_id").isNotNull())
+    visit_days = F.collect_set(F.when(in_reach.contains("session_date"), F.col("session_date")))
     latest_visits = (
-        sessions.where(is_accepted() & F.col("therapist_id").isNotNull() & in_reach.contains("session_date"))
-        .select("channel", "therapist_id", "session_date")
-        .distinct()
-        .withColumn("days_as_latest", F.least(F.datediff(next_visit, "session_date"), F.lit(widest)))
-        .groupBy("channel", "session_date", "days_as_latest")
+        visits.groupBy("channel", "therapist_id")
+        .agg(F.sort_array(visit_days).alias("days"))
+        .selectExpr("channel", "inline(arrays_zip(days, slice(days, 2, size(days)))) AS (visit, next_visit)")
+        .groupBy("channel", "visit", F.least(F.datediff("next_visit", "visit"), F.lit(widest)).alias("days_as_latest"))
         .agg(F.count("*").alias("therapists"))
         .withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.col("days_as_latest") - 1)))
-        .select("channel", F.date_add("session_date", "days_ago").alias("report_date"), "days_ago", "therapists")
+        .withColumn("report_date", F.date_add("visit", "days_ago"))
+        .where(period.contains("report_date"))
     )
-    counts = [
-        F.sum(F.when(F.col("days_ago") < days, F.col("therapists")).otherwise(0)).alias(f"active_{days}d")
-        for days in windows
-    ]
     every_day = channel_calendar(sessions.sparkSession, period.days(), "report_date")
-    return union_all([latest_visits, every_day]).where(period.contains("report_date")).groupBy(*every_day.columns).agg(*counts)
+    counts = [F.expr(f"sum(if(days_ago < {days}, therapists, 0)) AS active_{days}d") for days in windows]
+    return union_all([latest_visits, every_day]).groupBy("channel", "report_date").agg(*counts)
 
 
 def time_to_first_booking(

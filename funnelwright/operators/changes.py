@@ -4,7 +4,7 @@ A *state* is what is known about a therapist from some moment on: the typed sign
 that the signup ``is_deleted``. The current signup row is the first state and has no ``changed_at``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import or_zero
@@ -24,17 +24,17 @@ def changed_states(raw_changes: DataFrame) -> DataFrame:
     return stage(raw_changes, SIGNUPS, "changed_at", "change_id", "is_deleted")
 
 
-def _in_order_of_events():
+def _in_order_of_events() -> Column:
     """A state as a struct that sorts by when it happened. Null sorts first, as the signup row must."""
     return F.struct("changed_at", "change_id", "is_deleted", *SIGNUPS.value_columns)
 
 
-def latest_states(*states: DataFrame) -> DataFrame:
+def latest_states(states: DataFrame) -> DataFrame:
     """Each therapist's last state, whatever the order or number of times in which states are given.
 
     Deletions are kept: without them an older change that arrives late would bring the therapist back.
     """
-    latest = union_all(states).groupBy("therapist_id").agg(F.max(_in_order_of_events()).alias("latest"))
+    latest = states.groupBy("therapist_id").agg(F.max(_in_order_of_events()).alias("latest"))
     return latest.select("therapist_id", "latest.*")
 
 

@@ -47,15 +47,14 @@ def by_session_cohort(current_sessions: DataFrame, contacts: DataFrame) -> DataF
     )
 
 
-def page_depth(deepest: int = 10):
-    """Page views limited to the range from 0 to ``deepest``, so that crawlers share one group."""
-    views = F.col("page_views")
-    return F.when(views < 0, 0).when(views > deepest, deepest).otherwise(views)
-
+def by_page_depth(sessions: DataFrame, contacts: DataFrame, deepest: int = 10) -> DataFrame:
+    """The share of sessions that led to a request or a booking, per channel and number of pages viewed.
 
-def by_page_depth(sessions: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The share of sessions that led to a request or a booking, per channel and number of pages viewed."""
-    depths = sessions.select("session_id", "channel", page_depth().alias("page_depth"))
+    That number is limited to the range from 0 to ``deepest``, so that crawlers don't get a group each.
+    """
+    views = F.col("page_views")
+    depth = F.when(views < 0, 0).when(views > deepest, deepest).otherwise(views)
+    depths = sessions.select("session_id", "channel", depth.alias("page_depth"))
     return _converting_shares(with_outcomes(depths, contacts), "channel", "page_depth")
 
 

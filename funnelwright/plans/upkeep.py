@@ -45,11 +45,9 @@ class CurrentSessions:
         self.quarantine = warehouse.table(Layer.QUARANTINE, "sessions_without_id")
 
     def apply(self, batch: int, sessions: DataFrame) -> None:
-        self.quarantine.append(sessions.where(F.isnull("session_id")), batch)
-        candidates = sessions.withColumn("first_loaded_at", F.col("loaded_at"))
-        if (stored := self.table.lookup(sessions, before=batch)) is not None:
-            candidates = candidates.unionByName(stored)
-        self.table.upsert(current_rows(candidates, SESSIONS), batch)
+        self.quarantine.append(sessions.where("session_id IS NULL"), batch)
+        incoming = sessions.where("session_id IS NOT NULL").withColumn("first_loaded_at", F.col("loaded_at"))
+        self.table.merge(incoming, batch, partial(current_rows, source=SESSIONS))
 
     def read(self) -> DataFrame:
         return stage(self.table.read(), SESSIONS, "loaded_at", "first_loaded_at")
@@ -67,8 +65,7 @@ class CurrentSignups:
         self.table.upsert(changes.initial_states(current_signups), batch=0)
 
     def apply(self, batch: int, raw_changes: DataFrame) -> None:
-        stored = self.table.lookup(raw_changes, before=batch)
-        self.table.upsert(changes.latest_states(stored, changes.changed_states(raw_changes)), batch)
+        self.table.merge(changes.changed_states(raw_changes), batch, changes.latest_states)
 
     def read(self) -> DataFrame:
         return changes.surviving_signups(self.table.read())

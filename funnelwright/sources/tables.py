@@ -12,7 +12,7 @@ again does nothing. Nothing is ever deleted. Each table expects one writer at a
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,8 +21,10 @@ from pyspark.sql.types import StructType
 
 from funnelwright.operators.joins import join_null_safe
 from funnelwright.sources.files import Files
+from funnelwright.sources.scratch import Scratch
 
 FULL, DELTA = "full", "delta"
+_KEY_MARKER = "_KEYED_BY_"
 
 
 class Write(NamedTuple):
@@ -142,17 +144,29 @@ class KeyedTable(StoredTable):
             return
         rows = rows.withColumn(self._BATCH, F.lit(batch))
         stored = self._writes_before(batch)
-        if len(stored) >= self._compact_after:
+        if not stored:
+            self._files.touch(f"{self.path}/{_KEY_MARKER}{','.join(self.key)}")
+            self._write(rows, batch, FULL)
+        elif len(stored) < self._compact_after:
+            self._write(rows, batch, DELTA)
+        else:
             newer = self._newest(self._scan(stored[1:]).unionByName(rows))
             self._write(self._overlay(self._scan(stored[:1]), newer), batch, FULL)
-        else:
-            self._write(rows, batch, DELTA if stored else FULL)
 
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame | None:
-        """The rows that batch ``before`` found under the keys of ``wanted``; None if it found no table."""
+    def merge(self, incoming: DataFrame, batch: int, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert what ``resolve`` makes of the incoming rows together with the stored rows of their keys."""
+        if not self.exists():
+            self.upsert(resolve(incoming), batch)
+        elif not self.has_batch(batch):
+            # Once written, the incoming rows have a known size. If they are few, Spark sends their keys to the
+            # stored files instead of shuffling the table.
+            with Scratch(self.spark, "merge") as scratch:
+                incoming = scratch.materialize(incoming)
+                self.upsert(resolve(incoming.unionByName(self.lookup(incoming, before=batch))), batch)
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows that batch ``before`` found under the keys of ``wanted``."""
         stored = self._writes_before(before)
-        if not stored:
-            return None
         found = join_null_safe(self._scan(stored), wanted.select(*self.key).distinct(), self.key, "left_semi")
         return (self._newest(found) if len(stored) > 1 else found).drop(self._BATCH)
 
@@ -171,3 +185,10 @@ class KeyedTable(StoredTable):
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(self._BATCH)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def open_table(spark: SparkSession, path: str) -> StoredTable:
+    """The table at a path, keyed if it was written so."""
+    for marker in Files(spark, path).glob(f"{path}/{_KEY_MARKER}*"):
+        return KeyedTable(spark, path, marker.rpartition(_KEY_MARKER)[2].split(","))
+    return StoredTable(spark, path)

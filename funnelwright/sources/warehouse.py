@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.sources.files import Files
 from funnelwright.sources.scratch import Scratch
-from funnelwright.sources.tables import KeyedTable, StoredTable
+from funnelwright.sources.tables import KeyedTable, StoredTable, open_table
 
 NAMESPACE_SETTING = "spark.funnelwright.namespace"
 
@@ -46,6 +46,10 @@ class Warehouse:
     def keyed_table(self, layer: Layer, name: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(layer, name), key)
 
+    def read(self, layer: Layer, name: str) -> DataFrame:
+        """The present rows of a table, however it is written."""
+        return open_table(self.spark, self.path(layer, name)).read()
+
     def catalog_name(self, layer: Layer, name: str) -> str:
         return f"{self.namespace}_{layer}.{name}"
 

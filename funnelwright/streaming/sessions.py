@@ -1,6 +1,7 @@
 """Streaming jobs on the directory sessions alone."""
 
 from datetime import date
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -119,9 +120,7 @@ class ActivitySpells(LiveJob):
             )
             .drop("stretch")
         )
-        if (stored := self.table.lookup(visits, before=batch)) is not None:
-            spells = spells.unionByName(stored)
-        self.table.upsert(merge_spells(spells, self.max_gap_days), batch)
+        self.table.merge(spells, batch, partial(merge_spells, max_gap_days=self.max_gap_days))
 
     def result(self) -> DataFrame:
         days_silent = F.datediff(F.lit(self.as_of), "spell_end")

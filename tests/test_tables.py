@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from funnelwright.plans.upkeep import add_to_totals
-from funnelwright.sources.tables import KeyedTable, StoredTable
+from funnelwright.sources.tables import KeyedTable, StoredTable, open_table
 
 
 def pairs(spark, values):
@@ -58,7 +58,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_compaction(spa
     ]
     for batch, (values, expected) in enumerate(history, 1):
         table.upsert(pairs(spark, values), batch)
-        assert contents(table.read()) == expected
+        assert contents(open_table(spark, target).read()) == expected
     assert [folder.name.split("-")[1] for folder in sorted(Path(target).iterdir())] == [
         "full", "delta", "delta", "full", "delta"
     ]
