@@ -6,28 +6,47 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from funnelwright import plans
+from funnelwright.functions.periods import Period
 from funnelwright.plans.quality import run_source_tests
 from funnelwright.session import get_session
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.warehouse import Warehouse
+from funnelwright.storage.warehouse import Warehouse
 from funnelwright.streaming import jobs as streaming_jobs
 
+Job = Callable[..., DataFrame]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+# Each keyword parameter of a job becomes an option, which is read according to the parameter's type.
+_OPTION_TYPES = {
+    int: {"type": int, "metavar": "N"},
+    date: {"type": date.fromisoformat, "metavar": "DATE"},
+    datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
+    Sequence[datetime]: {"type": datetime.fromisoformat, "metavar": "TIME", "nargs": "*"},
+    Period: {"type": Period.parse, "metavar": "FIRST..LAST"},
+    str | None: {"metavar": "FOLDER", "help": "the warehouse to write to; a scratch folder by default"},
+}
+
+
+def find_jobs() -> dict[str, Job]:
     """Every function of ``(spark, data_dir, ...)`` among the plans and the streaming jobs, by name."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "funnelwright.plans.")]
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = [*(importlib.import_module(module.name) for module in found), streaming_jobs]
     return {
         name: function
-        for module in (*modules, streaming_jobs)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
+def _keyword_parameters(job: Job) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
 def _list(_: argparse.Namespace) -> int:
     for name, job in sorted(find_jobs().items()):
         print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
@@ -35,11 +54,8 @@ def _list(_: argparse.Namespace) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    job = find_jobs()[options.job]
-    stores = "target" in inspect.signature(job).parameters
-    if options.target and not stores:
-        raise SystemExit(f"{options.job} stores nothing in a warehouse; use --output to keep its result")
-    result = job(get_session(), options.data, **({"target": options.target} if stores else {}))
+    settings = {parameter.name: getattr(options, parameter.name) for parameter in _keyword_parameters(options.job)}
+    result = options.job(get_session(), options.data, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -61,27 +77,35 @@ def _follow(options: argparse.Namespace) -> int:
     if options.every is None:
         job.catch_up(options.landing)
     else:
-        job.start(options.landing, processingTime=options.every)
+        job.start(options.landing, options.every)
         spark.streams.awaitAnyTermination()
     return 0
 
 
+def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
+    parser.set_defaults(command=_run, job=job)
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="the input tables, or the CSV exports")
+    for parameter in _keyword_parameters(job):
+        option = "--" + parameter.name.replace("_", "-")
+        reading = {"help": "default: %(default)s"} | _OPTION_TYPES[parameter.annotation]
+        parser.add_argument(option, default=parameter.default, **reading)
+    parser.add_argument("--output", metavar="FOLDER", help="a new folder for the result; without it, it is printed")
+    parser.add_argument("--show", type=int, default=20, metavar="N", help="how many rows to print")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="funnelwright", description="Acquisition-funnel analytics on Spark.")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name and describe every job").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run one job")
-    run.set_defaults(command=_run)
-    run.add_argument("job", choices=find_jobs(), metavar="JOB")
-    run.add_argument("--output", help="a new folder for the result as Parquet; without it the result is printed")
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
+    jobs = commands.add_parser("run", help="run one job").add_subparsers(required=True, metavar="JOB")
+    for name, job in find_jobs().items():
+        _add_job_options(jobs.add_parser(name, description=inspect.getdoc(job)), job)
 
     test = commands.add_parser("test", help="run the source tests; the exit status is 1 if any fails")
     test.set_defaults(command=_test)
-    for command in (run, test):
-        command.add_argument("--data", required=True, help="the folder of input tables, or of CSV exports")
-        command.add_argument("--target", help="the warehouse to write to; a scratch folder by default")
+    test.add_argument("--data", required=True, metavar="FOLDER", help="the input tables")
+    test.add_argument("--target", **_OPTION_TYPES[str | None])
 
     follow = commands.add_parser("follow", help="feed a streaming job from a landing folder")
     follow.set_defaults(command=_follow)

@@ -33,6 +33,15 @@ class Period:
         if self.first_day > self.last_day:
             raise ValueError(f"A period cannot end ({self.last_day}) before it starts ({self.first_day})")
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """Read ``2025-10-01..2025-12-31``."""
+        first_day, last_day = text.split("..")
+        return cls(date.fromisoformat(first_day), date.fromisoformat(last_day))
+
+    def __str__(self) -> str:
+        return f"{self.first_day}..{self.last_day}"
+
     def contains(self, day: ColumnOrName) -> Column:
         return as_column(day).between(self.first_day, self.last_day)
 

@@ -1,4 +1,4 @@
-"""The yes-or-no model behind the retention and contact predictions, and how it is judged."""
+"""The yes-or-no model behind the retention and contact predictions, and how it is evaluated."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from funnelwright.functions.columns import or_zero
 from funnelwright.functions.ratios import ratio
 from funnelwright.operators.joins import join_null_safe, union_all
-from funnelwright.sources.scratch import Scratch
+from funnelwright.storage.scratch import Scratch
 
 HASHED_FEATURES = 2**14
 # The ridge penalty on the summed loss. It amounts to a prior standard deviation of 0.35 on each log-odds,

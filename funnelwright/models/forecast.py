@@ -16,7 +16,7 @@ from funnelwright.functions.periods import Period
 from funnelwright.functions.ratios import ratio
 from funnelwright.operators.channels import is_accepted
 from funnelwright.operators.skew import HotKeys, lookup
-from funnelwright.sources.scratch import materialize
+from funnelwright.storage.scratch import materialize
 
 TRAINING_PERIOD = Period(date(2024, 1, 1), date(2025, 9, 28))
 # Each week weighs this much in the level, relative to the week after it.

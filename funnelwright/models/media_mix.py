@@ -13,16 +13,16 @@ import itertools
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import ACCEPTED_CHANNELS
 from funnelwright.functions.columns import money
 from funnelwright.functions.periods import REPORTING_PERIOD, Period, week_of
 from funnelwright.functions.ratios import ratio
 from funnelwright.operators.costs import gapless_weekly_totals
 from funnelwright.session import ship_with_tasks
-from funnelwright.sources.declarations import ACCEPTED_CHANNELS
-from funnelwright.sources.scratch import materialize
+from funnelwright.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -125,7 +125,7 @@ def attribute_signups(signups: DataFrame, spend: DataFrame, period: Period = REP
     likelihood = F.pow(F.min("holdout_error").over(rivals) / F.col("holdout_error"), F.col("weeks") / 2)
     is_own = F.col("channel") == F.col("credited_to")
 
-    def averaged(estimate: str, condition=is_own):
+    def averaged(estimate: str, condition: Column = is_own) -> Column:
         return F.sum(F.when(condition, F.col("weight") * F.col(estimate)))
 
     estimates = (

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import ACCEPTED_CHANNELS
 from funnelwright.operators.channels import is_accepted
-from funnelwright.sources.declarations import ACCEPTED_CHANNELS
 
 _SCHEMA = pa.schema([("feature", pa.string()), ("therapists", pa.int64()), ("odds_ratio", pa.float64())])
 _MAX_STEPS = 200

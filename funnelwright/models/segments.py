@@ -17,7 +17,7 @@ from funnelwright.functions.columns import or_zero
 from funnelwright.functions.periods import week_of
 from funnelwright.operators.listings import contact_totals
 from funnelwright.session import ship_with_tasks
-from funnelwright.sources.scratch import materialize
+from funnelwright.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.ratios import ratio
 from funnelwright.operators.conversion import with_outcomes
-from funnelwright.sources.scratch import materialize
+from funnelwright.storage.scratch import materialize
 
 MIN_STRENGTH, MAX_STRENGTH = 1.0, 1000.0
 # The likelihood is so smooth in the log of the strength that this many points pin it down to 1e-13.

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelwright.functions.columns import or_zero
 from funnelwright.functions.periods import REPORTING_PERIOD, Period, month_of
 from funnelwright.functions.ratios import ratio
 from funnelwright.operators.channels import channel_calendar, is_accepted
@@ -98,7 +97,7 @@ def growth_accounting(
 def early_churn(therapists: DataFrame, sessions: DataFrame, as_of: date = REPORTING_PERIOD.last_day) -> DataFrame:
     """Per cohort, the therapists whose listing has had no visit since their 90th day.
 
-    Only those who signed up at least 180 days before ``as_of`` are judged.
+    Only those who signed up at least 180 days before ``as_of`` are counted.
     """
     last_visits = sessions.groupBy("therapist_id").agg(
         F.max(F.when(F.col("session_date") <= as_of, F.col("session_date"))).alias("last_visit")

@@ -7,11 +7,10 @@ that the signup ``is_deleted``. The current signup row is the first state and ha
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelwright.functions.columns import or_zero
+from funnelwright.declarations import SIGNUPS
 from funnelwright.functions.periods import month_of
 from funnelwright.operators.joins import join_null_safe, union_all
 from funnelwright.operators.staging import stage
-from funnelwright.sources.declarations import SIGNUPS
 
 
 def initial_states(current_signups: DataFrame) -> DataFrame:

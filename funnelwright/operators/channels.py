@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import ACCEPTED_CHANNELS
 from funnelwright.functions.periods import quarter_of
 from funnelwright.functions.ratios import ratio, whole_percent
 from funnelwright.operators.acquisition import channel_totals, count_signups
-from funnelwright.sources.declarations import ACCEPTED_CHANNELS
 
 # The two-sided 5% point of the standard normal distribution.
 CRITICAL_Z = 1.96

@@ -1,9 +1,9 @@
 """Other ways of setting spend against what it bought than the week-by-week mart."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from funnelwright.functions.columns import money, or_zero
+from funnelwright.functions.columns import ColumnOrName, money, or_zero
 from funnelwright.functions.periods import REPORTING_PERIOD, Period, month_of, week_of
 from funnelwright.functions.ratios import ratio
 from funnelwright.operators.acquisition import TOTALS, channel_totals, count_signups
@@ -13,7 +13,7 @@ from funnelwright.operators.funnel import STAGE_COUNTS, weekly_stage_counts
 from funnelwright.operators.joins import union_all
 
 
-def total_spend(spend: DataFrame, *by) -> DataFrame:
+def total_spend(spend: DataFrame, *by: ColumnOrName) -> DataFrame:
     """``total_spend_usd`` per group; null for a group without any readable amount."""
     return spend.groupBy(*by).agg(money(F.sum("spend_usd")).alias("total_spend_usd"))
 
@@ -32,7 +32,7 @@ def trailing_cac(signups: DataFrame, spend: DataFrame, period: Period = REPORTIN
     to_date = Window.partitionBy("channel").orderBy("report_week")
     trailing = to_date.rowsBetween(-12, Window.currentRow)
 
-    def cost_per(count: str, window):
+    def cost_per(count: str, window: WindowSpec) -> Column:
         return ratio(F.sum("total_spend_usd").over(window), F.sum(count).over(window))
 
     return gapless_weekly_totals(signups, spend, period).select(

@@ -6,9 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.operators.joins import union_all
-from funnelwright.operators.skew import HotKeys, lookup
-from funnelwright.sources.declarations import (
+from funnelwright.declarations import (
     AcceptedValues,
     DataTest,
     NotNull,
@@ -16,6 +14,8 @@ from funnelwright.sources.declarations import (
     Source,
     Unique,
 )
+from funnelwright.operators.joins import union_all
+from funnelwright.operators.skew import HotKeys, lookup
 
 
 def unaccepted_values(raw: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:

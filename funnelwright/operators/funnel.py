@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.functions.columns import or_zero
+from funnelwright.functions.columns import ColumnOrName, or_zero
 from funnelwright.functions.periods import week_of
 from funnelwright.functions.ratios import ratio
 from funnelwright.operators.joins import union_all
@@ -28,7 +28,8 @@ def prompt_requests(sessions: DataFrame, requests: DataFrame, max_lag_days: int)
     """Session rows paired with the requests that name them on the same day or up to ``max_lag_days`` later.
 
     A request is offered once for each day on which its session could have been. With the day in the join
-    key, rows of a much-repeated id are spread over the calendar and only true pairs ever meet.
+    key, rows of a much-repeated id are spread over the calendar and only true pairs ever meet. Exact
+    copies still share a key, but an inner join of two scans is one that Spark splits by itself.
     """
     possible_days = F.sequence(F.date_sub("request_date", max_lag_days), "request_date")
     offers = requests.withColumn("session_date", F.explode(possible_days))
@@ -45,7 +46,7 @@ def weighted_sessions(sessions: DataFrame, *columns: str) -> DataFrame:
     return with_weights(identified, HotKeys.find(identified, "session_id"), "session_rows")
 
 
-def count_requests(contacts: DataFrame, *by) -> DataFrame:
+def count_requests(contacts: DataFrame, *by: ColumnOrName) -> DataFrame:
     """``requests`` and ``bookings`` per non-null session id and any further groups."""
     return (
         contacts.where(F.col("session_id").isNotNull())

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import Source
 from funnelwright.functions.columns import or_zero
 from funnelwright.functions.parsing import DATE
 from funnelwright.functions.periods import month_of
 from funnelwright.operators.joins import union_all
-from funnelwright.sources.declarations import Source
 
 
 def _rows_where(condition: Column) -> Column:

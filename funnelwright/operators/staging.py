@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.sources.declarations import Source
+from funnelwright.declarations import Source
 
 
 def staging_sql(source: Source) -> list[str]:

@@ -7,11 +7,11 @@ A row with several faults gets the first that applies.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import CONTACTS, SESSIONS, Source
 from funnelwright.functions.parsing import DATE
 from funnelwright.operators.channels import is_accepted
 from funnelwright.operators.skew import HotKeys, lookup
 from funnelwright.operators.versions import mark_current
-from funnelwright.sources.declarations import CONTACTS, SESSIONS, Source
 
 
 def _own_faults(source: Source) -> Column:
@@ -27,7 +27,7 @@ def _with_links(raw: DataFrame, source: Source, parents: DataFrame, link: str) -
     return lookup(mark_current(raw, source, hot_ids), parents.withColumn("is_linked", F.lit(True)), hot_links)
 
 
-def judge_sessions(raw_sessions: DataFrame, signups: DataFrame) -> DataFrame:
+def screen_sessions(raw_sessions: DataFrame, signups: DataFrame) -> DataFrame:
     """A valid session is the current row of its id, with a date, an accepted channel and a known therapist."""
     reason = (
         _own_faults(SESSIONS)
@@ -38,7 +38,7 @@ def judge_sessions(raw_sessions: DataFrame, signups: DataFrame) -> DataFrame:
     return linked.select(*raw_sessions.columns, reason.alias("reason"))
 
 
-def judge_contacts(raw_contacts: DataFrame, valid_sessions: DataFrame) -> DataFrame:
+def screen_contacts(raw_contacts: DataFrame, valid_sessions: DataFrame) -> DataFrame:
     """A valid request is the current row of its id, with a date and a valid session, whose ``channel`` it gets."""
     reason = _own_faults(CONTACTS).when(F.isnull("is_linked"), "no_valid_session")
     linked = _with_links(raw_contacts, CONTACTS, valid_sessions.select("session_id", "channel"), "session_id")

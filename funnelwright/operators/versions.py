@@ -4,11 +4,11 @@ The row loaded last wins. Ties go to the greatest raw text, column by column wit
 choice never depends on the order in which rows are read.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import Source
 from funnelwright.operators.skew import HotKeys
-from funnelwright.sources.declarations import Source
 
 
 def _precedence(source: Source) -> list[str]:
@@ -37,7 +37,7 @@ def mark_current(raw: DataFrame, source: Source, hot_ids: HotKeys) -> DataFrame:
     """Every raw row, with ``is_current`` true for exactly one row of each non-null id."""
     best_first = [F.desc(column) for column in _precedence(source)]
 
-    def wins_among(*group: str):
+    def wins_among(*group: str) -> Column:
         return F.row_number().over(Window.partitionBy(source.id_column, *group).orderBy(*best_first)) == 1
 
     has_id = F.col(source.id_column).isNotNull()

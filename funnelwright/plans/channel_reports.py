@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelwright.declarations import CAMPAIGN_PLAN
+from funnelwright.functions.periods import REPORTING_PERIOD, Period
 from funnelwright.operators import campaigns, channels, costs
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import CAMPAIGN_PLAN
 
 
 def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +41,16 @@ def cac_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.cac_by_state(data.signups, data.spend)
 
 
-def trailing_cac(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_cac(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Smooth the weekly acquisition cost over the last thirteen weeks and over all weeks so far."""
     data = Dataset(spark, data_dir)
-    return costs.trailing_cac(data.signups, data.spend)
+    return costs.trailing_cac(data.signups, data.spend, period)
 
 
-def spend_carryover_cac(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_carryover_cac(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Give the weekly acquisition cost when part of each week's spend keeps working afterwards."""
     data = Dataset(spark, data_dir)
-    return costs.carryover_cac(data.signups, data.spend)
+    return costs.carryover_cac(data.signups, data.spend, period)
 
 
 def cost_per_funnel_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,22 +59,22 @@ def cost_per_funnel_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.cost_per_funnel_stage(data.sessions, data.contacts, data.spend)
 
 
-def cohort_payback_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_payback_curve(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Follow each cohort's acquisition spend per booking as the bookings add up month by month."""
     data = Dataset(spark, data_dir)
-    return costs.payback_curve(data.therapists, data.contacts, data.spend)
+    return costs.payback_curve(data.therapists, data.contacts, data.spend, period)
 
 
-def spend_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_calendar_gaps(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """List the campaign weeks whose spend is missing, reported twice or was never planned."""
     data = Dataset(spark, data_dir)
-    return campaigns.calendar_gaps(data.spend, data.raw(CAMPAIGN_PLAN))
+    return campaigns.calendar_gaps(data.spend, data.raw(CAMPAIGN_PLAN), period)
 
 
-def campaign_budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_budget_pacing(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Set each campaign's monthly spend against its budget, with the running difference."""
     data = Dataset(spark, data_dir)
-    return campaigns.budget_pacing(data.spend, data.raw(CAMPAIGN_PLAN))
+    return campaigns.budget_pacing(data.spend, data.raw(CAMPAIGN_PLAN), period)
 
 
 def campaign_spend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, Source
 from funnelwright.functions.periods import Period, month_of
 from funnelwright.operators import sampling
 from funnelwright.operators.funnel import funnel_events
 from funnelwright.operators.staging import stage
 from funnelwright.session import run_together
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUPS, Source
 from funnelwright.sources.deliveries import load_time
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.warehouse import Layer, Warehouse
 
 FIRST_RUN_CUTOFF = datetime(2025, 10, 15)
 BACKFILL_MONTHS = Period(date(2025, 10, 1), date(2025, 12, 31))

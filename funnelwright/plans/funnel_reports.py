@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelwright.declarations import SESSIONS
 from funnelwright.operators import conversion, listings, sketches
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import SESSIONS
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.warehouse import Layer, Warehouse
 
 
 def funnel_by_session_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

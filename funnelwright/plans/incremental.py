@@ -9,13 +9,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUP_CHANGES, SIGNUPS, SPEND, Source
 from funnelwright.operators import changes
 from funnelwright.operators.staging import stage
 from funnelwright.plans.upkeep import CurrentSessions, CurrentSignups, IncrementalCac, IncrementalFunnel
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUP_CHANGES, SIGNUPS, SPEND, Source
 from funnelwright.sources.deliveries import DeliveryLog
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.warehouse import Layer, Warehouse
 
 # They part the historical load, the last two months of the reporting period and the stragglers after it.
 CUTOFFS = (datetime(2025, 11, 1), datetime(2026, 1, 1))

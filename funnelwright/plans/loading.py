@@ -4,16 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelwright.declarations import CSV_LINES, SOURCES
 from funnelwright.operators.acquisition import channel_summary
 from funnelwright.plans.marts import build_models
 from funnelwright.plans.quality import run_source_tests
 from funnelwright.session import run_together
 from funnelwright.sources import csv_exports
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import CSV_LINES, SOURCES
-from funnelwright.sources.scratch import Scratch, materialize
-from funnelwright.sources.tables import StoredTable
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.scratch import Scratch, materialize
+from funnelwright.storage.tables import StoredTable
+from funnelwright.storage.warehouse import Layer, Warehouse
 
 
 def destinations(parsed: DataFrame, warehouse: Warehouse) -> list[tuple[StoredTable, DataFrame]]:

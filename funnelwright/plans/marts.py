@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, SOURCES, SPEND, Source
 from funnelwright.functions.columns import or_zero
 from funnelwright.operators import acquisition, cohorts, funnel
 from funnelwright.operators.joins import union_all
 from funnelwright.plans.staging import publish_staging_view
 from funnelwright.session import run_together
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUPS, SOURCES, SPEND, Source
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.warehouse import Layer, Warehouse
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import SESSIONS
+from funnelwright.functions.periods import REPORTING_PERIOD, Period
 from funnelwright.models import (
     bootstrap,
     classifier,
@@ -23,9 +25,8 @@ from funnelwright.models import (
 )
 from funnelwright.operators.skew import HotKeys
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import SESSIONS
-from funnelwright.sources.scratch import Scratch, materialize
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.scratch import Scratch, materialize
+from funnelwright.storage.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -115,16 +116,18 @@ def therapist_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_therapists(segments.engagement(data.therapists, data.sessions, data.contacts))
 
 
-def therapist_stage_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def therapist_stage_projection(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Project for a year how many of each channel's therapists are booked, contacted, visited or idle."""
     data = Dataset(spark, data_dir)
-    return stages.project_stages(data.therapists, data.sessions, data.contacts)
+    return stages.project_stages(data.therapists, data.sessions, data.contacts, period)
 
 
-def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_demand_forecast(
+    spark: SparkSession, data_dir: str, training: Period = forecast.TRAINING_PERIOD
+) -> DataFrame:
     """Forecast a quarter of weekly sessions per channel and state, beside what really happened."""
     data = Dataset(spark, data_dir)
-    return forecast.forecast_demand(data.sessions, data.therapists)
+    return forecast.forecast_demand(data.sessions, data.therapists, training)
 
 
 def insurance_cac_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +154,7 @@ def cac_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.cac_intervals(data.signups, data.spend)
 
 
-def media_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def media_mix_attribution(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Estimate how many retained, insured signups each channel's spend caused, there and elsewhere."""
     data = Dataset(spark, data_dir)
-    return media_mix.attribute_signups(data.signups, data.spend)
+    return media_mix.attribute_signups(data.signups, data.spend, period)

@@ -7,13 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import ACCEPTED_CHANNELS, SESSIONS, SIGNUPS, SOURCES, SPEND, Source
 from funnelwright.operators import data_tests, profiling, reconciliation
 from funnelwright.operators.acquisition import count_signups
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.staging import unreadable_rows
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import ACCEPTED_CHANNELS, SESSIONS, SIGNUPS, SOURCES, SPEND, Source
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT
         *,
         NOT EXISTS (
@@ -16,5 +16,5 @@ SELECT
     count(*) FILTER (churned AND insurance_accepted IS NOT TRUE) AS churned_uninsured,
     count(*) FILTER (churned AND active_6m) AS churned_but_flagged_active,
     count(*) FILTER (churned) / count(*) AS churn_rate
-FROM judged
+FROM classified
 GROUP BY ALL

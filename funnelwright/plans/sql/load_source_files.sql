@@ -22,7 +22,7 @@ split AS (
         ] END AS fields
     FROM content
 ),
-judged AS (
+classified AS (
     SELECT
         record.*,
         [list_position(header.fields, name) FOR name IN columns] AS positions,
@@ -38,4 +38,4 @@ judged AS (
     WHERE record.line_no > 1 AND record.line <> ''
 )
 SELECT file_name, line_no, source_table, status, if(status = 'loaded', [fields[p] FOR p IN positions], NULL) AS field_values
-FROM judged
+FROM classified

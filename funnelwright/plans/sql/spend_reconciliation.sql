@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT
         *,
         CASE
@@ -19,5 +19,5 @@ SELECT
     coalesce(sum(spend_usd) FILTER (fate = 'no_signup'), 0) AS no_signup_usd,
     coalesce(sum(spend_usd) FILTER (fate = 'unkeyed'), 0) AS unkeyed_usd,
     count(*) - count(spend_usd) AS rows_without_amount
-FROM judged
+FROM classified
 GROUP BY ALL

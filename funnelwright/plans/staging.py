@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, SPEND, Source
 from funnelwright.operators.staging import staging_sql, unreadable_rows
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUPS, SPEND, Source
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.warehouse import Layer, Warehouse
 
 
 def publish_staging_view(data: Dataset, warehouse: Warehouse, source: Source) -> DataFrame:

@@ -5,20 +5,21 @@ write is tied to that number and reads the other tables as they were before it.
 again after a stop at any point: finished writes are skipped and the others come out the same.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import SESSIONS
 from funnelwright.functions.periods import week_of
 from funnelwright.operators import acquisition, changes, funnel
 from funnelwright.operators.joins import join_null_safe, union_all
 from funnelwright.operators.staging import stage
 from funnelwright.operators.versions import current_rows
 from funnelwright.session import run_together
-from funnelwright.sources.declarations import SESSIONS
-from funnelwright.sources.tables import KeyedTable
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.tables import KeyedTable
+from funnelwright.storage.warehouse import Layer, Warehouse
 
 
 def add_to_totals(totals: KeyedTable, increments: DataFrame, batch: int) -> DataFrame:
@@ -35,6 +36,27 @@ def add_to_totals(totals: KeyedTable, increments: DataFrame, batch: int) -> Data
     return totals.read_batch(batch)
 
 
+class MatchHistory:
+    """The sessions and requests of all batches so far, for an inner join whose sides arrive any time apart."""
+
+    def __init__(self, warehouse: Warehouse, name: str, join: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        self._spark = warehouse.spark
+        self._join = join
+        self.sessions = warehouse.table(Layer.STATE, f"{name}/sessions")
+        self.requests = warehouse.table(Layer.STATE, f"{name}/requests")
+
+    def new_pairs(self, batch: int, sessions: DataFrame, requests: DataFrame) -> DataFrame:
+        """Remember a batch and return the pairs it completes: its sessions with all requests, and the
+        earlier sessions with its requests."""
+        run_together(
+            self._spark, partial(self.sessions.append, sessions, batch), partial(self.requests.append, requests, batch)
+        )
+        pairs = [self._join(self.sessions.read_batch(batch), self.requests.read())]
+        if (earlier := self.sessions.read_before(batch)) is not None:
+            pairs.append(self._join(earlier, self.requests.read_batch(batch)))
+        return union_all(pairs)
+
+
 class CurrentSessions:
     """One up-to-date row per session. Rows stay raw, because ties between versions are decided on raw text."""
 
@@ -100,24 +122,14 @@ class IncrementalFunnel:
     def __init__(self, warehouse: Warehouse, name: str = "incremental_funnel") -> None:
         self.warehouse = warehouse
         self.name = name
-        self.sessions = warehouse.table(Layer.STATE, f"{name}/sessions")
-        self.requests = warehouse.table(Layer.STATE, f"{name}/requests")
+        self.history = MatchHistory(warehouse, name, funnel.request_entries)
         self.totals = warehouse.keyed_table(Layer.STATE, f"{name}/totals", self.KEY)
         self.mart = warehouse.keyed_table(Layer.MARTS, name, self.KEY)
 
     def apply(self, batch: int, sessions: DataFrame, contacts: DataFrame) -> None:
-        run_together(
-            self.warehouse.spark,
-            lambda: self.sessions.append(funnel.weighted_sessions(sessions, "channel"), batch),
-            partial(self.requests.append, funnel.weekly_requests(contacts), batch),
+        pairs = self.history.new_pairs(
+            batch, funnel.weighted_sessions(sessions, "channel"), funnel.weekly_requests(contacts)
         )
-        increments = funnel.sum_entries(funnel.session_entries(sessions), self._new_pairs(batch))
+        increments = funnel.sum_entries(funnel.session_entries(sessions), pairs)
         touched = add_to_totals(self.totals, increments, batch).where("total_sessions > 0")
         self.mart.upsert(funnel.with_conversion_rates(touched).withColumn("last_delivery", F.lit(batch)), batch)
-
-    def _new_pairs(self, batch: int) -> DataFrame:
-        """New sessions with all requests, and earlier sessions with the new requests: each pair once."""
-        pairs = [funnel.request_entries(self.sessions.read_batch(batch), self.requests.read())]
-        if (earlier := self.sessions.read_before(batch)) is not None:
-            pairs.append(funnel.request_entries(earlier, self.requests.read_batch(batch)))
-        return union_all(pairs)

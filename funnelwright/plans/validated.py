@@ -5,33 +5,33 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, Source
 from funnelwright.functions.periods import week_of
 from funnelwright.operators import funnel
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.staging import stage
-from funnelwright.operators.validation import judge_contacts, judge_sessions
+from funnelwright.operators.validation import screen_contacts, screen_sessions
 from funnelwright.session import run_together
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUPS, Source
-from funnelwright.sources.scratch import Scratch
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.scratch import Scratch
+from funnelwright.storage.warehouse import Layer, Warehouse
 
 
 class RowsUnaccountedForError(RuntimeError):
     """The valid and the quarantined rows of a source don't add up to its input."""
 
 
-def _valid(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NULL")
+def _valid(screened: DataFrame) -> DataFrame:
+    return screened.where("reason IS NULL")
 
 
-def quarantine_rejected(judged: DataFrame, source: Source, data: Dataset, warehouse: Warehouse) -> None:
+def quarantine_rejected(screened: DataFrame, source: Source, data: Dataset, warehouse: Warehouse) -> None:
     """Store the rejected rows, and raise unless they and the valid ones are as many as the source has."""
     quarantine = warehouse.table(Layer.QUARANTINE, f"invalid_{source.name}")
     parts = {
         "input": data.raw(source),
-        "valid": _valid(judged),
-        "quarantined": quarantine.replace(judged.where("reason IS NOT NULL")),
+        "valid": _valid(screened),
+        "quarantined": quarantine.replace(screened.where("reason IS NOT NULL")),
     }
     labelled = union_all(rows.select(F.lit(part).alias("part")) for part, rows in parts.items())
     counts = dict.fromkeys(parts, 0) | dict(labelled.groupBy("part").count().collect())
@@ -55,8 +55,8 @@ def validated_funnel_build(spark: SparkSession, data_dir: str, target: str | Non
     """Rebuild the weekly funnel without repeats, orphans and undated rows, which go to the quarantine."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
     with Scratch(spark, "validation") as scratch:
-        sessions = scratch.materialize(judge_sessions(data.raw(SESSIONS), data.raw(SIGNUPS)), "sessions")
-        contacts = scratch.materialize(judge_contacts(data.raw(CONTACTS), _valid(sessions)), "contacts")
+        sessions = scratch.materialize(screen_sessions(data.raw(SESSIONS), data.raw(SIGNUPS)), "sessions")
+        contacts = scratch.materialize(screen_contacts(data.raw(CONTACTS), _valid(sessions)), "contacts")
         run_together(
             spark,
             partial(quarantine_rejected, sessions, SESSIONS, data, warehouse),

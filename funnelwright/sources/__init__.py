@@ -1 +1 @@
-"""Where data comes from and goes to: declared tables, CSV exports and the layered warehouse."""
+"""Where data comes from: folders of input tables, their deliveries and CSV exports."""

@@ -16,10 +16,10 @@ Parsing yields one row per line. Data lines have a ``status``; headers and empty
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import SOURCES, Source
 from funnelwright.operators.skew import HotKeys, lookup
-from funnelwright.sources.declarations import SOURCES, Source
-from funnelwright.sources.files import Files, follow_files
-from funnelwright.sources.scratch import Scratch
+from funnelwright.storage.files import Files, follow_files
+from funnelwright.storage.scratch import Scratch
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -122,7 +122,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    """Judge lines that carry their file's layout. A loaded line gets ``field_values`` in the source's
+    """Classify lines that carry their file's layout. A loaded line gets ``field_values`` in the source's
     declared order, a rejected one a ``reason``."""
     content = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
     status = """CASE

@@ -5,10 +5,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelwright.operators.staging import stage
-from funnelwright.operators.versions import current_rows
-from funnelwright.session import run_together
-from funnelwright.sources.declarations import (
+from funnelwright.declarations import (
     CONTACTS,
     SESSIONS,
     SIGNUPS,
@@ -17,8 +14,11 @@ from funnelwright.sources.declarations import (
     InputTable,
     Source,
 )
-from funnelwright.sources.files import Files
-from funnelwright.sources.tables import StoredTable
+from funnelwright.operators.staging import stage
+from funnelwright.operators.versions import current_rows
+from funnelwright.session import run_together
+from funnelwright.storage.files import Files
+from funnelwright.storage.tables import StoredTable
 
 
 class MissingColumnsError(ValueError):

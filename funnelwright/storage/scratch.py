@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelwright.sources.files import Files
+from funnelwright.storage.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

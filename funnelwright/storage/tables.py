@@ -1,16 +1,18 @@
 """Parquet tables whose writes either happen completely or not at all.
 
-Overwriting a Parquet folder deletes the old files first, and appending to it cannot be repeated
-safely. So every write here goes to a new subfolder, named after its batch, and counts only once Spark
-has put its ``_SUCCESS`` marker there::
+Overwriting a Parquet folder deletes the old files first, and appending to it cannot be repeated safely. So
+every write here goes to a new, numbered subfolder, and counts only once Spark has put its ``_SUCCESS``
+marker there::
 
-    mart/0000000001-full-5c1e…/     the whole table as of batch 1
-    mart/0000000002-delta-90ab…/    rows that batch 2 added or replaced
+    mart/00000001-full-batch1-5c1e…/     the whole table as of batch 1
+    mart/00000002-delta-batch2-90ab…/    rows that batch 2 added or replaced
 
-A stopped job leaves a folder without the marker, which readers ignore, and writing a finished batch
-again does nothing. Nothing is ever deleted. Each table expects one writer at a time.
+A stopped job leaves a folder without the marker, which readers ignore, and writing a finished batch again
+does nothing. Nothing is ever deleted. Each table expects one writer at a time.
 """
 
+import logging
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -20,10 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelwright.operators.joins import join_null_safe
-from funnelwright.sources.files import Files
-from funnelwright.sources.scratch import Scratch
+from funnelwright.storage.files import Files
+from funnelwright.storage.scratch import Scratch
+
+log = logging.getLogger(__name__)
 
 FULL, DELTA = "full", "delta"
+_FINISHED_WRITE = re.compile(rf"(?P<path>.*/\d+-(?P<kind>{FULL}|{DELTA})-batch(?P<batch>\d+)-\w+)/_SUCCESS")
 _KEY_MARKER = "_KEYED_BY_"
 
 
@@ -33,8 +38,16 @@ class Write(NamedTuple):
     path: str
 
 
+def _since_last_full(writes: list[Write]) -> list[Write]:
+    start = max((index for index, write in enumerate(writes) if write.kind == FULL), default=0)
+    return writes[start:]
+
+
 class StoredTable:
-    """A table that is replaced as a whole or appended to batch by batch."""
+    """A table that is replaced as a whole or appended to batch by batch.
+
+    Batches count from 1. What a table holds before its first batch belongs to batch 0.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -46,14 +59,13 @@ class StoredTable:
         return bool(self._finished_writes())
 
     def last_batch(self) -> int:
-        """The number of the newest finished batch, or 0. Batches count from 1; initial contents are batch 0."""
         return max((write.batch for write in self._finished_writes()), default=0)
 
     def has_batch(self, batch: int) -> bool:
         return any(write.batch >= batch for write in self._finished_writes())
 
     def location(self) -> str:
-        """One path, a pattern if need be, under which any Parquet reader finds the stored rows."""
+        """One path, a pattern if need be, under which Spark's Parquet reader finds the stored rows."""
         paths = [write.path for write in self._live_writes()]
         if len(paths) == 1:
             return paths[0]
@@ -61,24 +73,24 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that a later full write has replaced, for whoever is in charge of retention."""
-        live = self._live_writes()
-        return [write.path for write in self._finished_writes() if write.batch < live[0].batch]
+        writes = self._finished_writes()
+        return [write.path for write in writes[: len(writes) - len(_since_last_full(writes))]]
 
     def read(self) -> DataFrame:
         return self._rows(self._live_writes())
 
     def read_before(self, batch: int) -> DataFrame | None:
-        """The table as ``batch`` found it, whether or not that has been written since; None if empty."""
+        """The table as ``batch`` found it, whether or not that has been written since; None if there was none."""
         earlier = self._writes_before(batch)
         return self._rows(earlier) if earlier else None
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([write for write in self._finished_writes() if write.batch == batch])
+        return self._scan([write for write in self._finished_writes() if write.batch == batch][:1])
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._scan([self._write(rows, self.last_batch() + 1, FULL)])
+        """Make ``rows`` the whole table, and return them as stored. This uses up no batch number."""
+        return self._scan([self._write(rows, self.last_batch(), FULL)])
 
     def replace_once(self, rows: DataFrame, batch: int) -> None:
         if not self.has_batch(batch):
@@ -89,18 +101,17 @@ class StoredTable:
             self._write(rows, batch, DELTA)
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> Write:
-        path = f"{self.path}/{batch:010d}-{kind}-{uuid.uuid4().hex}"
+        begun = [folder.rpartition("/")[2] for folder in self._files.glob(f"{self.path}/[0-9]*-*-batch*")]
+        number = 1 + max((int(name.partition("-")[0]) for name in begun), default=0)
+        path = f"{self.path}/{number:08d}-{kind}-batch{batch}-{uuid.uuid4().hex}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        log.info("Wrote %s", path)
         self._schema = rows.schema
         return Write(batch, kind, path)
 
     def _finished_writes(self) -> list[Write]:
-        writes: dict[int, Write] = {}
-        for marker in self._files.glob(f"{self.path}/*-{{{FULL},{DELTA}}}-*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            batch, kind, _ = folder.rpartition("/")[2].split("-")
-            writes.setdefault(int(batch), Write(int(batch), kind, folder))
-        return list(writes.values())
+        markers = map(_FINISHED_WRITE.fullmatch, self._files.glob(f"{self.path}/[0-9]*/_SUCCESS"))
+        return [Write(int(marker["batch"]), marker["kind"], marker["path"]) for marker in markers if marker]
 
     def _writes_before(self, batch: int) -> list[Write]:
         return _since_last_full([write for write in self._finished_writes() if write.batch < batch])
@@ -120,11 +131,6 @@ class StoredTable:
         return self.spark.read.schema(self._schema).parquet(*[write.path for write in writes])
 
 
-def _since_last_full(writes: list[Write]) -> list[Write]:
-    start = max((index for index, write in enumerate(writes) if write.kind == FULL), default=0)
-    return writes[start:]
-
-
 class KeyedTable(StoredTable):
     """A table in which each batch replaces all rows of the keys it names. Null is a key like any other.
 
@@ -176,7 +182,8 @@ class KeyedTable(StoredTable):
     def _rows(self, writes: list[Write]) -> DataFrame:
         rows, deltas = self._scan(writes[:1]), writes[1:]
         if deltas:
-            rows = self._overlay(rows, self._newest(self._scan(deltas)) if len(deltas) > 1 else self._scan(deltas))
+            newer = self._scan(deltas)
+            rows = self._overlay(rows, self._newest(newer) if len(deltas) > 1 else newer)
         return rows.drop(self._BATCH)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -189,6 +196,6 @@ class KeyedTable(StoredTable):
 
 def open_table(spark: SparkSession, path: str) -> StoredTable:
     """The table at a path, keyed if it was written so."""
-    for marker in Files(spark, path).glob(f"{path}/{_KEY_MARKER}*"):
-        return KeyedTable(spark, path, marker.rpartition(_KEY_MARKER)[2].split(","))
+    if markers := Files(spark, path).glob(f"{path}/{_KEY_MARKER}*"):
+        return KeyedTable(spark, path, markers[0].rpartition(_KEY_MARKER)[2].split(","))
     return StoredTable(spark, path)

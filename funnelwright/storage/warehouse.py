@@ -5,9 +5,9 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelwright.sources.files import Files
-from funnelwright.sources.scratch import Scratch
-from funnelwright.sources.tables import KeyedTable, StoredTable, open_table
+from funnelwright.storage.files import Files
+from funnelwright.storage.scratch import Scratch
+from funnelwright.storage.tables import KeyedTable, StoredTable, open_table
 
 NAMESPACE_SETTING = "spark.funnelwright.namespace"
 

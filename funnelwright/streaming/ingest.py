@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from funnelwright.plans.loading import destinations
 from funnelwright.session import run_together
 from funnelwright.sources import csv_exports
-from funnelwright.sources.scratch import Scratch
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.scratch import Scratch
+from funnelwright.storage.warehouse import Layer, Warehouse
 from funnelwright.streaming.live_job import LiveJob, for_each_batch
 
 _MANIFEST = "file_name string, source_table string, header_ok boolean, loaded_lines long, rejected_lines long"

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelwright.declarations import SIGNUPS
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import SIGNUPS
-from funnelwright.sources.warehouse import Warehouse
+from funnelwright.storage.warehouse import Warehouse
 from funnelwright.streaming.ingest import FileIngest
 from funnelwright.streaming.live_job import LiveJob
 from funnelwright.streaming.marts import LiveCac, LiveCohorts, LiveFunnel, LiveFunnelEvents

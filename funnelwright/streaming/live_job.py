@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from funnelwright.declarations import InputTable
 from funnelwright.operators.joins import union_all
 from funnelwright.session import default_settings
-from funnelwright.sources.declarations import InputTable
-from funnelwright.sources.files import Files, follow_files
-from funnelwright.sources.tables import StoredTable
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.files import Files, follow_files
+from funnelwright.storage.tables import StoredTable
+from funnelwright.storage.warehouse import Layer, Warehouse
 
 
 class LiveJob(ABC):
@@ -43,19 +43,22 @@ class LiveJob(ABC):
             streams.append(follow_files(self.spark).schema(table.schema).parquet(folder, recursiveFileLookup=True))
         return streams
 
-    def start(self, landing: str, **trigger) -> list[StreamingQuery]:
-        """Start, or resume, following a folder. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+    def start(self, landing: str, every: str | None) -> list[StreamingQuery]:
+        """Start, or resume, following a folder at an interval such as ``5 minutes``.
+
+        Without an interval the queries stop by themselves once they have processed what is there.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoints = self.warehouse.path(Layer.STATE, self.name, "checkpoints")
         with default_settings(self.spark, self.settings):
             return [
-                writer.option("checkpointLocation", self.warehouse.path(Layer.STATE, self.name, "checkpoints", part))
-                .trigger(**(trigger or {"processingTime": "1 minute"}))
-                .start()
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{part}")
                 for part, writer in self.writers(*self.open_streams(landing)).items()
             ]
 
     def catch_up(self, landing: str) -> None:
         """Process what has landed since the last run, then stop."""
-        queries = self.start(landing, availableNow=True)
+        queries = self.start(landing, every=None)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -78,7 +81,9 @@ def for_each_batch(apply: Callable[..., None], *streams: DataFrame) -> DataStrea
     return combined.writeStream.foreachBatch(split_and_apply)
 
 
-def store_updates(aggregate: DataFrame, table: StoredTable, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def store_updates(
+    aggregate: DataFrame, table: StoredTable, write: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """Store the groups that each micro-batch changes, through one of the table's write methods."""
 
     def store(rows: DataFrame, batch_id: int) -> None:

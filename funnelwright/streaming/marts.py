@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUP_CHANGES, SIGNUPS, SPEND
 from funnelwright.functions.periods import week_of
 from funnelwright.operators import acquisition, changes, cohorts, funnel
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.skew import HotKeys, lookup
 from funnelwright.operators.staging import stage
-from funnelwright.plans.upkeep import CurrentSignups, IncrementalFunnel
-from funnelwright.session import run_together
-from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUP_CHANGES, SIGNUPS, SPEND
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.plans.upkeep import CurrentSignups, IncrementalFunnel, MatchHistory
+from funnelwright.storage.warehouse import Layer, Warehouse
 from funnelwright.streaming.live_job import LiveJob, for_each_batch, store_updates
 
 
@@ -73,9 +72,7 @@ class LiveFunnelEvents(LiveJob):
 
     def __init__(self, warehouse: Warehouse, max_lag_days: int = 3) -> None:
         super().__init__(warehouse)
-        self.max_lag_days = max_lag_days
-        self.sessions = warehouse.table(Layer.STATE, f"{self.name}/sessions")
-        self.requests = warehouse.table(Layer.STATE, f"{self.name}/requests")
+        self.history = MatchHistory(warehouse, self.name, partial(funnel.prompt_requests, max_lag_days=max_lag_days))
         self.matched = warehouse.table(Layer.MARTS, "live_matched_sessions")
         self.unmatched = warehouse.table(Layer.MARTS, "live_unmatched_sessions")
 
@@ -85,15 +82,10 @@ class LiveFunnelEvents(LiveJob):
 
     def apply(self, batch: int, sessions: DataFrame, requests: DataFrame) -> None:
         matchable = requests.dropna(subset=["session_id", "request_date"])
-        run_together(self.spark, partial(self.sessions.append, sessions, batch), partial(self.requests.append, matchable, batch))
-        match = partial(funnel.prompt_requests, max_lag_days=self.max_lag_days)
-        pairs = [match(self.sessions.read_batch(batch), self.requests.read())]
-        if (earlier := self.sessions.read_before(batch)) is not None:
-            pairs.append(match(earlier, self.requests.read_batch(batch)))
-        self.matched.append(union_all(pairs), batch)
+        self.matched.append(self.history.new_pairs(batch, sessions, matchable), batch)
 
     def result(self) -> DataFrame:
-        sessions, matched = self.sessions.read(), self.matched.read()
+        sessions, matched = self.history.sessions.read(), self.matched.read()
         answered = matched.select("session_id", "session_date").distinct()
         hot = HotKeys.find(sessions, "session_id")
         unmatched = self.unmatched.replace(lookup(sessions, answered, hot, "left_anti", also_on=["session_date"]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from funnelwright.session import run_together
 from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.deliveries import DeliveryLog
-from funnelwright.sources.warehouse import Layer
+from funnelwright.storage.warehouse import Layer
 from funnelwright.streaming.live_job import LiveJob
 
 

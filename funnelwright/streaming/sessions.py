@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from funnelwright.declarations import SESSIONS
 from funnelwright.functions.columns import or_zero
 from funnelwright.functions.periods import REPORTING_PERIOD, week_of
 from funnelwright.operators.activity import merge_spells
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.staging import stage
 from funnelwright.plans.upkeep import add_to_totals
-from funnelwright.sources.declarations import SESSIONS
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.warehouse import Layer, Warehouse
 from funnelwright.streaming.live_job import LiveJob, for_each_batch, store_updates
 
 
@@ -55,7 +55,7 @@ class SessionDedup(LiveJob):
 class WeeklySessions(LiveJob):
     """Weekly traffic per channel, frozen some days after the week's end.
 
-    Lateness is judged per row, from its own load time, so a date in the far future cannot close other
+    Lateness is decided per row, from its own load time, so a date in the far future cannot close other
     weeks as it would with a watermark. Late rows are counted apart and kept, with the undated ones.
     """
 
@@ -71,10 +71,10 @@ class WeeklySessions(LiveJob):
     def writers(self, sessions: DataFrame) -> dict[str, DataStreamWriter]:
         days_since_monday = F.datediff(F.to_date("loaded_at"), week_of("session_date"))
         reason = F.when(F.isnull("session_date"), "undated").when(days_since_monday >= 7 + self.grace_days, "late")
-        judged = stage(sessions, SESSIONS, "loaded_at").withColumn("reason", reason)
+        screened = stage(sessions, SESSIONS, "loaded_at").withColumn("reason", reason)
         on_time = F.isnull("reason")
         totals = (
-            judged.groupBy("channel", week_of("session_date").alias("session_week"))
+            screened.groupBy("channel", week_of("session_date").alias("session_week"))
             .agg(
                 F.count_if(on_time).alias("sessions"),
                 or_zero(F.sum(F.when(on_time, F.col("page_views")))).alias("page_views"),
@@ -84,7 +84,7 @@ class WeeklySessions(LiveJob):
         )
         return {
             "totals": store_updates(totals, self.table, self.table.upsert),
-            "set_aside": judged.where(~on_time).writeStream.format("parquet").option("path", self.set_aside_path),
+            "set_aside": screened.where(~on_time).writeStream.format("parquet").option("path", self.set_aside_path),
         }
 
     def result(self) -> DataFrame:

@@ -11,8 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from funnelwright.operators.staging import stage
-from funnelwright.sources.declarations import (
+from funnelwright.declarations import (
     ACCEPTED_CHANNELS,
     CAMPAIGN_PLAN,
     CSV_LINES,
@@ -21,6 +20,7 @@ from funnelwright.sources.declarations import (
     InputTable,
     Source,
 )
+from funnelwright.operators.staging import stage
 
 LOADED_AT = datetime(2024, 6, 1)
 
@@ -33,7 +33,7 @@ ODD_CHANNELS = [None, "", "podcast", "Paid_Search", "organic ", "référence", "
 STATES = ["NY", "NY", "NY", "CA", "CA", "TX", "ny", " CA", "ＴＸ", "😀", "", None]
 CAMPAIGNS = ["brand", "brand", "brand", 'say "hi", twice', "été", "video", "", "unplanned", None]
 # Days around which weeks, months, deliveries and the reporting period begin or end.
-BOUNDARIES = [date(2024, 1, 1), date(2024, 3, 1), date(2024, 12, 31), date(2025, 7, 3), date(2025, 10, 12), date(2025, 12, 28)]
+BOUNDARIES = ["2024-01-01", "2024-03-01", "2024-12-31", "2025-07-03", "2025-10-12", "2025-12-28"]
 
 
 def arrow_table(table: InputTable, rows: Iterable[Mapping]) -> pa.Table:
@@ -86,7 +86,8 @@ class AwkwardRows:
 
     def _id(self, prefix: str, population: int, hot_share: float = 0.0) -> str | None:
         number = 0 if self.random.random() < hot_share else self.random.randrange(population)
-        return self._mostly(f"{prefix}{number}", [None, None, None, "", f"{prefix.upper()}{number}", f"{prefix}{number} "])
+        plain = f"{prefix}{number}"
+        return self._mostly(plain, [None, None, None, "", plain.upper(), plain + " "])
 
     def _flag(self) -> str | None:
         return self._mostly(self.random.choice(["true", "true", "false"]), ODD_FLAGS)
@@ -95,7 +96,7 @@ class AwkwardRows:
         return self._mostly(self.random.choice(ACCEPTED_CHANNELS), ODD_CHANNELS)
 
     def _dated(self, column: str) -> dict:
-        day = self.random.choice(BOUNDARIES) + timedelta(days=round(self.random.gauss(0, 12)))
+        day = date.fromisoformat(self.random.choice(BOUNDARIES)) + timedelta(days=round(self.random.gauss(0, 12)))
         delay = timedelta(days=self.random.choice([-3, 0, 1, 1, 14, 15, 21, 90]), hours=self.random.choice([0, 0, 20]))
         loaded_at = datetime.combine(day, datetime.min.time()) + delay
         return {
@@ -181,7 +182,9 @@ class AwkwardRows:
             if text is not None
         ]
 
-    def _export(self, columns: list[str], rows: list[dict], quote_all: bool = False, start: str = "", end: str = "") -> list[str]:
+    def _export(
+        self, columns: list[str], rows: list[dict], quote_all: bool = False, start: str = "", end: str = ""
+    ) -> list[str]:
         def field(value: str | None) -> str:
             text = (value or "").replace("\n", "\r")
             return '"' + text.replace('"', '""') + '"' if quote_all or set(text) & set('",') else text

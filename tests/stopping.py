@@ -4,7 +4,7 @@ import itertools
 
 import pytest
 
-from funnelwright.sources.tables import StoredTable
+from funnelwright.storage.tables import StoredTable
 
 
 class Stopped(Exception):

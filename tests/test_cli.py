@@ -7,11 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from funnelwright import cli
+from funnelwright.declarations import SPEND
 from funnelwright.session import run_together
-from funnelwright.sources.declarations import SPEND
-from funnelwright.sources.scratch import Scratch
-from funnelwright.sources.warehouse import Warehouse
-from funnelwright.streaming.marts import LiveCac
+from funnelwright.storage.scratch import Scratch
+from funnelwright.storage.warehouse import Layer, Warehouse
 from tests.made_up import arrow_table
 
 
@@ -35,9 +34,13 @@ def test_a_result_is_printed_or_written(small_data, tmp_path, capsys):
     assert pq.read_table(tmp_path / "counts").num_rows == 4
 
 
-def test_a_target_for_a_job_that_stores_nothing_is_refused(small_data, target):
-    with pytest.raises(SystemExit, match="stores nothing"):
-        cli.main(["run", "channel_summary", "--data", small_data, "--target", target])
+def test_a_job_has_its_own_parameters_as_options_and_no_others(small_data, tmp_path, target, capsys):
+    january = ["--period", "2025-01-01..2025-01-31", "--output", str(tmp_path / "january")]
+    assert cli.main(["run", "trailing_cac", "--data", small_data, *january]) == 0
+    assert pq.read_table(tmp_path / "january").num_rows == 5 * 4
+    with pytest.raises(SystemExit):
+        cli.main(["run", "trailing_cac", "--data", small_data, "--target", target])
+    assert "unrecognized arguments: --target" in capsys.readouterr().err
 
 
 def test_the_exit_status_tells_whether_the_sources_pass(awkward_data, empty_data):
@@ -50,7 +53,8 @@ def test_a_streaming_job_catches_up_with_a_landing_folder(spark, tmp_path, targe
     bill = {"channel": "social", "spend_date": "2024-01-01", "spend_usd": "5"}
     pq.write_table(arrow_table(SPEND, [bill]), tmp_path / SPEND.name / "load.parquet")
     assert cli.main(["follow", "live_cac", "--landing", str(tmp_path), "--target", target]) == 0
-    assert LiveCac(Warehouse(spark, target)).result().select("total_spend_usd", "therapists_acquired").collect() == [(5, 0)]
+    live = Warehouse(spark, target).read(Layer.MARTS, "live_cac")
+    assert live.select("total_spend_usd", "therapists_acquired").collect() == [(5, 0)]
 
 
 def test_scratch_space_is_shared_and_takes_only_its_own_files_with_it(spark):

@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from funnelwright.declarations import SOURCES, SPEND
 from funnelwright.definitions import sql_definition
 from funnelwright.plans.loading import files_to_channel_report, load_export_folder
 from funnelwright.session import default_settings
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import SOURCES, SPEND
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.warehouse import Layer, Warehouse
 from funnelwright.streaming.jobs import stream_file_ingest
 from tests.comparison import assert_same_rows, query
 from tests.stopping import Stopped, stop_after_write
@@ -32,7 +32,7 @@ def loaded_spend(spark, target):
 
 
 def rejected(spark, target):
-    return Warehouse(spark, target).table(Layer.QUARANTINE, "rejected_lines").read()
+    return Warehouse(spark, target).read(Layer.QUARANTINE, "rejected_lines")
 
 
 def test_fields_are_found_by_the_header_and_bad_lines_are_quarantined(spark, exports, target):
@@ -84,7 +84,7 @@ def test_exported_tables_give_the_same_report_also_after_a_stop(spark, small_dat
     report = files_to_channel_report(spark, str(exports), target)
     expected = query(small_data, f"FROM ({sql_definition('channel_summary')}) WHERE channel <> ''")
     assert_same_rows(report.where("channel != ''"), expected)
-    assert Warehouse(spark, target).table(Layer.AUDIT, "source_tests").read().count() == 14
+    assert Warehouse(spark, target).read(Layer.AUDIT, "source_tests").count() == 14
     signups = spark.sql("SELECT sum(cohort_size) FROM main_marts.mart_therapist_growth").first()[0]
     assert signups == pq.read_metadata(f"{small_data}/therapist_signups.parquet").num_rows
 

@@ -5,13 +5,13 @@ from collections import Counter
 
 import pytest
 
+from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS
 from funnelwright.definitions import over_typed_sources
 from funnelwright.functions.periods import quarter_of
 from funnelwright.operators import sampling, sketches
 from funnelwright.plans import extracts, funnel_reports
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUPS
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.warehouse import Layer, Warehouse
 from tests.comparison import assert_same_rows, query, rows_of
 
 
@@ -30,7 +30,7 @@ def test_reach_is_within_five_percent_for_any_period(spark, data, target):
             GROUP BY ALL""",
     )
     estimated = {row[:3]: row[3:] for row in funnel_reports.approx_therapist_reach(spark, data, target).collect()}
-    stored = Warehouse(spark, target).table(Layer.MARTS, "daily_reach").read()
+    stored = Warehouse(spark, target).read(Layer.MARTS, "daily_reach")
     for channel, quarter, *figures in sketches.reach(stored, "channel", quarter_of("session_date")).collect():
         estimated[channel, "quarter", quarter] = tuple(figures)
     assert estimated == {row[:3]: (row[3], pytest.approx(row[4], rel=0.05)) for row in exact}
@@ -62,7 +62,8 @@ def assert_dominant_listings(reported, exact):
     totals = Counter()
     for (channel, _), sessions in exact.items():
         totals[channel] += sessions
-    assert {key for key, sessions in exact.items() if sessions >= 0.005 * totals[key[0]]} <= {row[:2] for row in reported}
+    dominant = {key for key, sessions in exact.items() if sessions >= 0.005 * totals[key[0]]}
+    assert dominant <= {row[:2] for row in reported}
     for channel, therapist_id, estimate, channel_sessions in reported:
         assert channel_sessions == totals[channel]
         assert exact[channel, therapist_id] >= 0.004 * channel_sessions
@@ -94,7 +95,8 @@ def test_the_sample_is_a_tenth_of_each_channel_with_all_their_rows(spark, awkwar
         expected = query(awkward_data, over_typed_sources(f"FROM {source.name} WHERE therapist_id IN {ids}"))
         assert_same_rows(sample.raw(source), expected)
         if count:
-            assert Counter({row.therapist_id: row[count] for row in drawn}) == Counter(expected["therapist_id"].to_pylist())
+            reported = Counter({row.therapist_id: row[count] for row in drawn})
+            assert reported == Counter(expected["therapist_id"].to_pylist())
 
 
 def test_the_draw_is_even_and_ignores_row_order(spark):

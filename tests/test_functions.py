@@ -72,8 +72,8 @@ def test_rounding_scales_the_double_and_goes_half_away_from_zero(spark):
 
 
 def test_ratios_at_ties_and_without_a_divisor(spark):
-    ratios = [ratio("12.76", "88", 2), ratio("-5", "2", 0), ratio("1", "0"), ratio("NULL", "2"), whole_percent("1", "8")]
-    assert spark.range(1).select(*ratios).first() == (0.14, -3.0, None, None, 13)
+    ratios = [ratio("12.76", "88", 2), ratio("-5", "2", 0), ratio("1", "0"), ratio("NULL", "2")]
+    assert spark.range(1).select(*ratios, whole_percent("1", "8")).first() == (0.14, -3.0, None, None, 13)
 
 
 def test_weeks_start_on_monday_also_across_a_new_year(spark):
@@ -84,7 +84,8 @@ def test_weeks_start_on_monday_also_across_a_new_year(spark):
 
 def test_a_period_lists_its_days_mondays_and_months(spark):
     midweek = Period(date(2024, 1, 30), date(2024, 2, 2))
-    days, mondays, none = spark.range(1).select(REPORTING_PERIOD.days(), REPORTING_PERIOD.mondays(), midweek.mondays()).first()
+    calendars = [REPORTING_PERIOD.days(), REPORTING_PERIOD.mondays(), midweek.mondays()]
+    days, mondays, none = spark.range(1).select(*calendars).first()
     assert (len(days), len(mondays), none) == (731, 105, [])
     assert {monday.weekday() for monday in mondays} == {0}
     assert midweek.month_starts() == [date(2024, 1, 1), date(2024, 2, 1)]

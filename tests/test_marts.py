@@ -8,7 +8,7 @@ import pytest
 
 from funnelwright.plans import marts, quality, staging, validated
 from funnelwright.sources.dataset import Dataset, MissingColumnsError
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.warehouse import Layer, Warehouse
 from tests.comparison import assert_same_rows
 
 MONDAY, SUNDAY, NEXT_MONDAY, THIRD_MONDAY = "2024-12-23", "2024-12-29", "2024-12-30", "2025-01-06"
@@ -98,7 +98,7 @@ def test_staging_publishes_a_view_and_quarantines_unreadable_values(spark, table
     staged = staging.stage_signups(spark, data, target)
     assert staged.count() == 2
     assert_same_rows(spark.table("main_staging.stg_signups"), staged)
-    quarantine = Warehouse(spark, target).table(Layer.QUARANTINE, "unreadable_therapist_signups").read()
+    quarantine = Warehouse(spark, target).read(Layer.QUARANTINE, "unreadable_therapist_signups")
     assert sorted(quarantine.select("therapist_id", "column_name", "raw_value").collect()) == [
         ("t2", "insurance_accepted", "yes"),
         ("t2", "signup_date", "2025-02-29"),
@@ -149,7 +149,7 @@ def test_the_validated_funnel_says_why_it_rejects_each_row(spark, tables, target
         ("organic", date(2024, 12, 23), 1, 1, 1, 1.0, 1.0, 1.0)
     ]
     sessions, contacts = (
-        Warehouse(spark, target).table(Layer.QUARANTINE, f"invalid_{name}").read()
+        Warehouse(spark, target).read(Layer.QUARANTINE, f"invalid_{name}")
         for name in ("directory_sessions", "contact_requests")
     )
     assert dict(sessions.select("session_id", "reason").collect()) == {
@@ -163,8 +163,8 @@ def test_the_validated_funnel_says_why_it_rejects_each_row(spark, tables, target
 
 
 def test_the_validated_funnel_is_not_published_if_rows_go_missing(spark, tables, target, monkeypatch):
-    judge = validated.judge_sessions
-    monkeypatch.setattr(validated, "judge_sessions", lambda *inputs: judge(*inputs).limit(1))
+    screen = validated.screen_sessions
+    monkeypatch.setattr(validated, "screen_sessions", lambda *inputs: screen(*inputs).limit(1))
     with pytest.raises(validated.RowsUnaccountedForError, match="directory_sessions"):
         validated.validated_funnel_build(spark, tables(directory_sessions=[session("s1"), session("s2")]), target)
     assert not Warehouse(spark, target).table(Layer.MARTS, "mart_validated_funnel").exists()

@@ -11,11 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, SPEND
 from funnelwright.models import classifier, forecast, media_mix, retention, retention_effects, segments, shrinkage
 from funnelwright.plans import modelling
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUPS, SPEND
-from funnelwright.sources.warehouse import Warehouse
+from funnelwright.storage.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import staged
 
@@ -59,7 +59,8 @@ def test_retention_scores_everyone_and_learns_nothing_from_test_rows_or_later_ac
             {"therapist_id": "undated", "active_6m": "true"},
         ]
         visits = [{"therapist_id": "left", "session_date": day} for day in ("2024-01-30", *later_sessions)]
-        return sorted(modelling.retention_model(spark, tables(therapist_signups=signups, directory_sessions=visits)).collect())
+        data = tables(therapist_signups=signups, directory_sessions=visits)
+        return sorted(modelling.retention_model(spark, data).collect())
 
     original = scores("true", [])
     assert [row.data_split for row in original] == ["train", "score", "train", "test"]
@@ -78,7 +79,8 @@ def test_projected_cost_counts_pending_therapists_at_about_the_known_rate(spark,
     assert {row[:5] for row in cohorts} == set(
         rows_of(
             typical_data,
-            """SELECT *, (SELECT sum(spend_usd) FROM spend WHERE channel = c.channel AND date_trunc('month', spend_date) = m)
+            """SELECT *,
+                    (SELECT sum(spend_usd) FROM spend WHERE channel = c.channel AND date_trunc('month', spend_date) = m)
                 FROM (
                     SELECT channel, date_trunc('month', signup_date)::DATE AS m,
                         count(*) FILTER (insurance_accepted AND active_6m),
@@ -91,15 +93,18 @@ def test_projected_cost_counts_pending_therapists_at_about_the_known_rate(spark,
     expected_of_pending = sum(row.expected_retained - row.known_retained for row in cohorts)
     assert expected_of_pending / sum(row.pending for row in cohorts) == pytest.approx(known_rate, abs=0.05)
     for row in cohorts:
-        has_cost = row.total_spend_usd is not None and row.expected_retained > 0
-        assert row.projected_cac == (pytest.approx(float(row.total_spend_usd) / row.expected_retained) if has_cost else None)
+        if row.total_spend_usd is None or row.expected_retained == 0:
+            assert row.projected_cac is None
+        else:
+            assert row.projected_cac == pytest.approx(float(row.total_spend_usd) / row.expected_retained)
 
 
 def test_contact_propensity_beats_the_channel_rates_on_later_sessions(spark, typical_data, target):
     scores = modelling.contact_propensity_model(spark, typical_data, target).collect()
     sessions = rows_of(
         typical_data,
-        """SELECT session_id, session_date >= '2025-07-01', channel, EXISTS (FROM contacts WHERE session_id = s.session_id)
+        """SELECT session_id, session_date >= '2025-07-01', channel,
+                EXISTS (FROM contacts WHERE session_id = s.session_id)
             FROM current_sessions AS s WHERE session_date IS NOT NULL""",
     )
     assert sorted(row[:2] for row in scores) == sorted((row[0], row[3]) for row in sessions if row[1])
@@ -172,7 +177,10 @@ def test_no_dollar_of_the_recommended_budget_would_do_better_elsewhere(spark, da
         rows_of(
             data,
             """SELECT q, channel, usd, won
-                FROM (SELECT date_trunc('quarter', spend_date)::DATE AS q, channel, sum(spend_usd) AS usd FROM spend GROUP BY ALL)
+                FROM (
+                    SELECT date_trunc('quarter', spend_date)::DATE AS q, channel, sum(spend_usd) AS usd
+                    FROM spend GROUP BY ALL
+                )
                 JOIN (
                     SELECT date_trunc('quarter', signup_date)::DATE AS q, channel, count(*) AS won
                     FROM signups WHERE active_6m AND insurance_accepted GROUP BY ALL
@@ -202,7 +210,8 @@ def test_bootstrap_intervals_agree_with_resampling_the_rows_and_with_a_rerun(spa
         signups = np.arange(row.signups) < row.retained_and_insurance
         resampled = np.random.default_rng(0).choice(signups, (4000, row.signups)).sum(axis=1)
         spend = row.cac_mission_adjusted * row.retained_and_insurance
-        assert [spend / row.cac_high, spend / row.cac_low] == pytest.approx(np.percentile(resampled, [2.5, 97.5]), abs=1.5)
+        implied_counts = [spend / row.cac_high, spend / row.cac_low]
+        assert implied_counts == pytest.approx(np.percentile(resampled, [2.5, 97.5]), abs=1.5)
 
 
 def test_the_forecast_is_as_good_as_the_recent_mean_and_blind_to_the_future(spark, typical_data):
@@ -213,7 +222,8 @@ def test_the_forecast_is_as_good_as_the_recent_mean_and_blind_to_the_future(spar
     sessions, start = Counter({row[:3]: row[3] for row in rows_of(typical_data, weekly)}), date(2025, 9, 29)
     series = {(channel, state) for channel, state, week in sessions if week < start}
     rows = result.collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, start + timedelta(weeks=n)) for key in series for n in range(13))
+    weeks = [start + timedelta(weeks=n) for n in range(13)]
+    assert sorted(row[:3] for row in rows) == sorted((*key, week) for key in series for week in weeks)
     assert all(row.actual_sessions == sessions[row[:3]] and row.forecast_sessions >= 0 for row in rows)
     recent = {key: np.mean([sessions[*key, start - timedelta(weeks=n)] for n in range(1, 9)]) for key in series}
     error = sum(abs(row.forecast_sessions - row.actual_sessions) for row in rows)
@@ -251,8 +261,13 @@ def test_segments_are_a_good_clustering_of_the_right_counts(spark, data):
             data,
             """SELECT therapist_id, channel, visits.*, requests.*
                 FROM therapists AS t,
-                    (SELECT count(*), count(DISTINCT date_trunc('week', session_date)) FROM sessions WHERE therapist_id = t.therapist_id) AS visits,
-                    (SELECT count(*), count(*) FILTER (converted) FROM contacts WHERE therapist_id = t.therapist_id) AS requests""",
+                    (
+                        SELECT count(*), count(DISTINCT date_trunc('week', session_date))
+                        FROM sessions WHERE therapist_id = t.therapist_id
+                    ) AS visits,
+                    (
+                        SELECT count(*), count(*) FILTER (converted) FROM contacts WHERE therapist_id = t.therapist_id
+                    ) AS requests""",
         )
     )
     assert_good_clustering(segmented)
@@ -281,7 +296,12 @@ def test_the_media_mix_finds_planted_effects(spark):
     season = 5 * np.sin(2 * np.pi * np.arange(105) / 52)
     won = {"paid_search": 10 + season + own, "organic": 30 + season + spillover, "social": np.full(105, 8)}
     signups = [
-        {"referral_source": channel, "signup_date": monday, "insurance_accepted": "true", "active_6m": "true" if week < 80 else None}
+        {
+            "referral_source": channel,
+            "signup_date": monday,
+            "insurance_accepted": "true",
+            "active_6m": "true" if week < 80 else None,
+        }
         for channel, counts in won.items()
         for week, monday in enumerate(mondays)
         for _ in range(round(counts[week]))

@@ -12,7 +12,7 @@ from funnelwright.functions.periods import Period
 from funnelwright.plans import extracts, incremental
 from funnelwright.plans.upkeep import IncrementalCac
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.warehouse import Layer, Warehouse
+from funnelwright.storage.warehouse import Layer, Warehouse
 from tests.comparison import assert_same_rows, query
 from tests.made_up import AwkwardRows
 from tests.stopping import Stopped, stop_after_write

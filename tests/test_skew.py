@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from funnelwright.declarations import SESSIONS
 from funnelwright.operators.skew import HotKeys, left_join_many, lookup, with_weights
 from funnelwright.operators.versions import current_rows, mark_current
 from funnelwright.session import default_settings
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.declarations import SESSIONS
 from tests.comparison import assert_same_rows
 
 AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -46,8 +46,9 @@ def test_no_task_gets_the_whole_hot_key_on_either_side(spark, skewed, one_per_ke
 
 @pytest.fixture
 def sides(spark):
-    left = spark.range(60).selectExpr("element_at(array('both', 'left', 'right', 'lonely', 'cold', NULL), int(id % 6) + 1) AS key", "id % 12 AS a")
-    right = spark.range(15).selectExpr("element_at(array('both', 'left', 'right', 'unused', NULL), int(id % 5) + 1) AS key", "id AS b")
+    left_keys, right_keys = "'both', 'left', 'right', 'lonely', 'cold', NULL", "'both', 'left', 'right', 'unused', NULL"
+    left = spark.range(10).selectExpr(f"explode(array({left_keys})) AS key", "id % 2 AS a")
+    right = spark.range(3).selectExpr(f"explode(array({right_keys})) AS key", "id AS b")
     return left, right, HotKeys("key", {"both": 3, "left": 4, "lonely": 2, None: 3})
 
 

@@ -6,8 +6,8 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from funnelwright.sources.declarations import CONTACTS, SESSIONS, SIGNUP_CHANGES, SIGNUPS
-from funnelwright.sources.warehouse import Warehouse
+from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUP_CHANGES, SIGNUPS
+from funnelwright.storage.warehouse import Warehouse
 from funnelwright.streaming.marts import LiveCohorts, LiveFunnelEvents
 from funnelwright.streaming.sessions import ActivitySpells, SessionChecks, SessionDedup, WeeklySessions
 from tests.made_up import arrow_table, raw, staged

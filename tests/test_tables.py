@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from funnelwright.plans.upkeep import add_to_totals
-from funnelwright.sources.tables import KeyedTable, StoredTable, open_table
+from funnelwright.storage.tables import KeyedTable, StoredTable, open_table
 
 
 def pairs(spark, values):
@@ -20,8 +20,9 @@ def contents(rows):
 def test_a_failed_replacement_leaves_the_old_table_whole(spark, target):
     table = StoredTable(spark, target)
     table.replace(pairs(spark, "('old', 1)"))
+    failing = spark.range(8).selectExpr("'new' AS key", "if(id < 7, id, raise_error('executor lost')) AS value")
     with pytest.raises(PySparkException, match="executor lost"):
-        table.replace(spark.range(8).selectExpr("'new' AS key", "if(id < 7, id, raise_error('executor lost')) AS value"))
+        table.replace(failing)
     assert contents(StoredTable(spark, target).read()) == [("old", 1)]
 
     table.replace(pairs(spark, "('new', 2)"))
@@ -32,8 +33,8 @@ def test_a_failed_replacement_leaves_the_old_table_whole(spark, target):
 def test_files_without_the_marker_do_not_count(spark, target):
     table = StoredTable(spark, target)
     table.append(pairs(spark, "('a', 1)"), 1)
-    unmarked = pairs(spark, "('half written', 2)").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{target}/0000000002-delta-stopped")
+    unmarked = pairs(spark, "('partial', 2)").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(f"{target}/00000002-delta-batch2-stopped")
     assert table.last_batch() == 1
     assert contents(table.read()) == [("a", 1)]
 
@@ -47,6 +48,14 @@ def test_appending_a_batch_again_adds_nothing(spark, target):
     assert contents(table.read_before(2)) == [("a", 1)]
 
 
+def test_a_full_load_does_not_use_up_the_batch_numbers_of_a_stream(spark, target):
+    table = StoredTable(spark, target)
+    for batch in (1, 2):
+        table.replace(pairs(spark, "('loaded', 0)"))
+        table.append(pairs(spark, f"('streamed', {batch})"), batch)
+        assert contents(table.read()) == [("loaded", 0), ("streamed", batch)]
+
+
 def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_compaction(spark, target):
     table = KeyedTable(spark, target, ["key"], compact_after=3)
     history = [
@@ -59,9 +68,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_compaction(spa
     for batch, (values, expected) in enumerate(history, 1):
         table.upsert(pairs(spark, values), batch)
         assert contents(open_table(spark, target).read()) == expected
-    assert [folder.name.split("-")[1] for folder in sorted(Path(target).iterdir())] == [
-        "full", "delta", "delta", "full", "delta"
-    ]
+    kinds = [folder.name.split("-")[1] for folder in sorted(Path(target).glob("0*"))]
+    assert kinds == ["full", "delta", "delta", "full", "delta"]
     assert contents(table.read_batch(4)) == [("a", 10)]
     assert contents(table.lookup(pairs(spark, "('a', 0), ('z', 0)"), before=4)) == [("a", 7), ("a", 8)]
 
