@@ -13,8 +13,8 @@ _FILES = {
     for folder in ("plans", "streaming")
     for file in (_PACKAGE / folder / "sql").iterdir()
 }
-# Once all rows are in, the live funnel is the batch mart.
-_FILES["stream_funnel_conversion"] = _FILES["funnel_conversion"]
+# These reach the rows of the funnel mart by other routes.
+_FILES |= dict.fromkeys(("bucketed_funnel_conversion", "stream_funnel_conversion"), _FILES["funnel_conversion"])
 
 
 def defined_jobs() -> list[str]:

@@ -120,3 +120,34 @@ def rank_flip(signups: DataFrame, spend: DataFrame) -> DataFrame:
         )
         .withColumn("places_gained", F.col("raw_rank") - F.col("mission_rank"))
     )
+
+
+def change_breakdown(signups: DataFrame, spend: DataFrame) -> DataFrame:
+    """Why a channel's mission-adjusted cost moved from one quarter to the next, in dollars per cause.
+
+    That cost is the product of the price of a signup, the signups needed per insured one, and the insured
+    ones needed per retained one. Weighting the log of each factor's change by the logarithmic mean of the
+    two costs gives three effects that add up exactly to the change, with no remainder to explain.
+    """
+    factors = {
+        "price": ratio("total_spend_usd", "signups"),
+        "insurance": ratio("signups", "insurance_accepting"),
+        "retention": ratio("insurance_accepting", "retained_and_insurance"),
+    }
+    quarters = Window.partitionBy("channel").orderBy("report_quarter")
+    change = F.col("mission_cac") - F.col("previous.mission_cac")
+    mean_cost = F.coalesce(ratio(change, F.log1p(change / F.col("previous.mission_cac"))), "mission_cac")
+    return (
+        quarterly_totals(signups, spend)
+        .where("total_spend_usd > 0 AND retained_and_insurance > 0")
+        .withColumns(factors | {"mission_cac": ratio("total_spend_usd", "retained_and_insurance")})
+        .withColumn("previous", F.lag(F.struct("report_quarter", "mission_cac", *factors)).over(quarters))
+        .where("add_months(previous.report_quarter, 3) = report_quarter")
+        .select(
+            "channel",
+            "report_quarter",
+            F.col("previous.mission_cac").alias("previous_mission_cac"),
+            "mission_cac",
+            *[(mean_cost * F.log(ratio(name, f"previous.{name}"))).alias(f"{name}_effect") for name in factors],
+        )
+    )

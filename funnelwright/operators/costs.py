@@ -65,6 +65,39 @@ def carryover_cac(
     )
 
 
+def first_report_drift(signups: DataFrame, spend: DataFrame, wait_days: int = 14) -> DataFrame:
+    """Each week's cost per signup as it stood ``wait_days`` after the week's end, beside the final figure.
+
+    Both tables need their ``loaded_at``. ``drift`` is the fraction by which late rows changed the cost.
+    """
+
+    def loaded_in_time(rows: DataFrame, day: str) -> DataFrame:
+        return rows.where(F.datediff(F.to_date("loaded_at"), week_of(day)) < 7 + wait_days)
+
+    def report(name: str, *tables: DataFrame) -> DataFrame:
+        return channel_totals(*tables, signup_week=week_of).selectExpr(
+            "channel", "signup_week", f"signups AS {name}_signups", f"total_spend_usd AS {name}_spend_usd"
+        )
+
+    first = report("first", loaded_in_time(signups, "signup_date"), loaded_in_time(spend, "spend_date"))
+    return (
+        report("final", signups, spend)
+        .where("final_signups > 0 AND channel IS NOT NULL AND signup_week IS NOT NULL")
+        .join(first, ["channel", "signup_week"], "left")
+        .select(
+            "channel",
+            "signup_week",
+            or_zero("first_signups").alias("first_signups"),
+            "final_signups",
+            "first_spend_usd",
+            "final_spend_usd",
+            ratio("first_spend_usd", "first_signups").alias("first_cac"),
+            ratio("final_spend_usd", "final_signups").alias("final_cac"),
+        )
+        .withColumn("drift", ratio("final_cac", "first_cac") - 1)
+    )
+
+
 def cac_by_cohort_month(signups: DataFrame, spend: DataFrame) -> DataFrame:
     """Costs per signup month and channel. A week's spend is split by its days in each month."""
     days_in_first_month = F.least(F.lit(7), F.datediff(F.last_day("week"), "week") + 1)

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.session import run_together
+from funnelwright.session import run_together, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -36,7 +36,7 @@ class HotKeys:
 
         There cannot be more such keys than slices, whatever the size of the table.
         """
-        all_slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        all_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         largest = (
             rows.select(column)
             .sample(SAMPLE_FRACTION, seed=0)

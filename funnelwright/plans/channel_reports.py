@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelwright.declarations import CAMPAIGN_PLAN
+from funnelwright.declarations import CAMPAIGN_PLAN, SIGNUPS, SPEND
 from funnelwright.functions.periods import REPORTING_PERIOD, Period
 from funnelwright.operators import campaigns, channels, costs
 from funnelwright.sources.dataset import Dataset
@@ -29,6 +29,18 @@ def channel_rank_flip(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.rank_flip(data.signups, data.spend)
 
 
+def cac_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each quarter's change in mission-adjusted cost into the parts due to price, insurance and retention."""
+    data = Dataset(spark, data_dir)
+    return channels.change_breakdown(data.signups, data.spend)
+
+
+def cac_first_report_drift(spark: SparkSession, data_dir: str, wait_days: int = 14) -> DataFrame:
+    """Show how far late rows have moved each week's acquisition cost since it was first reported."""
+    data = Dataset(spark, data_dir)
+    return costs.first_report_drift(data.staged(SIGNUPS, "loaded_at"), data.staged(SPEND, "loaded_at"), wait_days)
+
+
 def cac_by_cohort_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give acquisition costs per signup month and channel, splitting weekly spend at month ends."""
     data = Dataset(spark, data_dir)

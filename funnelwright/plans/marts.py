@@ -108,6 +108,21 @@ def funnel_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_events(data.sessions, data.contacts)
 
 
+def bucketed_funnel_conversion(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store sessions and requests bucketed by session id, and compute the weekly funnel from them.
+
+    Their join is the one large shuffle of the funnel. This pays it once, for any number of later analyses on
+    the staging tables ``sessions_by_id`` and ``contacts_by_session``.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
+    sessions, contacts = run_together(
+        spark,
+        partial(warehouse.publish_bucketed, Layer.STAGING, "sessions_by_id", data.sessions, "session_id"),
+        partial(warehouse.publish_bucketed, Layer.STAGING, "contacts_by_session", data.contacts, "session_id"),
+    )
+    return funnel.weekly_conversion(sessions, contacts)
+
+
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the channels by what a retained, insurance-accepting therapist has cost in each."""
     data = Dataset(spark, data_dir)

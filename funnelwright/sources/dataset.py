@@ -67,9 +67,9 @@ class Dataset:
         opened = run_together(self.spark, *[partial(self.raw, source) for source in sources])
         return dict(zip(sources, opened, strict=True))
 
-    def staged(self, source: Source) -> DataFrame:
+    def staged(self, source: Source, *also_keep: str) -> DataFrame:
         """Every row of a source, typed."""
-        return stage(self.raw(source), source)
+        return stage(self.raw(source), source, *also_keep)
 
     def current(self, source: Source) -> DataFrame:
         """The current row of each id of a source, typed."""

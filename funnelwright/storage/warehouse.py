@@ -1,10 +1,14 @@
 """The place that jobs write to, divided into layers."""
 
+import uuid
 from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from funnelwright.operators.skew import HotKeys
+from funnelwright.session import shuffle_partitions
 from funnelwright.storage.files import Files
 from funnelwright.storage.scratch import Scratch
 from funnelwright.storage.tables import KeyedTable, StoredTable, open_table
@@ -53,14 +57,30 @@ class Warehouse:
     def catalog_name(self, layer: Layer, name: str) -> str:
         return f"{self.namespace}_{layer}.{name}"
 
+    def _new_catalog_name(self, layer: Layer, name: str) -> str:
+        qualified = self.catalog_name(layer, name)
+        folder = self.path(layer).replace("'", r"\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified.partition('.')[0]} LOCATION '{folder}'")
+        return qualified
+
     def publish_view(self, layer: Layer, name: str, location: str, columns: Sequence[str] = ("*",)) -> None:
         """Let SQL users select ``columns`` (SQL expressions) from the Parquet files at ``location``."""
-        view = self.catalog_name(layer, name)
-        folder = self.path(layer).replace("'", r"\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.partition('.')[0]} LOCATION '{folder}'")
-        files = location.replace("`", "``")
+        view, files = self._new_catalog_name(layer, name), location.replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM parquet.`{files}`")
 
+    def publish_bucketed(self, layer: Layer, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Store rows as a catalog table with one bucket of ``key`` per shuffle partition, and return it.
+
+        Spark joins and groups such tables on their key without a shuffle. A hot key is written by many tasks.
+        """
+        table, buckets = self._new_catalog_name(layer, name), shuffle_partitions(self.spark)
+        task = F.pmod(F.hash(key), F.lit(buckets)) + HotKeys.find(rows, key).one_slice(rows.columns)
+        writer = rows.withColumn("_task", task).repartitionById(buckets, "_task").drop("_task").write
+        writer.bucketBy(buckets, key).saveAsTable(
+            table, format="parquet", mode="overwrite", path=self.path(layer, name, uuid.uuid4().hex)
+        )
+        return self.spark.table(table)
+
     def publish_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a mart, then point its catalog name at the new files. Returns the stored rows."""
         table = self.table(Layer.MARTS, name)

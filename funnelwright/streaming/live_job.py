@@ -10,11 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelwright.declarations import InputTable
 from funnelwright.operators.joins import union_all
-from funnelwright.session import default_settings
+from funnelwright.session import temporary_settings
 from funnelwright.storage.files import Files, follow_files
 from funnelwright.storage.tables import StoredTable
 from funnelwright.storage.warehouse import Layer, Warehouse
 
+# For state with one row per channel and week. Every partition costs files in every batch, so it gets few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 class LiveJob(ABC):
     """A job that follows a landing folder, in which loads appear as Parquet files below ``<table name>/``."""
@@ -50,7 +53,7 @@ class LiveJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoints = self.warehouse.path(Layer.STATE, self.name, "checkpoints")
-        with default_settings(self.spark, self.settings):
+        with temporary_settings(self.spark, self.settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{part}")
                 for part, writer in self.writers(*self.open_streams(landing)).items()

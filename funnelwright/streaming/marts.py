@@ -14,7 +14,7 @@ from funnelwright.operators.skew import HotKeys, lookup
 from funnelwright.operators.staging import stage
 from funnelwright.plans.upkeep import CurrentSignups, IncrementalFunnel, MatchHistory
 from funnelwright.storage.warehouse import Layer, Warehouse
-from funnelwright.streaming.live_job import LiveJob, for_each_batch, store_updates
+from funnelwright.streaming.live_job import SMALL_STATE, LiveJob, for_each_batch, store_updates
 
 
 class LiveCac(LiveJob):
@@ -22,6 +22,7 @@ class LiveCac(LiveJob):
 
     name = "live_cac"
     inputs = (SIGNUPS, SPEND)
+    settings = SMALL_STATE
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)

@@ -16,7 +16,7 @@ from funnelwright.operators.joins import union_all
 from funnelwright.operators.staging import stage
 from funnelwright.plans.upkeep import add_to_totals
 from funnelwright.storage.warehouse import Layer, Warehouse
-from funnelwright.streaming.live_job import LiveJob, for_each_batch, store_updates
+from funnelwright.streaming.live_job import SMALL_STATE, LiveJob, for_each_batch, store_updates
 
 
 class SessionDedup(LiveJob):
@@ -61,6 +61,7 @@ class WeeklySessions(LiveJob):
 
     name = "weekly_sessions"
     inputs = (SESSIONS,)
+    settings = SMALL_STATE
 
     def __init__(self, warehouse: Warehouse, grace_days: int = 14) -> None:
         super().__init__(warehouse)

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from funnelwright.declarations import SOURCES, SPEND
 from funnelwright.definitions import sql_definition
 from funnelwright.plans.loading import files_to_channel_report, load_export_folder
-from funnelwright.session import default_settings
+from funnelwright.session import temporary_settings
 from funnelwright.sources.dataset import Dataset
 from funnelwright.storage.warehouse import Layer, Warehouse
 from funnelwright.streaming.jobs import stream_file_ingest
@@ -63,7 +63,7 @@ def test_fields_are_found_by_the_header_and_bad_lines_are_quarantined(spark, exp
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, exports):
     lines = [HEADER, *[f"{number},,,,{'x' * (number % 50)}" for number in range(2, 2001)]]
     (exports / SPEND.name / "large.csv").write_text("\n".join(lines))
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         fates = load_export_folder(spark, str(exports)).collect()
     assert sorted((row.line_no, int(row.field_values[0])) for row in fates) == [(n, n) for n in range(2, 2001)]
 

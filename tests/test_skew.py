@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelwright.declarations import SESSIONS
 from funnelwright.operators.skew import HotKeys, left_join_many, lookup, with_weights
 from funnelwright.operators.versions import current_rows, mark_current
-from funnelwright.session import default_settings
+from funnelwright.session import temporary_settings
 from funnelwright.sources.dataset import Dataset
 from tests.comparison import assert_same_rows
 
@@ -38,7 +38,7 @@ def test_hot_keys_get_slices_in_proportion_to_their_rows(skewed, one_per_key):
 
 def test_no_task_gets_the_whole_hot_key_on_either_side(spark, skewed, one_per_key):
     hot = HotKeys.find(skewed, "key")
-    with default_settings(spark, AS_ON_A_CLUSTER):
+    with temporary_settings(spark, AS_ON_A_CLUSTER):
         assert largest_task_share(skewed.join(one_per_key, "key", "left")) > 1 / 3
         assert largest_task_share(lookup(skewed, one_per_key, hot)) < 1 / 4
         assert largest_task_share(left_join_many(one_per_key, skewed, HotKeys("key"), hot)) < 1 / 4
