@@ -1,28 +1,32 @@
 """A media-mix model: how many retained, insured signups each channel's spend caused.
 
-The weekly signups credited to a channel are modelled as a baseline (level, trend and yearly season) plus
-a non-negative effect of every channel's spend, its own and the others'. Spend first carries over into
-later weeks and then saturates. What a channel caused is what the model loses when its spend is set to zero.
+The weekly signups credited to a channel are modelled as a baseline (level, trend and yearly season) plus a
+non-negative effect of every channel's spend, its own and the others'. Spend first carries over into later
+weeks and then saturates. What a channel caused is what the model loses when its spend is set to zero.
+
+Caused signups count with the retained and insured share of the channel they arrive through. Modelling only
+such signups would be far noisier, and would waste the last six months, whose retention is not known yet.
 
 Spark reduces the sources to one row per channel and week, fits every combination of carry-over and
-saturation in a task of its own, and averages the fits by how well they predict weeks they have not seen.
-Spend is observed, not randomised, so the figures are estimates that an experiment should confirm.
+saturation in parallel, and averages the fits by how well they predict weeks they have not seen. Spend is
+observed, not randomised, so the figures are estimates that an experiment should confirm.
 """
 
 import itertools
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.declarations import ACCEPTED_CHANNELS
 from funnelwright.functions.columns import money
-from funnelwright.functions.periods import REPORTING_PERIOD, Period, week_of
+from funnelwright.functions.periods import REPORTING_PERIOD, Period
 from funnelwright.functions.ratios import ratio
+from funnelwright.operators.acquisition import count_signups
 from funnelwright.operators.costs import gapless_weekly_totals
 from funnelwright.session import ship_with_tasks
-from funnelwright.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -38,7 +42,7 @@ MIN_WEEKS = 20
 
 _FIT_SCHEMA = (
     "credited_to string, channel string, carryover double, half_saturation double, "
-    "caused double, holdout_error double, weeks long"
+    "signups double, holdout_error double, weeks long"
 )
 
 
@@ -71,86 +75,78 @@ def _fit_candidate(key: tuple, panel: pd.DataFrame) -> pd.DataFrame:
     """Explain the signups credited to one channel under one carry-over and saturation."""
     credited_to, carryover, half_saturation = key
     spend = panel.pivot(index="report_week", columns="channel", values="spend")
-    own = panel[panel["channel"] == credited_to].sort_values("report_week")
-    weeks = np.flatnonzero(own["is_mature"])
-    if len(weeks) < MIN_WEEKS:
-        return pd.DataFrame()
-
-    media = _saturated(spend.to_numpy().clip(min=0), carryover, half_saturation)[weeks]
-    calendar = _season_and_trend(weeks)
-    design = np.column_stack([media, np.ones(len(weeks)), calendar])
+    signups = panel.pivot(index="report_week", columns="channel", values="signups")[credited_to].to_numpy(float)
+    weeks, channels = spend.shape
+
+    media = _saturated(spend.to_numpy().clip(min=0), carryover, half_saturation)
+    calendar = _season_and_trend(np.arange(weeks))
+    design = np.column_stack([media, np.ones(weeks), calendar])
     penalties = 1e-6 + np.r_[CROSS_PENALTY * (spend.columns != credited_to), 0, [SEASON_PENALTY] * calendar.shape[1]]
-    outcome = own["retained_and_insurance"].to_numpy(float)[weeks]
 
-    def fitted_without(rows: np.ndarray) -> np.ndarray:
-        return _ridge(np.delete(design, rows, axis=0), np.delete(outcome, rows), penalties, media.shape[1] + 1)
+    def holdout_misses(fold: np.ndarray) -> np.ndarray:
+        fitted = _ridge(np.delete(design, fold, axis=0), np.delete(signups, fold), penalties, channels + 1)
+        return signups[fold] - design[fold] @ fitted
 
-    folds = np.array_split(np.arange(len(weeks)), FOLDS)
-    misses = np.concatenate([outcome[fold] - design[fold] @ fitted_without(fold) for fold in folds])
-    effects = fitted_without(np.array([], int))[: media.shape[1]]
+    misses = np.concatenate([holdout_misses(fold) for fold in np.array_split(np.arange(weeks), FOLDS)])
+    effects = _ridge(design, signups, penalties, channels + 1)[:channels]
     return pd.DataFrame(
         {
             "credited_to": credited_to,
             "channel": spend.columns,
             "carryover": carryover,
             "half_saturation": half_saturation,
-            "caused": effects * media.sum(axis=0),
+            "signups": effects * media.sum(axis=0),
             "holdout_error": max(np.mean(misses**2), 1e-12),
-            "weeks": len(weeks),
+            "weeks": weeks,
         }
     )
 
 
-def _weekly_panel(signups: DataFrame, spend: DataFrame, period: Period) -> DataFrame:
-    """Gapless weekly totals. A week ``is_mature`` once retention is known for most of its signups;
-    before that, its signups would look as if they had all left."""
-    maturity = signups.groupBy(week_of("signup_date").alias("report_week")).agg(
-        (F.count("active_6m") >= 0.8 * F.count("*")).alias("is_mature")
-    )
-    return gapless_weekly_totals(signups, spend, period).join(maturity, "report_week", "left").fillna(False)
-
-
-def attribute_signups(signups: DataFrame, spend: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Per accepted channel, over the mature weeks: its spend, the retained and insured signups credited to
-    it, and those its spend caused in itself and elsewhere. The estimates are null with too few weeks."""
-    panel = materialize(_weekly_panel(signups, spend, period), "media-panel")
-    candidates = panel.selectExpr(
-        "channel", "report_week", "double(total_spend_usd) AS spend", "retained_and_insurance", "is_mature"
-    )
+def _averaged_effects(weekly_totals: DataFrame) -> DataFrame:
+    """The ``signups`` that each channel's spend caused in the channel they are ``credited_to``."""
+    candidates = weekly_totals.selectExpr("channel", "report_week", "double(total_spend_usd) AS spend", "signups")
     grid = {"credited_to": ACCEPTED_CHANNELS, "carryover": CARRYOVERS, "half_saturation": HALF_SATURATIONS}
     for name, values in grid.items():
         candidates = candidates.withColumn(name, F.explode(F.lit(list(values))))
-
-    rivals = Window.partitionBy("channel", "credited_to")
-    likelihood = F.pow(F.min("holdout_error").over(rivals) / F.col("holdout_error"), F.col("weeks") / 2)
-    is_own = F.col("channel") == F.col("credited_to")
-
-    def averaged(estimate: str, condition: Column = is_own) -> Column:
-        return F.sum(F.when(condition, F.col("weight") * F.col(estimate)))
-
-    estimates = (
+    least_error = F.min("holdout_error").over(Window.partitionBy("credited_to"))
+    estimates = ("carryover", "half_saturation", "signups")
+    return (
         candidates.repartition(len(ACCEPTED_CHANNELS), *grid)
         .groupBy(*grid)
         .applyInPandas(_fit_candidate, _FIT_SCHEMA)
-        .withColumn("likelihood", likelihood)
-        .withColumn("weight", F.col("likelihood") / F.sum("likelihood").over(rivals))
+        .withColumn("likelihood", F.pow(least_error / F.col("holdout_error"), F.col("weeks") / 2))
+        .groupBy("credited_to", "channel")
+        .agg(*[F.expr(f"sum(likelihood * {name}) / sum(likelihood) AS {name}") for name in estimates])
+    )
+
+
+def _lasting_shares(signups: DataFrame) -> DataFrame:
+    """Per channel, the retained and insured share of the signups whose retention is known."""
+    known = count_signups(signups.where("active_6m IS NOT NULL"), "channel")
+    return known.select("channel", ratio("retained_and_insurance", "signups").alias("lasting_share"))
+
+
+def attribute_signups(signups: DataFrame, spend: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Per accepted channel, over the period's complete weeks: its spend, the signups credited to it, those that
+    its spend caused there and elsewhere, how many of these are retained and insured, and what each such cost."""
+    if period.last_day - period.first_day < timedelta(weeks=MIN_WEEKS):
+        raise ValueError(f"A media-mix model needs at least {MIN_WEEKS} weeks, which {period} does not have")
+    weekly = gapless_weekly_totals(signups, spend, Period(period.first_day, period.last_day - timedelta(days=6)))
+    caused = (
+        _averaged_effects(weekly)
+        .join(_lasting_shares(signups).withColumnRenamed("channel", "credited_to"), "credited_to", "left")
         .groupBy("channel")
         .agg(
-            averaged("carryover").alias("carryover"),
-            averaged("half_saturation").alias("half_saturation"),
-            averaged("caused").alias("caused_in_own_channel"),
-            averaged("caused", ~is_own).alias("caused_in_other_channels"),
+            F.expr("max(carryover) FILTER (WHERE channel = credited_to) AS carryover"),
+            F.expr("max(half_saturation) FILTER (WHERE channel = credited_to) AS half_saturation"),
+            F.expr("sum(signups) FILTER (WHERE channel = credited_to) AS caused_in_own_channel"),
+            F.expr("sum(signups) FILTER (WHERE channel != credited_to) AS caused_in_other_channels"),
+            F.expr("sum(signups * lasting_share) AS caused_retained_and_insurance"),
         )
     )
-    mature = F.col("is_mature").cast("int")
     return (
-        panel.groupBy("channel")
-        .agg(
-            F.sum(mature).alias("weeks"),
-            money(F.sum(mature * F.col("total_spend_usd"))).alias("total_spend_usd"),
-            F.sum(mature * F.col("retained_and_insurance")).alias("credited_signups"),
-        )
-        .join(estimates, "channel", "left")
-        .withColumn("caused_signups", F.col("caused_in_own_channel") + F.col("caused_in_other_channels"))
-        .withColumn("cost_per_caused_signup", ratio("total_spend_usd", "caused_signups"))
+        weekly.groupBy("channel")
+        .agg(money(F.sum("total_spend_usd")).alias("total_spend_usd"), F.sum("signups").alias("credited_signups"))
+        .join(caused, "channel")
+        .withColumn("incremental_mission_cac", ratio("total_spend_usd", "caused_retained_and_insurance"))
     )

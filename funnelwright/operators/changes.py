@@ -82,7 +82,7 @@ def signup_versions(initial: DataFrame, changes: DataFrame) -> DataFrame:
         union_all([initial, changes])
         .groupBy("therapist_id", "changed_at")
         .agg(F.max(F.struct("change_id", signup.alias("signup")))["signup"].alias("signup"))
-        .withColumn("hour", F.timestamp_diff("HOUR", F.expr("TIMESTAMP_NTZ '0001-01-01'"), "changed_at"))
+        .withColumn("hour", F.expr("24 * unix_date(date(changed_at)) + hour(changed_at)"))
         .withColumn(
             "alters",
             F.when(

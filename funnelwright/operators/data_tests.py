@@ -1,4 +1,4 @@
-"""Runs the data tests that ``sources.declarations`` attaches to source columns, and finds the rows behind
+"""Runs the data tests that ``declarations`` attaches to source columns, and finds the rows behind
 their failures. Tests see raw text: case and white space matter, and empty text is a value."""
 
 from collections.abc import Mapping, Sequence
@@ -6,14 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.declarations import (
-    AcceptedValues,
-    DataTest,
-    NotNull,
-    Relationship,
-    Source,
-    Unique,
-)
+from funnelwright.declarations import AcceptedValues, DataTest, NotNull, Relationship, Source, Unique
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.skew import HotKeys, lookup
 

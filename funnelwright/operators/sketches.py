@@ -22,9 +22,10 @@ def daily_reach_sketches(sessions: DataFrame) -> DataFrame:
     # The sketch skips empty text, which is an id here, so it is given the id's hash instead.
     sketch = F.hll_sketch_agg(F.xxhash64("therapist_id"), HLL_PRECISION)
     return (
-        sessions.dropna(subset=["therapist_id", "channel", "session_date"])
+        sessions.where("therapist_id IS NOT NULL AND channel IS NOT NULL")
         .groupBy("session_date", "channel")
-        .agg(F.count("*").alias("sessions"), sketch.alias("therapists_sketch"))
+        .agg(F.count("session_date").alias("sessions"), sketch.alias("therapists_sketch"))
+        .where("sessions > 0")
     )
 
 

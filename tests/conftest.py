@@ -18,6 +18,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests run thousands of tiny jobs, for which bookkeeping and thorough compilation don't pay.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
@@ -58,4 +61,4 @@ def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 
 @pytest.fixture
 def target(tmp_path: Path) -> str:
-    return str(tmp_path / "warehouse")
+    return str(tmp_path / "the warehouse")

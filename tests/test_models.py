@@ -299,12 +299,12 @@ def test_the_media_mix_finds_planted_effects(spark):
         {
             "referral_source": channel,
             "signup_date": monday,
-            "insurance_accepted": "true",
+            "insurance_accepted": "false" if channel == "paid_search" and number % 2 else "true",
             "active_6m": "true" if week < 80 else None,
         }
         for channel, counts in won.items()
         for week, monday in enumerate(mondays)
-        for _ in range(round(counts[week]))
+        for number in range(round(counts[week]))
     ]
     bills = [
         {"channel": channel, "spend_date": monday, "spend_usd": str(amount)}
@@ -313,12 +313,12 @@ def test_the_media_mix_finds_planted_effects(spark):
     ]
     result = media_mix.attribute_signups(staged(spark, SIGNUPS, signups), staged(spark, SPEND, bills)).collect()
     found = {row.channel: row for row in result}
-    assert {row.weeks for row in result} == {80}
-    assert found["paid_search"].caused_in_own_channel == pytest.approx(own[:80].sum(), rel=0.1)
+    assert found["paid_search"].caused_in_own_channel == pytest.approx(own[:104].sum(), rel=0.1)
+    assert found["paid_search"].caused_retained_and_insurance == pytest.approx(own[:104].sum() / 2, rel=0.1)
     assert found["paid_search"].carryover == pytest.approx(0.4, abs=0.05)
-    assert found["social"].caused_in_other_channels == pytest.approx(spillover[:80].sum(), rel=0.3)
-    assert found["organic"].caused_signups < 0.02 * found["organic"].credited_signups
-    assert found["partner"].caused_signups == 0
+    assert found["social"].caused_in_other_channels == pytest.approx(spillover[:104].sum(), rel=0.3)
+    assert found["organic"].caused_retained_and_insurance < 0.02 * found["organic"].credited_signups
+    assert found["partner"].caused_retained_and_insurance == 0
 
 
 @pytest.mark.parametrize(
