@@ -74,7 +74,7 @@ class HotKeys:
         a random salt it ignores row order, so a task that is run again sends every row where it went.
         """
         count = self.slice_count()
-        return F.when(count > 1, F.pmod(F.hash(*columns, F.spark_partition_id()), count)).otherwise(0)
+        return F.when(count > 1, (F.pmod(F.hash(*columns), count) + F.spark_partition_id()) % count).otherwise(0)
 
     def every_slice(self) -> Column:
         """Repeats a row for each slice of its key."""

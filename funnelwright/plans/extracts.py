@@ -80,9 +80,10 @@ class EventArchive:
 
     def _replace_months(self, sessions: DataFrame, contacts: DataFrame) -> None:
         events = funnel_events(sessions, contacts).withColumn("session_month", month_of("session_date"))
-        # Rebalancing gives each month files of a sensible size, and splits a month too large for one task.
-        writer = events.hint("rebalance", "session_month").write.partitionBy("session_month")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        # Each task writes its own file per month. Gathering the months first would mean fewer files, but a
+        # second shuffle of all events onto just two dozen keys.
+        writer = events.write.partitionBy("session_month").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
 
 
 def funnel_events_backfill(

@@ -29,7 +29,7 @@ def sessions_merge_latest(
     current = CurrentSessions(warehouse)
     deliveries = DeliveryLog(warehouse, current.name).plan([sessions], cutoffs)
     for number in deliveries.after(current.table.last_batch()):
-        current.apply(number, deliveries.rows(sessions, number))
+        current.apply(number, sessions.where(deliveries.holds(number)))
     return current.read()
 
 
@@ -38,7 +38,7 @@ def _refresh(
 ) -> DataFrame:
     deliveries = DeliveryLog(upkeep.warehouse, upkeep.name).plan(tables.values(), cutoffs)
     for number in deliveries.after(upkeep.mart.last_batch()):
-        upkeep.apply(number, *[stage(deliveries.rows(raw, number), source) for source, raw in tables.items()])
+        upkeep.apply(number, *[stage(raw.where(deliveries.holds(number)), source) for source, raw in tables.items()])
     return upkeep.mart.read()
 
 
@@ -65,7 +65,7 @@ def signups_upsert(spark: SparkSession, data_dir: str, target: str | None = None
     signups.create(data.current(SIGNUPS))
     deliveries = DeliveryLog(warehouse, signups.name).plan([feed], parts=batches)
     for number in deliveries.after(signups.table.last_batch()):
-        signups.apply(number, deliveries.rows(feed, number))
+        signups.apply(number, feed.where(deliveries.holds(number)))
     return signups.read()
 
 

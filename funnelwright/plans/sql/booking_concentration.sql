@@ -1,6 +1,12 @@
 WITH ranked AS (
-    SELECT channel, x, row_number() OVER (PARTITION BY channel ORDER BY x DESC) AS place, count(*) OVER (PARTITION BY channel) AS n
-    FROM therapists, LATERAL (SELECT count(*) AS x FROM contacts WHERE contacts.therapist_id = therapists.therapist_id AND converted)
+    SELECT
+        channel,
+        x,
+        row_number() OVER (PARTITION BY channel ORDER BY x DESC) AS place,
+        count(*) OVER (PARTITION BY channel) AS n
+    FROM therapists, LATERAL (
+        SELECT count(*) AS x FROM contacts WHERE contacts.therapist_id = therapists.therapist_id AND converted
+    )
 )
 SELECT
     channel,

@@ -1,4 +1,9 @@
-SELECT 'stg_signups' AS model, 'staging' AS layer, 'view' AS materialization, count(*) AS row_count, count(*) AS control_total
+SELECT
+    'stg_signups' AS model,
+    'staging' AS layer,
+    'view' AS materialization,
+    count(*) AS row_count,
+    count(*) AS control_total
 FROM signups
 UNION ALL
 SELECT 'stg_sessions', 'staging', 'view', count(*), count(*) FROM sessions
@@ -27,6 +32,7 @@ SELECT
         FROM contacts
         JOIN sessions AS origin USING (session_id)
         SEMI JOIN sessions AS other
-            ON other.channel = origin.channel AND date_trunc('week', other.session_date) = date_trunc('week', request_date)
+            ON other.channel = origin.channel
+                AND date_trunc('week', other.session_date) = date_trunc('week', request_date)
     )
 FROM sessions

@@ -19,5 +19,7 @@ SELECT
     round(insurance_accepting_signups / therapists_acquired, 4) AS insurance_acceptance_rate,
     round(retained_6m_signups / therapists_acquired, 4) AS retention_rate_6m
 FROM weeks, LATERAL (
-    SELECT sum(spend_usd) AS usd FROM spend WHERE spend.channel = weeks.channel AND date_trunc('week', spend_date) = signup_week
+    SELECT sum(spend_usd) AS usd
+    FROM spend
+    WHERE spend.channel = weeks.channel AND date_trunc('week', spend_date) = signup_week
 )

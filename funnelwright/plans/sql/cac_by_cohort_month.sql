@@ -2,7 +2,9 @@ WITH daily AS (
     SELECT channel, date_trunc('week', spend_date)::DATE + unnest(range(7))::INTEGER AS spent_on, spend_usd FROM spend
 ),
 monthly AS (
-    SELECT date_trunc('month', spent_on)::DATE AS cohort_month, channel, sum(spend_usd)::DOUBLE / 7 AS usd FROM daily GROUP BY ALL
+    SELECT date_trunc('month', spent_on)::DATE AS cohort_month, channel, sum(spend_usd)::DOUBLE / 7 AS usd
+    FROM daily
+    GROUP BY ALL
 )
 SELECT
     cohort_month,

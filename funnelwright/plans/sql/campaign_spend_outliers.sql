@@ -5,7 +5,10 @@ WITH weeks AS (
     GROUP BY ALL
 ),
 medians AS (
-    SELECT channel, campaign, median(weekly_spend_usd::DECIMAL(30, 4)) AS middle FROM weeks GROUP BY ALL HAVING count(*) >= 8
+    SELECT channel, campaign, median(weekly_spend_usd::DECIMAL(30, 4)) AS middle
+    FROM weeks
+    GROUP BY ALL
+    HAVING count(*) >= 8
 ),
 spreads AS (
     SELECT channel, campaign, middle, median(abs(weekly_spend_usd::DECIMAL(30, 4) - middle)) AS spread

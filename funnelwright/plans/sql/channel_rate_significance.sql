@@ -1,7 +1,10 @@
 WITH counts AS (
     SELECT metric, channel, count(*) AS n, count(*) FILTER (flag) AS hits
     FROM (
-        SELECT channel, unnest(['insurance_accepted', 'active_6m']) AS metric, unnest([insurance_accepted, active_6m]) AS flag
+        SELECT
+            channel,
+            unnest(['insurance_accepted', 'active_6m']) AS metric,
+            unnest([insurance_accepted, active_6m]) AS flag
         FROM signups
         JOIN accepted USING (channel)
     )

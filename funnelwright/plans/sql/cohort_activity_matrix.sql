@@ -12,7 +12,9 @@ LEFT JOIN (
     SELECT DISTINCT therapist_id, date_trunc('month', session_date)::DATE AS report_month, TRUE AS visited FROM sessions
 ) USING (therapist_id, report_month)
 LEFT JOIN (
-    SELECT DISTINCT therapist_id, date_trunc('month', request_date)::DATE AS report_month, TRUE AS booked FROM contacts WHERE converted
+    SELECT DISTINCT therapist_id, date_trunc('month', request_date)::DATE AS report_month, TRUE AS booked
+    FROM contacts
+    WHERE converted
 ) USING (therapist_id, report_month)
 WHERE year(signup_date) IN (2024, 2025)
 GROUP BY ALL

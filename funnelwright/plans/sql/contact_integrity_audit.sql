@@ -13,7 +13,11 @@ FROM (
         unnest([
             if(contacts.session_id IS NULL, 'missing_session_id', NULL),
             if(contacts.session_id IS NOT NULL AND own_sessions.session_id IS NULL, 'unknown_session', NULL),
-            if(therapist_id IS NOT NULL AND therapist_id NOT IN (SELECT therapist_id FROM therapists), 'unknown_therapist', NULL),
+            if(
+                therapist_id IS NOT NULL AND therapist_id NOT IN (SELECT therapist_id FROM therapists),
+                'unknown_therapist',
+                NULL
+            ),
             if(NOT list_contains(visited, therapist_id), 'therapist_mismatch', NULL),
             if(request_date < began, 'before_session', NULL)
         ]) AS problem

@@ -2,13 +2,19 @@ WITH traffic AS (
     SELECT channel, date_trunc('week', session_date)::DATE AS report_week, count(*) AS visits FROM sessions GROUP BY ALL
 ),
 pairs AS (
-    SELECT channel, date_trunc('week', request_date)::DATE AS report_week, count(*) AS requests, count(*) FILTER (converted) AS bookings
+    SELECT
+        channel,
+        date_trunc('week', request_date)::DATE AS report_week,
+        count(*) AS requests,
+        count(*) FILTER (converted) AS bookings
     FROM contacts
     JOIN sessions USING (session_id)
     GROUP BY ALL
 ),
 spent AS (
-    SELECT channel, date_trunc('week', spend_date)::DATE AS report_week, sum(spend_usd) AS total_spend_usd FROM spend GROUP BY ALL
+    SELECT channel, date_trunc('week', spend_date)::DATE AS report_week, sum(spend_usd) AS total_spend_usd
+    FROM spend
+    GROUP BY ALL
 )
 SELECT
     channel,

@@ -3,7 +3,8 @@ WITH classified AS (
         *,
         NOT EXISTS (
             FROM sessions
-            WHERE sessions.therapist_id = therapists.therapist_id AND session_date BETWEEN signup_date + 90 AND DATE '2025-12-31'
+            WHERE sessions.therapist_id = therapists.therapist_id
+                AND session_date BETWEEN signup_date + 90 AND DATE '2025-12-31'
         ) AS churned
     FROM therapists
     WHERE signup_date <= DATE '2025-07-04'

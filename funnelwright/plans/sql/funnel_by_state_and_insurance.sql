@@ -10,5 +10,7 @@ SELECT
     coalesce(sum(booked), 0) / count(*) AS full_funnel_rate
 FROM sessions
 LEFT JOIN therapists USING (therapist_id)
-LEFT JOIN (SELECT session_id, count(*) AS requests, count(*) FILTER (converted) AS booked FROM contacts GROUP BY ALL) USING (session_id)
+LEFT JOIN (
+    SELECT session_id, count(*) AS requests, count(*) FILTER (converted) AS booked FROM contacts GROUP BY ALL
+) USING (session_id)
 GROUP BY state, insurance_accepted, session_month

@@ -1,5 +1,9 @@
 WITH weeks AS (
-    SELECT channel, date_trunc('week', session_date)::DATE AS session_week, count(*) AS total_sessions, max(loaded_at) AS last_session_load
+    SELECT
+        channel,
+        date_trunc('week', session_date)::DATE AS session_week,
+        count(*) AS total_sessions,
+        max(loaded_at) AS last_session_load
     FROM sessions
     GROUP BY ALL
 )

@@ -8,7 +8,9 @@ WITH counts AS (
         count(*) FILTER (is_after AND insurance_accepted) AS insured_after,
         count(*) FILTER (NOT is_after AND active_6m) AS retained_before,
         count(*) FILTER (is_after AND active_6m) AS retained_after
-    FROM (SELECT *, FALSE AS is_after FROM therapists UNION ALL BY NAME SELECT *, TRUE AS is_after FROM changed_therapists)
+    FROM (
+        SELECT *, FALSE AS is_after FROM therapists UNION ALL BY NAME SELECT *, TRUE AS is_after FROM changed_therapists
+    )
     GROUP BY ALL
 )
 SELECT

@@ -1,6 +1,7 @@
 WITH declared (source_table, columns) AS (
     VALUES
-        ('therapist_signups', ['therapist_id', 'signup_date', 'referral_source', 'state', 'insurance_accepted', 'active_6m']),
+        ('therapist_signups',
+            ['therapist_id', 'signup_date', 'referral_source', 'state', 'insurance_accepted', 'active_6m']),
         ('directory_sessions', ['session_id', 'therapist_id', 'session_date', 'channel', 'page_views']),
         ('contact_requests', ['request_id', 'therapist_id', 'session_id', 'request_date', 'converted']),
         ('marketing_spend', ['spend_id', 'channel', 'spend_date', 'spend_usd', 'campaign'])
@@ -37,5 +38,10 @@ classified AS (
     LEFT JOIN split AS header ON header.file_name = record.file_name AND header.line_no = 1
     WHERE record.line_no > 1 AND record.line <> ''
 )
-SELECT file_name, line_no, source_table, status, if(status = 'loaded', [fields[p] FOR p IN positions], NULL) AS field_values
+SELECT
+    file_name,
+    line_no,
+    source_table,
+    status,
+    if(status = 'loaded', [fields[p] FOR p IN positions], NULL) AS field_values
 FROM classified

@@ -5,7 +5,12 @@ FROM (
         unnest([therapist_id, referral_source, insurance_accepted]), therapist_id, loaded_at
     FROM therapist_signups
     UNION ALL
-    SELECT 'directory_sessions', unnest(['session_id', 'therapist_id']), unnest([session_id, therapist_id]), session_id, loaded_at
+    SELECT
+        'directory_sessions',
+        unnest(['session_id', 'therapist_id']),
+        unnest([session_id, therapist_id]),
+        session_id,
+        loaded_at
     FROM directory_sessions
     UNION ALL
     SELECT 'contact_requests', 'request_id', request_id, request_id, loaded_at FROM contact_requests

@@ -1,13 +1,20 @@
 WITH states AS (
     SELECT
         *,
-        if(is_deleted, 'deleted', to_json((signup_date, referral_source, state, insurance_accepted, active_6m))::VARCHAR) AS content
+        if(
+            is_deleted,
+            'deleted',
+            to_json((signup_date, referral_source, state, insurance_accepted, active_6m))::VARCHAR
+        ) AS content
     FROM (FROM therapists UNION ALL BY NAME FROM changes)
     QUALIFY 1 = row_number() OVER (PARTITION BY therapist_id, changed_at ORDER BY change_id DESC)
 ),
 periods AS (
     SELECT *, lead(changed_at) OVER (PARTITION BY therapist_id ORDER BY changed_at NULLS FIRST) AS valid_to
-    FROM (FROM states QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY therapist_id ORDER BY changed_at NULLS FIRST))
+    FROM (
+        FROM states
+        QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY therapist_id ORDER BY changed_at NULLS FIRST)
+    )
 )
 SELECT
     therapist_id,

@@ -2,7 +2,10 @@ SELECT *, insurance_accepting / signups AS insurance_acceptance_rate, retained_6
 FROM (
     SELECT
         time_grain,
-        CASE time_grain WHEN 'week' THEN date_trunc('week', signup_date) WHEN 'month' THEN date_trunc('month', signup_date) END::DATE
+        CASE time_grain
+            WHEN 'week' THEN date_trunc('week', signup_date)
+            WHEN 'month' THEN date_trunc('month', signup_date)
+        END::DATE
             AS period_start,
         all_channels,
         if(all_channels, NULL, channel) AS channel,

@@ -12,7 +12,9 @@ WITH cells AS (
     FROM marketing_spend UNPIVOT INCLUDE NULLS (cell FOR column_name IN (* EXCLUDE (loaded_at)))
 ),
 declared (source_table, column_name) AS (
-    SELECT 'therapist_signups', unnest(['therapist_id', 'signup_date', 'referral_source', 'state', 'insurance_accepted', 'active_6m'])
+    SELECT
+        'therapist_signups',
+        unnest(['therapist_id', 'signup_date', 'referral_source', 'state', 'insurance_accepted', 'active_6m'])
     UNION ALL
     SELECT 'directory_sessions', unnest(['session_id', 'therapist_id', 'session_date', 'channel', 'page_views'])
     UNION ALL
@@ -31,5 +33,7 @@ SELECT
     first(cell ORDER BY n DESC, cell) FILTER (cell IS NOT NULL) AS top_value,
     coalesce(max(n) FILTER (cell IS NOT NULL), 0) AS top_count
 FROM declared
-LEFT JOIN (SELECT source_table, column_name, cell, count(*) AS n FROM cells GROUP BY ALL) USING (source_table, column_name)
+LEFT JOIN (
+    SELECT source_table, column_name, cell, count(*) AS n FROM cells GROUP BY ALL
+) USING (source_table, column_name)
 GROUP BY ALL

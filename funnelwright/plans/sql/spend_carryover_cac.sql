@@ -12,7 +12,9 @@ weeks AS (
 )
 SELECT *, effective_spend_usd / nullif(weeks.signups, 0) AS carryover_cac
 FROM weeks, LATERAL (
-    SELECT sum(0.7 * pow(0.3, (weeks.report_week - past.report_week) / 7) * past.total_spend_usd::DOUBLE) AS effective_spend_usd
+    SELECT
+        sum(0.7 * pow(0.3, (weeks.report_week - past.report_week) / 7) * past.total_spend_usd::DOUBLE)
+            AS effective_spend_usd
     FROM weeks AS past
     WHERE past.channel = weeks.channel AND past.report_week <= weeks.report_week
 )

@@ -5,7 +5,8 @@ WITH classified AS (
             WHEN channel IS NULL OR spend_date IS NULL THEN 'unkeyed'
             WHEN EXISTS (
                 FROM signups
-                WHERE signups.channel = spend.channel AND date_trunc('week', signup_date) = date_trunc('week', spend_date)
+                WHERE signups.channel = spend.channel
+                    AND date_trunc('week', signup_date) = date_trunc('week', spend_date)
             ) THEN 'in_mart'
             ELSE 'no_signup'
         END AS fate

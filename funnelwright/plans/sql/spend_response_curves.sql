@@ -10,7 +10,8 @@ WITH observations AS (
 SELECT
     channel,
     count(*) AS weeks,
-    if(weeks >= 8 AND count(DISTINCT x) > 1 AND count(DISTINCT y) > 1, covar_pop(x, y) / var_pop(x), NULL) AS elasticity,
+    if(weeks >= 8 AND count(DISTINCT x) > 1 AND count(DISTINCT y) > 1, covar_pop(x, y) / var_pop(x), NULL)
+        AS elasticity,
     if(elasticity IS NULL, NULL, corr(x, y) ** 2) AS r_squared,
     if(elasticity > 0.01, exp(avg(x)) / (elasticity * exp(avg(y))), NULL) AS marginal_cac
 FROM observations

@@ -7,7 +7,8 @@ WITH months AS (
         count(visited) OVER history AS active_so_far
     FROM (FROM therapists, report_months)
     LEFT JOIN (
-        SELECT DISTINCT therapist_id, date_trunc('month', session_date)::DATE AS report_month, TRUE AS visited FROM sessions
+        SELECT DISTINCT therapist_id, date_trunc('month', session_date)::DATE AS report_month, TRUE AS visited
+        FROM sessions
     ) USING (therapist_id, report_month)
     WINDOW history AS (PARTITION BY therapist_id ORDER BY report_month)
 )

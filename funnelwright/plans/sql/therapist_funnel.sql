@@ -15,7 +15,10 @@ FROM
         WHERE sessions.therapist_id = therapists.therapist_id
     ),
     LATERAL (
-        SELECT count(*) AS requests, count(*) FILTER (converted) AS bookings, min(request_date) FILTER (converted) AS first_booking_date
+        SELECT
+            count(*) AS requests,
+            count(*) FILTER (converted) AS bookings,
+            min(request_date) FILTER (converted) AS first_booking_date
         FROM contacts
         WHERE contacts.therapist_id = therapists.therapist_id
     )

@@ -3,7 +3,9 @@ WITH waits AS (
     FROM therapists, LATERAL (
         SELECT min(request_date) AS booked_on
         FROM contacts
-        WHERE contacts.therapist_id = therapists.therapist_id AND converted AND request_date BETWEEN signup_date AND DATE '2025-12-31'
+        WHERE contacts.therapist_id = therapists.therapist_id
+            AND converted
+            AND request_date BETWEEN signup_date AND DATE '2025-12-31'
     )
     WHERE year(signup_date) IN (2024, 2025)
 ),

@@ -1,5 +1,10 @@
 WITH booked AS (
-    SELECT state, date_trunc('quarter', request_date)::DATE AS report_quarter, therapist_id, channel, count(*) AS bookings
+    SELECT
+        state,
+        date_trunc('quarter', request_date)::DATE AS report_quarter,
+        therapist_id,
+        channel,
+        count(*) AS bookings
     FROM contacts
     JOIN therapists USING (therapist_id)
     WHERE converted AND request_date IS NOT NULL

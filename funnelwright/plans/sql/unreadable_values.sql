@@ -2,11 +2,19 @@ SELECT * EXCLUDE (reads_as_null)
 FROM (
     SELECT 'therapist_signups', therapist_id, 'signup_date', 'date', raw.signup_date, signup_date IS NULL FROM signups
     UNION ALL
-    SELECT 'therapist_signups', therapist_id, 'insurance_accepted', 'flag', raw.insurance_accepted, insurance_accepted IS NULL FROM signups
+    SELECT
+        'therapist_signups',
+        therapist_id,
+        'insurance_accepted',
+        'flag',
+        raw.insurance_accepted,
+        insurance_accepted IS NULL
+    FROM signups
     UNION ALL
     SELECT 'therapist_signups', therapist_id, 'active_6m', 'flag', raw.active_6m, active_6m IS NULL FROM signups
     UNION ALL
-    SELECT 'directory_sessions', session_id, 'session_date', 'date', raw.session_date, session_date IS NULL FROM sessions
+    SELECT 'directory_sessions', session_id, 'session_date', 'date', raw.session_date, session_date IS NULL
+    FROM sessions
     UNION ALL
     SELECT 'directory_sessions', session_id, 'page_views', 'count', raw.page_views, page_views IS NULL FROM sessions
     UNION ALL

@@ -29,26 +29,21 @@ class Deliveries:
     def after(self, last_finished: int) -> range:
         return self.numbers[last_finished:]
 
-    def number(self) -> Column:
-        """The delivery of a row; null if it was loaded after the last. Rows without a stamp come first."""
-        number = F.when(F.isnull("loaded_at"), 1)
-        for candidate, end in zip(self.numbers, self.ends, strict=True):
-            number = number.when(F.col("loaded_at") <= load_time(end), candidate)
-        return number
-
-    def rows(self, table: DataFrame, number: int) -> DataFrame:
+    def holds(self, number: int) -> Column:
+        """Whether a row belongs to a delivery. Rows without an arrival stamp belong to the first."""
         loaded_at = F.col("loaded_at")
         up_to_end = loaded_at <= load_time(self.ends[number - 1])
         if number == 1:
-            return table.where(up_to_end | loaded_at.isNull())
-        return table.where(up_to_end & (loaded_at > load_time(self.ends[number - 2])))
+            return up_to_end | loaded_at.isNull()
+        return up_to_end & (loaded_at > load_time(self.ends[number - 2]))
 
 
 class DeliveryLog:
     """A job's record of where its deliveries end, as one empty file for each.
 
     Deliveries are recorded before they are applied. So a job that is run again cuts the tables exactly as
-    before, even if they have grown, and finds whatever was loaded since in a further delivery.
+    before, even if they have grown, and finds whatever was loaded since in a further delivery. For that,
+    all rows with one arrival stamp must appear together, and later rows must have later stamps.
     """
 
     def __init__(self, warehouse: Warehouse, job_name: str) -> None:

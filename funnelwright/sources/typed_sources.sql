@@ -2,7 +2,8 @@
 WITH signups AS NOT MATERIALIZED (
     SELECT
         * REPLACE (
-            if(signup_date SIMILAR TO '\d{4}-\d\d-\d\d' AND signup_date >= '0001', try_cast(signup_date AS DATE), NULL) AS signup_date,
+            if(signup_date SIMILAR TO '\d{4}-\d\d-\d\d' AND signup_date >= '0001', try_cast(signup_date AS DATE), NULL)
+                AS signup_date,
             if(insurance_accepted IN ('true', 'false'), insurance_accepted = 'true', NULL) AS insurance_accepted,
             if(active_6m IN ('true', 'false'), active_6m = 'true', NULL) AS active_6m
         ),
@@ -13,7 +14,11 @@ WITH signups AS NOT MATERIALIZED (
 sessions AS NOT MATERIALIZED (
     SELECT
         * REPLACE (
-            if(session_date SIMILAR TO '\d{4}-\d\d-\d\d' AND session_date >= '0001', try_cast(session_date AS DATE), NULL) AS session_date,
+            if(
+                session_date SIMILAR TO '\d{4}-\d\d-\d\d' AND session_date >= '0001',
+                try_cast(session_date AS DATE),
+                NULL
+            ) AS session_date,
             if(page_views SIMILAR TO '-?\d+', try_cast(page_views AS INTEGER), NULL) AS page_views
         ),
         raw
@@ -22,7 +27,11 @@ sessions AS NOT MATERIALIZED (
 contacts AS NOT MATERIALIZED (
     SELECT
         * REPLACE (
-            if(request_date SIMILAR TO '\d{4}-\d\d-\d\d' AND request_date >= '0001', try_cast(request_date AS DATE), NULL) AS request_date,
+            if(
+                request_date SIMILAR TO '\d{4}-\d\d-\d\d' AND request_date >= '0001',
+                try_cast(request_date AS DATE),
+                NULL
+            ) AS request_date,
             if(converted IN ('true', 'false'), converted = 'true', NULL) AS converted
         ),
         raw
@@ -31,7 +40,8 @@ contacts AS NOT MATERIALIZED (
 spend AS NOT MATERIALIZED (
     SELECT
         * REPLACE (
-            if(spend_date SIMILAR TO '\d{4}-\d\d-\d\d' AND spend_date >= '0001', try_cast(spend_date AS DATE), NULL) AS spend_date,
+            if(spend_date SIMILAR TO '\d{4}-\d\d-\d\d' AND spend_date >= '0001', try_cast(spend_date AS DATE), NULL)
+                AS spend_date,
             if(
                 spend_usd SIMILAR TO '-?\d+(\.\d+)?',
                 try_cast(try_cast(spend_usd AS DECIMAL(38, 2)) AS DECIMAL(12, 2)),
@@ -44,7 +54,8 @@ spend AS NOT MATERIALIZED (
 changes AS NOT MATERIALIZED (
     SELECT DISTINCT
         * REPLACE (
-            if(signup_date SIMILAR TO '\d{4}-\d\d-\d\d' AND signup_date >= '0001', try_cast(signup_date AS DATE), NULL) AS signup_date,
+            if(signup_date SIMILAR TO '\d{4}-\d\d-\d\d' AND signup_date >= '0001', try_cast(signup_date AS DATE), NULL)
+                AS signup_date,
             if(insurance_accepted IN ('true', 'false'), insurance_accepted = 'true', NULL) AS insurance_accepted,
             if(active_6m IN ('true', 'false'), active_6m = 'true', NULL) AS active_6m
         ),

@@ -25,9 +25,10 @@ def _shared_folder(spark: SparkSession) -> str:
 class Scratch:
     """A new folder that nothing else uses. As a context manager it is removed again at the end."""
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
         self._spark = spark
-        self.path = f"{_shared_folder(spark)}/funnelwright/{purpose}-{uuid.uuid4().hex}"
+        parent = parent or f"{_shared_folder(spark)}/funnelwright"
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
     def materialize(self, rows: DataFrame, name: str = "rows") -> DataFrame:
         """Write rows that several steps need, and read them back.

@@ -1,18 +1,40 @@
 """Fills a streaming job from stored tables, by delivering their rows in the order in which they arrived."""
 
-import uuid
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.session import run_together
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.deliveries import DeliveryLog
+from funnelwright.sources.deliveries import Deliveries, DeliveryLog
+from funnelwright.storage.files import Files
+from funnelwright.storage.scratch import Scratch
 from funnelwright.storage.warehouse import Layer
 from funnelwright.streaming.live_job import LiveJob
 
 
+class _Shipment:
+    """The deliveries of one table that have not landed yet. They wait in an outbox, so that each lands whole."""
+
+    def __init__(self, table: DataFrame, deliveries: Deliveries, outbox: str, landing: str) -> None:
+        self._table, self._deliveries, self._outbox, self._landing = table, deliveries, outbox, landing
+        self._files = Files(table.sparkSession, landing)
+        self.due = [number for number in deliveries.numbers if not self._files.exists(f"{landing}/history-{number}")]
+
+    def pack(self) -> None:
+        """Write all of them in one pass over the table."""
+        if self.due:
+            delivery = F.coalesce(*[F.when(self._deliveries.holds(number), number) for number in self.due])
+            numbered = self._table.withColumn("delivery", delivery).where("delivery IS NOT NULL")
+            numbered.write.partitionBy("delivery").parquet(self._outbox)
+
+    def land(self, number: int) -> None:
+        if number in self.due:
+            packed = f"{self._outbox}/delivery={number}"
+            if not self._files.exists(packed):
+                self._table.limit(0).write.parquet(packed)
+            self._files.move(packed, f"{self._landing}/history-{number}")
+
+
 def landing_folder(job: LiveJob) -> str:
     """Where ``replay`` delivers to. A loader can go on delivering there once the history is in."""
     return job.warehouse.path(Layer.STATE, job.name, "landing")
@@ -23,26 +45,16 @@ def replay(job: LiveJob, data: Dataset, batches: int = 3) -> DataFrame:
 
     Run again on the same warehouse, it goes on where it was stopped or with what has been loaded since.
     """
-    files, landing = job.warehouse.files, landing_folder(job)
-    outbox = job.warehouse.path(Layer.STATE, job.name, f"outbox-{uuid.uuid4().hex}")
-    tables = {table.name: data.raw(table) for table in job.inputs}
+    landing, tables = landing_folder(job), {table.name: data.raw(table) for table in job.inputs}
     deliveries = DeliveryLog(job.warehouse, job.name).plan(tables.values(), parts=batches)
-
-    def pack(name: str) -> list[int]:
-        """Write those deliveries of a table that have not landed yet to the outbox, in one pass."""
-        due = [number for number in deliveries.numbers if not files.exists(f"{landing}/{name}/history-{number}")]
-        numbered = tables[name].withColumn("delivery", deliveries.number())
-        numbered.where(F.col("delivery").isin(due)).write.partitionBy("delivery").parquet(f"{outbox}/{name}")
-        for number in due:
-            if not files.exists(without_rows := f"{outbox}/{name}/delivery={number}"):
-                tables[name].limit(0).write.parquet(without_rows)
-        return due
-
-    packed = dict(zip(tables, run_together(job.spark, *[partial(pack, name) for name in tables]), strict=True))
-    # The last delivery is always visited: it may have landed just before a stop and still be unprocessed.
-    for number in sorted({deliveries.numbers[-1]}.union(*packed.values())):
-        for name, due in packed.items():
-            if number in due:
-                files.move(f"{outbox}/{name}/delivery={number}", f"{landing}/{name}/history-{number}")
-        job.catch_up(landing)
+    with Scratch(job.spark, "outbox", parent=job.warehouse.path(Layer.STATE, job.name)) as outbox:
+        shipments = [
+            _Shipment(table, deliveries, f"{outbox.path}/{name}", f"{landing}/{name}") for name, table in tables.items()
+        ]
+        run_together(job.spark, *[shipment.pack for shipment in shipments])
+        # The last delivery is always visited: it may have landed just before a stop and still be unprocessed.
+        for number in sorted({deliveries.numbers[-1]}.union(*[shipment.due for shipment in shipments])):
+            for shipment in shipments:
+                shipment.land(number)
+            job.catch_up(landing)
     return job.result()

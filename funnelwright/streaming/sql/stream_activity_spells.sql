@@ -15,6 +15,9 @@ SELECT
     sum(visits)::BIGINT AS sessions,
     DATE '2025-12-31' - max(session_date) > 30 AS went_dormant
 FROM (
-    SELECT *, max(if(gap <= 30, NULL, session_date)) OVER (PARTITION BY therapist_id ORDER BY session_date) AS spell_start FROM days
+    SELECT
+        *,
+        max(if(gap <= 30, NULL, session_date)) OVER (PARTITION BY therapist_id ORDER BY session_date) AS spell_start
+    FROM days
 )
 GROUP BY therapist_id, spell_start

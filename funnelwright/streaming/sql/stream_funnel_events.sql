@@ -3,4 +3,5 @@ SELECT
     request_id, request_date, converted,
     request_id IS NOT NULL AS has_contact_request
 FROM sessions
-LEFT JOIN contacts ON contacts.session_id = sessions.session_id AND request_date BETWEEN session_date AND session_date + 3
+LEFT JOIN contacts
+    ON contacts.session_id = sessions.session_id AND request_date BETWEEN session_date AND session_date + 3

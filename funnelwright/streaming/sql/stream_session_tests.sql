@@ -7,6 +7,8 @@ FROM (
         count(*) - count(therapist_id) AS null_therapist_ids,
         count(therapist_id) FILTER (therapist_id NOT IN (SELECT therapist_id FROM therapists)) AS orphan_rows,
         count(session_id) FILTER (arrival_no > 1) AS repeated_id_rows
-    FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY loaded_at) AS arrival_no FROM directory_sessions)
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY loaded_at) AS arrival_no FROM directory_sessions
+    )
     GROUP BY load_date
 )

@@ -40,6 +40,22 @@ def test_a_copy_is_dropped_however_late_but_a_correction_stays(warehouse, delive
     assert deliver(job, SESSIONS, years_later, visit | {"page_views": "007"}).count() == 2
 
 
+def test_a_running_job_picks_up_loads_and_leaves_the_session_settings_alone(spark, warehouse, tmp_path):
+    job = WeeklySessions(warehouse)
+    queries = job.start(str(tmp_path / "landing"), every="1 second")
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        for loads in (1, 2):
+            pq.write_table(arrow_table(SESSIONS, [{"session_date": "2024-06-01"}]), tmp_path / "load")
+            (tmp_path / "load").rename(tmp_path / "landing" / SESSIONS.name / f"{loads}.parquet")
+            for query in queries * 2:
+                query.processAllAvailable()
+            assert job.result().first().sessions == loads
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_a_week_freezes_after_its_grace_period_whatever_other_rows_say(spark, warehouse, deliver):
     job, visit = WeeklySessions(warehouse), {"session_date": "2024-01-07", "page_views": "3"}
     deliver(job, SESSIONS, {"session_date": "2099-12-31", "loaded_at": datetime(2024, 1, 8)})
