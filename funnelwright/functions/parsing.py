@@ -27,7 +27,7 @@ class TextType:
 
     def is_unreadable(self, column_name: str) -> Column:
         """True for text that is present but breaks the rule. Null is missing, not unreadable."""
-        return F.col(column_name).isNotNull() & self.parse(column_name).isNull()
+        return F.expr(f"`{column_name}` IS NOT NULL AND {self.sql(column_name)} IS NULL")
 
 
 def _cast_if_it_matches(pattern: str, sql_type: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.declarations import AcceptedValues, DataTest, NotNull, Relationship, Source, Unique
-from funnelwright.operators.joins import union_all
+from funnelwright.operators.joins import numbered_rows, union_all
 from funnelwright.operators.skew import HotKeys, lookup
 
 
@@ -76,13 +76,12 @@ def run_declared_tests(tables: Mapping[Source, DataFrame]) -> DataFrame:
     All tests share one count of values, so adding a test adds no shuffle.
     """
     declared = [(source, field.name, test) for source in tables for field in source.fields for test in field.tests]
-    evidence, verdicts, names = [], [], []
+    evidence, verdicts = [], []
     for number, (source, column, test) in enumerate(declared):
         values = tables[source].selectExpr(f"{column} AS value", "false AS is_parent")
         rows, failures = _evidence(test, values, tables)
         evidence.append(rows.withColumn("test", F.lit(number)))
         verdicts.append(f"WHEN {number} THEN {failures}")
-        names.append(f"({number}, '{source.name}', '{column}', '{test.name}')")
     found = (
         union_all(evidence)
         .groupBy("test", "value")
@@ -90,7 +89,8 @@ def run_declared_tests(tables: Mapping[Source, DataFrame]) -> DataFrame:
         .groupBy("test")
         .agg(F.expr(f"sum(CASE test {' '.join(verdicts)} END) AS failures"))
     )
-    every_test = found.sparkSession.sql(f"VALUES {', '.join(names)} AS t(test, source_table, column_name, test_name)")
+    names = [(source.name, column, test.name) for source, column, test in declared]
+    every_test = numbered_rows(found.sparkSession, names, "test", "source_table", "column_name", "test_name")
     return (
         every_test.join(found, "test", "left")
         .fillna(0)

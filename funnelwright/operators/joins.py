@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,6 +13,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def numbered_rows(spark: SparkSession, rows: Sequence[tuple], *names: str) -> DataFrame:
+    """A short, fixed list as a table whose first column counts from 0, to join a report's figures onto."""
+    return spark.createDataFrame(pa.table([list(range(len(rows))), *map(list, zip(*rows, strict=True))], list(names)))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns in which null is a group of its own and matches null. Keeps the left side's keys."""
     renamed = {column: f"_right_{column}" for column in on}

@@ -1,75 +1,77 @@
-"""What a raw source looks like after a load: the shape of its columns and how late its rows come."""
+"""What the raw sources look like after a load: the shape of their columns and how late their rows come."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.declarations import Source
-from funnelwright.functions.columns import or_zero
 from funnelwright.functions.parsing import DATE
 from funnelwright.functions.periods import month_of
-from funnelwright.operators.joins import union_all
+from funnelwright.operators.joins import numbered_rows, union_all
 
 
-def _rows_where(condition: Column) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col("rows"))))
+def _rows_where(condition: str) -> Column:
+    return F.expr(f"coalesce(sum(rows) FILTER (WHERE {condition}), 0)")
 
 
-def column_profile(raw: DataFrame, source: Source) -> DataFrame:
+def column_profile(tables: Mapping[Source, DataFrame]) -> DataFrame:
     """Exact figures on the raw text of every column. Ties for the top value go to the smallest."""
-    frequencies = (
-        raw.unpivot([], source.columns, "column_name", "value")
-        .groupBy("column_name", "value")
+    # Every distinct value is shuffled with its column's label, so that is a number until the end.
+    columns = [(source.name, column) for source in tables for column in source.columns]
+    cells = []
+    for source, raw in tables.items():
+        labelled = ", ".join(f"{columns.index((source.name, column))}, {column}" for column in source.columns)
+        cells.append(raw.selectExpr(f"stack({len(source.columns)}, {labelled}) AS (label, value)"))
+    figures = (
+        union_all(cells)
+        .groupBy("label", "value")
         .agg(F.count("*").alias("rows"))
-    )
-    # An empty table still has columns to report on.
-    every_column = raw.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(source.columns)).alias("column_name")
-    )
-    value = F.col("value")
-    top = F.min(F.when(value.isNotNull(), F.struct((-F.col("rows")).alias("rarity"), value)))
-    return (
-        union_all([frequencies, every_column])
-        .groupBy("column_name")
+        .groupBy("label")
         .agg(
-            or_zero(F.sum("rows")).alias("row_count"),
-            _rows_where(value.isNull()).alias("null_count"),
-            _rows_where(value == "").alias("empty_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(F.length(value)).alias("max_length"),
-            top["value"].alias("top_value"),
-            or_zero(-top["rarity"]).alias("top_count"),
+            F.sum("rows").alias("row_count"),
+            _rows_where("value IS NULL").alias("null_count"),
+            _rows_where("value = ''").alias("empty_count"),
+            F.count("value").alias("distinct_count"),
+            F.max(F.length("value")).alias("max_length"),
+            F.expr("(min(struct(-rows, value)) FILTER (WHERE value IS NOT NULL)).value AS top_value"),
+            F.expr("max(rows) FILTER (WHERE value IS NOT NULL) AS top_count"),
         )
     )
+    every_column = numbered_rows(figures.sparkSession, columns, "label", "source_table", "column_name")
+    counts = [name for name in figures.columns if name.endswith("_count")]
+    return every_column.join(figures, "label", "left").fillna(0, counts).drop("label")
 
 
-def arrival_delays(raw: DataFrame, source: Source, late_after_days: int = 14) -> DataFrame:
-    """Per load month, how many days after their own date the rows were loaded.
+def arrival_delays(tables: Mapping[Source, DataFrame], late_after_days: int = 14) -> DataFrame:
+    """Per source and load month, how many days after their own date the rows were loaded.
 
     The quantiles are exact. They are read off a histogram of whole days, so no month is ever sorted.
     """
+    arrivals = union_all(
+        raw.selectExpr(f"'{source.name}' AS source_table", f"{DATE.sql(source.date_column)} AS own_date", "loaded_at")
+        for source, raw in tables.items()
+    )
     load_date = F.to_date("loaded_at")
-    delay = F.col("delay")
-    dated_rows = F.sum(F.when(delay.isNotNull(), F.col("rows")))
-    month = Window.partitionBy("load_month")
+    month = Window.partitionBy("source_table", "load_month")
+    dated_rows = F.expr("sum(if(delay IS NULL, 0, rows))")
 
     def quantile(percent: int) -> Column:
-        return F.min(F.when(100 * F.col("up_to_here") >= percent * F.col("dated"), delay))
+        return F.expr(f"min(delay) FILTER (WHERE 100 * up_to_here >= {percent} * dated)")
 
     return (
-        raw.groupBy(
-            month_of(load_date).alias("load_month"),
-            F.datediff(load_date, DATE.parse(source.date_column)).alias("delay"),
-        )
+        arrivals.withColumns({"load_month": month_of(load_date), "delay": F.datediff(load_date, "own_date")})
+        .groupBy("source_table", "load_month", "delay")
         .agg(F.count("*").alias("rows"), F.max("loaded_at").alias("loaded_at"))
-        .withColumns({"up_to_here": dated_rows.over(month.orderBy(delay)), "dated": dated_rows.over(month)})
-        .groupBy("load_month")
+        .withColumns({"up_to_here": dated_rows.over(month.orderBy("delay")), "dated": dated_rows.over(month)})
+        .groupBy("source_table", "load_month")
         .agg(
             F.sum("rows").alias("row_count"),
-            _rows_where(delay.isNull()).alias("undated_rows"),
-            _rows_where(delay > late_after_days).alias("late_rows"),
+            _rows_where("delay IS NULL").alias("undated_rows"),
+            _rows_where(f"delay > {late_after_days}").alias("late_rows"),
             quantile(50).alias("median_delay_days"),
             quantile(99).alias("p99_delay_days"),
-            F.max(delay).alias("max_delay_days"),
+            F.max("delay").alias("max_delay_days"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )

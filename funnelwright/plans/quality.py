@@ -101,12 +101,12 @@ def signups_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every source column: nulls, empty and distinct values, longest and commonest value."""
-    return _per_source(Dataset(spark, data_dir), profiling.column_profile)
+    return profiling.column_profile(Dataset(spark, data_dir).raw_sources())
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per source and load month how late rows arrive, and so when a week's figures can be trusted."""
-    return _per_source(Dataset(spark, data_dir), profiling.arrival_delays)
+    return profiling.arrival_delays(Dataset(spark, data_dir).raw_sources())
 
 
 def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
