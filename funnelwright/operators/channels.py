@@ -32,20 +32,15 @@ def quarterly_totals(signups: DataFrame, spend: DataFrame) -> DataFrame:
 def scorecard(signups: DataFrame) -> DataFrame:
     """Signups, insured and retained percentage and rank by volume of every channel."""
     counts = count_signups(signups, "channel")
-    # Labels are free text and may be many. Their distinct sizes are few: at most the square root of
-    # twice the number of signups. So it is the sizes that are ranked in one task.
-    larger = Window.orderBy(F.desc("signups")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = (
-        counts.groupBy("signups")
-        .agg(F.count("*").alias("channels"))
-        .select("signups", (F.sum("channels").over(larger) - F.col("channels") + 1).alias("volume_rank"))
-    )
-    return counts.join(ranks, "signups").select(
+    # Labels are free text and may be many. Their distinct sizes are few, at most the square root of twice
+    # the number of signups, so each channel is ranked against a list of those.
+    sizes = counts.groupBy("signups").count().agg(F.collect_list(F.struct("signups", "count")))
+    return counts.withColumn("sizes", sizes.scalar()).select(
         "channel",
         "signups",
         whole_percent("insurance_accepting", "signups").alias("insurance_pct"),
         whole_percent("retained_6m", "signups").alias("retention_pct"),
-        F.col("volume_rank").cast("int"),
+        F.expr("aggregate(sizes, 1, (n, size) -> n + if(size.signups > signups, int(size.count), 0)) AS volume_rank"),
     )
 
 

@@ -89,23 +89,17 @@ def _source_table() -> Column:
 
 
 def _fields(text: str) -> Column:
-    """The fields of a line, still quoted; null if the line breaks the quoting rule."""
+    """The unquoted fields of a line; null if it breaks the quoting rule."""
+    unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return F.expr(
         f"""CASE
             WHEN NOT contains({text}, '"') THEN split({text}, ',')
-            WHEN {text} RLIKE r'{_RECORD}' THEN regexp_extract_all({text} || ',', r'({_FIELD}),')
+            WHEN {text} RLIKE r'{_RECORD}'
+                THEN transform(regexp_extract_all({text} || ',', r'({_FIELD}),'), field -> {unquoted})
         END"""
     )
 
 
-def _value_sql(field: str) -> str:
-    return f"""CASE
-        WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-        ELSE {field}
-    END"""
-
-
 def _with_layout(files: DataFrame) -> DataFrame:
     """Replace each file's ``header`` by its ``field_count`` and, if it is usable, the ``positions`` (from 0)
     of the source's columns."""
@@ -114,8 +108,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
     positions = "transform(declared, wanted -> int(array_position(names, wanted)) - 1)"
     return (
         files.withColumn("header", F.regexp_replace("header", r"\A\x{FEFF}|\r\z", ""))
-        .withColumns({"header": _fields("header"), "declared": declared})
-        .withColumn("names", F.expr(f"transform(header, field -> {_value_sql('field')})"))
+        .withColumns({"names": _fields("header"), "declared": declared})
         .selectExpr("*", "array_size(names) AS field_count", f"if({names_each_once}, {positions}, NULL) AS positions")
         .drop("header", "declared", "names")
     )
@@ -136,8 +129,6 @@ def _parse(lines: DataFrame) -> DataFrame:
         WHEN status = 'malformed' AND fields IS NULL THEN 'a field breaks the quoting rule'
         WHEN status = 'malformed' THEN array_size(fields) || ' fields where the header has ' || field_count
     END"""
-    widest = max(len(source.columns) for source in SOURCES)
-    values = ", ".join(_value_sql(f"get(fields, get(positions, {index}))") for index in range(widest))
     return (
         lines.withColumns({"content": F.expr(content), "source_table": _source_table()})
         .withColumn("fields", _fields("content"))
@@ -147,7 +138,7 @@ def _parse(lines: DataFrame) -> DataFrame:
             "line_no",
             "source_table",
             "status",
-            f"if(status = 'loaded', slice(array({values}), 1, array_size(positions)), NULL) AS field_values",
+            "if(status = 'loaded', transform(positions, place -> nullif(fields[place], '')), NULL) AS field_values",
             "loaded_at",
             "positions IS NOT NULL AS header_ok",
             f"{reason} AS reason",
