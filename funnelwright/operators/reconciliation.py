@@ -79,21 +79,27 @@ def reconcile_contacts(contacts: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def audit_contact_links(contacts: DataFrame, sessions: DataFrame, signups: DataFrame) -> DataFrame:
-    """Each request once per ``problem`` with its session, its therapist or the order of their dates."""
-    requests = contacts.select("request_id", "therapist_id", "session_id", "request_date")
-    much_requested, hot_therapists, much_repeated = HotKeys.find_each(
-        (requests, "session_id"), (requests, "therapist_id"), (sessions, "session_id")
-    )
+def requested_visits(sessions: DataFrame, contacts: DataFrame) -> DataFrame:
+    """One row per session id that a request names and therapist under that id, with the day it ``began``.
 
-    # Most sessions have no request, so they are dropped before anything is worked out per session.
+    Most sessions have no request, so they are dropped before anything is worked out per session.
+    """
     named = lookup(
         sessions.select("session_id", "therapist_id", "session_date"),
-        requests.select("session_id").distinct(),
-        much_repeated,
+        contacts.select("session_id").distinct(),
+        HotKeys.find(sessions, "session_id"),
         "left_semi",
     )
-    visits = named.groupBy("session_id", "therapist_id").agg(F.min("session_date").alias("began"))
+    return named.groupBy("session_id", "therapist_id").agg(F.min("session_date").alias("began"))
+
+
+def audit_contact_links(contacts: DataFrame, visits: DataFrame, signups: DataFrame) -> DataFrame:
+    """Each request once per ``problem`` with its session, its therapist or the order of their dates.
+
+    ``visits`` are the ``requested_visits``, which are read twice.
+    """
+    requests = contacts.select("request_id", "therapist_id", "session_id", "request_date")
+    hot_sessions, hot_therapists = HotKeys.find_each((requests, "session_id"), (requests, "therapist_id"))
     session_facts = visits.groupBy("session_id").agg(
         F.min("began").alias("began"), F.count("therapist_id").alias("therapists_visited")
     )
@@ -101,8 +107,8 @@ def audit_contact_links(contacts: DataFrame, sessions: DataFrame, signups: DataF
     signed_up = signups.select("therapist_id", F.lit(True).alias("signed_up")).distinct()
 
     linked = lookup(requests, signed_up, hot_therapists)
-    linked = lookup(linked, session_facts, much_requested)
-    linked = lookup(linked, visited, much_requested, also_on=["therapist_id"])
+    linked = lookup(linked, session_facts, hot_sessions)
+    linked = lookup(linked, visited, hot_sessions, also_on=["therapist_id"])
     problems = {
         "missing_session_id": "session_id IS NULL",
         "unknown_session": "session_id IS NOT NULL AND therapists_visited IS NULL",

@@ -13,6 +13,7 @@ from funnelwright.operators.acquisition import count_signups
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.staging import unreadable_rows
 from funnelwright.sources.dataset import Dataset
+from funnelwright.storage.scratch import materialize
 from funnelwright.storage.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
@@ -124,4 +125,5 @@ def contact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the contact requests whose session, therapist or date does not add up."""
     data = Dataset(spark, data_dir)
-    return reconciliation.audit_contact_links(data.contacts, data.sessions, data.signups)
+    visits = materialize(reconciliation.requested_visits(data.sessions, data.contacts), "requested-visits")
+    return reconciliation.audit_contact_links(data.contacts, visits, data.signups)

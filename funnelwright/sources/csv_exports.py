@@ -28,27 +28,30 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def read_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files below a folder, for ``parse_text``."""
-    return _with_origin(spark.read.text(folder, **_TEXT_OPTIONS), folder)
+    """The lines of all files below a folder, for ``parse_text``, stamped with their file's modification time."""
+    return _with_origin(spark.read.text(folder, **_TEXT_OPTIONS), folder, "_metadata.file_modification_time")
 
 
 def follow_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of files as they appear below a folder. Each micro-batch is for ``parse_text``."""
-    return _with_origin(follow_files(spark).text(folder, **_TEXT_OPTIONS), folder)
+    """The lines of files as they appear below a folder. Each micro-batch is for ``parse_text``.
+
+    They are stamped with the time of their batch, so an old file that comes late still counts as a new load.
+    """
+    return _with_origin(follow_files(spark).text(folder, **_TEXT_OPTIONS), folder, "current_timestamp()")
 
 
-def _with_origin(text: DataFrame, folder: str) -> DataFrame:
+def _with_origin(text: DataFrame, folder: str, arrival: str) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path",
         f"{Files(text.sparkSession, folder).depth(folder)} AS folder_depth",
         "_metadata.file_block_start",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS loaded_at",
+        f"CAST({arrival} AS timestamp_ntz) AS loaded_at",
         "value AS line_text",
     )
 
 
 def parse_text(text: DataFrame, scratch: Scratch) -> DataFrame:
-    """Parse the lines of real files. A file's modification time becomes the arrival stamp of its rows.
+    """Parse the lines of real files.
 
     Several tasks read one large file, a block each, and number their own lines. A summary of the blocks
     tells each its offset and its file's header, so no file has to pass through a single task.

@@ -68,6 +68,6 @@ class DeliveryLog:
             new_ends |= {cutoff - timedelta.resolution for cutoff in cutoffs if cutoff <= last}
         for end in sorted(new_ends):
             if not ends or end > ends[-1]:
-                self._files.touch(f"{self._folder}/{end.isoformat(timespec='microseconds').replace(':', '')}")
+                self._files.touch(f"{self._folder}/{end.year:04d}{end:%m%dT%H%M%S.%f}")
                 ends.append(end)
         return Deliveries(tuple(ends))

@@ -109,3 +109,4 @@ def test_arriving_files_are_loaded_exactly_once(spark, exports, target, monkeypa
         ]
     assert sorted(row.spend_id for row in loaded_spend(spark, target).collect()) == ["p1", "p1", "p2"]
     assert rejected(spark, target).count() == 2
+    assert Warehouse(spark, target).read(Layer.RAW, SPEND.name).orderBy("loaded_at").tail(1)[0].spend_id == "p2"
