@@ -27,6 +27,7 @@ _OPTION_TYPES = {
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "metavar": "TIME", "nargs": "*"},
     Period: {"type": Period.parse, "metavar": "FIRST..LAST"},
+    str: {"metavar": "FOLDER", "required": True, "help": "the warehouse to read from"},
     str | None: {"metavar": "FOLDER", "help": "the warehouse to write to; a scratch folder by default"},
 }
 

@@ -70,6 +70,13 @@ def retention_model(
     return scored.select("therapist_id", "channel", "data_split", retention.PROBABILITY)
 
 
+def score_retention(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Predict every therapist's retention with the model that ``retention_model`` saved, without training."""
+    data, model = Dataset(spark, data_dir), SavedModel(Warehouse(spark, target), "retention").load()
+    scored = retention.predict(model, retention.early_features(data.therapists, data.sessions, data.contacts))
+    return scored.select("therapist_id", "channel", retention.PROBABILITY)
+
+
 def projected_mission_cac(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project the cost per retained, insured therapist of cohorts too young for retention to be known."""
     data = Dataset(spark, data_dir)
@@ -77,6 +84,11 @@ def projected_mission_cac(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.projected_cac(retention.predict(retention.fit(features), features), data.spend)
 
 
+def _session_features(data: Dataset) -> DataFrame:
+    hot_therapists = HotKeys.find(data.raw(SESSIONS), "therapist_id")
+    return propensity.session_features(data.current(SESSIONS), data.contacts, data.therapists, hot_therapists)
+
+
 def contact_propensity_model(
     spark: SparkSession, data_dir: str, target: str | None = None, score_from: date = date(2025, 7, 1)
 ) -> DataFrame:
@@ -85,11 +97,9 @@ def contact_propensity_model(
     The model learns from sessions before ``score_from`` and is saved as ``contact_propensity``, with its loss.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
-    hot_therapists = HotKeys.find(data.raw(SESSIONS), "therapist_id")
-    features = propensity.session_features(data.current(SESSIONS), data.contacts, data.therapists, hot_therapists)
     is_recent = F.col("session_date") >= score_from
     with Scratch(spark, "session-features") as scratch:
-        features = scratch.materialize(features)
+        features = scratch.materialize(_session_features(data))
         training = features.where(~is_recent)
         model = propensity.fit(training)
         scores = warehouse.table(Layer.MODELS, "contact_propensity/scores")
@@ -99,6 +109,13 @@ def contact_propensity_model(
     return scored.select("session_id", propensity.LABEL, propensity.PROBABILITY)
 
 
+def score_sessions(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Score every dated session with the model that ``contact_propensity_model`` saved, without training."""
+    model = SavedModel(Warehouse(spark, target), "contact_propensity").load()
+    scored = propensity.predict(model, _session_features(Dataset(spark, data_dir)))
+    return scored.select("session_id", propensity.LABEL, propensity.PROBABILITY)
+
+
 def retention_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the channel's effect on retention from the effects of insurance and state."""
     return retention_effects.odds_ratios(Dataset(spark, data_dir).therapists)

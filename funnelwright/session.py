@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def get_session() -> SparkSession:
     """The running session, or a new one. Its size and master are left to ``spark-submit``."""
@@ -22,7 +24,7 @@ def get_session() -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -2,18 +2,11 @@
 
 from collections.abc import Collection
 from functools import cached_property, partial
+from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelwright.declarations import (
-    CONTACTS,
-    SESSIONS,
-    SIGNUPS,
-    SOURCES,
-    SPEND,
-    InputTable,
-    Source,
-)
+from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, SOURCES, SPEND, InputTable, Source
 from funnelwright.operators.staging import stage
 from funnelwright.operators.versions import current_rows
 from funnelwright.session import run_together
@@ -32,10 +25,10 @@ class Dataset:
     ``<folder>/<name>``, so a warehouse's ``raw`` and ``sample`` layers are datasets too.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str | PathLike) -> None:
         self.spark = spark
-        self._files = Files(spark, folder)
-        self.folder = self._files.qualify(folder)
+        self._files = Files(spark, fspath(folder))
+        self.folder = self._files.qualify(fspath(folder))
         self._opened: dict[str, DataFrame] = {}
 
     def location(self, table: InputTable) -> str:

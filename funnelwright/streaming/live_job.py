@@ -4,19 +4,31 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelwright.declarations import InputTable
 from funnelwright.operators.joins import union_all
-from funnelwright.session import temporary_settings
+from funnelwright.session import SHUFFLE_PARTITIONS, temporary_settings
 from funnelwright.storage.files import Files, follow_files
 from funnelwright.storage.tables import StoredTable
 from funnelwright.storage.warehouse import Layer, Warehouse
 
 # For state with one row per channel and week. Every partition costs files in every batch, so it gets few.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+SMALL_STATE = {SHUFFLE_PARTITIONS: "4"}
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the data: on disk rather than on the heap, and in one partition per
+    core unless the session asks for another number. The first run fixes that number for good."""
+    store = "spark.sql.streaming.stateStore"
+    return {
+        SHUFFLE_PARTITIONS: spark.conf.get(SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)),
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
 
 class LiveJob(ABC):
@@ -24,7 +36,7 @@ class LiveJob(ABC):
 
     name: ClassVar[str]
     inputs: ClassVar[tuple[InputTable, ...]]
-    settings: ClassVar[Mapping[str, str]] = {}
+    settings: Mapping[str, str] = {}
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse

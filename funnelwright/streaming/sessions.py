@@ -2,7 +2,6 @@
 
 from datetime import date
 from functools import partial
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from funnelwright.operators.joins import union_all
 from funnelwright.operators.staging import stage
 from funnelwright.plans.upkeep import add_to_totals
 from funnelwright.storage.warehouse import Layer, Warehouse
-from funnelwright.streaming.live_job import SMALL_STATE, LiveJob, for_each_batch, store_updates
+from funnelwright.streaming.live_job import SMALL_STATE, LiveJob, for_each_batch, large_state, store_updates
 
 
 class SessionDedup(LiveJob):
@@ -24,18 +23,11 @@ class SessionDedup(LiveJob):
 
     name = "session_dedup"
     inputs = (SESSIONS,)
-    # The state remembers every distinct row, so it belongs on disk and not on the heap.
-    settings: ClassVar = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.table = warehouse.table(Layer.STAGING, "distinct_sessions")
+        self.settings = large_state(self.spark)
 
     def writers(self, sessions: DataFrame) -> dict[str, DataStreamWriter]:
         # dropDuplicates would shuffle all copies of a row to one task; an aggregate merges them first.

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, SPEND
-from funnelwright.models import classifier, forecast, media_mix, retention, retention_effects, segments, shrinkage
+from funnelwright.models import classifier, forecast, media_mix, retention_effects, segments, shrinkage
 from funnelwright.plans import modelling
 from funnelwright.sources.dataset import Dataset
 from funnelwright.storage.warehouse import Warehouse
@@ -43,10 +43,9 @@ def test_retention_beats_the_channel_rates_on_later_signups_and_can_be_reloaded(
     baseline = baseline_loss(*[[(row.channel, retained[row.therapist_id]) for row in part] for part in (train, test)])
     assert loss < baseline - 0.01
 
-    saved, data = modelling.SavedModel(Warehouse(spark, target), "retention"), Dataset(spark, typical_data)
+    saved = modelling.SavedModel(Warehouse(spark, target), "retention")
     assert saved.report.read().first()[:3] == (len(test), pytest.approx(loss), pytest.approx(baseline))
-    rescored = retention.predict(saved.load(), retention.early_features(data.therapists, data.sessions, data.contacts))
-    assert_same_rows(*[side.select("therapist_id", retention.PROBABILITY) for side in (rescored, scores)])
+    assert_same_rows(modelling.score_retention(spark, typical_data, target), scores.drop("data_split"))
 
 
 def test_retention_scores_everyone_and_learns_nothing_from_test_rows_or_later_activity(spark, tables):
@@ -99,7 +98,7 @@ def test_projected_cost_counts_pending_therapists_at_about_the_known_rate(spark,
             assert row.projected_cac == pytest.approx(float(row.total_spend_usd) / row.expected_retained)
 
 
-def test_contact_propensity_beats_the_channel_rates_on_later_sessions(spark, typical_data, target):
+def test_contact_propensity_beats_the_channel_rates_on_later_sessions(spark, typical_data, tables, target):
     scores = modelling.contact_propensity_model(spark, typical_data, target).collect()
     sessions = rows_of(
         typical_data,
@@ -114,6 +113,10 @@ def test_contact_propensity_beats_the_channel_rates_on_later_sessions(spark, typ
     report = modelling.SavedModel(Warehouse(spark, target), "contact_propensity").report.read().first()
     assert (report.log_loss, report.baseline_log_loss) == pytest.approx((loss, baseline))
 
+    visits = [{"session_id": views, "session_date": "2026-03-02", "page_views": views} for views in ("1", "?", "9")]
+    rescored = modelling.score_sessions(spark, tables(directory_sessions=visits), target)
+    assert [row.session_id for row in rescored.orderBy("contact_probability").collect()] == ["1", "?", "9"]
+
 
 def test_odds_ratios_are_the_optimum_of_the_penalised_loss(spark, data):
     fitted = retention_effects.odds_ratios(Dataset(spark, data).therapists, min_state_size=15).collect()
