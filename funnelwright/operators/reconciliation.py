@@ -47,6 +47,7 @@ def reconcile_contacts(contacts: DataFrame, sessions: DataFrame) -> DataFrame:
     session_weeks = sessions.select(
         "channel", week_of("session_date").alias("request_week"), F.lit(True).alias("in_mart")
     ).distinct()
+    # A request counts as matched once, however many session rows it meets: with the first of them.
     per_session = Window.partitionBy("session_id").orderBy("request_week")
     is_first_match = F.row_number().over(per_session) == F.rank().over(per_session)
     matched = (
