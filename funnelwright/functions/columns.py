@@ -1,6 +1,6 @@
 """Small helpers for naming and defaulting columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -11,6 +11,15 @@ def as_column(column: ColumnOrName) -> Column:
     return F.expr(column) if isinstance(column, str) else column
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a helper column that clashes with none of the table's own."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def or_zero(column: ColumnOrName) -> Column:
     """The value, or 0 where an outer join or an empty sum left a null."""
     return F.coalesce(column, F.lit(0))

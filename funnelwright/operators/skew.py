@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.functions.columns import unused_name
 from funnelwright.session import run_together, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -28,7 +29,7 @@ class HotKeys:
     """The values of a column that are too frequent for one task, and the slices that each is cut into."""
 
     column: str
-    slices: Mapping[str | None, int] = field(default_factory=dict)
+    slices: Mapping[str | int | None, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> "HotKeys":
@@ -82,14 +83,23 @@ class HotKeys:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "left", also_on: Sequence[str] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    hot: HotKeys,
+    how: str = "left",
+    also_on: Sequence[str] = (),
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join ``rows``, which has the hot keys, to a table that has few rows for each key."""
+    """Join ``rows``, which has the hot keys, to a table that has few rows for each key.
+
+    The rows of a hot key are sliced by the columns ``spread_by``, or else by all their columns.
+    """
     keys = [hot.column, *also_on]
     if not hot:
         return rows.join(table, keys, how)
-    sliced = rows.withColumn("_slice", hot.one_slice(rows.columns))
-    return sliced.join(table.withColumn("_slice", hot.every_slice()), [*keys, "_slice"], how).drop("_slice")
+    part = unused_name(rows, "slice")
+    sliced = rows.withColumn(part, hot.one_slice(spread_by or rows.columns))
+    return sliced.join(table.withColumn(part, hot.every_slice()), [*keys, part], how).drop(part)
 
 
 def left_join_many(left: DataFrame, right: DataFrame, left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
