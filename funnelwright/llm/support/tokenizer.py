@@ -40,14 +40,6 @@ class Encoded:
         return self.segment_tokens[self.text_segments]
 
 
-def _cuts(texts: Texts) -> np.ndarray:
-    """For every byte, and the end: whether a segment begins there, apart from texts beginning or ending."""
-    is_cut = np.zeros(len(texts.data) + 1, bool)
-    is_cut[: max(len(texts.data) - 1, 0)] = _IS_SPACE.take(texts.data[:-1]) & ~_MAY_BEGIN_SPACE.take(texts.data[1:])
-    is_cut[texts.offsets[1:] - 1] = False
-    return is_cut
-
-
 class Encoder:
     """A byte-level BPE tokenizer of the ``tokenizers`` library. It travels with the tasks that use it.
 
@@ -72,11 +64,14 @@ class Encoder:
         self.vocabulary_size = max(sizes) + 1
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(self.vocabulary_size)], np.int32)
+        # A special token ends the text before it, which changes how the spaces there are split.
+        self._begins_word = ~_MAY_BEGIN_SPACE
+        self._begins_word[[token["content"].encode()[0] for token in added]] = False
         self._definition = json.dumps(definition, ensure_ascii=False)
         self._tokenizer: Tokenizer | None = None
 
     def encode(self, texts: Texts) -> Encoded:
-        begins = _cuts(texts)
+        begins = self._cuts(texts)
         begins[texts.offsets] = True
         segments = Texts(texts.data, np.flatnonzero(begins))
         numbered = segments.to_arrow().dictionary_encode()
@@ -88,12 +83,19 @@ class Encoder:
             text_segments=np.searchsorted(segments.offsets, texts.offsets),
         )
 
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        """For every byte, and the end: whether a segment begins there, apart from texts beginning or ending."""
+        is_cut = np.zeros(len(texts.data) + 1, bool)
+        is_cut[:-2] = _IS_SPACE.take(texts.data[:-1]) & self._begins_word.take(texts.data[1:])
+        is_cut[texts.offsets[1:] - 1] = False
+        return is_cut
+
     def _encode_segments(self, segments: Texts) -> pa.LargeListArray:
         """The ids of each segment. One that begins at a cut can follow any other in the same call."""
         if self._tokenizer is None:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
-        begins_call = ~_cuts(segments)[segments.offsets]
+        begins_call = ~self._cuts(segments)[segments.offsets]
         begins_call[::_SEGMENTS_PER_CALL] = True
         found = [np.empty(0, self.id_type)]
         for run in Texts(segments.data, segments.offsets[begins_call]):
