@@ -54,7 +54,10 @@ def map_texts(
 
     @F.arrow_udf(returns)
     def per_text(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in Texts.of(column).parts(max_bytes)])
+        values = pa.concat_arrays([function(part) for part in Texts.of(column).parts(max_bytes)])
+        # Workers outlive their tasks, and an idle one would keep its peak while the next stage's workers need theirs.
+        pa.default_memory_pool().release_unused()
+        return values
 
     return per_text(text)
 

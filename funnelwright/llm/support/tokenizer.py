@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding of whole batches, in which every distinct word is encoded only once.
+"""Byte-level BPE encoding of whole batches, in which a task encodes each distinct word only once.
 
 The pre-tokenizer of byte-level BPE always begins a new pre-token at the last whitespace character before a
 word, whatever came earlier. Cutting a text there therefore changes no token. The stretches between such cuts are
@@ -12,13 +12,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from funnelwright.llm.support.batches import Texts, offsets_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# The larger a batch, the more of its words are repeats.
-ENCODING_BATCH_BYTES = 8 << 20
+ENCODING_BATCH_BYTES = 4 << 20
+_REMEMBERED_BYTES = 32 << 20
 _SEGMENTS_PER_CALL = 4096
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
@@ -69,13 +70,15 @@ class Encoder:
         self._begins_word[[token["content"].encode()[0] for token in added]] = False
         self._definition = json.dumps(definition, ensure_ascii=False)
         self._tokenizer: Tokenizer | None = None
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.large_list(pa.from_numpy_dtype(self.id_type)))
 
     def encode(self, texts: Texts) -> Encoded:
         begins = self._cuts(texts)
         begins[texts.offsets] = True
         segments = Texts(texts.data, np.flatnonzero(begins))
         numbered = segments.to_arrow().dictionary_encode()
-        ids = self._encode_segments(Texts.of(numbered.dictionary)).take(numbered.indices)
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
         return Encoded(
             ids=ids.values.to_numpy(),
             segment_bytes=segments.offsets,
@@ -83,6 +86,18 @@ class Encoder:
             text_segments=np.searchsorted(segments.offsets, texts.offsets),
         )
 
+    def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
+        """The ids of each segment. Those met first, among which are all common ones, are remembered up to a bound."""
+        recurring = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_segments(Texts.of(new))])
+        if self._known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
     def _cuts(self, texts: Texts) -> np.ndarray:
         """For every byte, and the end: whether a segment begins there, apart from texts beginning or ending."""
         is_cut = np.zeros(len(texts.data) + 1, bool)
