@@ -1,30 +1,25 @@
 """Engagement segments: k-means over each therapist's sessions, active weeks, requests and bookings.
 
-The four features are small counts, so millions of therapists share a few thousand points. Spark reduces
-them to a weighted summary of bounded size, tasks run many independent starts on that summary, and the
-best centres then label every therapist. Many starts matter here: a few featured listings lie far out, and
-a single start readily wastes a segment on them.
+The four features are small counts, so many therapists share a point. MLlib fits all distinct points, each weighted
+by its therapists, and the best centres then label everyone. Several starts matter here: a few featured listings lie
+far out, and a single start readily wastes a segment on them.
 """
 
-import itertools
+from functools import partial
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import or_zero
 from funnelwright.functions.periods import week_of
 from funnelwright.operators.listings import contact_totals
-from funnelwright.session import ship_with_tasks
-from funnelwright.storage.scratch import materialize
-
-ship_with_tasks(__name__)
+from funnelwright.session import run_together
+from funnelwright.storage.scratch import Scratch, materialize
 
 FEATURES = ["sessions", "active_weeks", "contacts", "bookings"]
-MAX_SUMMARY_POINTS = 20_000
-FITTING_TASKS = 8
-STARTS_PER_TASK = 4
+STARTS = 12
 MAX_ITERATIONS = 100
 
 
@@ -53,64 +48,26 @@ def _standardised(counts: DataFrame) -> list[Column]:
     ]
 
 
-def _summary(counts: DataFrame, point: list[Column], max_points: int) -> DataFrame:
-    """Weighted points that stand for all therapists: the distinct points themselves if they are few
-    enough, otherwise the centres of mass of the finest grid that is."""
-    grids = ([F.floor(axis / (0.05 * 2**level)) for axis in point] for level in itertools.count())
-    for cell in itertools.chain([FEATURES], grids):
-        means = [F.avg(axis).alias(f"{feature}_z") for axis, feature in zip(point, FEATURES, strict=True)]
-        summary = counts.groupBy(F.array(*cell).alias("cell")).agg(F.count("*").alias("weight"), *means)
-        if summary.count() <= max_points:
-            return summary.drop("cell")
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.array([((points - centre[:, None]) ** 2).sum(axis=0) for centre in centres])
-
-
-def _k_means(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, list]:
-    """The cost and centres of one run of weighted k-means++ and Lloyd's algorithm on points in columns."""
-    centres, chances = [], weights
-    while len(centres) < k and chances.sum() > 0:
-        centres.append(points[:, rng.choice(len(weights), p=chances / chances.sum())])
-        chances = weights * _squared_distances(points, centres).min(axis=0)
-    centres, nearest = np.array(centres), None
-    for _ in range(MAX_ITERATIONS):
-        distances = _squared_distances(points, centres)
-        previous, nearest = nearest, distances.argmin(axis=0)
-        if np.array_equal(previous, nearest):
-            break
-        membership = weights * (nearest == np.unique(nearest)[:, None])
-        centres = membership @ points.T / membership.sum(axis=1, keepdims=True)
-    return float(weights @ distances.min(axis=0)), sorted(centres.tolist(), key=sum)
-
-
-def _best_centres(summary: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    def run_starts(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        axes = [f"{feature}_z" for feature in FEATURES]
-        cells = cells.round(9).sort_values(axes)
-        points, weights = np.ascontiguousarray(cells[axes].T), cells["weight"].to_numpy(float)
-        rng = np.random.default_rng([seed, *key])
-        runs = [_k_means(points, weights, segments, rng) for _ in range(STARTS_PER_TASK)]
-        return pd.DataFrame(runs, columns=["cost", "centres"])
-
-    runs = (
-        summary.withColumn("task", F.explode(F.sequence(F.lit(1), F.lit(FITTING_TASKS))))
-        .repartition(FITTING_TASKS, "task")
-        .groupBy("task")
-        .applyInPandas(run_starts, "cost double, centres array<array<double>>")
-        .collect()
-    )
-    return min(runs)["centres"] if runs else [[0.0] * len(FEATURES)]
+def _best_centres(counts: DataFrame, point: list[Column], segments: int, seed: int) -> list[list[float]]:
+    distinct = counts.groupBy(*FEATURES).count().select(F.array(*point).alias("point"), "count")
+    with Scratch(counts.sparkSession, "segments") as scratch:
+        points = scratch.materialize(distinct).withColumn("features", array_to_vector("point"))
+        if len(few := points.take(segments + 1)) <= segments:
+            return sorted((row.point for row in few), key=sum) or [[0.0] * len(FEATURES)]
+
+        def fit(start: int) -> tuple[float, list[list[float]]]:
+            k_means = KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS, tol=1e-3, seed=seed * STARTS + start)
+            model = k_means.fit(points)
+            return model.summary.trainingCost, sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+
+        return min(run_together(counts.sparkSession, *[partial(fit, start) for start in range(STARTS)]))[1]
 
 
-def segment_therapists(
-    counts: DataFrame, segments: int = 5, seed: int = 0, max_points: int = MAX_SUMMARY_POINTS
-) -> DataFrame:
+def segment_therapists(counts: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """``engagement`` rows with their ``segment``, numbered from the least engaged upwards."""
     counts = materialize(counts, "engagement")
     point = _standardised(counts)
-    centres = _best_centres(_summary(counts, point, max_points), segments, seed)
+    centres = _best_centres(counts, point, segments, seed)
 
     def distance_to(centre: Column) -> Column:
         squares = F.zip_with("point", centre, lambda own, its: (own - its) * (own - its))
