@@ -7,6 +7,9 @@ weeks and then saturates. What a channel caused is what the model loses when its
 Caused signups count with the retained and insured share of the channel they arrive through. Modelling only
 such signups would be far noisier, and would waste the last six months, whose retention is not known yet.
 
+Spend tends to follow the season, so the baseline is fitted freely, and only the spend that departs from trend and
+season counts as evidence. Where there is little of that, the interval is wide and the effect is not identified.
+
 Spark reduces the sources to one row per channel and week, fits every combination of carry-over and
 saturation in parallel, and averages the fits by how well they predict weeks they have not seen. Spend is
 observed, not randomised, so the figures are estimates that an experiment should confirm.
@@ -14,6 +17,7 @@ observed, not randomised, so the figures are estimates that an experiment should
 
 import itertools
 from datetime import timedelta
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -34,15 +38,16 @@ ship_with_tasks(__name__)
 CARRYOVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
 # The spend that achieves half of the greatest possible effect, as a multiple of the channel's mean spend.
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
-# Ridge penalties. Effects on other channels and the season must earn their place; the own effect need not.
+# The ridge penalty on a channel's effects on the others, which must earn their place. Nothing else is penalised.
 CROSS_PENALTY = 2.0
-SEASON_PENALTY = 1.0
+# The standard errors on either side of an estimate, so that the intervals of all channels hold together at 95%.
+INTERVAL_WIDTH = NormalDist().inv_cdf(1 - 0.025 / len(ACCEPTED_CHANNELS))
 FOLDS = 5
-MIN_WEEKS = 20
+MIN_WEEKS = 30
 
 _FIT_SCHEMA = (
     "credited_to string, channel string, carryover double, half_saturation double, "
-    "signups double, holdout_error double, weeks long"
+    "signups double, variance double, holdout_error double, weeks long"
 )
 
 
@@ -54,9 +59,10 @@ def _saturated(spend: np.ndarray, carryover: float, half_saturation: float) -> n
 
 
 def _season_and_trend(week_numbers: np.ndarray) -> np.ndarray:
-    years = week_numbers * 7 / 365.25
+    """A bending trend and a yearly season, whose main wave may grow or fade with time."""
+    years = (week_numbers - week_numbers.mean()) * 7 / 365.25
     waves = [wave(2 * np.pi * cycles * years) for cycles in (1, 2) for wave in (np.sin, np.cos)]
-    terms = np.column_stack([years, *waves])
+    terms = np.column_stack([years, years**2, *waves, years * waves[0], years * waves[1]])
     return terms - terms.mean(axis=0)
 
 
@@ -71,6 +77,14 @@ def _ridge(design: np.ndarray, outcome: np.ndarray, penalties: np.ndarray, non_n
     return allowed[(allowed @ moments).argmax()]
 
 
+def _variances(design: np.ndarray, residuals: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """The variance of each coefficient. Misses that persist from week to week count as fewer observations."""
+    noise = residuals @ residuals / max(len(design) - design.shape[1], 1)
+    persistence = np.clip(residuals[1:] @ residuals[:-1] / max(residuals @ residuals, 1e-12), 0, 0.9)
+    inverse = np.linalg.inv(design.T @ design + np.diag(penalties))
+    return noise * (1 + persistence) / (1 - persistence) * np.diag(inverse)
+
+
 def _fit_candidate(key: tuple, panel: pd.DataFrame) -> pd.DataFrame:
     """Explain the signups credited to one channel under one carry-over and saturation."""
     credited_to, carryover, half_saturation = key
@@ -81,21 +95,23 @@ def _fit_candidate(key: tuple, panel: pd.DataFrame) -> pd.DataFrame:
     media = _saturated(spend.to_numpy().clip(min=0), carryover, half_saturation)
     calendar = _season_and_trend(np.arange(weeks))
     design = np.column_stack([media, np.ones(weeks), calendar])
-    penalties = 1e-6 + np.r_[CROSS_PENALTY * (spend.columns != credited_to), 0, [SEASON_PENALTY] * calendar.shape[1]]
+    penalties = 1e-6 + np.r_[CROSS_PENALTY * (spend.columns != credited_to), np.zeros(1 + calendar.shape[1])]
 
     def holdout_misses(fold: np.ndarray) -> np.ndarray:
         fitted = _ridge(np.delete(design, fold, axis=0), np.delete(signups, fold), penalties, channels + 1)
         return signups[fold] - design[fold] @ fitted
 
     misses = np.concatenate([holdout_misses(fold) for fold in np.array_split(np.arange(weeks), FOLDS)])
-    effects = _ridge(design, signups, penalties, channels + 1)[:channels]
+    fitted = _ridge(design, signups, penalties, channels + 1)
+    variances = _variances(design, signups - design @ fitted, penalties)
     return pd.DataFrame(
         {
             "credited_to": credited_to,
             "channel": spend.columns,
             "carryover": carryover,
             "half_saturation": half_saturation,
-            "signups": effects * media.sum(axis=0),
+            "signups": fitted[:channels] * media.sum(axis=0),
+            "variance": variances[:channels] * media.sum(axis=0) ** 2,
             "holdout_error": max(np.mean(misses**2), 1e-12),
             "weeks": weeks,
         }
@@ -103,20 +119,25 @@ def _fit_candidate(key: tuple, panel: pd.DataFrame) -> pd.DataFrame:
 
 
 def _averaged_effects(weekly_totals: DataFrame) -> DataFrame:
-    """The ``signups`` that each channel's spend caused in the channel they are ``credited_to``."""
+    """The ``signups`` that each channel's spend caused in the channel they are ``credited_to``.
+
+    Their ``variance`` is that within the fits plus that between them.
+    """
     candidates = weekly_totals.selectExpr("channel", "report_week", "double(total_spend_usd) AS spend", "signups")
     grid = {"credited_to": ACCEPTED_CHANNELS, "carryover": CARRYOVERS, "half_saturation": HALF_SATURATIONS}
     for name, values in grid.items():
         candidates = candidates.withColumn(name, F.explode(F.lit(list(values))))
     least_error = F.min("holdout_error").over(Window.partitionBy("credited_to"))
-    estimates = ("carryover", "half_saturation", "signups")
+    estimates = ("carryover", "half_saturation", "signups", "mean_square")
     return (
         candidates.repartition(len(ACCEPTED_CHANNELS), *grid)
         .groupBy(*grid)
         .applyInPandas(_fit_candidate, _FIT_SCHEMA)
         .withColumn("likelihood", F.pow(least_error / F.col("holdout_error"), F.col("weeks") / 2))
+        .withColumn("mean_square", F.expr("variance + signups * signups"))
         .groupBy("credited_to", "channel")
         .agg(*[F.expr(f"sum(likelihood * {name}) / sum(likelihood) AS {name}") for name in estimates])
+        .withColumn("variance", F.expr("greatest(mean_square - signups * signups, 0)"))
     )
 
 
@@ -128,7 +149,11 @@ def _lasting_shares(signups: DataFrame) -> DataFrame:
 
 def attribute_signups(signups: DataFrame, spend: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Per accepted channel, over the period's complete weeks: its spend, the signups credited to it, those that
-    its spend caused there and elsewhere, how many of these are retained and insured, and what each such cost."""
+    its spend caused there and elsewhere, how many of these are retained and insured, and what each such cost.
+
+    ``caused_low`` and ``caused_high`` bound that last count. An effect ``is_identified`` if they lie within half of
+    it; otherwise the data cannot tell it from one far smaller or larger, and no cost is given.
+    """
     if period.last_day - period.first_day < timedelta(weeks=MIN_WEEKS):
         raise ValueError(f"A media-mix model needs at least {MIN_WEEKS} weeks, which {period} does not have")
     weekly = gapless_weekly_totals(signups, spend, Period(period.first_day, period.last_day - timedelta(days=6)))
@@ -142,11 +167,21 @@ def attribute_signups(signups: DataFrame, spend: DataFrame, period: Period = REP
             F.expr("sum(signups) FILTER (WHERE channel = credited_to) AS caused_in_own_channel"),
             F.expr("sum(signups) FILTER (WHERE channel != credited_to) AS caused_in_other_channels"),
             F.expr("sum(signups * lasting_share) AS caused_retained_and_insurance"),
+            (INTERVAL_WIDTH * F.expr("sqrt(sum(variance * lasting_share * lasting_share))")).alias("margin"),
         )
     )
+    estimate, margin = F.col("caused_retained_and_insurance"), F.col("margin")
+    is_identified = F.coalesce(margin < estimate / 2, F.lit(False))
+    verdict = {
+        "caused_low": estimate - F.least(margin, estimate),
+        "caused_high": estimate + margin,
+        "is_identified": is_identified,
+        "incremental_mission_cac": F.when(is_identified, ratio("total_spend_usd", estimate)),
+    }
     return (
         weekly.groupBy("channel")
         .agg(money(F.sum("total_spend_usd")).alias("total_spend_usd"), F.sum("signups").alias("credited_signups"))
         .join(caused, "channel")
-        .withColumn("incremental_mission_cac", ratio("total_spend_usd", "caused_retained_and_insurance"))
+        .withColumns(verdict)
+        .drop("margin")
     )

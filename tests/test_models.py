@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, SPEND
+from funnelwright.declarations import ACCEPTED_CHANNELS, CONTACTS, SESSIONS, SIGNUPS, SPEND
 from funnelwright.models import classifier, forecast, media_mix, retention_effects, segments, shrinkage
 from funnelwright.plans import modelling
 from funnelwright.sources.dataset import Dataset
@@ -276,10 +276,14 @@ def test_segments_are_a_good_clustering_of_the_right_counts(spark, data):
     assert_good_clustering(segmented)
 
 
-def test_segments_stay_good_when_the_points_are_summarised_on_a_grid(spark, typical_data):
-    data = Dataset(spark, typical_data)
-    counts = segments.engagement(data.therapists, data.sessions, data.contacts)
-    assert_good_clustering(segments.segment_therapists(counts, max_points=1000).toPandas())
+def test_segments_stay_good_with_very_many_distinct_points(spark):
+    rng = np.random.default_rng(0)
+    sessions = rng.lognormal(rng.choice([4, 6, 8], 30_000), 0.8).astype(int)
+    contacts = rng.binomial(sessions, rng.beta(2, 8, len(sessions)))
+    weeks = np.minimum(sessions, rng.integers(1, 105, len(sessions)))
+    counts = np.column_stack([sessions, weeks, contacts, rng.binomial(contacts, 0.4)])
+    assert len(np.unique(counts, axis=0)) > 25_000
+    assert_good_clustering(segments.segment_therapists(spark.createDataFrame(counts, segments.FEATURES)).toPandas())
 
 
 def test_fewer_points_than_segments_each_get_their_own(spark):
@@ -322,6 +326,47 @@ def test_the_media_mix_finds_planted_effects(spark):
     assert found["social"].caused_in_other_channels == pytest.approx(spillover[:104].sum(), rel=0.3)
     assert found["organic"].caused_retained_and_insurance < 0.02 * found["organic"].credited_signups
     assert found["partner"].caused_retained_and_insurance == 0
+    assert found["paid_search"].is_identified and not found["organic"].is_identified
+
+
+def seasonal_media_mix(spark, weekly_signups, planted_share=0.0, spend_noise=0.15):
+    """The model's result where spend and signups share a yearly wave, and what paid search truly caused."""
+    rng, season = np.random.default_rng(1), 1 + 0.3 * np.sin(2 * np.pi * np.arange(104) * 7 / 365.25)
+    spend = {channel: 1000 * season * (1 + rng.uniform(-1, 1, 104) * spend_noise) for channel in ACCEPTED_CHANNELS}
+    caused = 2 * planted_share * weekly_signups * spend["paid_search"] / (spend["paid_search"] + 1000)
+    weeks = [
+        (channel, date(2024, 1, 1) + timedelta(weeks=week), float(amounts[week]), int(count))
+        for channel, amounts in spend.items()
+        for week, count in enumerate(rng.poisson(weekly_signups * season + caused * (channel == "paid_search")))
+    ]
+    weeks = spark.createDataFrame(weeks, "channel string, monday date, usd double, signups int")
+    signups = weeks.selectExpr(
+        "channel AS referral_source",
+        "monday AS signup_date",
+        "true AS insurance_accepted",
+        "explode(array_repeat(true, signups)) AS active_6m",
+    )
+    bills = weeks.selectExpr("channel", "monday AS spend_date", "CAST(usd AS decimal(12, 2)) AS spend_usd")
+    return {row.channel: row for row in media_mix.attribute_signups(signups, bills).collect()}, caused.sum()
+
+
+def test_the_media_mix_does_not_credit_the_season_to_spend(spark):
+    found = seasonal_media_mix(spark, 3000)[0].values()
+    assert sum(row.caused_retained_and_insurance for row in found) < 0.05 * sum(row.credited_signups for row in found)
+    assert not any(row.is_identified for row in found)
+
+
+def test_with_few_signups_a_false_effect_is_not_identified(spark):
+    for row in seasonal_media_mix(spark, 50)[0].values():
+        assert (row.caused_low, row.is_identified, row.incremental_mission_cac) == (0, False, None)
+
+
+def test_an_effect_is_found_even_if_spend_follows_the_season(spark):
+    found, truth = seasonal_media_mix(spark, 3000, planted_share=0.5, spend_noise=0.8)
+    search = found.pop("paid_search")
+    assert search.is_identified and search.caused_low < truth < search.caused_high
+    assert search.caused_retained_and_insurance == pytest.approx(truth, rel=0.15)
+    assert not any(row.is_identified for row in found.values())
 
 
 @pytest.mark.parametrize(
