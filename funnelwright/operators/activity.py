@@ -10,13 +10,16 @@ from funnelwright.functions.ratios import ratio
 from funnelwright.operators.channels import channel_calendar, is_accepted
 from funnelwright.operators.joins import union_all
 
-MAX_MONTHS = 64
+_MONTHS_PER_WORD = 64
 
 
 def _months_with(day: str, period: Period, condition: Column | None = None) -> Column:
     """An aggregate with one bit per month of the period, set if any row is dated in that month."""
     counts = period.contains(day) if condition is None else period.contains(day) & condition
-    return F.bit_or(F.when(counts, F.call_function("shiftleft", F.lit(1).cast("long"), period.month_index(day))))
+    month = F.when(counts, period.month_index(day))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), month % _MONTHS_PER_WORD)
+    firsts = range(0, period.month_count, _MONTHS_PER_WORD)
+    return F.array(*[F.bit_or(F.when(month.between(first, first + _MONTHS_PER_WORD - 1), bit)) for first in firsts])
 
 
 def monthly_activity(
@@ -25,25 +28,27 @@ def monthly_activity(
     """Therapists with the months in which they were ``visited`` and, given requests, ``contacted`` and
     ``booked``.
 
-    Each is a set of months packed into one integer; test it with ``happened``. Any number of sessions
-    thus shrinks to eight bytes per therapist before the shuffle.
+    Each is a set of months packed into the bits of a few integers; test it with ``happened``. Any number of
+    sessions thus shrinks to a few bytes per therapist before the shuffle. ``first_visited`` is a month's index.
     """
-    if period.month_count > MAX_MONTHS:
-        raise ValueError(f"Monthly activity covers at most {MAX_MONTHS} months, not {period.month_count}")
-    visits = sessions.groupBy("therapist_id").agg(_months_with("session_date", period).alias("visited"))
-    activity = therapists.join(visits, "therapist_id", "left").fillna(0, ["visited"])
+    visits = sessions.groupBy("therapist_id").agg(
+        _months_with("session_date", period).alias("visited"),
+        F.min(F.when(period.contains("session_date"), period.month_index("session_date"))).alias("first_visited"),
+    )
+    activity = therapists.join(visits, "therapist_id", "left")
     if contacts is None:
         return activity
     requests = contacts.groupBy("therapist_id").agg(
         _months_with("request_date", period).alias("contacted"),
         _months_with("request_date", period, F.col("converted")).alias("booked"),
     )
-    return activity.join(requests, "therapist_id", "left").fillna(0, ["contacted", "booked"])
+    return activity.join(requests, "therapist_id", "left")
 
 
 def happened(months: str, month: Column) -> Column:
     """Whether a set of ``monthly_activity`` holds the month with this index."""
-    return F.bit_get(months, month) == 1
+    word = F.get(months, F.floor(month / _MONTHS_PER_WORD).cast("int"))
+    return F.bit_get(word, month % _MONTHS_PER_WORD).eqNullSafe(1)
 
 
 def months_since_signup(activity: DataFrame, period: Period) -> DataFrame:
@@ -78,7 +83,7 @@ def growth_accounting(
     month = F.col("month")
     active = happened("visited", month)
     was_active = F.when(month > 0, happened("visited", month - 1)).otherwise(False)
-    ever_before = F.expr("visited & (shiftleft(1L, month) - 1) != 0")
+    ever_before = F.col("first_visited") < month
     return (
         monthly_activity(therapists, sessions, None, period)
         .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(period.month_count - 1))))
