@@ -1,9 +1,10 @@
 """Runs the data tests that ``declarations`` attaches to source columns, and finds the rows behind
 their failures. Tests see raw text: case and white space matter, and empty text is a value."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.declarations import AcceptedValues, DataTest, NotNull, Relationship, Source, Unique
@@ -53,37 +54,42 @@ def orphans(raw: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
     return lookup(linked, parent_ids, HotKeys.find(linked, column), "left_anti").select(*raw.columns)
 
 
-def _evidence(test: DataTest, values: DataFrame, tables: Mapping[Source, DataFrame]) -> tuple[DataFrame, str]:
-    """The rows of a column (``value``) that a test has to look at, and the SQL that turns a value's count of
-    ``rows`` and of ``parent_rows`` into its number of failures."""
+def _evidence(test: DataTest, value: Column) -> tuple[Column, str]:
+    """Which values of a column a test has to look at, and the SQL that turns a value's count of ``rows`` and of
+    ``parent_rows`` into its number of failures."""
     match test:
         case NotNull():
-            return values.where("value IS NULL"), "rows"
+            return value.isNull(), "rows"
         case Unique():
-            return values.where("value IS NOT NULL"), "if(rows > 1, 1, 0)"
+            return value.isNotNull(), "if(rows > 1, 1, 0)"
         case AcceptedValues(accepted):
-            return values.where(~F.col("value").isin(*accepted)), "1"
-        case Relationship(parent):
-            parent_ids = tables[parent].selectExpr(f"{parent.id_column} AS value", "true AS is_parent")
-            return values.unionByName(parent_ids).where("value IS NOT NULL"), "if(parent_rows = 0, rows, 0)"
+            return ~value.isin(*accepted), "1"
+        case Relationship():
+            return value.isNotNull(), "if(parent_rows = 0, rows, 0)"
     raise TypeError(f"Unknown data test {test!r}")
 
 
+def _stacked(rows: DataFrame, entries: list[tuple[Column, ...]]) -> DataFrame:
+    stack = F.stack(F.lit(len(entries)), *[column for entry in entries for column in entry])
+    return rows.select(stack.alias("test", "value", "is_parent", "is_evidence")).where("is_evidence")
+
+
 def run_declared_tests(tables: Mapping[Source, DataFrame]) -> DataFrame:
     """One row per declared test with its number of ``failures`` and its ``status``, ``pass`` or ``fail``.
 
     Failures are offending values for ``unique`` and ``accepted_values``, and offending rows for the others.
-    All tests share one count of values, so adding a test adds no shuffle.
+    All tests share one scan of each source and one count of values, so adding a test adds neither.
     """
     declared = [(source, field.name, test) for source in tables for field in source.fields for test in field.tests]
-    evidence, verdicts = [], []
+    entries, verdicts = defaultdict(list), []
     for number, (source, column, test) in enumerate(declared):
-        values = tables[source].selectExpr(f"{column} AS value", "false AS is_parent")
-        rows, failures = _evidence(test, values, tables)
-        evidence.append(rows.withColumn("test", F.lit(number)))
+        is_evidence, failures = _evidence(test, F.col(column))
+        entries[source].append((F.lit(number), F.col(column), F.lit(False), is_evidence))
+        if isinstance(test, Relationship):
+            entries[test.parent].append((F.lit(number), F.col(test.parent.id_column), F.lit(True), F.lit(True)))
         verdicts.append(f"WHEN {number} THEN {failures}")
     found = (
-        union_all(evidence)
+        union_all(_stacked(tables[source], own) for source, own in entries.items())
         .groupBy("test", "value")
         .agg(F.expr("count_if(NOT is_parent) AS rows"), F.expr("count_if(is_parent) AS parent_rows"))
         .groupBy("test")
