@@ -102,6 +102,17 @@ def lookup(
     return sliced.join(table.withColumn(part, hot.every_slice()), [*keys, part], how).drop(part)
 
 
+def join_many(
+    left: DataFrame, right: DataFrame, left_hot: HotKeys, right_hot: HotKeys, also_on: Sequence[str] = ()
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    if not right_hot:
+        return lookup(left, right, left_hot, "inner", also_on)
+    right = right.withColumn("_right_slice", right_hot.one_slice(right.columns))
+    left = left.withColumn("_right_slice", right_hot.every_slice())
+    return lookup(left, right, left_hot, "inner", [*also_on, "_right_slice"]).drop("_right_slice")
+
+
 def left_join_many(left: DataFrame, right: DataFrame, left_hot: HotKeys, right_hot: HotKeys) -> DataFrame:
     """A left join in which a key may be hot on either side, or on both."""
     if not right_hot:

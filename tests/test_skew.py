@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelwright.declarations import SESSIONS
-from funnelwright.operators.skew import HotKeys, left_join_many, lookup, with_weights
+from funnelwright.operators.skew import HotKeys, join_many, left_join_many, lookup, with_weights
 from funnelwright.operators.versions import current_rows, mark_current
 from funnelwright.session import temporary_settings
 from funnelwright.sources.dataset import Dataset
@@ -42,6 +42,8 @@ def test_no_task_gets_the_whole_hot_key_on_either_side(spark, skewed, one_per_ke
         assert largest_task_share(skewed.join(one_per_key, "key", "left")) > 1 / 3
         assert largest_task_share(lookup(skewed, one_per_key, hot)) < 1 / 4
         assert largest_task_share(left_join_many(one_per_key, skewed, HotKeys("key"), hot)) < 1 / 4
+        assert largest_task_share(one_per_key.join(skewed, "key")) > 1 / 2
+        assert largest_task_share(join_many(one_per_key, skewed, HotKeys("key"), hot)) < 1 / 3
 
 
 @pytest.fixture
@@ -58,10 +60,11 @@ def test_a_sliced_lookup_equals_the_plain_join(sides, how):
     assert_same_rows(lookup(left, right, hot, how), left.join(right, "key", how))
 
 
-def test_a_left_join_sliced_on_both_sides_equals_the_plain_join(sides):
+def test_a_join_sliced_on_both_sides_equals_the_plain_join(sides):
     left, right, left_hot = sides
     right_hot = HotKeys("key", {"both": 2, "right": 9, "unused": 2, None: 4})
     assert_same_rows(left_join_many(left, right, left_hot, right_hot), left.join(right, "key", "left"))
+    assert_same_rows(join_many(left, right, left_hot, right_hot), left.join(right, "key"))
 
 
 def test_weights_merge_the_copies_of_a_hot_key_and_lose_no_row(skewed):
