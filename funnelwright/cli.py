@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, test the sources or keep a streaming job running."""
+"""The command line: list the jobs, run one, test the sources, query a warehouse or keep a streaming job running."""
 
 import argparse
 import importlib
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from funnelwright import plans
 from funnelwright.functions.periods import Period
+from funnelwright.plans.catalog import reopen
 from funnelwright.plans.quality import run_source_tests
 from funnelwright.session import get_session
 from funnelwright.sources.dataset import Dataset
@@ -25,6 +26,7 @@ _OPTION_TYPES = {
     int: {"type": int, "metavar": "N"},
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
+    datetime | None: {"type": datetime.fromisoformat, "metavar": "TIME", "help": "default: the present time in UTC"},
     Sequence[datetime]: {"type": datetime.fromisoformat, "metavar": "TIME", "nargs": "*"},
     Period: {"type": Period.parse, "metavar": "FIRST..LAST"},
     str: {"metavar": "FOLDER", "required": True, "help": "the warehouse to read from"},
@@ -71,6 +73,11 @@ def _test(options: argparse.Namespace) -> int:
     return 0 if passed else 1
 
 
+def _sql(options: argparse.Namespace) -> int:
+    reopen(get_session(), options.target).spark.sql(options.statement).show(options.show, truncate=40)
+    return 0
+
+
 def _follow(options: argparse.Namespace) -> int:
     spark = get_session()
     data = Dataset(spark, options.data or options.landing)
@@ -78,14 +85,13 @@ def _follow(options: argparse.Namespace) -> int:
     if options.every is None:
         job.catch_up(options.landing)
     else:
-        job.start(options.landing, options.every)
-        spark.streams.awaitAnyTermination()
+        job.follow(options.landing, options.every)
     return 0
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.set_defaults(command=_run, job=job)
-    parser.add_argument("--data", required=True, metavar="FOLDER", help="the input tables, or the CSV exports")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="the input tables, CSV files or warehouse")
     for parameter in _keyword_parameters(job):
         option = "--" + parameter.name.replace("_", "-")
         reading = {"help": "default: %(default)s"} | _OPTION_TYPES[parameter.annotation]
@@ -108,6 +114,12 @@ def _parser() -> argparse.ArgumentParser:
     test.add_argument("--data", required=True, metavar="FOLDER", help="the input tables")
     test.add_argument("--target", **_OPTION_TYPES[str | None])
 
+    sql = commands.add_parser("sql", help="query the staging views and marts of a built warehouse by name")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("statement", help="for example: SELECT * FROM main_marts.mart_cac_by_channel")
+    sql.add_argument("--target", **_OPTION_TYPES[str])
+    sql.add_argument("--show", type=int, default=20, metavar="N", help="how many rows to print")
+
     follow = commands.add_parser("follow", help="feed a streaming job from a landing folder")
     follow.set_defaults(command=_follow)
     follow.add_argument("job", choices=streaming_jobs.LIVE_JOBS)

@@ -9,7 +9,7 @@ from funnelwright.functions.ratios import ratio
 from funnelwright.operators.acquisition import TOTALS, channel_totals, count_signups
 from funnelwright.operators.channels import channel_calendar
 from funnelwright.operators.cohorts import cohort_counts
-from funnelwright.operators.funnel import STAGE_COUNTS, weekly_stage_counts
+from funnelwright.operators.funnel import STAGE_COUNTS, Traffic, weekly_stage_counts
 from funnelwright.operators.joins import union_all
 
 
@@ -155,7 +155,7 @@ def cac_by_state(signups: DataFrame, spend: DataFrame) -> DataFrame:
 
 def cost_per_funnel_stage(sessions: DataFrame, contacts: DataFrame, spend: DataFrame) -> DataFrame:
     """What a session, a request and a booking cost in every channel and week with sessions or spend."""
-    stages = weekly_stage_counts(sessions, contacts).withColumnRenamed("session_week", "report_week")
+    stages = weekly_stage_counts([Traffic(sessions, contacts)]).withColumnRenamed("session_week", "report_week")
     spent = spend.select("channel", week_of("spend_date").alias("report_week"), "spend_usd")
     return (
         union_all([stages, spent])

@@ -1,5 +1,8 @@
 """The patient funnel: a directory session leads to a contact request, which may become a booking."""
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,43 +10,56 @@ from funnelwright.functions.columns import ColumnOrName, or_zero
 from funnelwright.functions.periods import week_of
 from funnelwright.functions.ratios import ratio
 from funnelwright.operators.joins import union_all
-from funnelwright.operators.skew import HotKeys, left_join_many, with_weights
+from funnelwright.operators.skew import HotKeys, join_many, left_join_many, with_weights
 
 STAGE_COUNTS = ("total_sessions", "contact_requests", "booked_sessions")
 REQUEST_COLUMNS = ("request_id", "request_date", "converted")
 
 
+class Traffic(NamedTuple):
+    """Staged sessions together with all requests that name them."""
+
+    sessions: DataFrame
+    contacts: DataFrame
+    may_have_hot_ids: bool = True
+
+
 def with_request_flag(events: DataFrame) -> DataFrame:
     return events.withColumn("has_contact_request", F.col("request_id").isNotNull())
 
 
-def funnel_events(sessions: DataFrame, contacts: DataFrame) -> DataFrame:
+def funnel_events(sessions: DataFrame, contacts: DataFrame, may_have_hot_ids: bool = True) -> DataFrame:
     """Every session row beside each request that names it, or once with nulls if none does."""
     requests = contacts.select("session_id", *REQUEST_COLUMNS).where(F.col("session_id").isNotNull())
+    if not may_have_hot_ids:
+        return with_request_flag(sessions.join(requests, "session_id", "left"))
     hot = HotKeys.find_each((sessions, "session_id"), (requests, "session_id"))
     return with_request_flag(left_join_many(sessions, requests, *hot))
 
 
-def prompt_requests(sessions: DataFrame, requests: DataFrame, max_lag_days: int) -> DataFrame:
+def prompt_requests(
+    sessions: DataFrame, requests: DataFrame, hot_sessions: HotKeys, hot_requests: HotKeys, max_lag_days: int
+) -> DataFrame:
     """Session rows paired with the requests that name them on the same day or up to ``max_lag_days`` later.
 
     A request is offered once for each day on which its session could have been. With the day in the join
-    key, rows of a much-repeated id are spread over the calendar and only true pairs ever meet. Exact
-    copies still share a key, but an inner join of two scans is one that Spark splits by itself.
+    key, only true pairs ever meet, however often an id repeats.
     """
     possible_days = F.sequence(F.date_sub("request_date", max_lag_days), "request_date")
     offers = requests.withColumn("session_date", F.explode(possible_days))
-    return sessions.join(offers, ["session_id", "session_date"]).select(*sessions.columns, *REQUEST_COLUMNS)
+    pairs = join_many(sessions, offers, hot_sessions, hot_requests, also_on=["session_date"])
+    return pairs.select(*sessions.columns, *REQUEST_COLUMNS)
 
 
-def weighted_sessions(sessions: DataFrame, *columns: str) -> DataFrame:
+def weighted_sessions(sessions: DataFrame, *columns: str, may_have_hot_ids: bool = True) -> DataFrame:
     """Sessions that a request could name, cut down to their id and ``columns``.
 
     Each row stands for ``session_rows`` rows of the input, so a join multiplies counts instead of
     producing every pair.
     """
     identified = sessions.select("session_id", *columns).where(F.col("session_id").isNotNull())
-    return with_weights(identified, HotKeys.find(identified, "session_id"), "session_rows")
+    hot = HotKeys.find(identified, "session_id") if may_have_hot_ids else HotKeys("session_id")
+    return with_weights(identified, hot, "session_rows")
 
 
 def count_requests(contacts: DataFrame, *by: ColumnOrName) -> DataFrame:
@@ -89,10 +105,13 @@ def sum_entries(*entries: DataFrame) -> DataFrame:
     return union_all(entries).groupBy("channel", "session_week").agg(*totals)
 
 
-def weekly_stage_counts(sessions: DataFrame, contacts: DataFrame) -> DataFrame:
+def weekly_stage_counts(traffic: Iterable[Traffic]) -> DataFrame:
     """``STAGE_COUNTS`` for every channel and week with sessions."""
-    requests = request_entries(weighted_sessions(sessions, "channel"), weekly_requests(contacts))
-    return sum_entries(session_entries(sessions), requests).where("total_sessions > 0")
+    entries = []
+    for sessions, contacts, may_have_hot_ids in traffic:
+        channels = weighted_sessions(sessions, "channel", may_have_hot_ids=may_have_hot_ids)
+        entries += session_entries(sessions), request_entries(channels, weekly_requests(contacts))
+    return sum_entries(*entries).where("total_sessions > 0")
 
 
 def with_conversion_rates(counts: DataFrame) -> DataFrame:
@@ -105,10 +124,10 @@ def with_conversion_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def weekly_conversion(sessions: DataFrame, contacts: DataFrame) -> DataFrame:
+def weekly_conversion(traffic: Iterable[Traffic]) -> DataFrame:
     """Stage counts and the rates between them, per channel and week.
 
     These compare a week's requests with that week's sessions, not with the sessions they came from, so
     a rate can exceed 1. ``conversion.by_session_cohort`` follows the sessions themselves.
     """
-    return with_conversion_rates(weekly_stage_counts(sessions, contacts))
+    return with_conversion_rates(weekly_stage_counts(traffic))

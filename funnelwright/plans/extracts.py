@@ -13,7 +13,7 @@ from funnelwright.operators.funnel import funnel_events
 from funnelwright.operators.staging import stage
 from funnelwright.session import run_together
 from funnelwright.sources.dataset import Dataset
-from funnelwright.sources.deliveries import load_time
+from funnelwright.sources.deliveries import arrival_stamp, load_time
 from funnelwright.storage.warehouse import Layer, Warehouse
 
 FIRST_RUN_CUTOFF = datetime(2025, 10, 15)
@@ -43,7 +43,7 @@ def therapist_sample_extract(
 
 
 class EventArchive:
-    """Funnel events as a plain partitioned Parquet table, one folder per session month."""
+    """Funnel events as a plain partitioned Parquet table, one folder per session month. It is fed raw rows."""
 
     SCHEMA = (
         "session_id string, therapist_id string, session_date date, channel string, page_views int, "
@@ -60,13 +60,17 @@ class EventArchive:
         return self._warehouse.files.exists(self._complete_marker)
 
     def write_all(self, sessions: DataFrame, contacts: DataFrame) -> None:
-        self._replace_months(sessions, contacts)
+        self._replace_months(stage(sessions, SESSIONS), stage(contacts, CONTACTS))
         self._warehouse.files.touch(self._complete_marker)
 
     def backfill(self, sessions: DataFrame, contacts: DataFrame, months: Period) -> None:
         """Rebuild every month that ``months`` touches, and leave the other folders as they are."""
         before = self._files_of(months)
-        self._replace_months(sessions.where(months.whole_months().contains("session_date")), contacts)
+        # Readable dates sort like their text, and a range of the raw text reaches the files. Text within it that is
+        # no date has no month, and must not replace the folder of the undated sessions.
+        days = months.whole_months()
+        in_range = sessions.where(F.col("session_date").between(str(days.first_day), str(days.last_day)))
+        self._replace_months(stage(in_range, SESSIONS).where("session_date IS NOT NULL"), stage(contacts, CONTACTS))
         # Spark replaces only the months that it has rows for. One that has lost them all must be emptied.
         for folder in {file.rpartition("/")[0] for file in before & self._files_of(months)}:
             self.read().drop("session_month").limit(0).write.mode("overwrite").parquet(folder)
@@ -80,9 +84,9 @@ class EventArchive:
 
     def _replace_months(self, sessions: DataFrame, contacts: DataFrame) -> None:
         events = funnel_events(sessions, contacts).withColumn("session_month", month_of("session_date"))
-        # Each task writes its own file per month. Gathering the months first would mean fewer files, but a
-        # second shuffle of all events onto just two dozen keys.
-        writer = events.write.partitionBy("session_month").option("partitionOverwriteMode", "dynamic")
+        # Spark gathers small months and splits large ones, so the number of files follows the size of the data.
+        balanced = events.hint("rebalance", "session_month")
+        writer = balanced.write.partitionBy("session_month").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
 
@@ -100,9 +104,9 @@ def funnel_events_backfill(
     """
     data, archive = Dataset(spark, data_dir), EventArchive(Warehouse(spark, target))
     if not archive.is_complete():
-        early = F.col("loaded_at") < load_time(first_run_cutoff)
-        archive.write_all(*[stage(data.raw(source).where(early), source) for source in (SESSIONS, CONTACTS)])
-    archive.backfill(data.sessions, data.contacts, months)
+        early = arrival_stamp() < load_time(first_run_cutoff)
+        archive.write_all(data.raw(SESSIONS).where(early), data.raw(CONTACTS).where(early))
+    archive.backfill(data.raw(SESSIONS), data.raw(CONTACTS), months)
     return (
         archive.read()
         .groupBy("session_month")

@@ -1,49 +1,92 @@
-"""Jobs that start from CSV exports."""
+"""Jobs that start from CSV files. ``loaded_at`` stamps the rows that they add; it is the present time by default."""
 
+from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelwright.declarations import CSV_LINES, SOURCES
 from funnelwright.operators.acquisition import channel_summary
+from funnelwright.operators.joins import union_all
 from funnelwright.plans.marts import build_models
 from funnelwright.plans.quality import run_source_tests
+from funnelwright.plans.raw_layer import RawLayer
 from funnelwright.session import run_together
 from funnelwright.sources import csv_exports
 from funnelwright.sources.dataset import Dataset
-from funnelwright.storage.scratch import Scratch, materialize
-from funnelwright.storage.tables import StoredTable
+from funnelwright.storage.files import Files
+from funnelwright.storage.scratch import Scratch
 from funnelwright.storage.warehouse import Layer, Warehouse
 
 
-def destinations(parsed: DataFrame, warehouse: Warehouse) -> list[tuple[StoredTable, DataFrame]]:
-    """The four raw tables and the quarantine, each with the parsed lines that belong in it."""
-    raw = [(warehouse.table(Layer.RAW, source.name), csv_exports.source_rows(parsed, source)) for source in SOURCES]
-    return [*raw, (warehouse.table(Layer.QUARANTINE, "rejected_lines"), csv_exports.rejected_lines(parsed))]
-
-
-def replace_raw_layer(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the raw tables and the rejected lines with materialized lines. Returns each data line's fate."""
-    run_together(warehouse.spark, *[partial(table.replace, rows) for table, rows in destinations(parsed, warehouse)])
+def _replace_and_report(
+    parse: Callable[[Scratch], DataFrame], warehouse: Warehouse, loaded_at: datetime | None
+) -> DataFrame:
+    """Make some files the whole raw layer, and return each data line's fate."""
+    with Scratch(warehouse.spark, "load") as scratch:
+        parsed = csv_exports.store(parse(scratch), Scratch(warehouse.spark, "parsed-lines"))
+    RawLayer(warehouse).replace_files(parsed, loaded_at)
     return parsed.where("status IS NOT NULL").select("file_name", "line_no", "source_table", "status", "field_values")
 
 
-def load_source_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_source_files(
+    spark: SparkSession, data_dir: str, target: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
     """Load the CSV exports kept in the table ``csv_lines`` into the raw layer, quarantining bad lines."""
-    lines = Dataset(spark, data_dir).raw(CSV_LINES)
-    with Scratch(spark, "load") as scratch:
-        parsed = materialize(csv_exports.parse_line_table(lines, scratch), "parsed-lines")
-    return replace_raw_layer(parsed, Warehouse(spark, target))
+    parse = partial(csv_exports.parse_line_table, Dataset(spark, data_dir).raw(CSV_LINES))
+    return _replace_and_report(parse, Warehouse(spark, target), loaded_at)
 
 
-def load_export_folder(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_export_folder(
+    spark: SparkSession, data_dir: str, target: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
     """Load a folder of CSV exports, ``<source name>/<file>``, into the raw layer, quarantining bad lines."""
+    return _replace_and_report(partial(csv_exports.parse_folder, spark, data_dir), Warehouse(spark, target), loaded_at)
+
+
+def load_seed_folder(
+    spark: SparkSession, data_dir: str, target: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
+    """Load a flat folder of seed files, ``<source name>.csv``, replacing those sources and keeping the others.
+
+    Returns every raw row that is stored afterwards.
+    """
+    files, raw = Files(spark, data_dir), RawLayer(Warehouse(spark, target))
+    seeded = [source for source in SOURCES if files.exists(csv_exports.seed_file(data_dir, source))]
+    if not seeded:
+        raise FileNotFoundError(f"{data_dir} holds no file that is named after a source")
+    with Scratch(spark, "load") as scratch:
+        parsed = csv_exports.parse_seeds(spark, data_dir, seeded, scratch)
+        raw.replace_sources(csv_exports.store(parsed, scratch), seeded, loaded_at)
+    return union_all(
+        table.read().select(
+            F.lit(source.name).alias("source_table"), F.array(*source.columns).alias("field_values"), "loaded_at"
+        )
+        for source, table in raw.tables.items()
+    )
+
+
+def refresh_from_exports(
+    spark: SparkSession, data_dir: str, target: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
+    """Take in a delivery of new, resent and corrected CSV exports, and bring the three marts up to date.
+
+    A file replaces all that was loaded under its name, unless its content is the same. Files of earlier deliveries
+    stay. Running it again, also after a stop, counts nothing twice. Returns the manifest.
+    """
+    warehouse = Warehouse(spark, target)
+    raw = RawLayer(warehouse)
     with Scratch(spark, "load") as scratch:
-        parsed = materialize(csv_exports.parse_text(csv_exports.read_text(spark, data_dir), scratch), "parsed-lines")
-    return replace_raw_layer(parsed, Warehouse(spark, target))
+        raw.add_files(csv_exports.store(csv_exports.parse_folder(spark, data_dir, scratch), scratch), loaded_at)
+    build_models(Dataset(spark, warehouse.path(Layer.RAW)), warehouse)
+    return raw.manifest.read()
 
 
-def files_to_channel_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def files_to_channel_report(
+    spark: SparkSession, data_dir: str, target: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
     """Go from a folder of CSV exports to the channel summary: load, stage, build the marts and test.
 
     Failed tests are recorded and remove nothing. Every step replaces its tables whole, so after a stop the
@@ -51,8 +94,8 @@ def files_to_channel_report(spark: SparkSession, data_dir: str, target: str | No
     """
     warehouse = Warehouse(spark, target)
     with Scratch(spark, "load") as scratch:
-        parsed = csv_exports.parse_text(csv_exports.read_text(spark, data_dir), scratch)
-        replace_raw_layer(scratch.materialize(parsed), warehouse)
+        parsed = csv_exports.store(csv_exports.parse_folder(spark, data_dir, scratch), scratch)
+        RawLayer(warehouse).replace_files(parsed, loaded_at)
     loaded = Dataset(spark, warehouse.path(Layer.RAW))
     run_together(spark, partial(build_models, loaded, warehouse), partial(run_source_tests, loaded, warehouse))
     return channel_summary(loaded.signups, loaded.spend)

@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, SOURCES, SPEND, Source
+from funnelwright.declarations import SOURCES
 from funnelwright.functions.columns import or_zero
 from funnelwright.operators import acquisition, cohorts, funnel
 from funnelwright.operators.joins import union_all
 from funnelwright.plans.staging import publish_staging_view
 from funnelwright.session import run_together
+from funnelwright.sources import by_session
 from funnelwright.sources.dataset import Dataset
 from funnelwright.storage.warehouse import Layer, Warehouse
 
@@ -22,35 +23,31 @@ class Mart:
     """A table computed from staged sources. The sum of ``control_column`` is its check figure."""
 
     name: str
-    compute: Callable[..., DataFrame]
-    sources: tuple[Source, ...]
+    compute: Callable[[Dataset], DataFrame]
     key: tuple[str, ...]
     control_column: str
 
     def build(self, data: Dataset, warehouse: Warehouse) -> DataFrame:
         """Replace the mart, and return the stored rows in the order of its key."""
-        rows = self.compute(*[data.staged(source) for source in self.sources])
-        return warehouse.publish_mart(self.name, rows).orderBy(*[F.asc_nulls_last(column) for column in self.key])
+        stored = warehouse.publish_mart(self.name, self.compute(data))
+        return stored.orderBy(*[F.asc_nulls_last(column) for column in self.key])
 
 
 CAC_MART = Mart(
     name="mart_cac_by_channel",
-    compute=acquisition.weekly_cac,
-    sources=(SIGNUPS, SPEND),
+    compute=lambda data: acquisition.weekly_cac(data.signups, data.spend),
     key=("channel", "signup_week"),
     control_column="insurance_accepting_signups",
 )
 FUNNEL_MART = Mart(
     name="mart_funnel_conversion",
-    compute=funnel.weekly_conversion,
-    sources=(SESSIONS, CONTACTS),
+    compute=lambda data: funnel.weekly_conversion(data.traffic),
     key=("channel", "session_week"),
     control_column="contact_requests",
 )
 GROWTH_MART = Mart(
     name="mart_therapist_growth",
-    compute=cohorts.monthly_cohorts,
-    sources=(SIGNUPS,),
+    compute=lambda data: cohorts.monthly_cohorts(data.signups),
     key=("cohort_month", "channel"),
     control_column="retained_6m",
 )
@@ -104,23 +101,18 @@ def build_all_models(spark: SparkSession, data_dir: str, target: str | None = No
 
 def funnel_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set every session beside its contact requests, keeping the sessions that have none."""
-    data = Dataset(spark, data_dir)
-    return funnel.funnel_events(data.sessions, data.contacts)
+    return union_all(funnel.funnel_events(*part) for part in Dataset(spark, data_dir).traffic)
 
 
 def bucketed_funnel_conversion(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store sessions and requests bucketed by session id, and compute the weekly funnel from them.
+    """Keep a copy of the sources that is bucketed by session id, and compute the weekly funnel from it.
 
-    Their join is the one large shuffle of the funnel. This pays it once, for any number of later analyses on
-    the staging tables ``sessions_by_id`` and ``contacts_by_session``.
+    The copy is made again only when the sources' files have changed. Given ``<target>/by_session`` as their data
+    folder, ``funnel_events``, ``funnel_conversion`` and ``build_all_models`` join without a shuffle.
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
-    sessions, contacts = run_together(
-        spark,
-        partial(warehouse.publish_bucketed, Layer.STAGING, "sessions_by_id", data.sessions, "session_id"),
-        partial(warehouse.publish_bucketed, Layer.STAGING, "contacts_by_session", data.contacts, "session_id"),
-    )
-    return funnel.weekly_conversion(sessions, contacts)
+    data, folder = Dataset(spark, data_dir), Warehouse(spark, target).path(Layer.BY_SESSION)
+    by_session.write_copy(data.raw_sources(), by_session.digest_of(spark, map(data.location, SOURCES)), folder)
+    return funnel.weekly_conversion(Dataset(spark, folder).traffic)
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, SPEND, Source
+from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, SOURCES, SPEND, Source
 from funnelwright.operators.staging import staging_sql, unreadable_rows
 from funnelwright.sources.dataset import Dataset
 from funnelwright.storage.warehouse import Layer, Warehouse
 
 
+def _origin_file(warehouse: Warehouse, source: Source) -> str:
+    """The file that names the folder behind a view; relative to the warehouse, if it lies within."""
+    return warehouse.path(Layer.STAGING, source.staged_name, "_VIEW_OF")
+
+
+def _publish(data: Dataset, warehouse: Warehouse, source: Source) -> None:
+    warehouse.publish_view(Layer.STAGING, source.staged_name, data.location(source), staging_sql(source))
+
+
 def publish_staging_view(data: Dataset, warehouse: Warehouse, source: Source) -> DataFrame:
     """Publish a source's view in the staging layer, and return its rows."""
     staged = data.staged(source)
-    warehouse.publish_view(Layer.STAGING, source.staged_name, data.location(source), staging_sql(source))
+    warehouse.files.write_text(_origin_file(warehouse, source), data.folder.replace(f"{warehouse.root}/", "./", 1))
+    _publish(data, warehouse, source)
     return staged
 
 
+def republish_views(warehouse: Warehouse) -> None:
+    """Point the views that any session has published in a warehouse at the present files of their sources."""
+    for source in SOURCES:
+        if warehouse.files.exists(origin_file := _origin_file(warehouse, source)):
+            folder = warehouse.files.read_text(origin_file)
+            folder = warehouse.root + folder[1:] if folder.startswith("./") else folder
+            _publish(Dataset(warehouse.spark, folder), warehouse, source)
+
+
 def stage_source(data: Dataset, warehouse: Warehouse, source: Source) -> DataFrame:
     """Publish a source's view, and copy the rows in which it reads a value as null to the quarantine."""
     quarantine = warehouse.table(Layer.QUARANTINE, f"unreadable_{source.name}")

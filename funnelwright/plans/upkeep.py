@@ -3,9 +3,10 @@
 Each has an ``apply`` method that takes a batch number, rising from 1, and that batch's new rows. Every
 write is tied to that number and reads the other tables as they were before it. So a batch can be applied
 again after a stop at any point: finished writes are skipped and the others come out the same.
+
+Whatever grows with the history is bucketed by its id, so a batch shuffles its own rows and none that are stored.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,11 @@ from funnelwright.declarations import SESSIONS
 from funnelwright.functions.periods import week_of
 from funnelwright.operators import acquisition, changes, funnel
 from funnelwright.operators.joins import join_null_safe, union_all
+from funnelwright.operators.skew import HotKeys
 from funnelwright.operators.staging import stage
 from funnelwright.operators.versions import current_rows
 from funnelwright.session import run_together
-from funnelwright.storage.tables import KeyedTable
+from funnelwright.storage.tables import KeyedTable, StoredTable
 from funnelwright.storage.warehouse import Layer, Warehouse
 
 
@@ -36,25 +38,25 @@ def add_to_totals(totals: KeyedTable, increments: DataFrame, batch: int) -> Data
     return totals.read_batch(batch)
 
 
-class MatchHistory:
-    """The sessions and requests of all batches so far, for an inner join whose sides arrive any time apart."""
+class SlicedHistory:
+    """Rows of all batches so far, to be found by their session id.
 
-    def __init__(self, warehouse: Warehouse, name: str, join: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        self._spark = warehouse.spark
-        self._join = join
-        self.sessions = warehouse.table(Layer.STATE, f"{name}/sessions")
-        self.requests = warehouse.table(Layer.STATE, f"{name}/requests")
+    They cannot be summed up, so the rows of a hot id are cut into slices that lie in different buckets.
+    """
 
-    def new_pairs(self, batch: int, sessions: DataFrame, requests: DataFrame) -> DataFrame:
-        """Remember a batch and return the pairs it completes: its sessions with all requests, and the
-        earlier sessions with its requests."""
-        run_together(
-            self._spark, partial(self.sessions.append, sessions, batch), partial(self.requests.append, requests, batch)
-        )
-        pairs = [self._join(self.sessions.read_batch(batch), self.requests.read())]
-        if (earlier := self.sessions.read_before(batch)) is not None:
-            pairs.append(self._join(earlier, self.requests.read_batch(batch)))
-        return union_all(pairs)
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self.table = warehouse.table(Layer.STATE, name, bucket_by=["session_id", "slice"])
+
+    def append(self, rows: DataFrame, batch: int) -> tuple[DataFrame, HotKeys]:
+        """Store a batch. Returns its rows as stored, and the ids that have ever been sliced."""
+        self.table.append(rows.withColumn("slice", HotKeys.find(rows, "session_id").one_slice(rows.columns)), batch)
+        sliced = self.table.read().where("slice > 0").groupBy("session_id").agg(F.max("slice") + 1)
+        return self.table.read_batch(batch).drop("slice"), HotKeys("session_id", dict(sliced.collect()))
+
+    def lookup(self, wanted: DataFrame, hot: HotKeys, before: int) -> DataFrame | None:
+        """The rows of earlier batches that have the session ids of ``wanted``."""
+        found = self.table.lookup(wanted.select("session_id").distinct().withColumn("slice", hot.every_slice()), before)
+        return None if found is None else found.drop("slice")
 
 
 class CurrentSessions:
@@ -63,7 +65,7 @@ class CurrentSessions:
     name = "current_sessions"
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.keyed_table(Layer.STAGING, self.name, ["session_id"])
+        self.table = warehouse.keyed_table(Layer.STAGING, self.name, ["session_id"], bucketed=True)
         self.quarantine = warehouse.table(Layer.QUARANTINE, "sessions_without_id")
 
     def apply(self, batch: int, sessions: DataFrame) -> None:
@@ -80,7 +82,7 @@ class CurrentSignups:
 
     def __init__(self, warehouse: Warehouse, name: str = "current_signups") -> None:
         self.name = name
-        self.table = warehouse.keyed_table(Layer.STAGING, name, ["therapist_id"])
+        self.table = warehouse.keyed_table(Layer.STAGING, name, ["therapist_id"], bucketed=True)
 
     def create(self, current_signups: DataFrame) -> None:
         """Store the signups that the feed starts from, unless the table exists."""
@@ -122,14 +124,25 @@ class IncrementalFunnel:
     def __init__(self, warehouse: Warehouse, name: str = "incremental_funnel") -> None:
         self.warehouse = warehouse
         self.name = name
-        self.history = MatchHistory(warehouse, name, funnel.request_entries)
+        self.channels = warehouse.table(Layer.STATE, f"{name}/sessions", bucket_by=["session_id"])
+        self.requests = warehouse.table(Layer.STATE, f"{name}/requests", bucket_by=["session_id"])
         self.totals = warehouse.keyed_table(Layer.STATE, f"{name}/totals", self.KEY)
         self.mart = warehouse.keyed_table(Layer.MARTS, name, self.KEY)
 
     def apply(self, batch: int, sessions: DataFrame, contacts: DataFrame) -> None:
-        pairs = self.history.new_pairs(
-            batch, funnel.weighted_sessions(sessions, "channel"), funnel.weekly_requests(contacts)
+        def remember(table: StoredTable, rows: DataFrame) -> DataFrame:
+            table.append(rows, batch)
+            return table.read_batch(batch)
+
+        channels, requests = run_together(
+            self.warehouse.spark,
+            partial(remember, self.channels, funnel.weighted_sessions(sessions, "channel")),
+            partial(remember, self.requests, funnel.weekly_requests(contacts)),
         )
-        increments = funnel.sum_entries(funnel.session_entries(sessions), pairs)
+        completed = [(channels, requests)]
+        if (earlier_channels := self.channels.lookup(requests, before=batch)) is not None:
+            completed += (earlier_channels, requests), (channels, self.requests.lookup(channels, before=batch))
+        pairs = [funnel.request_entries(*sides) for sides in completed]
+        increments = funnel.sum_entries(funnel.session_entries(sessions), *pairs)
         touched = add_to_totals(self.totals, increments, batch).where("total_sessions > 0")
         self.mart.upsert(funnel.with_conversion_rates(touched).withColumn("last_delivery", F.lit(batch)), batch)

@@ -27,6 +27,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many parts stored state is cut into: one per core, unless the session sets the shuffle partitions."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block. A stream that starts in it keeps them."""

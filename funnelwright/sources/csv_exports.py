@@ -1,4 +1,4 @@
-"""Reads header-first CSV exports of the sources, kept as ``<source name>/<any file name>``.
+"""Reads header-first CSV files: exports, kept as ``<source name>/<any file name>``, and seed files, ``<source name>.csv``.
 
 Spark's CSV reader does not fit these files: it applies one column order to all of them, repairs broken
 quoting without a word and cannot say which line it rejected. So files are read as lines, and the fields
@@ -13,44 +13,86 @@ are cut out with column expressions:
 Parsing yields one row per line. Data lines have a ``status``; headers and empty lines have none.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelwright.declarations import SOURCES, Source
+from funnelwright.operators.joins import union_all
 from funnelwright.operators.skew import HotKeys, lookup
-from funnelwright.storage.files import Files, follow_files
+from funnelwright.storage.files import Files, ListedFile, follow_files, is_hidden, literal_path
 from funnelwright.storage.scratch import Scratch
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_STAND_IN_PREFIX = "copy-of-"
+_SOURCE_OF_EXPORT = "substring_index(file_name, '/', 1)"
+_SOURCE_OF_SEED = "substring_index(file_name, '.', 1)"
+MANIFEST_COLUMNS = ("file_name", "source_table", "header_ok", "loaded_lines", "rejected_lines", "checksum", "loaded_at")
 
 
-def read_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files below a folder, for ``parse_text``, stamped with their file's modification time."""
-    return _with_origin(spark.read.text(folder, **_TEXT_OPTIONS), folder, "_metadata.file_modification_time")
+def seed_file(folder: str, source: Source) -> str:
+    return f"{folder}/{source.name}.csv"
 
 
 def follow_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of files as they appear below a folder. Each micro-batch is for ``parse_text``.
+    """The lines of files as they appear below a folder. Each micro-batch is for ``parse_text``."""
+    return _with_origin(follow_files(spark).text(folder, **_TEXT_OPTIONS), folder)
 
-    They are stamped with the time of their batch, so an old file that comes late still counts as a new load.
-    """
-    return _with_origin(follow_files(spark).text(folder, **_TEXT_OPTIONS), folder, "current_timestamp()")
 
+def passed_over(spark: SparkSession, folder: str) -> list[ListedFile]:
+    """The exports that Spark's reader skips without a word: empty ones, and those whose name begins with ``_`` or ``.``.
 
-def _with_origin(text: DataFrame, folder: str, arrival: str) -> DataFrame:
+    Such a name must end in ``.csv``, which tells an export from markers, checksums and unfinished uploads.
+    """
+    listed = Files(spark, folder).walk(folder)
+    return [file for file in listed if (file.name.endswith(".csv") if is_hidden(file.name) else not file.size)]
+
+
+def read_stand_ins(
+    spark: SparkSession, folder: str, unseen: Collection[ListedFile], scratch: Scratch
+) -> list[DataFrame]:
+    """The lines, if any, of files that are ``passed_over``. They are read from copies that Spark does see."""
+    if not unseen:
+        return []
+    files, copies = Files(spark, folder), f"{scratch.path}/stand-ins"
+    for file in unseen:
+        parent, _, name = f"{copies}/{file.name}".rpartition("/")
+        if file.size:
+            files.copy(f"{folder}/{file.name}", f"{parent}/{_STAND_IN_PREFIX}{name}")
+        else:
+            Files(spark, copies).write_text(f"{parent}/{_STAND_IN_PREFIX}{name}", "\n")
+    text = _with_origin(spark.read.text(copies, **_TEXT_OPTIONS), copies)
+    return [text.withColumn("file_path", F.regexp_replace("file_path", f"/{_STAND_IN_PREFIX}([^/]*)$", "/$1"))]
+
+
+def _with_origin(text: DataFrame, folder: str) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path",
         f"{Files(text.sparkSession, folder).depth(folder)} AS folder_depth",
         "_metadata.file_block_start",
-        f"CAST({arrival} AS timestamp_ntz) AS loaded_at",
         "value AS line_text",
     )
 
 
-def parse_text(text: DataFrame, scratch: Scratch) -> DataFrame:
+def parse_folder(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
+    """Parse every export below a folder."""
+    text = _with_origin(spark.read.text(literal_path(folder), **_TEXT_OPTIONS), folder)
+    return parse_text(union_all([text, *read_stand_ins(spark, folder, passed_over(spark, folder), scratch)]), scratch)
+
+
+def parse_seeds(spark: SparkSession, folder: str, sources: Collection[Source], scratch: Scratch) -> DataFrame:
+    """Parse the seed files of some sources."""
+    paths = [seed_file(folder, source) for source in sources]
+    text = _with_origin(spark.read.text([literal_path(path) for path in paths], **_TEXT_OPTIONS), folder)
+    empty = [file for file in passed_over(spark, folder) if f"{folder}/{file.name}" in paths]
+    return parse_text(union_all([text, *read_stand_ins(spark, folder, empty, scratch)]), scratch, _SOURCE_OF_SEED)
+
+
+def parse_text(text: DataFrame, scratch: Scratch, source_table: str = _SOURCE_OF_EXPORT) -> DataFrame:
     """Parse the lines of real files.
 
     Several tasks read one large file, a block each, and number their own lines. A summary of the blocks
@@ -75,20 +117,15 @@ def parse_text(text: DataFrame, scratch: Scratch) -> DataFrame:
             F.first("first_line").over(so_far).alias("header"),
         )
     )
-    numbered = lines.join(scratch.materialize(_with_layout(blocks), "blocks"), block)
-    return _parse(numbered.withColumn("line_no", F.expr("position + offset")))
+    numbered = lines.join(scratch.materialize(_with_layout(blocks, source_table), "blocks"), block)
+    return _parse(numbered.withColumn("line_no", F.expr("position + offset")), source_table)
 
 
 def parse_line_table(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Parse files that are kept as a table of numbered lines. Their rows get no arrival stamp."""
+    """Parse exports that are kept as a table of numbered lines."""
     headers = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header")
-    layouts = scratch.materialize(_with_layout(headers), "headers")
-    with_layouts = lookup(lines, layouts, HotKeys.find(lines, "file_name"))
-    return _parse(with_layouts.withColumn("loaded_at", F.expr("CAST(NULL AS timestamp_ntz)")))
-
-
-def _source_table() -> Column:
-    return F.substring_index("file_name", "/", 1)
+    layouts = scratch.materialize(_with_layout(headers, _SOURCE_OF_EXPORT), "headers")
+    return _parse(lookup(lines, layouts, HotKeys.find(lines, "file_name")), _SOURCE_OF_EXPORT)
 
 
 def _fields(text: str) -> Column:
@@ -103,10 +140,10 @@ def _fields(text: str) -> Column:
     )
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
+def _with_layout(files: DataFrame, source_table: str) -> DataFrame:
     """Replace each file's ``header`` by its ``field_count`` and, if it is usable, the ``positions`` (from 0)
     of the source's columns."""
-    declared = F.coalesce(*[F.when(_source_table() == source.name, F.lit(source.columns)) for source in SOURCES])
+    declared = F.coalesce(*[F.when(F.expr(source_table) == source.name, F.lit(source.columns)) for source in SOURCES])
     names_each_once = "forall(declared, wanted -> array_size(filter(names, name -> name = wanted)) = 1)"
     positions = "transform(declared, wanted -> int(array_position(names, wanted)) - 1)"
     return (
@@ -117,7 +154,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+def _parse(lines: DataFrame, source_table: str) -> DataFrame:
     """Classify lines that carry their file's layout. A loaded line gets ``field_values`` in the source's
     declared order, a rejected one a ``reason``."""
     content = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
@@ -133,7 +170,7 @@ def _parse(lines: DataFrame) -> DataFrame:
         WHEN status = 'malformed' THEN array_size(fields) || ' fields where the header has ' || field_count
     END"""
     return (
-        lines.withColumns({"content": F.expr(content), "source_table": _source_table()})
+        lines.withColumns({"content": F.expr(content), "source_table": F.expr(source_table)})
         .withColumn("fields", _fields("content"))
         .withColumn("status", F.expr(status))
         .selectExpr(
@@ -142,7 +179,7 @@ def _parse(lines: DataFrame) -> DataFrame:
             "source_table",
             "status",
             "if(status = 'loaded', transform(positions, place -> nullif(fields[place], '')), NULL) AS field_values",
-            "loaded_at",
+            "xxhash64(line_no, line_text) AS checksum",
             "positions IS NOT NULL AS header_ok",
             f"{reason} AS reason",
             "if(status != 'loaded', line_text, NULL) AS line_text",
@@ -150,18 +187,27 @@ def _parse(lines: DataFrame) -> DataFrame:
     )
 
 
-def source_rows(parsed: DataFrame, source: Source) -> DataFrame:
-    """The loaded lines of one source, under its declared schema."""
+def store(parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Materialize parsed lines in a folder per ``destination``, so that each table later reads only its own."""
+    destination = F.expr("if(status = 'loaded', source_table, 'not_loaded')")
+    return scratch.materialize(parsed.withColumn("destination", destination), "parsed", ["destination"])
+
+
+def source_rows(stored: DataFrame, source: Source) -> DataFrame:
+    """The stamped lines of one source, under its declared schema and with the name of their file."""
     values = [f"field_values[{index}] AS {column}" for index, column in enumerate(source.columns)]
-    return parsed.where(f"source_table = '{source.name}' AND status = 'loaded'").selectExpr(*values, "loaded_at")
+    return stored.where(F.col("destination") == source.name).selectExpr(*values, "loaded_at", "file_name")
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("status != 'loaded'").select("file_name", "line_no", "line_text", "status", "reason")
+def rejected_lines(stored: DataFrame) -> DataFrame:
+    rejected = stored.where("destination = 'not_loaded' AND status IS NOT NULL")
+    return rejected.select("file_name", "line_no", "line_text", "status", "reason")
 
 
-def manifest(parsed: DataFrame) -> DataFrame:
-    """One row per file: whether its header was usable, and how many lines were loaded and rejected."""
-    return parsed.groupBy("file_name", "source_table", "header_ok").agg(
-        F.expr("count_if(status = 'loaded') AS loaded_lines"), F.expr("count_if(status != 'loaded') AS rejected_lines")
+def manifest(stored: DataFrame) -> DataFrame:
+    """One row per file of stamped lines: whether its header was usable, its counts of lines and their checksum."""
+    return stored.groupBy("file_name", "source_table", "header_ok", "loaded_at").agg(
+        F.expr("count_if(status = 'loaded') AS loaded_lines"),
+        F.expr("count_if(status != 'loaded') AS rejected_lines"),
+        F.bit_xor("checksum").alias("checksum"),
     )

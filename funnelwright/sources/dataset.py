@@ -7,9 +7,11 @@ from os import PathLike, fspath
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, SOURCES, SPEND, InputTable, Source
+from funnelwright.operators.funnel import Traffic
 from funnelwright.operators.staging import stage
 from funnelwright.operators.versions import current_rows
 from funnelwright.session import run_together
+from funnelwright.sources import by_session
 from funnelwright.storage.files import Files
 from funnelwright.storage.tables import StoredTable
 
@@ -22,17 +24,19 @@ class Dataset:
     """The input tables in one folder.
 
     A table is either ``<folder>/<name>.parquet`` (a file or a folder of files) or a stored table
-    ``<folder>/<name>``, so a warehouse's ``raw`` and ``sample`` layers are datasets too.
+    ``<folder>/<name>``, so a warehouse's ``raw`` and ``sample`` layers are datasets too. So is its ``by_session``
+    layer, on which the funnel needs no shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str | PathLike) -> None:
         self.spark = spark
         self._files = Files(spark, fspath(folder))
         self.folder = self._files.qualify(fspath(folder))
+        self._bucketed_copy = by_session.newest_copy(self._files, self.folder)
         self._opened: dict[str, DataFrame] = {}
 
     def location(self, table: InputTable) -> str:
-        plain = f"{self.folder}/{table.name}.parquet"
+        plain = f"{self._bucketed_copy or self.folder}/{table.name}.parquet"
         if self._files.exists(plain):
             return plain
         stored = StoredTable(self.spark, f"{self.folder}/{table.name}")
@@ -84,6 +88,13 @@ class Dataset:
     def spend(self) -> DataFrame:
         return self.staged(SPEND)
 
+    @cached_property
+    def traffic(self) -> list[Traffic]:
+        """The sessions and their requests, in parts that share no session id and are joined one by one."""
+        if self._bucketed_copy:
+            return by_session.read_traffic(self.spark, self._bucketed_copy)
+        return [Traffic(self.sessions, self.contacts)]
+
     @cached_property
     def therapists(self) -> DataFrame:
         """One row per therapist: their current signup, with the referral source as ``channel``."""

@@ -16,6 +16,15 @@ def load_time(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def arrival_stamp() -> Column:
+    """``loaded_at`` for jobs that would lose or miscount a row without one, and so rather stop."""
+    return F.coalesce("loaded_at", F.raise_error("A row has no loaded_at; every loader must stamp its rows"))
+
+
+class HistoryChangedError(RuntimeError):
+    """Rows that a job has already applied were replaced, removed or added to."""
+
+
 @dataclass(frozen=True)
 class Deliveries:
     """Deliveries numbered from 1, each with the rows loaded after the previous one's end, up to its own."""
@@ -30,24 +39,22 @@ class Deliveries:
         return self.numbers[last_finished:]
 
     def holds(self, number: int) -> Column:
-        """Whether a row belongs to a delivery. Rows without an arrival stamp belong to the first."""
+        """Whether a row belongs to a delivery."""
         loaded_at = F.col("loaded_at")
         up_to_end = loaded_at <= load_time(self.ends[number - 1])
-        if number == 1:
-            return up_to_end | loaded_at.isNull()
-        return up_to_end & (loaded_at > load_time(self.ends[number - 2]))
+        return up_to_end if number == 1 else up_to_end & (loaded_at > load_time(self.ends[number - 2]))
 
 
 class DeliveryLog:
-    """A job's record of where its deliveries end, as one empty file for each.
+    """A job's record of where its deliveries end and how many rows they cover, as empty files.
 
     Deliveries are recorded before they are applied. So a job that is run again cuts the tables exactly as
     before, even if they have grown, and finds whatever was loaded since in a further delivery. For that,
-    all rows with one arrival stamp must appear together, and later rows must have later stamps.
+    the tables may only grow, and later rows must have later stamps. The count of rows shows when they did not.
     """
 
     def __init__(self, warehouse: Warehouse, job_name: str) -> None:
-        self._files = warehouse.files
+        self._files, self._job_name = warehouse.files, job_name
         self._folder = warehouse.path(Layer.STATE, job_name, "deliveries")
 
     def plan(self, tables: Iterable[DataFrame], cutoffs: Sequence[datetime] = (), parts: int = 1) -> Deliveries:
@@ -55,11 +62,16 @@ class DeliveryLog:
 
         The rest is cut just before each of the ``cutoffs``, and into ``parts`` of equal duration.
         """
-        ends = [datetime.fromisoformat(path.rpartition("/")[2]) for path in self._files.glob(f"{self._folder}/[0-9]*")]
-        stamps = union_all(table.select("loaded_at") for table in tables)
-        if ends:
-            stamps = stamps.where(F.col("loaded_at") > load_time(ends[-1]))
-        first, last = stamps.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        records = [path.rpartition("/")[2].partition("-rows") for path in self._files.glob(f"{self._folder}/[0-9]*")]
+        ends = [datetime.fromisoformat(end) for end, _, _ in records]
+        stamps = union_all(table.select(arrival_stamp().alias("stamp")) for table in tables)
+        new = F.when(F.col("stamp") > load_time(ends[-1]), F.col("stamp")) if ends else F.col("stamp")
+        first, last, new_rows, rows = stamps.agg(F.min(new), F.max(new), F.count(new), F.count("stamp")).first()
+        if records and (covered := records[-1][2]) and int(covered) != rows - new_rows:
+            raise HistoryChangedError(
+                f"{self._job_name} has taken in {covered} rows loaded up to {ends[-1]}, but the tables now hold "
+                f"{rows - new_rows} such rows. It cannot take rows back: run it on a new target."
+            )
         if last is None:
             # Even without rows there is a first delivery, which creates the job's tables.
             new_ends = set() if ends else {datetime.min}
@@ -68,6 +80,7 @@ class DeliveryLog:
             new_ends |= {cutoff - timedelta.resolution for cutoff in cutoffs if cutoff <= last}
         for end in sorted(new_ends):
             if not ends or end > ends[-1]:
-                self._files.touch(f"{self._folder}/{end.year:04d}{end:%m%dT%H%M%S.%f}")
+                count = f"-rows{rows}" if end == last else ""
+                self._files.touch(f"{self._folder}/{end.year:04d}{end:%m%dT%H%M%S.%f}{count}")
                 ends.append(end)
         return Deliveries(tuple(ends))

@@ -1,5 +1,9 @@
 """File operations through Hadoop's file system, so that they work wherever Spark can read and write."""
 
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -13,12 +17,29 @@ def follow_files(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
+def literal_path(path: str) -> str:
+    """A pattern that matches exactly one path, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.rpartition("/")[2].startswith(("_", "."))
+
+
+class ListedFile(NamedTuple):
+    name: str
+    size: int
+    modified: int
+
+
 class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(self._settings)
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -31,9 +52,24 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, folder: str) -> int:
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
-        matches = self._system.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+        if not (matches := self._system.globStatus(self._path(pattern))):
+            return []
+        # Joined in the JVM, any number of paths comes over in one call.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        return sorted(self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0").split("\0"))
+
+    def walk(self, folder: str, prefix: str = "") -> Iterator[ListedFile]:
+        """The files below a folder, named from there. Hidden files are listed, but hidden folders are not entered."""
+        for entry in self._system.listStatus(self._path(folder)):
+            name = entry.getPath().getName()
+            if not entry.isDirectory():
+                yield ListedFile(prefix + name, entry.getLen(), entry.getModificationTime())
+            elif not is_hidden(name):
+                yield from self.walk(f"{folder}/{name}", f"{prefix}{name}/")
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -41,9 +77,30 @@ class Files:
     def touch(self, path: str) -> None:
         self._system.createNewFile(self._path(path))
 
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._system.create(self._path(path))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def remove(self, folder: str) -> None:
         self._system.delete(self._path(folder), True)
 
+    def copy(self, path: str, destination: str) -> None:
+        """Copy a file, also to another file system."""
+        target = self._path(destination)
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            self._system, self._path(path), target.getFileSystem(self._settings), target, False, self._settings
+        )
+
     def move(self, path: str, destination: str) -> None:
         target = self._path(destination)
         self._system.mkdirs(target.getParent())

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +31,14 @@ class Scratch:
         parent = parent or f"{_shared_folder(spark)}/funnelwright"
         self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
-    def materialize(self, rows: DataFrame, name: str = "rows") -> DataFrame:
+    def materialize(self, rows: DataFrame, name: str = "rows", partition_by: Sequence[str] = ()) -> DataFrame:
         """Write rows that several steps need, and read them back.
 
         Unlike a cache, the files outlive any executor, later steps read only the columns they use, and the
         planner learns their true size.
         """
         path = f"{self.path}/{name}"
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:

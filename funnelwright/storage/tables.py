@@ -4,8 +4,9 @@ Overwriting a Parquet folder deletes the old files first, and appending to it ca
 every write here goes to a new, numbered subfolder, and counts only once Spark has put its ``_SUCCESS``
 marker there::
 
-    mart/00000001-full-batch1-5c1e…/     the whole table as of batch 1
-    mart/00000002-delta-batch2-90ab…/    rows that batch 2 added or replaced
+    mart/00000001-full-batch1-5c1e…/       the whole table as of batch 1
+    mart/00000002-delta-batch2-90ab…/      rows that batch 2 added or replaced
+    mart/00000018-merged-batch17-77f0…/    the deltas just before it, in one folder
 
 A stopped job leaves a folder without the marker, which readers ignore, and writing a finished batch again
 does nothing. Nothing is ever deleted. Each table expects one writer at a time.
@@ -14,7 +15,9 @@ does nothing. Nothing is ever deleted. Each table expects one writer at a time.
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,59 +25,73 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelwright.operators.joins import join_null_safe
+from funnelwright.storage.buckets import Buckets
 from funnelwright.storage.files import Files
 from funnelwright.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-FULL, DELTA = "full", "delta"
-_FINISHED_WRITE = re.compile(rf"(?P<path>.*/\d+-(?P<kind>{FULL}|{DELTA})-batch(?P<batch>\d+)-\w+)/_SUCCESS")
+FULL, MERGED, DELTA = "full", "merged", "delta"
+_FOLDER = re.compile(rf".*/(?P<number>\d+)-(?P<kind>{FULL}|{MERGED}|{DELTA})-batch(?P<batch>\d+)-\w+")
 _KEY_MARKER = "_KEYED_BY_"
+_UNDONE_MARKER = "_UNDONE"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Write(NamedTuple):
+    number: int
     batch: int
     kind: str
     path: str
 
 
-def _since_last_full(writes: list[Write]) -> list[Write]:
-    start = max((index for index, write in enumerate(writes) if write.kind == FULL), default=0)
-    return writes[start:]
+def _live(newest_first: Iterable[Write]) -> list[Write]:
+    """The writes that no later one has replaced, oldest first."""
+    live, is_merged = [], False
+    for write in newest_first:
+        if write.kind != DELTA or not is_merged:
+            live.append(write)
+        if write.kind == FULL:
+            break
+        is_merged |= write.kind == MERGED
+    return live[::-1]
 
 
 class StoredTable:
     """A table that is replaced as a whole or appended to batch by batch.
 
-    Batches count from 1. What a table holds before its first batch belongs to batch 0.
+    Batches count from 1. What a table holds before its first batch belongs to batch 0. A table that batches are
+    matched against names their key as ``bucket_by``, and is then never shuffled for it.
+
+    Every ``compact_after`` deltas are merged into one folder. The table is written out in full only when it has
+    doubled, so the cost of compaction follows the rows added and not the rows stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[str] = (), compact_after: int = 16) -> None:
         self.spark = spark
         self.path = path
+        self._bucket_by = list(bucket_by)
+        self._compact_after = compact_after
         self._files = Files(spark, path)
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return bool(self._finished_writes())
+        return any(self._finished_writes())
 
     def last_batch(self) -> int:
-        return max((write.batch for write in self._finished_writes()), default=0)
+        return next((write.batch for write in self._finished_writes()), 0)
 
     def has_batch(self, batch: int) -> bool:
-        return any(write.batch >= batch for write in self._finished_writes())
+        return next((write.batch >= batch for write in self._finished_writes()), False)
 
     def location(self) -> str:
         """One path, a pattern if need be, under which Spark's Parquet reader finds the stored rows."""
-        paths = [write.path for write in self._live_writes()]
-        if len(paths) == 1:
-            return paths[0]
-        return self.path + "/{" + ",".join(path.rpartition("/")[2] for path in paths) + "}"
+        return self._pattern(self._live_writes())
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a later full write has replaced, for whoever is in charge of retention."""
-        writes = self._finished_writes()
-        return [write.path for write in writes[: len(writes) - len(_since_last_full(writes))]]
+        """Folders that later writes have replaced, for whoever is in charge of retention."""
+        writes = list(self._finished_writes())
+        return [write.path for write in sorted(set(writes) - set(_live(writes)))]
 
     def read(self) -> DataFrame:
         return self._rows(self._live_writes())
@@ -86,7 +103,20 @@ class StoredTable:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([write for write in self._finished_writes() if write.batch == batch][:1])
+        *_, first = takewhile(lambda write: write.batch >= batch, self._finished_writes())
+        return self._scan([first])
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame | None:
+        """The rows of a bucketed table that batch ``before`` found under the keys of ``wanted``, if it found the table.
+
+        Only those keys are shuffled, and the stored rows stream past them. The scan skips what lies outside the range
+        of the keys, which is most of the history if ids rise with time.
+        """
+        if not (stored := self._writes_before(before)):
+            return None
+        keys, leading = wanted.select(*self._bucket_by), F.col(self._bucket_by[0])
+        in_range = self._scan(stored).where(leading.between(*keys.agg(F.min(leading), F.max(leading)).first()))
+        return in_range.join(keys.distinct().hint("shuffle_hash"), self._bucket_by, "left_semi")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored. This uses up no batch number."""
@@ -98,96 +128,121 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         if not self.has_batch(batch):
-            self._write(rows, batch, DELTA)
+            self._compact()
+            self._write(rows, batch, DELTA if self.exists() else FULL)
+
+    def undo(self, batch: int) -> None:
+        """Void what was written from ``batch`` on, so that it can be written again with other rows."""
+        for write in list(takewhile(lambda write: write.batch >= batch, self._finished_writes())):
+            self._files.touch(f"{write.path}/{_UNDONE_MARKER}")
+
+    @cached_property
+    def _buckets(self) -> Buckets:
+        return Buckets.of_folder(self.spark, self.path, *self._bucket_by)
+
+    def _compact(self) -> None:
+        live = _live(self._finished_writes())
+        deltas = [write for write in live if write.kind == DELTA]
+        if len(deltas) >= self._compact_after:
+            base, *added = (self._files.size(write.path) for write in live)
+            replaced, kind = (live, FULL) if sum(added) >= base else (deltas, MERGED)
+            self._write(self._combined(replaced), live[-1].batch, kind)
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> Write:
-        begun = [folder.rpartition("/")[2] for folder in self._files.glob(f"{self.path}/[0-9]*-*-batch*")]
-        number = 1 + max((int(name.partition("-")[0]) for name in begun), default=0)
+        number = 1 + max((write.number for write in self._begun_writes()), default=0)
         path = f"{self.path}/{number:08d}-{kind}-batch{batch}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        if self._bucket_by:
+            self._buckets.write(rows, path, **_MARK_SUCCESS)
+        else:
+            rows.write.options(**_MARK_SUCCESS).parquet(path)
         log.info("Wrote %s", path)
         self._schema = rows.schema
-        return Write(batch, kind, path)
+        return Write(number, batch, kind, path)
+
+    def _begun_writes(self) -> list[Write]:
+        folders = filter(None, map(_FOLDER.fullmatch, self._files.glob(f"{self.path}/[0-9]*")))
+        return [Write(int(folder["number"]), int(folder["batch"]), folder["kind"], folder[0]) for folder in folders]
 
-    def _finished_writes(self) -> list[Write]:
-        markers = map(_FINISHED_WRITE.fullmatch, self._files.glob(f"{self.path}/[0-9]*/_SUCCESS"))
-        return [Write(int(marker["batch"]), marker["kind"], marker["path"]) for marker in markers if marker]
+    def _finished_writes(self) -> Iterator[Write]:
+        """Newest first, and lazily, so that folders which are long superseded are never opened."""
+        for write in reversed(self._begun_writes()):
+            if self._files.exists(f"{write.path}/_SUCCESS") and not self._files.exists(f"{write.path}/{_UNDONE_MARKER}"):
+                yield write
 
     def _writes_before(self, batch: int) -> list[Write]:
-        return _since_last_full([write for write in self._finished_writes() if write.batch < batch])
+        return _live(write for write in self._finished_writes() if write.batch < batch)
 
     def _live_writes(self) -> list[Write]:
-        writes = self._finished_writes()
-        if not writes:
+        if not (live := _live(self._finished_writes())):
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return _since_last_full(writes)
+        return live
+
+    def _pattern(self, writes: list[Write]) -> str:
+        names = ",".join(write.path.rpartition("/")[2] for write in writes)
+        return f"{self.path}/{{{names}}}" if len(writes) > 1 else writes[0].path
 
     def _rows(self, writes: list[Write]) -> DataFrame:
+        """What readers see of some writes."""
+        return self._combined(writes)
+
+    def _combined(self, writes: list[Write]) -> DataFrame:
+        """What one folder must hold to stand for some writes."""
         return self._scan(writes)
 
     def _scan(self, writes: list[Write]) -> DataFrame:
         if self._schema is None:
             self._schema = self.spark.read.parquet(writes[-1].path).schema
+        if self._bucket_by:
+            return self._buckets.read(self.spark, self._schema, self._pattern(writes))
         return self.spark.read.schema(self._schema).parquet(*[write.path for write in writes])
 
 
 class KeyedTable(StoredTable):
-    """A table in which each batch replaces all rows of the keys it names. Null is a key like any other.
+    """A table in which each batch replaces all rows of the keys it names.
 
-    An upsert writes only those rows, and reading picks each key's newest batch. Once ``compact_after``
-    folders have piled up, the next upsert writes the table out in full, which keeps reading cheap.
+    An upsert writes only those rows, and reading picks each key's newest batch. A table with a row per id is
+    ``bucketed`` by its key, which must then not be null. In any other, null is a key like the rest.
     """
 
     _BATCH = "written_in_batch"
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], bucketed: bool = False, compact_after: int = 16
+    ) -> None:
+        super().__init__(spark, path, key if bucketed else (), compact_after)
         self.key = list(key)
-        self._compact_after = max(compact_after, 2)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        if self.has_batch(batch):
-            return
-        rows = rows.withColumn(self._BATCH, F.lit(batch))
-        stored = self._writes_before(batch)
-        if not stored:
-            self._files.touch(f"{self.path}/{_KEY_MARKER}{','.join(self.key)}")
-            self._write(rows, batch, FULL)
-        elif len(stored) < self._compact_after:
-            self._write(rows, batch, DELTA)
-        else:
-            newer = self._newest(self._scan(stored[1:]).unionByName(rows))
-            self._write(self._overlay(self._scan(stored[:1]), newer), batch, FULL)
+        self._files.touch(f"{self.path}/{_KEY_MARKER}{','.join(self.key)}")
+        self.append(rows.withColumn(self._BATCH, F.lit(batch)), batch)
 
     def merge(self, incoming: DataFrame, batch: int, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``resolve`` makes of the incoming rows together with the stored rows of their keys."""
+        """Upsert into a bucketed table what ``resolve`` makes of the incoming rows and the stored rows of their keys."""
         if not self.exists():
             self.upsert(resolve(incoming), batch)
         elif not self.has_batch(batch):
-            # Once written, the incoming rows have a known size. If they are few, Spark sends their keys to the
-            # stored files instead of shuffling the table.
             with Scratch(self.spark, "merge") as scratch:
                 incoming = scratch.materialize(incoming)
                 self.upsert(resolve(incoming.unionByName(self.lookup(incoming, before=batch))), batch)
 
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows that batch ``before`` found under the keys of ``wanted``."""
-        stored = self._writes_before(before)
-        found = join_null_safe(self._scan(stored), wanted.select(*self.key).distinct(), self.key, "left_semi")
-        return (self._newest(found) if len(stored) > 1 else found).drop(self._BATCH)
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame | None:
+        found = super().lookup(wanted, before)
+        return None if found is None else self._newest(found).drop(self._BATCH)
 
     def read_batch(self, batch: int) -> DataFrame:
-        return super().read_batch(batch).where(f"{self._BATCH} = {batch}").drop(self._BATCH)
+        return super().read_batch(batch).drop(self._BATCH)
 
     def _rows(self, writes: list[Write]) -> DataFrame:
-        rows, deltas = self._scan(writes[:1]), writes[1:]
-        if deltas:
-            newer = self._scan(deltas)
-            rows = self._overlay(rows, self._newest(newer) if len(deltas) > 1 else newer)
-        return rows.drop(self._BATCH)
+        return self._combined(writes).drop(self._BATCH)
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return join_null_safe(older, newer.select(*self.key), self.key, "left_anti").unionByName(newer)
+    def _combined(self, writes: list[Write]) -> DataFrame:
+        oldest, later = self._scan(writes[:1]), writes[1:]
+        if not later:
+            return oldest
+        newer = self._newest(self._scan(later)) if len(later) > 1 else self._scan(later)
+        # A null-safe join hashes other expressions than the key itself, so it could not use the buckets.
+        join = DataFrame.join if self._bucket_by else join_null_safe
+        return join(oldest, newer.select(*self.key), self.key, "left_anti").unionByName(newer)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(self._BATCH)))
@@ -195,7 +250,7 @@ class KeyedTable(StoredTable):
 
 
 def open_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table at a path, keyed if it was written so."""
+    """The table at a path for reading, keyed if it was written so."""
     if markers := Files(spark, path).glob(f"{path}/{_KEY_MARKER}*"):
         return KeyedTable(spark, path, markers[0].rpartition(_KEY_MARKER)[2].split(","))
     return StoredTable(spark, path)

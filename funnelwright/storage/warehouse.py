@@ -1,14 +1,10 @@
 """The place that jobs write to, divided into layers."""
 
-import uuid
 from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from funnelwright.operators.skew import HotKeys
-from funnelwright.session import shuffle_partitions
 from funnelwright.storage.files import Files
 from funnelwright.storage.scratch import Scratch
 from funnelwright.storage.tables import KeyedTable, StoredTable, open_table
@@ -18,6 +14,7 @@ NAMESPACE_SETTING = "spark.funnelwright.namespace"
 
 class Layer(StrEnum):
     RAW = "raw"
+    BY_SESSION = "by_session"
     STAGING = "staging"
     MARTS = "marts"
     QUARANTINE = "quarantine"
@@ -44,11 +41,11 @@ class Warehouse:
     def path(self, layer: Layer, *names: str) -> str:
         return "/".join([self.root, layer, *names])
 
-    def table(self, layer: Layer, name: str) -> StoredTable:
-        return StoredTable(self.spark, self.path(layer, name))
+    def table(self, layer: Layer, name: str, bucket_by: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, self.path(layer, name), bucket_by)
 
-    def keyed_table(self, layer: Layer, name: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(layer, name), key)
+    def keyed_table(self, layer: Layer, name: str, key: Sequence[str], bucketed: bool = False) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(layer, name), key, bucketed)
 
     def read(self, layer: Layer, name: str) -> DataFrame:
         """The present rows of a table, however it is written."""
@@ -68,19 +65,6 @@ class Warehouse:
         view, files = self._new_catalog_name(layer, name), location.replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM parquet.`{files}`")
 
-    def publish_bucketed(self, layer: Layer, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Store rows as a catalog table with one bucket of ``key`` per shuffle partition, and return it.
-
-        Spark joins and groups such tables on their key without a shuffle. A hot key is written by many tasks.
-        """
-        table, buckets = self._new_catalog_name(layer, name), shuffle_partitions(self.spark)
-        task = F.pmod(F.hash(key), F.lit(buckets)) + HotKeys.find(rows, key).one_slice(rows.columns)
-        writer = rows.withColumn("_task", task).repartitionById(buckets, "_task").drop("_task").write
-        writer.bucketBy(buckets, key).saveAsTable(
-            table, format="parquet", mode="overwrite", path=self.path(layer, name, uuid.uuid4().hex)
-        )
-        return self.spark.table(table)
-
     def publish_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a mart, then point its catalog name at the new files. Returns the stored rows."""
         table = self.table(Layer.MARTS, name)

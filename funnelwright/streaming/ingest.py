@@ -1,24 +1,26 @@
 """Loads CSV exports into the raw layer as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from funnelwright.plans.loading import destinations
-from funnelwright.session import run_together
+from funnelwright.operators.joins import union_all
+from funnelwright.plans.raw_layer import RawLayer
 from funnelwright.sources import csv_exports
+from funnelwright.storage.files import ListedFile
 from funnelwright.storage.scratch import Scratch
-from funnelwright.storage.warehouse import Layer, Warehouse
-from funnelwright.streaming.live_job import LiveJob, for_each_batch
+from funnelwright.storage.warehouse import Warehouse
+from funnelwright.streaming.live_job import LiveJob
 
-_MANIFEST = "file_name string, source_table string, header_ok boolean, loaded_lines long, rejected_lines long"
+_RESULT = "file_name string, source_table string, header_ok boolean, loaded_lines long, rejected_lines long"
 
 
 class FileIngest(LiveJob):
     """Appends each new file below ``<landing>/<source name>/`` to its raw table, exactly once.
 
-    Files must appear whole, for instance by being renamed into place. The result is the manifest.
+    Files must appear whole, for instance by being renamed into place. Those that Spark's stream does not see come
+    along with the next batch, or when the job finishes. The raw layer knows every file by its content, so neither a
+    repeated batch nor a file that another loader has taken in counts twice. The result is the manifest.
     """
 
     name = "file_ingest"
@@ -26,22 +28,30 @@ class FileIngest(LiveJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.manifest = warehouse.table(Layer.AUDIT, "file_manifest")
+        self.raw = RawLayer(warehouse)
+        self._landing = ""
+        self._swept: set[ListedFile] = set()
 
     def open_streams(self, landing: str) -> list[DataFrame]:
+        self._landing = landing
         return [csv_exports.follow_text(self.spark, landing)]
 
     def writers(self, text: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"files": for_each_batch(self.apply, text)}
+        return {"files": text.writeStream.foreachBatch(lambda lines, _: self._load(lines))}
+
+    def finish(self) -> None:
+        self._load()
 
-    def apply(self, batch: int, text: DataFrame) -> None:
-        if self.manifest.has_batch(batch):
-            return
-        with Scratch(self.spark, "ingest") as scratch:
-            parsed = scratch.materialize(csv_exports.parse_text(text, scratch))
-            appends = [partial(table.append, rows, batch) for table, rows in destinations(parsed, self.warehouse)]
-            run_together(self.spark, *appends)
-            self.manifest.append(csv_exports.manifest(parsed), batch)
+    def _load(self, *texts: DataFrame) -> None:
+        unseen = set(csv_exports.passed_over(self.spark, self._landing)) - self._swept
+        if texts or unseen:
+            with Scratch(self.spark, "ingest") as scratch:
+                text = union_all([*texts, *csv_exports.read_stand_ins(self.spark, self._landing, unseen, scratch)])
+                self.raw.add_files(csv_exports.store(csv_exports.parse_text(text, scratch), scratch))
+            self._swept |= unseen
 
     def result(self) -> DataFrame:
-        return self.manifest.read() if self.manifest.exists() else self.spark.createDataFrame([], _MANIFEST)
+        schema = StructType.fromDDL(_RESULT)
+        if not self.raw.manifest.exists():
+            return self.spark.createDataFrame([], schema)
+        return self.raw.manifest.read().select(*schema.names)

@@ -1,5 +1,5 @@
 """The streaming jobs as functions of ``(spark, data_dir)``: each works through what is there and returns
-its result. To keep one running instead, call ``start`` on its class."""
+its result. To keep one running instead, call ``follow`` on its class."""
 
 from collections.abc import Callable
 

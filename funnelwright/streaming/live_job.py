@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelwright.declarations import InputTable
 from funnelwright.operators.joins import union_all
-from funnelwright.session import SHUFFLE_PARTITIONS, temporary_settings
+from funnelwright.session import SHUFFLE_PARTITIONS, lasting_partitions, temporary_settings
 from funnelwright.storage.files import Files, follow_files
 from funnelwright.storage.tables import StoredTable
 from funnelwright.storage.warehouse import Layer, Warehouse
@@ -24,7 +24,7 @@ def large_state(spark: SparkSession) -> dict[str, str]:
     core unless the session asks for another number. The first run fixes that number for good."""
     store = "spark.sql.streaming.stateStore"
     return {
-        SHUFFLE_PARTITIONS: spark.conf.get(SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)),
+        SHUFFLE_PARTITIONS: str(lasting_partitions(spark)),
         f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{store}.rocksdb.trackTotalNumberOfRows": "false",
@@ -50,6 +50,9 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def finish(self) -> None:
+        """Do what no batch can, once the streams have stopped. Most jobs have nothing of the kind."""
+
     def open_streams(self, landing: str) -> list[DataFrame]:
         streams = []
         for table in self.inputs:
@@ -71,8 +74,26 @@ class LiveJob(ABC):
                 for part, writer in self.writers(*self.open_streams(landing)).items()
             ]
 
+    def follow(self, landing: str, every: str, finish_after_seconds: int = 24 * 3600) -> None:
+        """Follow a folder until a query fails or is stopped, pausing to ``finish`` once a day and at the end."""
+        is_stopped = False
+        while not is_stopped:
+            self.spark.streams.resetTerminated()
+            queries = self.start(landing, every)
+            try:
+                is_stopped = self.spark.streams.awaitAnyTermination(finish_after_seconds)
+            finally:
+                for query in queries:
+                    query.stop()
+            self.catch_up(landing)
+
     def catch_up(self, landing: str) -> None:
-        """Process what has landed since the last run, then stop."""
+        """Process what has landed since the last run, then stop and finish."""
+        self.process(landing)
+        self.finish()
+
+    def process(self, landing: str) -> None:
+        """Run the streams until they have worked through what has landed."""
         queries = self.start(landing, every=None)
         try:
             for query in queries:
@@ -85,12 +106,18 @@ class LiveJob(ABC):
 def for_each_batch(apply: Callable[..., None], *streams: DataFrame) -> DataStreamWriter:
     """Call ``apply(batch, *rows)`` for every micro-batch, numbered from 1, with the new rows of each stream.
 
-    The streams advance together under one checkpoint. ``apply`` must be safe to repeat for a batch.
+    The streams advance together under one checkpoint. ``apply`` must be safe to repeat for a batch. However
+    often it uses the rows, their files are read once.
     """
     columns = [stream.columns for stream in streams]
 
     def split_and_apply(rows: DataFrame, batch_id: int) -> None:
-        apply(batch_id + 1, *[rows.where(F.col("_stream") == index).select(*own) for index, own in enumerate(columns)])
+        rows.persist()
+        try:
+            parts = [rows.where(F.col("_stream") == index).select(*own) for index, own in enumerate(columns)]
+            apply(batch_id + 1, *parts)
+        finally:
+            rows.unpersist()
 
     combined = union_all(stream.withColumn("_stream", F.lit(index)) for index, stream in enumerate(streams))
     return combined.writeStream.foreachBatch(split_and_apply)

@@ -12,7 +12,8 @@ from funnelwright.operators import acquisition, changes, cohorts, funnel
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.skew import HotKeys, lookup
 from funnelwright.operators.staging import stage
-from funnelwright.plans.upkeep import CurrentSignups, IncrementalFunnel, MatchHistory
+from funnelwright.plans.upkeep import CurrentSignups, IncrementalFunnel, SlicedHistory
+from funnelwright.session import run_together
 from funnelwright.storage.warehouse import Layer, Warehouse
 from funnelwright.streaming.live_job import SMALL_STATE, LiveJob, for_each_batch, store_updates
 
@@ -65,7 +66,7 @@ class LiveFunnelEvents(LiveJob):
     """Sessions paired with the requests made within some days of them, whichever is loaded first.
 
     Pairs are stored as they are found. That a session has no request can only be said for now, so those
-    sessions are worked out and stored when the result is asked for.
+    sessions are worked out and stored whenever the job finishes a run.
     """
 
     name = "live_funnel_events"
@@ -73,7 +74,9 @@ class LiveFunnelEvents(LiveJob):
 
     def __init__(self, warehouse: Warehouse, max_lag_days: int = 3) -> None:
         super().__init__(warehouse)
-        self.history = MatchHistory(warehouse, self.name, partial(funnel.prompt_requests, max_lag_days=max_lag_days))
+        self.max_lag_days = max_lag_days
+        self.sessions = SlicedHistory(warehouse, f"{self.name}/sessions")
+        self.requests = SlicedHistory(warehouse, f"{self.name}/requests")
         self.matched = warehouse.table(Layer.MARTS, "live_matched_sessions")
         self.unmatched = warehouse.table(Layer.MARTS, "live_unmatched_sessions")
 
@@ -83,14 +86,25 @@ class LiveFunnelEvents(LiveJob):
 
     def apply(self, batch: int, sessions: DataFrame, requests: DataFrame) -> None:
         matchable = requests.dropna(subset=["session_id", "request_date"])
-        self.matched.append(self.history.new_pairs(batch, sessions, matchable), batch)
+        (sessions, hot_sessions), (requests, hot_requests) = run_together(
+            self.spark, partial(self.sessions.append, sessions, batch), partial(self.requests.append, matchable, batch)
+        )
+        completed = [(sessions, requests)]
+        if (earlier_sessions := self.sessions.lookup(requests, hot_sessions, before=batch)) is not None:
+            earlier_requests = self.requests.lookup(sessions, hot_requests, before=batch)
+            completed += (earlier_sessions, requests), (sessions, earlier_requests)
+        pairs = (funnel.prompt_requests(*sides, hot_sessions, hot_requests, self.max_lag_days) for sides in completed)
+        self.matched.append(union_all(pairs), batch)
+
+    def finish(self) -> None:
+        if self.matched.exists() and not self.unmatched.has_batch(batch := self.matched.last_batch()):
+            sessions = self.sessions.table.read_before(batch + 1).drop("slice")
+            answered = self.matched.read().select("session_id", "session_date").distinct()
+            hot = HotKeys.find(sessions, "session_id")
+            self.unmatched.replace_once(lookup(sessions, answered, hot, "left_anti", also_on=["session_date"]), batch)
 
     def result(self) -> DataFrame:
-        sessions, matched = self.history.sessions.read(), self.matched.read()
-        answered = matched.select("session_id", "session_date").distinct()
-        hot = HotKeys.find(sessions, "session_id")
-        unmatched = self.unmatched.replace(lookup(sessions, answered, hot, "left_anti", also_on=["session_date"]))
-        return funnel.with_request_flag(union_all([matched, unmatched]))
+        return funnel.with_request_flag(union_all([self.matched.read(), self.unmatched.read()]))
 
 
 class LiveCohorts(LiveJob):

@@ -56,5 +56,6 @@ def replay(job: LiveJob, data: Dataset, batches: int = 3) -> DataFrame:
         for number in sorted({deliveries.numbers[-1]}.union(*[shipment.due for shipment in shipments])):
             for shipment in shipments:
                 shipment.land(number)
-            job.catch_up(landing)
+            job.process(landing)
+    job.finish()
     return job.result()

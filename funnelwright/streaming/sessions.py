@@ -14,6 +14,7 @@ from funnelwright.operators.activity import merge_spells
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.staging import stage
 from funnelwright.plans.upkeep import add_to_totals
+from funnelwright.sources.deliveries import arrival_stamp
 from funnelwright.storage.warehouse import Layer, Warehouse
 from funnelwright.streaming.live_job import SMALL_STATE, LiveJob, for_each_batch, large_state, store_updates
 
@@ -94,7 +95,7 @@ class ActivitySpells(LiveJob):
         super().__init__(warehouse)
         self.max_gap_days = max_gap_days
         self.as_of = as_of
-        self.table = warehouse.keyed_table(Layer.MARTS, "live_activity_spells", ["therapist_id"])
+        self.table = warehouse.keyed_table(Layer.MARTS, "live_activity_spells", ["therapist_id"], bucketed=True)
 
     def writers(self, sessions: DataFrame) -> dict[str, DataStreamWriter]:
         return {"spells": for_each_batch(self.apply, stage(sessions, SESSIONS).select("therapist_id", "session_date"))}
@@ -129,12 +130,16 @@ class SessionChecks(LiveJob):
 
     def __init__(self, warehouse: Warehouse, signups: DataFrame) -> None:
         super().__init__(warehouse)
-        self.signed_up = signups.select("therapist_id", F.lit(True).alias("signed_up")).distinct()
-        self.first_loads = warehouse.table(Layer.STATE, f"{self.name}/first_loads")
+        self._signups: DataFrame | None = signups
+        self.signed_up = warehouse.table(Layer.STATE, f"{self.name}/signed_up", bucket_by=["therapist_id"])
+        self.first_loads = warehouse.table(Layer.STATE, f"{self.name}/first_loads", bucket_by=["session_id"])
         self.table = warehouse.keyed_table(Layer.AUDIT, "live_session_checks", ["load_date"])
 
     def writers(self, sessions: DataFrame) -> dict[str, DataStreamWriter]:
-        loads = sessions.select("session_id", "therapist_id", F.to_date("loaded_at").alias("load_date"))
+        if self._signups is not None:
+            self.signed_up.replace(self._signups.select("therapist_id").dropna().distinct())
+            self._signups = None
+        loads = sessions.select("session_id", "therapist_id", F.to_date(arrival_stamp()).alias("load_date"))
         return {"checks": for_each_batch(self.apply, loads)}
 
     def apply(self, batch: int, loads: DataFrame) -> None:
@@ -152,10 +157,11 @@ class SessionChecks(LiveJob):
         add_to_totals(self.table, increments, batch)
 
     def _row_failures(self, loads: DataFrame) -> DataFrame:
+        signed_up = self.signed_up.lookup(loads, before=1).withColumn("signed_up", F.lit(True))
         return (
             loads.groupBy("therapist_id", "load_date")
             .agg(F.count("*").alias("row_count"), F.count("session_id").alias("with_id"))
-            .join(self.signed_up, "therapist_id", "left")
+            .join(signed_up, "therapist_id", "left")
             .selectExpr(
                 "load_date",
                 "row_count",
@@ -169,7 +175,7 @@ class SessionChecks(LiveJob):
     def _first_loads_set_by(self, loads: DataFrame, batch: int) -> DataFrame:
         """The ids that a batch loads for the first time, or on an earlier day than was known."""
         sightings = loads.where("session_id IS NOT NULL").withColumn("known_date", F.lit(None).cast("date"))
-        if (history := self.first_loads.read_before(batch)) is not None:
+        if (history := self.first_loads.lookup(loads, before=batch)) is not None:
             sightings = union_all([sightings, history.selectExpr("session_id", "first_load_date AS known_date")])
         return (
             sightings.groupBy("session_id")

@@ -7,11 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from funnelwright import cli
-from funnelwright.declarations import SPEND
+from funnelwright.declarations import SIGNUPS, SPEND
+from funnelwright.plans import catalog, marts
+from funnelwright.plans.raw_layer import RawLayer
 from funnelwright.session import run_together
+from funnelwright.sources.dataset import Dataset
 from funnelwright.storage.scratch import Scratch
 from funnelwright.storage.warehouse import Layer, Warehouse
-from tests.made_up import arrow_table
+from tests.made_up import arrow_table, raw
 
 
 @pytest.fixture(autouse=True)
@@ -57,6 +60,34 @@ def test_a_streaming_job_catches_up_with_a_landing_folder(spark, tmp_path, targe
     assert live.select("total_spend_usd", "therapists_acquired").collect() == [(5, 0)]
 
 
+def test_a_built_warehouse_is_queried_by_name_after_the_catalog_is_lost(spark, small_data, target, tmp_path, capsys):
+    assert cli.main(["run", "load_source_files", "--data", small_data, "--target", target]) == 0
+    built = marts.build_all_models(spark, f"{target}/raw", target).collect()
+    for layer in (Layer.STAGING, Layer.MARTS):
+        for view in spark.catalog.listTables(f"main_{layer}"):
+            spark.sql(f"DROP VIEW main_{layer}.{view.name}")
+    moved = Path(target).rename(tmp_path / "moved")
+    files = sorted(moved.rglob("*"))
+
+    assert cli.main(["sql", "SELECT DISTINCT channel FROM main_marts.mart_cac_by_channel", "--target", str(moved)]) == 0
+    assert "paid_search" in capsys.readouterr().out.rpartition("|channel")[2]
+    assert [spark.table(f"main_{row.layer}.{row.model}").count() for row in built] == [row.row_count for row in built]
+    assert sorted(moved.rglob("*")) == files
+
+
+def test_the_report_of_a_warehouse_shows_rows_loaded_since_the_build(spark, tables, target):
+    signups = {SIGNUPS: raw(spark, SIGNUPS, [{"referral_source": "social"}])}
+    layer = RawLayer(Warehouse(spark, target))
+    layer.add_rows(Dataset(spark, tables()).raw_sources() | signups)
+    marts.build_all_models(spark, f"{target}/raw", target)
+    layer.add_rows(signups | {SPEND: raw(spark, SPEND, [{"spend_usd": "5"}])})
+    assert spark.table("main_staging.stg_signups").count() == 2
+    assert set(catalog.warehouse_report(spark, target).collect()) == {
+        ("social", 1, 2, 0, 0, 0, 0, 0, 0),
+        (None, 0, 0, 0, 5, 0, 0, 0, 0),
+    }
+
+
 def test_scratch_space_is_shared_and_takes_only_its_own_files_with_it(spark):
     other = Scratch(spark, "trial").materialize(spark.range(3))
     with Scratch(spark, "trial") as scratch:

@@ -2,22 +2,34 @@
 
 import csv
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
-from funnelwright.declarations import SOURCES, SPEND
+from funnelwright.declarations import SIGNUPS, SOURCES, SPEND
 from funnelwright.definitions import sql_definition
-from funnelwright.plans.loading import files_to_channel_report, load_export_folder
+from funnelwright.plans.extracts import funnel_events_backfill
+from funnelwright.plans.incremental import cac_incremental_refresh
+from funnelwright.plans.loading import (
+    files_to_channel_report,
+    load_export_folder,
+    load_seed_folder,
+    load_source_files,
+    refresh_from_exports,
+)
+from funnelwright.plans.staging import stage_spend
 from funnelwright.session import temporary_settings
 from funnelwright.sources.dataset import Dataset
+from funnelwright.sources.deliveries import HistoryChangedError
 from funnelwright.storage.warehouse import Layer, Warehouse
-from funnelwright.streaming.jobs import stream_file_ingest
+from funnelwright.streaming.jobs import stream_file_ingest, stream_session_tests
 from tests.comparison import assert_same_rows, query
 from tests.stopping import Stopped, stop_after_write
 
 HEADER = ",".join(SPEND.columns)
+SIGNUPS_HEADER = ",".join(SIGNUPS.columns)
 
 
 @pytest.fixture
@@ -110,3 +122,96 @@ def test_arriving_files_are_loaded_exactly_once(spark, exports, target, monkeypa
     assert sorted(row.spend_id for row in loaded_spend(spark, target).collect()) == ["p1", "p1", "p2"]
     assert rejected(spark, target).count() == 2
     assert Warehouse(spark, target).read(Layer.RAW, SPEND.name).orderBy("loaded_at").tail(1)[0].spend_id == "p2"
+
+
+def test_empty_and_hidden_files_are_accounted_for_and_no_loader_repeats_another(spark, exports, target):
+    folder = exports / SPEND.name
+    (folder / "_early [1].csv").write_text(f"{HEADER}\np1,,,,\n")
+    (folder / "plain.csv").write_text(f"{HEADER}\np2,,,,\n")
+    for name in ("empty.csv", "_SUCCESS", ".upload.tmp"):
+        (folder / name).touch()
+    load_export_folder(spark, str(exports), target)
+    stage_spend(spark, f"{target}/raw", target)
+    assert stream_file_ingest(spark, str(exports), target).count() == 3
+
+    (folder / "_late.csv").write_text(f"{HEADER}\np3,,,,\n")
+    (folder / "late-and-empty.csv").touch()
+    assert sorted(stream_file_ingest(spark, str(exports), target).drop("source_table").collect()) == [
+        ("marketing_spend/_early [1].csv", True, 1, 0),
+        ("marketing_spend/_late.csv", True, 1, 0),
+        ("marketing_spend/empty.csv", False, 0, 0),
+        ("marketing_spend/late-and-empty.csv", False, 0, 0),
+        ("marketing_spend/plain.csv", True, 1, 0),
+    ]
+    assert sorted(row.spend_id for row in spark.table("main_staging.stg_spend").collect()) == ["p1", "p2", "p3"]
+
+
+def test_a_refresh_after_a_reload_counts_nothing_twice_or_stops(spark, exports, target):
+    def reload_and_refresh():
+        load_export_folder(spark, str(exports), target)
+        mart = cac_incremental_refresh(spark, f"{target}/raw", target, cutoffs=())
+        return mart.select("total_spend_usd", "therapists_acquired").collect()
+
+    (exports / SIGNUPS.name).mkdir()
+    (exports / SIGNUPS.name / "a.csv").write_text(f"{SIGNUPS_HEADER}\nt1,2025-01-06,social,,,\n")
+    bill = exports / SPEND.name / "a.csv"
+    bill.write_text(f"{HEADER}\np1,social,2025-01-06,100,\n")
+    assert reload_and_refresh() == [(100, 1)]
+    os.utime(bill, (2e9, 2e9))
+    (exports / SPEND.name / "b.csv").write_text(f"{HEADER}\np2,social,2025-01-06,5,\n")
+    assert reload_and_refresh() == [(105, 1)]
+    bill.write_text(f"{HEADER}\np1,social,2025-01-06,200,\n")
+    with pytest.raises(HistoryChangedError, match="new target"):
+        reload_and_refresh()
+
+
+def test_loaded_rows_have_stamps_that_other_jobs_can_work_with(spark, small_data, target, tmp_path):
+    load_source_files(spark, small_data, target, loaded_at=datetime(2025, 1, 1))
+    for source, rows in Dataset(spark, f"{target}/raw").raw_sources().items():
+        pq.write_table(rows.toArrow(), tmp_path / f"{source.name}.parquet")
+    for job in (stream_session_tests, funnel_events_backfill):
+        assert_same_rows(job(spark, f"{target}/raw"), query(tmp_path, sql_definition(job.__name__)))
+
+
+@pytest.mark.parametrize("job", [stream_session_tests, funnel_events_backfill])
+def test_rows_without_a_stamp_are_refused(spark, tables, job):
+    with pytest.raises(PySparkException, match="no loaded_at"):
+        job(spark, tables(directory_sessions=[{"session_id": "s1", "loaded_at": None}]))
+
+
+def test_a_seed_replaces_its_own_source_only(spark, tmp_path_factory, target):
+    def load(day, **seeds):
+        folder = tmp_path_factory.mktemp("seeds")
+        for name, text in seeds.items():
+            (folder / f"{name}.csv").write_bytes(text.encode())
+        stored = load_seed_folder(spark, str(folder), target, datetime(2026, 2, day)).collect()
+        return sorted((row.field_values[0] or "", row.loaded_at.day) for row in stored)
+
+    bills = f"{HEADER}\r\np1,,,,\r\n,,,,\r\nbroken\r\n"
+    first = load(1, marketing_spend=bills, therapist_signups=f"{SIGNUPS_HEADER}\nt1,,,,,", notes="a\nb")
+    assert first == [("", 1), ("p1", 1), ("t1", 1)]
+    assert load(2, marketing_spend=bills) == [("", 2), ("p1", 2), ("t1", 1)]
+    assert rejected(spark, target).select("file_name", "line_no").collect() == [("marketing_spend.csv", 4)]
+    assert load(3, marketing_spend=HEADER, contact_requests="") == [("t1", 1)]
+    assert rejected(spark, target).isEmpty()
+
+
+def test_a_corrected_export_takes_back_its_rows_and_a_resent_one_changes_none(spark, exports, target, monkeypatch):
+    def deliver(day, **signups):
+        (exports / f"{day}" / SIGNUPS.name).mkdir(parents=True)
+        for name, line in signups.items():
+            (exports / f"{day}" / SIGNUPS.name / f"{name}.csv").write_text(f"{SIGNUPS_HEADER}\n{line}\n")
+        return refresh_from_exports(spark, str(exports / f"{day}"), target, datetime(2026, 2, day))
+
+    deliver(1, kept="t1,2025-01-01,,,,", resent="t2,2025-02-01,,,,", faulty="t3,2023-03-01,,,,\nbroken")
+    later = {"resent": "t2,2025-02-01,,,,", "faulty": "t3,2025-03-01,,,,"}
+    stop_after_write(monkeypatch, "raw/therapist_signups", 1)
+    with pytest.raises(Stopped):
+        deliver(2, **later, never_finished="t9,2025-09-01,,,,")
+    assert deliver(3, **later, new="t4,2025-04-01,,,,").count() == 4
+
+    stored = Warehouse(spark, target).read(Layer.RAW, SIGNUPS.name).collect()
+    assert sorted((row.therapist_id, row.loaded_at.day) for row in stored) == [("t1", 1), ("t2", 1), ("t3", 3), ("t4", 3)]
+    cohorts = spark.sql("SELECT string(cohort_month), cohort_size FROM main_marts.mart_therapist_growth")
+    assert sorted(cohorts.collect()) == [(f"2025-0{month}-01", 1) for month in (1, 2, 3, 4)]
+    assert rejected(spark, target).isEmpty()

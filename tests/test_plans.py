@@ -1,13 +1,18 @@
 """The physical plans of the central jobs: what they read and what they shuffle."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from funnelwright.definitions import sql_definition
 from funnelwright.operators import acquisition, funnel, listings
-from funnelwright.plans import marts, quality
+from funnelwright.plans import extracts, loading, marts, quality
 from funnelwright.session import temporary_settings
 from funnelwright.sources.dataset import Dataset
+from tests.comparison import assert_same_rows, query
+from tests.measuring import Meter
 
 
 @pytest.fixture
@@ -38,12 +43,54 @@ def test_the_cost_mart_takes_one_shuffle_and_reads_only_its_columns(spark, small
 
 
 def test_funnel_events_shuffle_each_side_once_and_not_at_all_when_bucketed(spark, small_data, target, plan_of):
-    data = Dataset(spark, small_data)
-    assert shuffle_keys(plan_of(funnel.funnel_events(data.sessions, data.contacts))) == ["session_id", "session_id"]
+    assert shuffle_keys(plan_of(marts.funnel_events(spark, small_data))) == ["session_id", "session_id"]
+
+    for _ in range(2):
+        assert shuffle_keys(plan_of(marts.bucketed_funnel_conversion(spark, small_data, target))) == ["channel"]
+    assert [copy.name for copy in Path(target, "by_session").iterdir()] == ["00000001"]
+    assert shuffle_keys(plan_of(marts.funnel_events(spark, f"{target}/by_session"))) == []
+    with Meter(spark) as meter:
+        marts.build_all_models(spark, f"{target}/by_session", target)
+    assert "hashpartitioning(session_id" not in meter.plans
+
+
+def test_a_hot_id_is_stored_outside_the_buckets_and_changes_no_result(spark, awkward_data, small_data, target):
+    marts.bucketed_funnel_conversion(spark, small_data, target)
+    marts.bucketed_funnel_conversion(spark, awkward_data, target)
+    buckets = Path(target, "by_session/00000002/directory_sessions.parquet/ids=common").glob("*.parquet")
+    sizes = [pq.read_metadata(bucket).num_rows for bucket in buckets]
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+    events = marts.funnel_events(spark, f"{target}/by_session")
+    assert_same_rows(events, query(awkward_data, sql_definition("funnel_events")))
+
+
+def test_the_funnel_mart_reads_two_columns_of_the_sessions_twice(spark, small_data, plan_of):
+    plan = plan_of(funnel.weekly_conversion(Dataset(spark, small_data).traffic))
+    assert [re.findall(r"(\w+):string", schema) for schema in re.findall(r"ReadSchema: (.*)", plan)] == [
+        ["session_date", "channel"],
+        ["session_id", "channel"],
+        ["session_id", "request_date", "converted"],
+    ]
+
+
+def test_the_test_suite_reads_each_source_once(spark, small_data):
+    rows = sum(table.count() for table in Dataset(spark, small_data).raw_sources().values())
+    with Meter(spark) as meter:
+        quality.source_test_suite(spark, small_data)
+    assert rows <= meter.rows_read < rows + 50
+
+
+def test_each_raw_table_reads_only_its_own_part_of_the_parsed_lines(spark, small_data):
+    with Meter(spark) as meter:
+        loading.load_source_files(spark, small_data)
+    assert len(set(re.findall(r"PartitionFilters: .*destination#\d+ = (\w+)", meter.plans))) == 5
+
 
-    assert shuffle_keys(plan_of(marts.bucketed_funnel_conversion(spark, small_data, target))) == ["channel"]
-    bucketed = spark.table("main_staging.sessions_by_id"), spark.table("main_staging.contacts_by_session")
-    assert shuffle_keys(plan_of(funnel.funnel_events(*bucketed))) == []
+def test_the_backfill_pushes_its_dates_down_and_writes_a_small_month_as_one_file(spark, small_data, target):
+    with Meter(spark) as meter, temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        extracts.funnel_events_backfill(spark, small_data, target)
+    assert "GreaterThanOrEqual(session_date,2025-10-01), LessThanOrEqual(session_date,2025-12-31)" in meter.plans
+    assert {len(list(month.glob("*.parquet"))) for month in Path(target, "marts/funnel_events").glob("*=*")} == {1}
 
 
 def test_the_top_ten_are_chosen_before_the_shuffle_as_well(spark, small_data, plan_of):

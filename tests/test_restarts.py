@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from funnelwright.cli import find_jobs
+from funnelwright.declarations import CONTACTS, SESSIONS
 from funnelwright.definitions import sql_definition
 from funnelwright.functions.periods import Period
 from funnelwright.plans import extracts, incremental
@@ -74,14 +75,14 @@ def test_sessions_without_an_id_are_quarantined_once(spark, tables, target):
 def test_a_backfill_replaces_its_months_and_touches_no_other(spark, tables, target):
     def sessions_on(*days):
         data = Dataset(spark, tables(directory_sessions=[{"session_id": day, "session_date": day} for day in days]))
-        return data.sessions, data.contacts
+        return data.raw(SESSIONS), data.raw(CONTACTS)
 
     archive = extracts.EventArchive(Warehouse(spark, target))
     archive.write_all(*sessions_on("2025-01-31", "2025-02-01", "2025-03-01", "undated"))
     january = Path(target, "marts/funnel_events/session_month=2025-01-01")
     january_files = sorted(january.iterdir())
 
-    corrected = sessions_on("2025-01-15", "2025-02-02", "2025-02-28", "2025-04-01")
+    corrected = sessions_on("2025-01-15", "2025-02-02", "2025-02-28", "2025-02-30", "2025-04-01")
     for _ in range(2):
         archive.backfill(*corrected, Period(date(2025, 2, 10), date(2025, 3, 10)))
         stored = sorted(row.session_id for row in archive.read().collect())

@@ -1,6 +1,7 @@
 """What the streaming jobs have stored between one load and the next. All rows are made up for the test."""
 
 import itertools
+import threading
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -93,6 +94,21 @@ def test_a_request_waits_for_its_session(warehouse, deliver):
     assert sorted(events.select("session_id", "request_id").collect()) == [("s1", "2024-01-04"), ("s2", None)]
 
 
+def test_following_stores_the_unmatched_sessions_without_being_asked_for_the_result(spark, warehouse, tmp_path):
+    (tmp_path / "landing" / SESSIONS.name).mkdir(parents=True)
+    pq.write_table(arrow_table(SESSIONS, [{"session_id": "s1"}]), tmp_path / "landing" / SESSIONS.name / "1.parquet")
+    job = LiveFunnelEvents(warehouse)
+    following = threading.Thread(target=job.follow, args=(str(tmp_path / "landing"), "1 second"))
+    following.start()
+    while following.is_alive() and not spark.streams.active:
+        following.join(0.05)
+    [query] = spark.streams.active
+    query.processAllAvailable()
+    query.stop()
+    following.join()
+    assert [row.session_id for row in job.unmatched.read().collect()] == ["s1"]
+
+
 def test_the_repeat_is_the_later_load_even_if_it_is_delivered_first(spark, warehouse, deliver):
     job = SessionChecks(warehouse, raw(spark, SIGNUPS, [{"therapist_id": "t1"}]))
     visit = {"session_id": "s1", "therapist_id": "t1"}

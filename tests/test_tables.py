@@ -17,6 +17,10 @@ def contents(rows):
     return sorted(map(tuple, rows.collect()), key=str)
 
 
+def kinds_of_folders(path):
+    return [folder.name.split("-")[1] for folder in sorted(Path(path).glob("0*"))]
+
+
 def test_a_failed_replacement_leaves_the_old_table_whole(spark, target):
     table = StoredTable(spark, target)
     table.replace(pairs(spark, "('old', 1)"))
@@ -56,8 +60,9 @@ def test_a_full_load_does_not_use_up_the_batch_numbers_of_a_stream(spark, target
         assert contents(table.read()) == [("loaded", 0), ("streamed", batch)]
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_compaction(spark, target):
-    table = KeyedTable(spark, target, ["key"], compact_after=3)
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_compaction(spark, target, bucketed):
+    table = KeyedTable(spark, target, ["key"], bucketed, compact_after=2)
     history = [
         ("('a', 1), ('a', 2), ('b', 3), (NULL, 4)", [("a", 1), ("a", 2), ("b", 3), (None, 4)]),
         ("('a', 5), ('', 6)", [("", 6), ("a", 5), ("b", 3), (None, 4)]),
@@ -66,12 +71,35 @@ def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_compaction(spa
         ("('b', 11)", [("", 6), ("a", 10), ("b", 11), (None, 9)]),
     ]
     for batch, (values, expected) in enumerate(history, 1):
-        table.upsert(pairs(spark, values), batch)
-        assert contents(open_table(spark, target).read()) == expected
-    kinds = [folder.name.split("-")[1] for folder in sorted(Path(target).glob("0*"))]
-    assert kinds == ["full", "delta", "delta", "full", "delta"]
+        table.upsert(pairs(spark, values).where(f"key IS NOT NULL OR NOT {bucketed}"), batch)
+        expected = [row for row in expected if row[0] is not None or not bucketed]
+        assert contents(table.read()) == contents(open_table(spark, target).read()) == expected
+    assert kinds_of_folders(target) == ["full", "delta", "delta", "full", "delta", "delta"]
+    assert contents(table.read_batch(3).dropna()) == [("a", 7), ("a", 8)]
     assert contents(table.read_batch(4)) == [("a", 10)]
-    assert contents(table.lookup(pairs(spark, "('a', 0), ('z', 0)"), before=4)) == [("a", 7), ("a", 8)]
+    if bucketed:
+        assert contents(table.lookup(pairs(spark, "('a', 0), ('z', 0)"), before=4)) == [("a", 7), ("a", 8)]
+        assert contents(table.lookup(pairs(spark, "('a', 0), ('b', 0)"), before=6)) == [("a", 10), ("b", 11)]
+        assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
+def test_small_deltas_are_merged_without_rewriting_a_large_table(spark, target):
+    table = StoredTable(spark, target, compact_after=2)
+    table.append(spark.range(20_000).selectExpr("md5(string(id)) AS key", "0L AS value"), 1)
+    for batch in range(2, 7):
+        table.append(pairs(spark, f"('a', {batch})"), batch)
+    assert kinds_of_folders(target) == ["full", "delta", "delta", "merged", "delta", "delta", "merged", "delta"]
+    assert contents(table.read().where("value > 0")) == [("a", batch) for batch in range(2, 7)]
+    assert (table.read().count(), table.read_before(5).count(), len(table.superseded_folders())) == (20_005, 20_003, 4)
+
+
+def test_an_undone_batch_can_be_written_with_other_rows(spark, target):
+    table = StoredTable(spark, target)
+    table.append(pairs(spark, "('kept', 1)"), 1)
+    table.replace_once(pairs(spark, "('undone', 2)"), 2)
+    table.undo(2)
+    table.append(pairs(spark, "('again', 2)"), 2)
+    assert contents(table.read()) == [("again", 2), ("kept", 1)]
 
 
 def test_totals_add_up_once_and_stay_null_without_an_amount(spark, target):
