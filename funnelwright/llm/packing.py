@@ -36,6 +36,7 @@ BITS_PER_DIMENSION = 9
 # Copies share a place on the curve, and this many bits of their ids' hashes part them. With the curve's own bits
 # that is 52, which a double holds exactly.
 _TIE_BITS = 16
+_SAMPLES_PER_RANGE = 16
 _PIECE_COLUMNS = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -81,6 +82,13 @@ def _encode(texts: Texts, encoder: Encoder, end_id: int) -> pa.Array:
     return pa.StructArray.from_arrays([np.concatenate(keys), lengths, packed], ["curve_key", "doc_tokens", "ids"])
 
 
+def _range_bounds(encoded: DataFrame) -> list[float]:
+    """Places that cut the curve into ranges of similar size. They steer the work, but not its result."""
+    sample_size = _SAMPLES_PER_RANGE * BLOCKS_PER_PARTITION * shuffle_partitions(encoded.sparkSession)
+    sample = encoded.select("place").sample(sample_size / max(encoded.count(), sample_size), seed=0).toArrow()
+    return sorted({-math.inf, 0.0, *np.sort(sample["place"].to_numpy())[::_SAMPLES_PER_RANGE].tolist(), math.inf})
+
+
 def _cut(batches: Iterator[pa.RecordBatch], length: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
     """Cut documents whose place in the stream of all tokens is known at the ends of the sequences."""
     for batch in batches:
@@ -133,9 +141,7 @@ def pack(
     place = F.shiftleft("curve_key", _TIE_BITS) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << _TIE_BITS))
     encoded = materialize(encoded.withColumn("place", place.cast("double")).drop("curve_key"), "tokens")
 
-    ranges = BLOCKS_PER_PARTITION * shuffle_partitions(documents.sparkSession)
-    bounds = encoded.approxQuantile("place", [step / ranges for step in range(1, ranges)], 1 / ranges)
-    ranged = Bucketizer(splits=sorted({-math.inf, 0.0, *bounds, math.inf}), inputCol="place", outputCol="range")
+    ranged = Bucketizer(splits=_range_bounds(encoded), inputCol="place", outputCol="range")
     placed = with_total_before(
         ranged.transform(encoded), "position", F.col("doc_tokens"), "range", ["place", "doc_id", "ids"]
     )
