@@ -35,4 +35,5 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, plai
 
 
 def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, documents(spark, [], lang=[], source=[]), [])).isEmpty()
+    folder = write_folder(spark, tmp_path, documents(spark, [], lang=[], source=[]), [])
+    assert corpus_pipeline.run(spark, folder).isEmpty()

@@ -2,7 +2,6 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -41,7 +40,7 @@ def test_appended_shards_take_only_their_share(spark):
 
 def test_the_job_on_the_given_documents(spark, typical_data):
     rows = jobs.document_shards(spark, typical_data).collect()
-    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{typical_data}/documents.parquet").to_pylist()}
+    texts = {row.doc_id: row.text.encode() for row in jobs.read_table(spark, typical_data, "documents").collect()}
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     assert_gapless(rows)
     for row in rows:

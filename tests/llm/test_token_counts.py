@@ -21,7 +21,8 @@ def assert_sums_hold(tree):
 
 def test_counts_of_odd_texts(spark, encoder, plain_ids):
     counted = count_tokens(with_clashes(documents(spark, ODD_TEXTS), "n_tokens", "token_tree"), encoder)
-    assert in_order(counted, "doc_id", "n_tokens") == [(row, len(plain_ids(text))) for row, text in enumerate(ODD_TEXTS)]
+    expected = [len(plain_ids(text)) for text in ODD_TEXTS]
+    assert in_order(counted, "doc_id", "n_tokens") == list(enumerate(expected))
 
 
 def test_successive_edits_of_stored_trees_equal_counting_afresh(spark, encoder, plain_ids, tmp_path):
@@ -50,7 +51,7 @@ def test_successive_edits_of_stored_trees_equal_counting_afresh(spark, encoder,
 
 def test_an_edit_at_every_place_of_a_text(spark, encoder, plain_ids):
     text = "it 's  a\nword, " * 20
-    changes = [(start, start + removed, new) for start in range(len(text)) for removed in (0, 1) for new in ("", " ", "x")]
+    changes = [(start, start + cut, new) for start in range(len(text)) for cut in (0, 1) for new in ("", " ", "x")]
     counted = count_tokens(documents(spark, [text] * len(changes)), encoder)
     edited = apply_edits(counted, edit_table(spark, [(row, *change) for row, change in enumerate(changes)]), encoder)
     expected = [len(plain_ids(text[:start] + new + text[end:])) for start, end, new in changes]
