@@ -91,7 +91,12 @@ class Files:
         finally:
             stream.close()
 
+    def remove_at_exit(self, folder: str) -> None:
+        """Remove an existing folder when the application ends, unless that has happened before."""
+        self._system.deleteOnExit(self._path(folder))
+
     def remove(self, folder: str) -> None:
+        self._system.cancelDeleteOnExit(self._path(folder))
         self._system.delete(self._path(folder), True)
 
     def copy(self, path: str, destination: str) -> None:

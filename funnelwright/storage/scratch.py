@@ -24,12 +24,15 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new folder that nothing else uses. As a context manager it is removed again at the end."""
+    """A new folder that nothing else uses. It is removed after its ``with`` block, or when the application ends."""
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None) -> None:
         self._spark = spark
         parent = parent or f"{_shared_folder(spark)}/funnelwright"
         self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._files = Files(spark, self.path)
+        self._files.make_folder(self.path)
+        self._files.remove_at_exit(self.path)
 
     def materialize(self, rows: DataFrame, name: str = "rows", partition_by: Sequence[str] = ()) -> DataFrame:
         """Write rows that several steps need, and read them back.
@@ -45,9 +48,9 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        Files(self._spark, self.path).remove(self.path)
+        self._files.remove(self.path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """``Scratch.materialize`` for rows that a returned DataFrame still reads, and that therefore stay."""
+    """``Scratch.materialize`` for rows that a returned DataFrame still reads, and that stay until the end."""
     return Scratch(rows.sparkSession, purpose).materialize(rows)
