@@ -172,7 +172,7 @@ def attribute_signups(signups: DataFrame, spend: DataFrame, period: Period = REP
     )
     estimate, margin = F.col("caused_retained_and_insurance"), F.col("margin")
     is_identified = F.coalesce(margin < estimate / 2, F.lit(False))
-    verdict = {
+    certainty = {
         "caused_low": estimate - F.least(margin, estimate),
         "caused_high": estimate + margin,
         "is_identified": is_identified,
@@ -182,6 +182,6 @@ def attribute_signups(signups: DataFrame, spend: DataFrame, period: Period = REP
         weekly.groupBy("channel")
         .agg(money(F.sum("total_spend_usd")).alias("total_spend_usd"), F.sum("signups").alias("credited_signups"))
         .join(caused, "channel")
-        .withColumns(verdict)
+        .withColumns(certainty)
         .drop("margin")
     )

@@ -56,8 +56,8 @@ def _best_centres(counts: DataFrame, point: list[Column], segments: int, seed: i
             return sorted((row.point for row in few), key=sum) or [[0.0] * len(FEATURES)]
 
         def fit(start: int) -> tuple[float, list[list[float]]]:
-            k_means = KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS, tol=1e-3, seed=seed * STARTS + start)
-            model = k_means.fit(points)
+            k_means = KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS, tol=1e-3)
+            model = k_means.setSeed(seed * STARTS + start).fit(points)
             return model.summary.trainingCost, sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
 
         return min(run_together(counts.sparkSession, *[partial(fit, start) for start in range(STARTS)]))[1]

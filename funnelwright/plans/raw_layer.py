@@ -33,18 +33,18 @@ class RawLayer:
         self.rejected = warehouse.table(Layer.QUARANTINE, "rejected_lines")
         self.manifest = warehouse.table(Layer.AUDIT, "file_manifest")
 
-    def add_files(self, parsed: DataFrame, loaded_at: datetime | None = None) -> None:
+    def add_files(self, parsed: DataFrame, loaded_at: datetime | None) -> None:
         """Load new files and replace the rows of corrected ones. A file with unchanged content changes nothing.
 
-        ``parsed`` are materialized lines from ``csv_exports``. Their stamp is the present time in UTC by default.
+        ``parsed`` are materialized lines from ``csv_exports``. Without a stamp they get the present time in UTC.
         """
         self._load(parsed, loaded_at, must_be_delivered=F.lit(False), same_if=["checksum"])
 
-    def replace_files(self, parsed: DataFrame, loaded_at: datetime | None = None) -> None:
+    def replace_files(self, parsed: DataFrame, loaded_at: datetime | None) -> None:
         """Like ``add_files``, but files that are not delivered again go. Unchanged ones keep their stamps."""
         self._load(parsed, loaded_at, must_be_delivered=F.lit(True), same_if=["checksum"])
 
-    def replace_sources(self, parsed: DataFrame, sources: Collection[Source], loaded_at: datetime | None = None) -> None:
+    def replace_sources(self, parsed: DataFrame, sources: Collection[Source], loaded_at: datetime | None) -> None:
         """Replace all rows of some sources, with a new stamp even where they are unchanged, and keep the others."""
         replaced = F.col("source_table").isin([source.name for source in sources])
         self._load(parsed, loaded_at, must_be_delivered=replaced, same_if=["checksum", "loaded_at"])

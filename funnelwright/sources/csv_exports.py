@@ -1,4 +1,4 @@
-"""Reads header-first CSV files: exports, kept as ``<source name>/<any file name>``, and seed files, ``<source name>.csv``.
+"""Reads header-first CSV files: exports, ``<source name>/<any file name>``, and seeds, ``<source name>.csv``.
 
 Spark's CSV reader does not fit these files: it applies one column order to all of them, repairs broken
 quoting without a word and cannot say which line it rejected. So files are read as lines, and the fields
@@ -44,7 +44,7 @@ def follow_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passed_over(spark: SparkSession, folder: str) -> list[ListedFile]:
-    """The exports that Spark's reader skips without a word: empty ones, and those whose name begins with ``_`` or ``.``.
+    """The exports that Spark skips without a word: empty ones, and those whose name begins with ``_`` or ``.``.
 
     Such a name must end in ``.csv``, which tells an export from markers, checksums and unfinished uploads.
     """

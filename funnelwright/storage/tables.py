@@ -165,8 +165,9 @@ class StoredTable:
 
     def _finished_writes(self) -> Iterator[Write]:
         """Newest first, and lazily, so that folders which are long superseded are never opened."""
+        exists = self._files.exists
         for write in reversed(self._begun_writes()):
-            if self._files.exists(f"{write.path}/_SUCCESS") and not self._files.exists(f"{write.path}/{_UNDONE_MARKER}"):
+            if exists(f"{write.path}/_SUCCESS") and not exists(f"{write.path}/{_UNDONE_MARKER}"):
                 yield write
 
     def _writes_before(self, batch: int) -> list[Write]:
@@ -217,7 +218,7 @@ class KeyedTable(StoredTable):
         self.append(rows.withColumn(self._BATCH, F.lit(batch)), batch)
 
     def merge(self, incoming: DataFrame, batch: int, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert into a bucketed table what ``resolve`` makes of the incoming rows and the stored rows of their keys."""
+        """Upsert into a bucketed table what ``resolve`` makes of incoming rows and the stored rows of their keys."""
         if not self.exists():
             self.upsert(resolve(incoming), batch)
         elif not self.has_batch(batch):

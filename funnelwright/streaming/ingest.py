@@ -47,7 +47,7 @@ class FileIngest(LiveJob):
         if texts or unseen:
             with Scratch(self.spark, "ingest") as scratch:
                 text = union_all([*texts, *csv_exports.read_stand_ins(self.spark, self._landing, unseen, scratch)])
-                self.raw.add_files(csv_exports.store(csv_exports.parse_text(text, scratch), scratch))
+                self.raw.add_files(csv_exports.store(csv_exports.parse_text(text, scratch), scratch), loaded_at=None)
             self._swept |= unseen
 
     def result(self) -> DataFrame:

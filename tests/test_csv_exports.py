@@ -211,7 +211,8 @@ def test_a_corrected_export_takes_back_its_rows_and_a_resent_one_changes_none(sp
     assert deliver(3, **later, new="t4,2025-04-01,,,,").count() == 4
 
     stored = Warehouse(spark, target).read(Layer.RAW, SIGNUPS.name).collect()
-    assert sorted((row.therapist_id, row.loaded_at.day) for row in stored) == [("t1", 1), ("t2", 1), ("t3", 3), ("t4", 3)]
+    stamps = sorted((row.therapist_id, row.loaded_at.day) for row in stored)
+    assert stamps == [("t1", 1), ("t2", 1), ("t3", 3), ("t4", 3)]
     cohorts = spark.sql("SELECT string(cohort_month), cohort_size FROM main_marts.mart_therapist_growth")
     assert sorted(cohorts.collect()) == [(f"2025-0{month}-01", 1) for month in (1, 2, 3, 4)]
     assert rejected(spark, target).isEmpty()

@@ -42,10 +42,8 @@ def test_the_rates_of_the_cohort_mart(spark, tables):
 
 
 def test_a_cost_that_quadruples_by_price_and_retention_alike(spark, tables):
-    data = tables(
-        therapist_signups=signups("2025-03-31", both=2, neither=2) + signups("2025-04-01", both=1, insured=1, neither=2),
-        marketing_spend=[bill("2025-01-06", 200), bill("2025-06-30", 400)],
-    )
+    rows = signups("2025-03-31", both=2, neither=2) + signups("2025-04-01", both=1, insured=1, neither=2)
+    data = tables(therapist_signups=rows, marketing_spend=[bill("2025-01-06", 200), bill("2025-06-30", 400)])
     [row] = channel_reports.cac_change_breakdown(spark, data).collect()
     assert row[:2] == ("social", date(2025, 4, 1)) and row[2:] == pytest.approx((100, 400, 150, 0, 150))
 
