@@ -152,7 +152,8 @@ def attribute_signups(signups: DataFrame, spend: DataFrame, period: Period = REP
     its spend caused there and elsewhere, how many of these are retained and insured, and what each such cost.
 
     ``caused_low`` and ``caused_high`` bound that last count. An effect ``is_identified`` if they lie within half of
-    it; otherwise the data cannot tell it from one far smaller or larger, and no cost is given.
+    it, and don't reach far beyond all the signups that the channel has. Otherwise the data cannot tell the effect
+    from the baseline, and no cost is given.
     """
     if period.last_day - period.first_day < timedelta(weeks=MIN_WEEKS):
         raise ValueError(f"A media-mix model needs at least {MIN_WEEKS} weeks, which {period} does not have")
@@ -168,10 +169,12 @@ def attribute_signups(signups: DataFrame, spend: DataFrame, period: Period = REP
             F.expr("sum(signups) FILTER (WHERE channel != credited_to) AS caused_in_other_channels"),
             F.expr("sum(signups * lasting_share) AS caused_retained_and_insurance"),
             (INTERVAL_WIDTH * F.expr("sqrt(sum(variance * lasting_share * lasting_share))")).alias("margin"),
+            (INTERVAL_WIDTH * F.expr("sqrt(sum(variance) FILTER (WHERE channel = credited_to))")).alias("own_margin"),
         )
     )
     estimate, margin = F.col("caused_retained_and_insurance"), F.col("margin")
-    is_identified = F.coalesce(margin < estimate / 2, F.lit(False))
+    is_possible = F.expr("caused_in_own_channel + own_margin < 1.1 * credited_signups")
+    is_identified = F.coalesce((margin < estimate / 2) & is_possible, F.lit(False))
     certainty = {
         "caused_low": estimate - F.least(margin, estimate),
         "caused_high": estimate + margin,
@@ -183,5 +186,5 @@ def attribute_signups(signups: DataFrame, spend: DataFrame, period: Period = REP
         .agg(money(F.sum("total_spend_usd")).alias("total_spend_usd"), F.sum("signups").alias("credited_signups"))
         .join(caused, "channel")
         .withColumns(certainty)
-        .drop("margin")
+        .drop("margin", "own_margin")
     )
