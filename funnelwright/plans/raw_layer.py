@@ -93,7 +93,8 @@ class RawLayer:
             resent = delivered.select("file_name", F.lit(True).alias("is_resent"))
             differing = known.join(delivered, same_file, "left_anti").join(resent, "file_name", "left")
             withdrawn = scratch.materialize(differing.where(F.col("is_resent") | must_be_delivered), "withdrawn")
-            self._store(batch, _of_files(parsed, incoming, "left_semi"), incoming, withdrawn)
+            lines = _of_files(parsed, incoming, "left_semi")
+            self._store(batch, lines, incoming, None if withdrawn.isEmpty() else withdrawn)
 
     def _store(self, batch: int, parsed: DataFrame, files: DataFrame, withdrawn: DataFrame | None) -> None:
         """Add the lines of some files. Only the tables that hold rows of ``withdrawn`` files are rewritten."""

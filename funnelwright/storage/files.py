@@ -38,7 +38,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(self._settings)
 
     def qualify(self, path: str) -> str:
@@ -59,8 +59,9 @@ class Files:
         if not (matches := self._system.globStatus(self._path(pattern))):
             return []
         # Joined in the JVM, any number of paths comes over in one call.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
-        return sorted(self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0").split("\0"))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(joined.split("\0"))
 
     def walk(self, folder: str, prefix: str = "") -> Iterator[ListedFile]:
         """The files below a folder, named from there. Hidden files are listed, but hidden folders are not entered."""
@@ -102,7 +103,7 @@ class Files:
     def copy(self, path: str, destination: str) -> None:
         """Copy a file, also to another file system."""
         target = self._path(destination)
-        self._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
             self._system, self._path(path), target.getFileSystem(self._settings), target, False, self._settings
         )
 

@@ -19,7 +19,9 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="funnelwright-"))
+        folder = tempfile.mkdtemp(prefix="funnelwright-")
+        context.setCheckpointDir(folder)
+        Files(spark, folder).remove_at_exit(folder)
     return context.getCheckpointDir()
 
 

@@ -104,6 +104,7 @@ class LiveFunnelEvents(LiveJob):
             self.unmatched.replace_once(lookup(sessions, answered, hot, "left_anti", also_on=["session_date"]), batch)
 
     def result(self) -> DataFrame:
+        self.finish()
         return funnel.with_request_flag(union_all([self.matched.read(), self.unmatched.read()]))
 
 
