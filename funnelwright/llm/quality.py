@@ -184,7 +184,11 @@ def fit_quality_model(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     with Scratch(documents.sparkSession, "quality") as scratch:
         marks = marks.groupBy("id", "turn").agg(F.min("label").alias("label")).join(texts, "id", "left_semi")
-        chosen = scratch.materialize(marks.orderBy("turn").limit(max_documents), "chosen")
+        marks = scratch.materialize(marks, "labelled")
+        # Hashes are spread evenly, so this leaves the final sort about twice the rows that it needs.
+        share = (2 * max_documents + 100) / max(marks.count(), 1)
+        shortlist = marks.where(F.col("turn") / 2.0**64 + 0.5 <= share)
+        chosen = scratch.materialize(shortlist.orderBy("turn").limit(max_documents), "chosen")
         examples = texts.join(F.broadcast(chosen), "id").select(
             "turn", "label", map_texts("text", _feature_lists, "array<int>").alias("features")
         )
