@@ -193,7 +193,7 @@ def _summarise_tile(tile: pa.RecordBatch, hashing: LatticeHash, threshold: float
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.95,
-    recall: float = 0.999,
+    recall: float = 0.9999,
     tile_rows: int = 8000,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
