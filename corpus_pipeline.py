@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.llm.boilerplate import remove_boilerplate
 from funnelwright.llm.decontamination import decontaminate
-from funnelwright.llm.jobs import piece_checksums, read_table
+from funnelwright.llm.jobs import read_table
 from funnelwright.llm.language_id import fit_language_model, keep_identified
 from funnelwright.llm.packing import pack
 from funnelwright.llm.simhash_dedup import drop_near_duplicates
@@ -41,8 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of 1,024-token sequences, related documents side by side."""
-    return piece_checksums(pack(docs, Encoder()))
+    """Cut the documents' token ids into the pieces of 1,024-token sequences, related documents side by side."""
+    return pack(docs, Encoder())
 
 
 STAGES = [
