@@ -5,6 +5,10 @@ quality) and ``benchmark`` (item_id, text). Jobs return checksums and counts in
 runs are cheap to compare.
 """
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from funnelwright.llm.packing import pack
 from funnelwright.llm.quality import fit_quality_model, score_quality
 from funnelwright.llm.sharding import assign_shards, shard_of
 from funnelwright.llm.simhash_dedup import near_duplicate_groups
+from funnelwright.llm.support.batches import Texts, map_texts
 from funnelwright.llm.support.tokenizer import Encoder
 
 
@@ -58,14 +63,21 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped")
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, related ones together, and say where each piece lies.
+
+    The checksum is that of a piece's ids as little-endian 32-bit numbers, whatever the size of the vocabulary.
+    """
+    encoder = Encoder(tokenizer_file)
+    id_type = encoder.id_type
 
+    def checksums(pieces: Texts) -> pa.Array:
+        return pa.array([zlib.crc32(np.frombuffer(ids, id_type).astype("<u4")) for ids in pieces], pa.int64())
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 1,024 tokens, related ones together, and say where each piece lies."""
-    return piece_checksums(pack(read_table(spark, data_dir, "documents"), Encoder(tokenizer_file)))
+    pieces = pack(read_table(spark, data_dir, "documents"), encoder)
+    summed = pieces.withColumn("ids", map_texts("ids", checksums, "long")).withColumnRenamed("ids", "ids_crc32")
+    # Without their ids the rows are tiny, so they are gathered into partitions that make files worth writing.
+    return summed.hint("rebalance")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ into sequences, so a sequence holds related documents, and only the very last on
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +13,6 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from funnelwright.llm.support.batches import (
     BATCH_BYTES,
@@ -24,7 +22,6 @@ from funnelwright.llm.support.batches import (
     offsets_of,
     scramble,
     sum_runs,
-    unnest,
 )
 from funnelwright.llm.support.tokenizer import ENCODING_BATCH_BYTES, Encoder
 from funnelwright.llm.support.totals import BLOCKS_PER_PARTITION, with_total_before
@@ -37,7 +34,6 @@ BITS_PER_DIMENSION = 9
 # that is 52, which a double holds exactly.
 _TIE_BITS = 16
 _SAMPLES_PER_RANGE = 16
-_PIECE_COLUMNS = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -89,29 +85,20 @@ def _range_bounds(encoded: DataFrame) -> list[float]:
     return sorted({-math.inf, 0.0, *np.sort(sample["place"].to_numpy())[::_SAMPLES_PER_RANGE].tolist(), math.inf})
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
-    """Cut documents whose place in the stream of all tokens is known at the ends of the sequences."""
-    for batch in batches:
-        done = 0
-        for part in Texts.of(batch["ids"]).parts(BATCH_BYTES):
-            documents, done = batch.slice(done, len(part)), done + len(part)
-            first, tokens = documents["position"].to_numpy(), documents["doc_tokens"].to_numpy()
-            document, number = unnest((first + tokens - 1) // length - first // length + 1)
-            first, tokens = first[document], tokens[document]
-            sequence = first // length + number
-            begin, end = np.maximum(first, sequence * length), np.minimum(first + tokens, (sequence + 1) * length)
-            ids = Texts(part.data.view(id_type).astype("<u4").view(np.uint8), offsets_of(end - begin) * 4)
-            yield pa.record_batch(
-                {
-                    "doc_id": documents["doc_id"].take(document),
-                    "start": begin - first,
-                    "length": end - begin,
-                    "ids": ids.to_arrow().cast(batch["ids"].type),
-                    "doc_tokens": tokens,
-                    "sequence_id": sequence,
-                    "offset": begin % length,
-                }
-            )
+def _cut(placed: DataFrame, length: int, id_bytes: int) -> DataFrame:
+    """Cut documents whose ``position`` in the stream of all tokens is known at the ends of the sequences."""
+    # Measuring the ids here makes Spark fetch them once per document, rather than once per piece.
+    sequences = f"sequence(position DIV {length}, (position + length(ids) DIV {id_bytes} - 1) DIV {length})"
+    spread = placed.selectExpr("*", f"explode_outer({sequences}) AS sequence_id")
+    return spread.selectExpr(
+        "doc_id",
+        f"greatest(sequence_id * {length} - position, 0) AS start",
+        f"least((sequence_id + 1) * {length} - position, doc_tokens) - start AS length",
+        f"substr(ids, start * {id_bytes} + 1, length * {id_bytes}) AS ids",
+        "doc_tokens",
+        "sequence_id",
+        f"(position + start) % {length} AS offset",
+    )
 
 
 def pack(
@@ -125,8 +112,8 @@ def pack(
     """One row for each piece of a document that lies in one sequence of ``length`` tokens.
 
     A document is its token ids followed by ``end_id``, ``doc_tokens`` in all. A piece holds ``length`` of them from
-    ``start`` on, as little-endian unsigned 32-bit ``ids``, and stands at ``offset`` in ``sequence_id``. Sequences
-    count from 0 along the curve, whatever the partitioning.
+    ``start`` on, and stands at ``offset`` in ``sequence_id``. Its ``ids`` are bytes, which
+    ``numpy.frombuffer(ids, encoder.id_type)`` reads. Sequences count from 0 along the curve, whatever the partitioning.
 
     A null or empty text is the end id alone, and a long one spans many sequences. Every row is packed, also a
     repeated one or one with a null ``doc_id``. Other columns are ignored. An empty table gives no pieces.
@@ -145,17 +132,15 @@ def pack(
     placed = with_total_before(
         ranged.transform(encoded), "position", F.col("doc_tokens"), "range", ["place", "doc_id", "ids"]
     )
-    pieces = StructType([encoded.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)])
-    cut = partial(_cut, length=length, id_type=encoder.id_type)
-    return placed.select("doc_id", "position", "doc_tokens", "ids").mapInArrow(cut, pieces)
+    return _cut(placed, length, encoder.id_type.itemsize)
 
 
-def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(pieces: DataFrame, encoder: Encoder, length: int = 1024, pad_id: int = 0) -> DataFrame:
     """Join the result of ``pack`` into whole sequences: their padded ``ids``, ``n_tokens`` and piece ``offsets``."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    in_order, padding = F.sort_array(F.collect_list(F.struct("offset", "ids"))), np.array(pad_id, encoder.id_type)
     joined = F.aggregate(in_order["ids"], F.lit(b""), lambda before, ids: F.concat(before, ids))
     return pieces.groupBy("sequence_id").agg(
-        F.rpad(joined, 4 * length, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+        F.rpad(joined, length * padding.itemsize, F.lit(padding.tobytes())).alias("ids"),
         F.sum("length").alias("n_tokens"),
         in_order["offset"].alias("offsets"),
     )

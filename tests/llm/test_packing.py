@@ -45,8 +45,9 @@ def test_odd_rows_come_back_from_the_sequences(spark, encoder, plain_ids):
     rows = documents(spark, texts, [None, *range(1, len(ODD_TEXTS)), 99, 99])
     pieces = pack(with_clashes(rows, "tokens", "ids", "place", "range", "position"), encoder, length=100, end_id=end)
     along_the_stream(pieces.collect(), 100)
-    sequences = sorted(assemble_sequences(pieces, 100, pad_id=7).collect())
-    stream, total = np.frombuffer(b"".join(row.ids for row in sequences), "<u4"), sum(row.n_tokens for row in sequences)
+    sequences = sorted(assemble_sequences(pieces, encoder, 100, pad_id=7).collect())
+    stream = np.frombuffer(b"".join(row.ids for row in sequences), encoder.id_type)
+    total = sum(row.n_tokens for row in sequences)
     assert len(stream) == 100 * len(sequences) and set(stream[total:]) <= {7}
     unpacked = [part[:-1].tolist() for part in np.split(stream[:total], np.flatnonzero(stream == end)[:-1] + 1)]
     assert sorted(unpacked) == sorted(map(plain_ids, texts))
