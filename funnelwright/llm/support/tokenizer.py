@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from funnelwright.llm.support.batches import Texts, offsets_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-ENCODING_BATCH_BYTES = 4 << 20
+ENCODING_BATCH_BYTES = 2 << 20
 _REMEMBERED_BYTES = 32 << 20
 _SEGMENTS_PER_CALL = 4096
 
@@ -101,7 +101,7 @@ class Encoder:
     def _cuts(self, texts: Texts) -> np.ndarray:
         """For every byte, and the end: whether a segment begins there, apart from texts beginning or ending."""
         is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[:-2] = _IS_SPACE.take(texts.data[:-1]) & self._begins_word.take(texts.data[1:])
+        is_cut[:-2] = _IS_SPACE[texts.data[:-1]] & self._begins_word[texts.data[1:]]
         is_cut[texts.offsets[1:] - 1] = False
         return is_cut
 
