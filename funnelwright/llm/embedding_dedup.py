@@ -2,7 +2,10 @@
 
 Each hash table projects the unit vectors at random onto blocks of eight dimensions and takes the nearest point of
 E8, whose cells are rounder than cubes and so part fewer close pairs. A vector lives in that cell, and also visits the
-neighbouring cells that it comes closest to. Residents are compared with everyone present by their exact cosine.
+neighbouring cells that it comes closest to. Residents are compared with everyone present.
+
+The cells are searched twice. First they hold only short sign sketches, which rule out the many vectors that are close
+to nothing. The others are then sent to their cells in full and verified by their exact cosine.
 
 A pair counts only in the first cell in which it meets. Tasks can therefore return link counts and one link per vector
 instead of all pairs.
@@ -12,7 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.llm.support.batches import scramble
+from funnelwright.llm.support.batches import Texts, scramble
 from funnelwright.llm.support.components import connected_components, local_components
 from funnelwright.llm.support.tiles import compare_in_tiles
 from funnelwright.operators.joins import union_all
@@ -35,6 +38,7 @@ E8_ROOTS = np.array(
 VECTORS_PER_CELL = 1000
 _MIN_CELLS, _MAX_CELLS_PER_BLOCK = 100, 4000
 _TRIAL_PAIRS = 4000
+_SKETCH_BITS = 256
 _VALUES_AT_ONCE = 1 << 20
 # The low bits of a cell's key say which table it belongs to.
 _TABLE_MASK = (1 << 12) - 1
@@ -77,7 +81,7 @@ class LatticeHash:
         cells = max(_MIN_CELLS, vectors / VECTORS_PER_CELL)
         blocks = math.ceil(math.log(cells, _MAX_CELLS_PER_BLOCK))
         # Two unrelated vectors share the cell of one block with a chance of about (width² / 4π)⁴.
-        one_table = cls(1, blocks, math.sqrt(4 * math.pi) / cells ** (1 / 8 / blocks), probes=2 * blocks)
+        one_table = cls(1, blocks, math.sqrt(4 * math.pi) / cells ** (1 / 8 / blocks))
         random = np.random.default_rng(one_table.seed)
         points = random.uniform(0, 2, (_TRIAL_PAIRS, 1, blocks, 8))
         partners = points + random.normal(0, math.sqrt(2 - 2 * threshold) / one_table.width, points.shape)
@@ -127,15 +131,52 @@ def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _cell_keys(vector: str, hashing: LatticeHash) -> Column:
+def _present_in_cells(vectors: DataFrame, hashing: LatticeHash, *carried: str) -> DataFrame:
+    """Each vector's id and ``carried`` columns once for every cell, or ``group``, that it lives in or visits."""
+
     @F.arrow_udf("array<long>")
-    def lattice_cells(vectors: pa.Array) -> pa.Array:
-        keys = np.empty((len(vectors), hashing.tables, hashing.probes + 1), np.int64)
-        for rows, units in _units_by_length(vectors):
+    def lattice_cells(column: pa.Array) -> pa.Array:
+        keys = np.empty((len(column), hashing.tables, hashing.probes + 1), np.int64)
+        for rows, units in _units_by_length(column):
             keys[rows] = hashing.cells(units)
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys[0].size, keys.ravel())
 
-    return lattice_cells(vector)
+    hashed = vectors.select("id", *carried, F.posexplode(lattice_cells("vector")).alias("place", "group"))
+    return hashed.withColumn("is_resident", F.col("place") % (hashing.probes + 1) == 0).drop("place")
+
+
+def _sketch(vector: str) -> Column:
+    """One bit for each of some random planes: on which side the vector lies."""
+
+    @F.arrow_udf("binary")
+    def sign_sketch(column: pa.Array) -> pa.Array:
+        sides = np.empty((len(column), _SKETCH_BITS), bool)
+        for rows, units in _units_by_length(column):
+            sides[rows] = units @ np.random.default_rng(0).normal(size=(units.shape[1], _SKETCH_BITS)) > 0
+        return Texts(np.packbits(sides), np.arange(len(sides) + 1) * (_SKETCH_BITS // 8)).to_arrow().cast(pa.binary())
+
+    return sign_sketch(vector)
+
+
+def _max_differing_bits(threshold: float, risk: float) -> int:
+    """The sketches of a pair at the threshold differ in more bits only with the chance ``risk``."""
+    parted, bits = math.acos(threshold) / math.pi, _SKETCH_BITS
+    chances = (math.comb(bits, count) * parted**count * (1 - parted) ** (bits - count) for count in range(bits + 1))
+    return sum(total < 1 - risk for total in accumulate(chances))
+
+
+def _suspects_in_tile(tile: pa.RecordBatch, max_bits: int) -> pa.RecordBatch:
+    """The ids in all pairs of a resident and another row whose sketches are close."""
+    words = Texts.of(tile["sketch"]).data.view(np.uint64).reshape(len(tile), -1).T.copy()
+    residents = np.flatnonzero(tile["is_resident"].to_numpy(zero_copy_only=False))
+    is_suspect, step = np.zeros(len(tile), bool), 1 + _VALUES_AT_ONCE // words.nbytes
+    for start in range(0, len(residents), step):
+        block = residents[start : start + step]
+        is_close = np.bitwise_count(words[:, block, None] ^ words[:, None]).sum(axis=0, dtype=np.uint16) <= max_bits
+        is_close[np.arange(len(block)), block] = False
+        is_suspect[block] |= is_close.any(axis=1)
+        is_suspect |= is_close.any(axis=0)
+    return pa.record_batch({"id": tile["id"].filter(is_suspect)})
 
 
 def _links_in_tile(tile: pa.RecordBatch, hashing: LatticeHash, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
@@ -190,6 +231,19 @@ def _summarise_tile(tile: pa.RecordBatch, hashing: LatticeHash, threshold: float
     return pa.record_batch({"id": ids[linked], "parent": parents[linked], "links": links[linked]})
 
 
+def _search(distinct: DataFrame, threshold: float, recall: float, tile_rows: int, scratch: Scratch) -> DataFrame:
+    """What ``_summarise_tile`` finds in all cells of some distinct vectors."""
+    hashing = LatticeHash.sized_for(distinct.count(), threshold, recall)
+    sketches = _present_in_cells(distinct.withColumn("sketch", _sketch("vector")), hashing, "sketch")
+    sieve = partial(_suspects_in_tile, max_bits=_max_differing_bits(threshold, risk=(1 - recall) / 100))
+    suspects = compare_in_tiles(sketches, sieve, "id long", tile_rows, scratch)
+    suspects = scratch.materialize(suspects.distinct(), "suspect-ids")
+    suspects = scratch.materialize(distinct.join(suspects, "id", "left_semi"), "suspects")
+    vectors = _present_in_cells(suspects, hashing, "vector", "copies")
+    verify = partial(_summarise_tile, hashing=hashing, threshold=threshold)
+    return compare_in_tiles(vectors, verify, "id long, parent long, links long", tile_rows, scratch)
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.95,
@@ -213,21 +267,15 @@ def near_duplicate_vectors(
     rows = embeddings.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     is_usable = F.coalesce(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0), F.lit(False))
-    usable = rows.where(is_usable).withColumn("digest", F.xxhash64("vector"))
+    # Equal vectors find each other by 128 bits of hash, so that no vector has to travel for that.
+    usable = rows.where(is_usable).withColumns({"hash": F.xxhash64("vector"), "check": F.xxhash64(F.lit(1), "vector")})
     with Scratch(embeddings.sparkSession, "lattice") as scratch:
-        distinct = usable.groupBy("digest", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        distinct = usable.groupBy("hash", "check", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         distinct = scratch.materialize(distinct, "distinct")
-        hashing = LatticeHash.sized_for(distinct.count(), threshold, recall)
-        hashed = distinct.select("*", F.posexplode(_cell_keys("vector", hashing)).alias("place", "group"))
-        is_resident = F.col("place") % (hashing.probes + 1) == 0
-        present = hashed.select("group", "id", "copies", "vector", is_resident.alias("is_resident"))
-        summarise = partial(_summarise_tile, hashing=hashing, threshold=threshold)
-        near = compare_in_tiles(present, summarise, "id long, parent long, links long", tile_rows, scratch)
-        near = scratch.materialize(near, "near")
-
+        near = scratch.materialize(_search(distinct, threshold, recall, tile_rows, scratch), "near")
         counted = distinct.join(near.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        firsts = counted.selectExpr("digest", "vector", "id AS parent", "coalesce(links, 0) + copies - 1 AS links")
-        members = lookup(usable, firsts, HotKeys.find(usable, "digest"), "inner", ["vector"], spread_by=["id"])
+        firsts = counted.selectExpr("hash", "check", "id AS parent", "coalesce(links, 0) + copies - 1 AS links")
+        members = lookup(usable.drop("vector"), firsts, HotKeys.find(usable, "hash"), "inner", also_on=["check"])
         members = scratch.materialize(members.select("id", "parent", "links"), "members")
         components = connected_components(near.union(members).select("id", "parent"), scratch)
         everything = union_all([members.drop("parent"), rows.where(~is_usable).select("id")])

@@ -4,6 +4,7 @@ A crowded group is cut into slices, and every two slices, and every slice alone,
 then belongs to exactly one tile, and no task holds more than one tile at a time. Any other group is a single tile.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -51,7 +52,7 @@ def compare_in_tiles(
     """
     sizes = members.groupBy("group").count().where(F.col("count") > tile_rows)
     slices = F.ceil(2 * F.col("count") / tile_rows).cast("int")
-    crowded = scratch.materialize(sizes.select("group", slices.alias("slices")), "crowded")
+    crowded = scratch.materialize(sizes.select("group", slices.alias("slices")), f"crowded-{uuid.uuid4().hex}")
     if crowded.count() <= _MAX_BROADCAST_GROUPS:
         sized = members.join(F.broadcast(crowded), "group", "left")
     else:
