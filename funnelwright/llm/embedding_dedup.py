@@ -39,6 +39,7 @@ VECTORS_PER_CELL = 1000
 _MIN_CELLS, _MAX_CELLS_PER_BLOCK = 100, 4000
 _TRIAL_PAIRS = 4000
 _SKETCH_BITS = 256
+_MIN_TILE_ROWS = 200
 _VALUES_AT_ONCE = 1 << 20
 # The low bits of a cell's key say which table it belongs to.
 _TABLE_MASK = (1 << 12) - 1
@@ -241,7 +242,7 @@ def _search(distinct: DataFrame, threshold: float, recall: float, tile_rows: int
     suspects = scratch.materialize(distinct.join(suspects, "id", "left_semi"), "suspects")
     vectors = _present_in_cells(suspects, hashing, "vector", "copies")
     verify = partial(_summarise_tile, hashing=hashing, threshold=threshold)
-    return compare_in_tiles(vectors, verify, "id long, parent long, links long", tile_rows, scratch)
+    return compare_in_tiles(vectors, verify, "id long, parent long, links long", tile_rows, scratch, _MIN_TILE_ROWS)
 
 
 def near_duplicate_vectors(

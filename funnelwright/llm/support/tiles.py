@@ -4,6 +4,7 @@ A crowded group is cut into slices, and every two slices, and every slice alone,
 then belongs to exactly one tile, and no task holds more than one tile at a time. Any other group is a single tile.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.operators.skew import HotKeys, lookup
+from funnelwright.session import shuffle_partitions
 from funnelwright.storage.scratch import Scratch
 
 _TILE = ("group", "low_slice", "high_slice")
@@ -43,16 +45,24 @@ def compare_in_tiles(
     returns: str,
     tile_rows: int,
     scratch: Scratch,
+    min_tile_rows: int | None = None,
 ) -> DataFrame:
     """Call ``compare`` on each tile of two or more rows, which has about ``tile_rows`` rows at most.
 
     ``members`` has the bigint columns ``group`` and ``id`` and is read twice. A tile's rows come ordered by id,
     with the added columns ``slice``, ``low_slice`` and ``high_slice``. Where the last two differ, only pairs of
     different slices belong to the tile.
+
+    Where a few groups hold most pairs, tiles shrink towards ``min_tile_rows`` until every partition has its share.
     """
-    sizes = members.groupBy("group").count().where(F.col("count") > tile_rows)
+    least = min(min_tile_rows or tile_rows, tile_rows)
+    large = members.groupBy("group").count().where(F.col("count") > least)
+    large = scratch.materialize(large, f"large-groups-{uuid.uuid4().hex}")
+    if least < tile_rows:
+        pairs = large.agg(F.sum(F.pow("count", 2))).first()[0] or 0
+        tile_rows = min(max(math.sqrt(pairs / shuffle_partitions(members.sparkSession)), least), tile_rows)
     slices = F.ceil(2 * F.col("count") / tile_rows).cast("int")
-    crowded = scratch.materialize(sizes.select("group", slices.alias("slices")), f"crowded-{uuid.uuid4().hex}")
+    crowded = large.where(F.col("count") > tile_rows).select("group", slices.alias("slices"))
     if crowded.count() <= _MAX_BROADCAST_GROUPS:
         sized = members.join(F.broadcast(crowded), "group", "left")
     else:
