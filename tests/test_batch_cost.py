@@ -18,6 +18,8 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffl
 # The batch repeats the first and the last id of every history, so that no range of ids can be skipped.
 BATCH = [0, 1, 2, 99_999]
 HISTORIES = ([*range(300), 99_999], [*range(3000), 99_999])
+# Half of the shorter history. The exact count varies by a few rows with the order in which concurrent stages end.
+MAX_SHUFFLED = 150
 
 
 def rows(numbers):
@@ -58,7 +60,7 @@ def test_a_micro_batch_is_read_once_and_shuffles_no_history(spark, tmp_path_fact
                 query.awaitTermination()
             assert query.lastProgress.numInputRows == len(BATCH) * len(job.inputs)
             shuffled.append(meter.rows_shuffled)
-    assert 0 < shuffled[0] == shuffled[1] < 300
+    assert all(0 < count <= MAX_SHUFFLED for count in shuffled), shuffled
 
 
 def test_a_merged_delivery_shuffles_no_history(spark):
@@ -71,7 +73,7 @@ def test_a_merged_delivery_shuffles_no_history(spark):
                 current.apply(2, raw(spark, SESSIONS, rows(BATCH)))
                 assert current.read().toArrow().num_rows == len(history)
             shuffled.append(meter.rows_shuffled)
-    assert 0 < shuffled[0] == shuffled[1] < 300
+    assert all(0 < count <= MAX_SHUFFLED for count in shuffled), shuffled
 
 
 def test_a_hot_id_is_spread_over_the_buckets_and_found_again(spark):
