@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.llm.support.batches import (
@@ -34,6 +34,7 @@ BITS_PER_DIMENSION = 9
 # that is 52, which a double holds exactly.
 _TIE_BITS = 16
 _SAMPLES_PER_RANGE = 16
+_SEQUENCES_PER_COARSE_CUT = 128
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -85,20 +86,22 @@ def _range_bounds(encoded: DataFrame) -> list[float]:
     return sorted({-math.inf, 0.0, *np.sort(sample["place"].to_numpy())[::_SAMPLES_PER_RANGE].tolist(), math.inf})
 
 
-def _cut(placed: DataFrame, length: int, id_bytes: int) -> DataFrame:
-    """Cut documents whose ``position`` in the stream of all tokens is known at the ends of the sequences."""
-    # Measuring the ids here makes Spark fetch them once per document, rather than once per piece.
-    sequences = f"sequence(position DIV {length}, (position + length(ids) DIV {id_bytes} - 1) DIV {length})"
-    spread = placed.selectExpr("*", f"explode_outer({sequences}) AS sequence_id")
-    return spread.selectExpr(
-        "doc_id",
-        f"greatest(sequence_id * {length} - position, 0) AS start",
-        f"least((sequence_id + 1) * {length} - position, doc_tokens) - start AS length",
-        f"substr(ids, start * {id_bytes} + 1, length * {id_bytes}) AS ids",
-        "doc_tokens",
-        "sequence_id",
-        f"(position + start) % {length} AS offset",
-    )
+def _cut(pieces: DataFrame, every: int, id_bytes: int) -> DataFrame:
+    """Cut pieces wherever their ``position`` in the stream of all tokens passes a multiple of ``every``."""
+    position, end = F.col("position"), F.col("position") + F.col("length")
+
+    def part(multiple: Column) -> Column:
+        skipped = F.greatest(multiple - position, F.lit(0))
+        length = F.least(multiple + every, end) - position - skipped
+        return F.struct(
+            (F.col("start") + skipped).alias("start"),
+            length.alias("length"),
+            F.substr("ids", skipped * id_bytes + 1, length * id_bytes).alias("ids"),
+            (position + skipped).alias("position"),
+        )
+
+    multiples = F.sequence(position - position % every, end - 1, F.lit(every))
+    return pieces.select("doc_id", "doc_tokens", F.inline(F.transform(multiples, part)))
 
 
 def pack(
@@ -132,7 +135,12 @@ def pack(
     placed = with_total_before(
         ranged.transform(encoded), "position", F.col("doc_tokens"), "range", ["place", "doc_id", "ids"]
     )
-    return _cut(placed, length, encoder.id_type.itemsize)
+    pieces = placed.withColumns({"start": F.lit(0), "length": F.col("doc_tokens")})
+    # Spark copies all of a row's ids for each part that it takes, so long documents are first cut coarsely.
+    for every in (_SEQUENCES_PER_COARSE_CUT * length, length):
+        pieces = _cut(pieces, every, encoder.id_type.itemsize)
+    in_sequence = f"position DIV {length} AS sequence_id", f"position % {length} AS offset"
+    return pieces.selectExpr("doc_id", "start", "length", "ids", "doc_tokens", *in_sequence)
 
 
 def assemble_sequences(pieces: DataFrame, encoder: Encoder, length: int = 1024, pad_id: int = 0) -> DataFrame:
