@@ -21,10 +21,11 @@ from funnelwright.storage.scratch import Scratch
 
 FEATURE_BITS = 22
 _FOLDS = 3
-_MAX_EPOCHS = 30
 _TOLERANCE = 0.05
-# An n-gram of fewer training texts than this says more about those texts than about quality.
-_MIN_TEXTS = 3
+_PSEUDO_COUNT = 4
+# About the length of a text's feature vector. With less, common words would stand in for the bias and short texts,
+# which lack them, would look bad.
+BIAS_FEATURE = 20
 
 _SPACE, _PUNCTUATION, _LOWER, _UPPER, _DIGIT = range(5)
 _BYTE_KINDS = np.full(256, _PUNCTUATION, np.uint8)
@@ -92,22 +93,28 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def log_count_ratios(texts: list[np.ndarray], signs: np.ndarray, features: int) -> np.ndarray:
-    """For each feature, the log of its smoothed share among the good texts' features over that among the bad ones'."""
-    good, bad = np.ones((2, features))
+    """For each feature, the log of its smoothed share among the good texts' features over that among the bad ones'.
+
+    The classes split the pseudo-count by their sizes, so that rare features don't lean towards the smaller class.
+    """
+    good_share = ((signs > 0).sum() + 1) / (len(signs) + 2)
+    good, bad = (np.full(features, _PSEUDO_COUNT * share) for share in (good_share, 1 - good_share))
     for text, sign in zip(texts, signs, strict=True):
         (good if sign > 0 else bad)[text] += 1
     return np.log(good / good.sum() / (bad / bad.sum()))
 
 
-def fit_hinge(texts: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Dual coordinate descent on indicators scaled by ``ratios``, with a constant feature for the bias.
+def fit_hinge(
+    texts: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, cost: float, max_epochs: int = 30
+) -> tuple[np.ndarray, float]:
+    """Dual coordinate descent on indicators scaled by ``ratios``, and on a constant ``BIAS_FEATURE``.
 
     Returns the weights with the scaling folded in, so that a margin is a plain sum, and the bias.
     """
     squares, weights, bias = ratios**2, np.zeros(len(ratios)), 0.0
-    curvatures, duals = [1 + squares[text].sum() for text in texts], [0.0] * len(texts)
+    curvatures, duals = [BIAS_FEATURE**2 + squares[text].sum() for text in texts], [0.0] * len(texts)
     random = np.random.default_rng(0)
-    for _ in range(_MAX_EPOCHS):
+    for _ in range(max_epochs):
         largest_move = 0.0
         for row in random.permutation(len(texts)).tolist():
             text, sign = texts[row], signs[row]
@@ -115,7 +122,7 @@ def fit_hinge(texts: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, co
             if step := min(max(duals[row] - slope / curvatures[row], 0.0), cost) - duals[row]:
                 duals[row] += step
                 weights[text] += step * sign * squares[text]
-                bias += step * sign
+                bias += step * sign * BIAS_FEATURE**2
                 largest_move = max(largest_move, abs(step) * curvatures[row])
         if largest_move < _TOLERANCE:
             break
@@ -123,30 +130,27 @@ def fit_hinge(texts: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, co
 
 
 def _calibrate(margins: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Slope and intercept of the log-odds by Newton's method, drawn slightly towards the margins themselves."""
-    inputs, prior = np.column_stack([margins, np.ones(len(margins))]), np.array([1.0, 0.0])
+    """Slope and intercept of the log-odds by Newton's method.
+
+    A prior, under which a text on the margin is 98% certain, keeps them steady where few texts are labelled.
+    """
+    inputs, prior = np.column_stack([margins, np.ones(len(margins))]), np.array([4.0, 0.0])
     line = np.zeros(2)
     for _ in range(50):
         chances = _logistic(inputs @ line)
-        gradient = inputs.T @ (chances - (signs > 0)) + 0.1 * (line - prior)
-        line -= np.linalg.solve(inputs.T * (chances * (1 - chances)) @ inputs + 0.1 * np.eye(2), gradient)
+        gradient = inputs.T @ (chances - (signs > 0)) + line - prior
+        line -= np.linalg.solve(inputs.T * (chances * (1 - chances)) @ inputs + np.eye(2), gradient)
     return line if line[0] > 0 else prior
 
 
-def _fit(sample: list[np.ndarray], signs: np.ndarray, cost: float) -> QualityModel:
+def _fit(texts: list[np.ndarray], signs: np.ndarray, cost: float) -> QualityModel:
     good = int((signs > 0).sum())
     if good in (0, len(signs)):
         return QualityModel(np.empty(0, int), np.empty(0), math.log((good + 1) / (len(signs) - good + 1)))
-    frequency = np.zeros(1 << FEATURE_BITS, np.int32)
-    for text in sample:
-        frequency[text] += 1
-    is_known = frequency >= min(_MIN_TEXTS, good, len(signs) - good)
-    features, numbers = np.flatnonzero(is_known), np.cumsum(is_known, dtype=np.int32) - 1
-    texts = [numbers[text[is_known[text]]] for text in sample]
 
     def fit_on(rows: np.ndarray) -> tuple[np.ndarray, float]:
         chosen = [texts[row] for row in rows]
-        return fit_hinge(chosen, signs[rows], log_count_ratios(chosen, signs[rows], len(features)), cost)
+        return fit_hinge(chosen, signs[rows], log_count_ratios(chosen, signs[rows], 1 << FEATURE_BITS), cost)
 
     rows, margins = np.argsort(signs, kind="stable"), np.zeros(len(signs))
     for fold in range(_FOLDS):
@@ -155,7 +159,7 @@ def _fit(sample: list[np.ndarray], signs: np.ndarray, cost: float) -> QualityMod
         margins[unseen] = [weights[texts[row]].sum() + bias for row in unseen]
     (weights, bias), (slope, intercept) = fit_on(rows), _calibrate(margins, signs)
     used = np.flatnonzero(weights)
-    return QualityModel(features[used], (slope * weights[used]).astype(np.float32), slope * bias + intercept)
+    return QualityModel(used, (slope * weights[used]).astype(np.float32), slope * bias + intercept)
 
 
 def _feature_lists(texts: Texts) -> pa.Array:
@@ -168,7 +172,7 @@ def fit_quality_model(
     labels: DataFrame,
     max_documents: int = 20_000,
     max_ngrams: int = 10_000_000,
-    cost: float = 1.0,
+    cost: float = 0.01,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",

@@ -5,7 +5,14 @@ import pyarrow as pa
 import pytest
 
 from funnelwright.llm import jobs
-from funnelwright.llm.quality import fit_hinge, fit_quality_model, log_count_ratios, ngram_features, score_quality
+from funnelwright.llm.quality import (
+    BIAS_FEATURE,
+    fit_hinge,
+    fit_quality_model,
+    log_count_ratios,
+    ngram_features,
+    score_quality,
+)
 from funnelwright.llm.support.batches import Texts
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashes
 
@@ -46,23 +53,23 @@ def test_features_belong_to_a_text_and_not_to_its_batch():
 
 def test_log_count_ratios_by_hand():
     ratios = log_count_ratios([np.array([0, 1]), np.array([0]), np.array([2])], np.array([1, 1, -1]), 3)
-    assert ratios == pytest.approx(np.log([(3 / 6) / (1 / 4), (2 / 6) / (1 / 4), (1 / 6) / (2 / 4)]))
+    assert ratios == pytest.approx(np.log(np.array([4.4 / 1.6, 3.4 / 1.6, 2.4 / 2.6]) * 5.8 / 10.2))
 
 
 def test_coordinate_descent_reaches_the_minimum_that_gradient_descent_finds():
     random = np.random.default_rng(0)
     present, ratios = random.random((200, 12)) < 0.3, random.normal(size=12)
-    inputs = np.column_stack([present * ratios, np.ones(200)])
-    signs = np.sign(inputs @ random.normal(size=13) + random.normal(0, 0.5, 200))
+    inputs = np.column_stack([present * ratios, np.full(200, BIAS_FEATURE)])
+    signs = np.sign(inputs[:, :12] @ random.normal(size=12) + random.normal(0.5, 0.5, 200))
 
     def objective(weights: np.ndarray) -> float:
         return weights @ weights / 2 + 0.1 * np.maximum(1 - signs * (inputs @ weights), 0).sum()
 
     plain = np.zeros(13)
-    for step in range(1, 5000):
+    for step in range(1, 100_000):
         plain -= (plain - 0.1 * (signs * (signs * (inputs @ plain) < 1)) @ inputs) / step
-    weights, bias = fit_hinge([np.flatnonzero(row) for row in present], signs, ratios, cost=0.1)
-    assert objective(np.append(weights / ratios, bias)) == pytest.approx(objective(plain), rel=0.02)
+    weights, bias = fit_hinge([np.flatnonzero(row) for row in present], signs, ratios, cost=0.1, max_epochs=2000)
+    assert objective(np.append(weights / ratios, bias / BIAS_FEATURE)) == pytest.approx(objective(plain), rel=0.02)
 
 
 def test_odd_rows_in_training_and_scoring(spark, training):
