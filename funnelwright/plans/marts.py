@@ -108,7 +108,8 @@ def bucketed_funnel_conversion(spark: SparkSession, data_dir: str, target: str |
     """Keep a copy of the sources that is bucketed by session id, and compute the weekly funnel from it.
 
     The copy is made again only when the sources' files have changed. Given ``<target>/by_session`` as their data
-    folder, ``funnel_events``, ``funnel_conversion`` and ``build_all_models`` join without a shuffle.
+    folder, ``funnel_events``, ``funnel_conversion`` and ``build_all_models`` shuffle only the rows of hot ids. If there
+    are none, the other jobs that join on the session id need no shuffle for it either.
     """
     data, folder = Dataset(spark, data_dir), Warehouse(spark, target).path(Layer.BY_SESSION)
     by_session.write_copy(data.raw_sources(), by_session.digest_of(spark, map(data.location, SOURCES)), folder)

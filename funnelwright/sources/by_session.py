@@ -14,15 +14,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.declarations import CONTACTS, SESSIONS, Source
-from funnelwright.operators.funnel import Traffic
 from funnelwright.operators.skew import HotKeys
-from funnelwright.operators.staging import stage
 from funnelwright.session import run_together
 from funnelwright.storage.buckets import Buckets
 from funnelwright.storage.files import Files
 
 _KEY = "session_id"
-_JOINED = (SESSIONS, CONTACTS)
+JOINED = (SESSIONS, CONTACTS)
 # Written last. It holds a digest of the files that the copy was made from.
 _COMPLETE = "_COPY_OF"
 
@@ -51,12 +49,12 @@ def write_copy(tables: Mapping[Source, DataFrame], digest: str, folder: str) ->
     begun = [int(path.rpartition("/")[2]) for path in files.glob(f"{folder}/[0-9]*")]
     copy = f"{folder}/{1 + max(begun, default=0):08d}"
     buckets = Buckets.of_folder(spark, copy, _KEY)
-    in_sessions, in_contacts = HotKeys.find_each(*[(tables[source], _KEY) for source in _JOINED])
+    in_sessions, in_contacts = HotKeys.find_each(*[(tables[source], _KEY) for source in JOINED])
     hot = HotKeys(_KEY, {**in_sessions.slices, **in_contacts.slices})
     writes = []
     for source, rows in tables.items():
         path = f"{copy}/{source.name}.parquet"
-        if source not in _JOINED:
+        if source not in JOINED:
             writes.append(partial(rows.write.parquet, path))
             continue
         writes.append(partial(buckets.write, rows.where(hot.slice_count() == 1), f"{path}/ids=common"))
@@ -66,17 +64,10 @@ def write_copy(tables: Mapping[Source, DataFrame], digest: str, folder: str) ->
     files.write_text(f"{copy}/{_COMPLETE}", digest)
 
 
-def read_traffic(spark: SparkSession, copy: str) -> list[Traffic]:
-    """The staged sessions and requests of a copy: those of the common ids, then those of the hot ones, if any."""
-    buckets = Buckets.of_folder(spark, copy, _KEY)
-
-    def common(source: Source) -> DataFrame:
-        return stage(buckets.read(spark, source.schema, f"{copy}/{source.name}.parquet/ids=common"), source)
-
-    def hot(source: Source) -> DataFrame:
-        return stage(spark.read.parquet(f"{copy}/{source.name}.parquet/ids=hot"), source)
-
-    parts = [Traffic(*map(common, _JOINED), may_have_hot_ids=False)]
-    if Files(spark, copy).exists(f"{copy}/{SESSIONS.name}.parquet/ids=hot"):
-        parts.append(Traffic(*map(hot, _JOINED)))
+def read_parts(spark: SparkSession, copy: str, source: Source) -> list[DataFrame]:
+    """The raw sessions or requests of a copy: the bucketed rows, then those of the hot ids if there are any."""
+    folder = f"{copy}/{source.name}.parquet"
+    parts = [Buckets.of_folder(spark, copy, _KEY).read(spark, source.schema, f"{folder}/ids=common")]
+    if Files(spark, copy).exists(f"{folder}/ids=hot"):
+        parts.append(spark.read.parquet(f"{folder}/ids=hot"))
     return parts

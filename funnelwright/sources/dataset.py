@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUPS, SOURCES, SPEND, InputTable, Source
 from funnelwright.operators.funnel import Traffic
+from funnelwright.operators.joins import union_all
 from funnelwright.operators.staging import stage
 from funnelwright.operators.versions import current_rows
 from funnelwright.session import run_together
@@ -51,6 +52,8 @@ class Dataset:
         return self._opened[table.name]
 
     def _open(self, table: InputTable) -> DataFrame:
+        if self._bucketed_copy and table in by_session.JOINED:
+            return union_all(by_session.read_parts(self.spark, self._bucketed_copy, table))
         # Handing the schema to the reader would fill a missing column with nulls without a word.
         location = self.location(table)
         rows = self.spark.read.parquet(location)
@@ -91,9 +94,13 @@ class Dataset:
     @cached_property
     def traffic(self) -> list[Traffic]:
         """The sessions and their requests, in parts that share no session id and are joined one by one."""
-        if self._bucketed_copy:
-            return by_session.read_traffic(self.spark, self._bucketed_copy)
-        return [Traffic(self.sessions, self.contacts)]
+        if not self._bucketed_copy:
+            return [Traffic(self.sessions, self.contacts)]
+        sides = [by_session.read_parts(self.spark, self._bucketed_copy, source) for source in by_session.JOINED]
+        return [
+            Traffic(stage(sessions, SESSIONS), stage(contacts, CONTACTS), may_have_hot_ids=part > 0)
+            for part, (sessions, contacts) in enumerate(zip(*sides, strict=True))
+        ]
 
     @cached_property
     def therapists(self) -> DataFrame:

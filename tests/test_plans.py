@@ -8,7 +8,7 @@ import pytest
 
 from funnelwright.definitions import sql_definition
 from funnelwright.operators import acquisition, funnel, listings
-from funnelwright.plans import extracts, loading, marts, quality
+from funnelwright.plans import extracts, funnel_reports, loading, marts, quality
 from funnelwright.session import temporary_settings
 from funnelwright.sources.dataset import Dataset
 from tests.comparison import assert_same_rows, query
@@ -49,6 +49,8 @@ def test_funnel_events_shuffle_each_side_once_and_not_at_all_when_bucketed(spark
         assert shuffle_keys(plan_of(marts.bucketed_funnel_conversion(spark, small_data, target))) == ["channel"]
     assert [copy.name for copy in Path(target, "by_session").iterdir()] == ["00000001"]
     assert shuffle_keys(plan_of(marts.funnel_events(spark, f"{target}/by_session"))) == []
+    for job in (funnel_reports.conversion_by_page_depth, funnel_reports.funnel_by_session_cohort):
+        assert "session_id" not in shuffle_keys(plan_of(job(spark, f"{target}/by_session")))
     with Meter(spark) as meter:
         marts.build_all_models(spark, f"{target}/by_session", target)
     assert "hashpartitioning(session_id" not in meter.plans
