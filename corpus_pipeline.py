@@ -1,9 +1,14 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given. Odd rows are treated as each operator's docstring says.
+last return the columns that they were given, extra ones included. Every stage reads texts whole, however long, and
+turns an empty table into an empty one. To run them all::
+
+    spark-submit corpus_pipeline.py <folder of tables> <new folder for the pieces>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +19,23 @@ from funnelwright.llm.language_id import fit_language_model, keep_identified
 from funnelwright.llm.packing import pack
 from funnelwright.llm.simhash_dedup import drop_near_duplicates
 from funnelwright.llm.support.tokenizer import Encoder
+from funnelwright.session import get_session
 from funnelwright.storage.scratch import Scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop those without letters or without a likely language."""
+    """Learn the languages of the labelled documents, and drop those without letters or without a likely language.
+
+    Null and empty texts go. A document with a null ``lang`` is judged like any other, and so is a repeated row.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are frequent within a source. Every document stays, and ``n_chars`` follows its text."""
+    """Remove the lines that are frequent within a source. Every document stays, and ``n_chars`` follows its text.
+
+    Null sources form one site, null texts stay null, and a repeated row counts as another page.
+    """
     cleaned = remove_boilerplate(docs.select(F.struct("*").alias("row"), "source", "text"), host="source")
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -31,17 +43,26 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that SimHash links."""
+    """Keep the first document of each group that SimHash links.
+
+    Texts without words form one group. Of repeated rows one stays, and rows without an id all do.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter item whole."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter item whole.
+
+    Null and empty texts are clean. Each row is judged by its own text, whatever its id.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into the pieces of 1,024-token sequences, related documents side by side."""
+    """Cut the documents' token ids into the pieces of 1,024-token sequences, related documents side by side.
+
+    A null or empty text is one end token. Every row is packed, and documents at one place go by their ids.
+    """
     return pack(docs, Encoder())
 
 
@@ -62,3 +83,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in cleaning:
             docs = scratch.materialize(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session(), options.tables).write.parquet(options.output)
