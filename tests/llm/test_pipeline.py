@@ -1,7 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 
 def write_folder(spark, folder, rows, items):
@@ -37,3 +38,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, plai
 def test_empty_tables(spark, tmp_path):
     folder = write_folder(spark, tmp_path, documents(spark, [], lang=[], source=[]), [])
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name, rows_out", [("language_id", 10), ("line_dedup", 14), ("simhash_near_dedup", 10), ("decontamination", 14)]
+)
+def test_each_cleaning_stage_on_odd_texts_repeated_rows_and_null_ids(spark, tmp_path, name, rows_out):
+    texts, ids = [*ODD_TEXTS, "repeated", "repeated", "no id"], [*range(len(ODD_TEXTS)), 50, 50, None]
+    rows = documents(spark, texts, ids, lang=["aa", None] * 7, source=[None, "site"] * 7)
+    folder = write_folder(spark, tmp_path, rows, [None, ""])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert result.dtypes == docs.dtypes and len(result.collect()) == rows_out
