@@ -1,7 +1,9 @@
 """Measures the work that Spark does during a block of a test, from the session's own status records."""
 
+from contextlib import suppress
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +25,11 @@ class Meter:
         self.plans = "\n".join(query.physicalPlanDescription() for query in queries)
         store, jobs = self._context.statusStore(), range(self._first_job, self._context.dagScheduler().numTotalJobs())
         numbers = {number for job in jobs for number in self._as_list(store.job(job).stageIds())}
-        stages = [store.lastStageAttempt(number) for number in numbers]
+        stages = []
+        for number in numbers:
+            # A long session soon forgets the stages that it skipped, which did no work.
+            with suppress(Py4JJavaError):
+                stages.append(store.lastStageAttempt(number))
         self.rows_read = sum(stage.inputRecords() for stage in stages)
         self.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
 
