@@ -42,10 +42,12 @@ class RawLayer:
 
     def replace_files(self, parsed: DataFrame, loaded_at: datetime | None) -> None:
         """Like ``add_files``, but files that are not delivered again go. Unchanged ones keep their stamps."""
+        self._empty_if_unlisted([*self.tables.values(), self.rejected])
         self._load(parsed, loaded_at, must_be_delivered=F.lit(True), same_if=["checksum"])
 
     def replace_sources(self, parsed: DataFrame, sources: Collection[Source], loaded_at: datetime | None) -> None:
         """Replace all rows of some sources, with a new stamp even where they are unchanged, and keep the others."""
+        self._empty_if_unlisted([self.tables[source] for source in sources])
         replaced = F.col("source_table").isin([source.name for source in sources])
         self._load(parsed, loaded_at, must_be_delivered=replaced, same_if=["checksum", "loaded_at"])
 
@@ -70,7 +72,13 @@ class RawLayer:
 
         entries = run_together(self._warehouse.spark, *[partial(append, source) for source in tables])
         self.manifest.append(union_all(entries), batch)
-        republish_views(self._warehouse)
+        republish_views(self._warehouse, only_of=Layer.RAW)
+
+    def _empty_if_unlisted(self, tables: Collection[StoredTable]) -> None:
+        """Rows that were stored before there was a manifest belong to no file, so they can only go all at once."""
+        if not self.manifest.exists():
+            for table in filter(StoredTable.exists, tables):
+                table.replace(table.read().limit(0))
 
     def _begin(self) -> int:
         batch = self.manifest.last_batch() + 1
@@ -113,7 +121,7 @@ class RawLayer:
 
         run_together(self._warehouse.spark, *[partial(store, table, *part) for table, part in parts.items()])
         store(self.manifest, files.select(*csv_exports.MANIFEST_COLUMNS), "true")
-        republish_views(self._warehouse)
+        republish_views(self._warehouse, only_of=Layer.RAW)
 
 
 def _of_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:

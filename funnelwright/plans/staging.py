@@ -25,13 +25,17 @@ def publish_staging_view(data: Dataset, warehouse: Warehouse, source: Source) ->
     return staged
 
 
-def republish_views(warehouse: Warehouse) -> None:
-    """Point the views that any session has published in a warehouse at the present files of their sources."""
+def republish_views(warehouse: Warehouse, only_of: Layer | None = None) -> None:
+    """Point the views that any session has published in a warehouse at the present files of their sources.
+
+    ``only_of`` leaves out the views of anything but that layer of the warehouse itself.
+    """
     for source in SOURCES:
         if warehouse.files.exists(origin_file := _origin_file(warehouse, source)):
             folder = warehouse.files.read_text(origin_file)
             folder = warehouse.root + folder[1:] if folder.startswith("./") else folder
-            _publish(Dataset(warehouse.spark, folder), warehouse, source)
+            if only_of is None or folder == warehouse.path(only_of):
+                _publish(Dataset(warehouse.spark, folder), warehouse, source)
 
 
 def stage_source(data: Dataset, warehouse: Warehouse, source: Source) -> DataFrame:

@@ -26,6 +26,7 @@ from funnelwright.sources.deliveries import HistoryChangedError
 from funnelwright.storage.warehouse import Layer, Warehouse
 from funnelwright.streaming.jobs import stream_file_ingest, stream_session_tests
 from tests.comparison import assert_same_rows, query
+from tests.made_up import raw
 from tests.stopping import Stopped, stop_after_write
 
 HEADER = ",".join(SPEND.columns)
@@ -72,6 +73,13 @@ def test_fields_are_found_by_the_header_and_bad_lines_are_quarantined(spark, exp
     ]
 
 
+def test_a_full_load_replaces_rows_that_no_loader_wrote(spark, exports, target):
+    Warehouse(spark, target).table(Layer.RAW, SPEND.name).replace(raw(spark, SPEND, [{"spend_id": "by hand"}]))
+    (exports / SPEND.name / "a.csv").write_text(f"{HEADER}\np1,,,,\n")
+    load_export_folder(spark, str(exports), target)
+    assert [row.spend_id for row in loaded_spend(spark, target).collect()] == ["p1"]
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, exports):
     lines = [HEADER, *[f"{number},,,,{'x' * (number % 50)}" for number in range(2, 2001)]]
     (exports / SPEND.name / "large.csv").write_text("\n".join(lines))
