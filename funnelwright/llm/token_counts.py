@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from funnelwright.functions.columns import unused_name
 from funnelwright.llm.support.batches import BATCH_BYTES, Texts, map_texts
 from funnelwright.llm.support.tokenizer import ENCODING_BATCH_BYTES, Encoder
+from funnelwright.operators.skew import HotKeys, lookup
 
 SEGMENTS_PER_LEAF = 16
 # Leaves may grow by this factor through insertions before the tree is laid out anew.
@@ -215,7 +216,7 @@ def apply_edits(
             results.append(_apply(*these, encoder))
         return pa.concat_arrays(results)
 
-    joined = counted.join(per_document, id_column, "left")
+    joined = lookup(counted, per_document, HotKeys.find(counted, id_column), spread_by=[text_column])
     edited = joined.withColumn(result, edit_and_count(F.make_valid_utf8(text_column), "token_tree", listed))
     updates = {
         text_column: F.col(result)["text"],

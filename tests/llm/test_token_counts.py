@@ -5,6 +5,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from funnelwright.llm.token_counts import apply_edits, count_tokens
+from funnelwright.session import temporary_settings
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashes
 
 PIECES = [*" \n\t\xa0 'sa1.é日🙂", "  ", " the", " word", "ing", "'ll", "<|endoftext|>", "<|endof", "text|>"]
@@ -83,6 +84,16 @@ def test_odd_edits(spark, encoder, plain_ids):
     assert apply_edits(counted.limit(0), edit_table(spark, edits), encoder).count() == 0
 
 
+def test_the_rows_of_a_hot_id_are_edited_in_many_tasks(spark, encoder):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "'page ' || id AS text")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, settings):
+        edited = apply_edits(count_tokens(rows, encoder), edit_table(spark, [(0, 0, 4, "leaf")]), encoder)
+        found = edited.selectExpr("doc_id", "text", "spark_partition_id() AS task").toPandas()
+    assert len(found) == 9000 and (found.text.str.startswith("leaf") == (found.doc_id == 0)).all()
+    assert found.task.value_counts().max() < 0.25 * len(found)
+
+
 def test_a_tree_of_another_text_is_refused(spark, encoder):
     stale = count_tokens(documents(spark, ["one text"]), encoder).withColumn("text", F.lit("quite another"))
     with pytest.raises(PythonException, match="has changed"):
