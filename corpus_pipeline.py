@@ -4,7 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 last return the columns that they were given, extra ones included. Every stage reads texts whole, however long, and
 turns an empty table into an empty one. To run them all::
 
-    spark-submit corpus_pipeline.py <folder of tables> <new folder for the pieces>
+    spark-submit corpus_pipeline.py <folder of tables> <new folder for the pieces> [--work-dir <folder>]
+
+With a work folder, the same command takes a stopped run up at the stage that it had not finished.
 """
 
 import argparse
@@ -21,6 +23,7 @@ from funnelwright.llm.simhash_dedup import drop_near_duplicates
 from funnelwright.llm.support.tokenizer import Encoder
 from funnelwright.session import get_session
 from funnelwright.storage.scratch import Scratch, materialize
+from funnelwright.storage.tables import StoredTable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,9 +88,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the input files' names, sizes and times. Their contents are not read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark")])
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result below ``work_dir``, and skip the stages that are finished there.
+
+    A stage that stopped while writing is done again. Changed input files start a new run beside the old one, which
+    stays. Changed stages need a new folder.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), f"{work_dir}/input-{_input_version(spark, sf_dir)}"
+    for name, stage in STAGES:
+        result = StoredTable(spark, f"{folder}/{name}")
+        docs = result.read() if result.exists() else result.replace(stage(spark, docs, sf_dir))
+    return docs
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
-    options = parser.parse_args()
-    run(get_session(), options.tables).write.parquet(options.output)
+    parser.add_argument("--work-dir", help="a shared folder that keeps each stage's result, to resume from")
+    options, session = parser.parse_args(), get_session()
+    pieces = resume(session, options.tables, options.work_dir) if options.work_dir else run(session, options.tables)
+    pieces.write.parquet(options.output)

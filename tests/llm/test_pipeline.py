@@ -35,6 +35,33 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, plai
     assert dict(packed.collect()) == {row: len(plain_ids(text)) + 1 for row, text in enumerate(clean)}
 
 
+def test_a_stopped_run_resumes_at_its_stage_and_changed_input_starts_afresh(spark, tmp_path, monkeypatch):
+    rows = documents(spark, [prose(seed % 5, 50) for seed in range(6)], lang=["aa"] * 6, source=["site"] * 6)
+    folder, work_dir = write_folder(spark, tmp_path, rows, [prose(0, 50)]), str(tmp_path / "work")
+    called, failing = [], {"decontamination"}
+
+    def watched(name, stage):
+        def apply(*arguments):
+            called.append(name)
+            return stage(*arguments).where(F.isnull(F.assert_true(F.lit(name not in failing), "stopped")))
+
+        return name, apply
+
+    def packed_ids():
+        called.clear()
+        return {piece.doc_id for piece in corpus_pipeline.resume(spark, folder, work_dir).collect()}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
+    with pytest.raises(Exception, match="stopped"):
+        packed_ids()
+    failing.clear()
+    assert packed_ids() == {1, 2, 3, 4} and called == ["decontamination", "packing"]
+    assert packed_ids() == {1, 2, 3, 4} and not called
+    item = documents(spark, [prose(1, 50)], [1]).withColumnRenamed("doc_id", "item_id")
+    item.write.mode("append").parquet(f"{folder}/benchmark.parquet")
+    assert packed_ids() == {2, 3, 4} and len(called) == 5
+
+
 def test_empty_tables(spark, tmp_path):
     folder = write_folder(spark, tmp_path, documents(spark, [], lang=[], source=[]), [])
     assert corpus_pipeline.run(spark, folder).isEmpty()
