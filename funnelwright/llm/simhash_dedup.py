@@ -208,12 +208,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the row with the smallest id of each group of ``near_duplicate_groups``.
 
-    Of several rows with that id, the one with the first text stays. Rows without an id all stay.
+    Of several rows with that id, the one with the first text stays. Rows without an id all stay. The texts meet only
+    the ids that lose a row, so they are not shuffled as long as Spark can broadcast those.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance, id_column, text_column)
-    firsts = groups.where(F.col(id_column) == F.col("component_id")).select(id_column)
-    number = unused_name(documents, "number")
-    numbered = documents.join(firsts, id_column, "left_semi").withColumn(
-        number, F.row_number().over(Window.partitionBy(id_column).orderBy(text_column))
-    )
-    return documents.where(F.isnull(id_column)).unionByName(numbered.where(F.col(number) == 1).drop(number))
+    key, number = unused_name(documents, "id"), unused_name(documents, "number")
+    is_first = F.col(id_column) == F.col("component_id")
+    ids = groups.where(F.isnotnull(id_column)).groupBy(F.col(id_column).alias(key), is_first.alias("is_first")).count()
+    losing = materialize(ids.where("NOT is_first OR count > 1").drop("count"), "copies")
+
+    keyed = documents.withColumn(key, F.col(id_column).cast("long"))
+    meet = partial(lookup, keyed, hot=HotKeys.find(keyed, key), spread_by=[text_column])
+    kept, repeated = meet(losing, how="left_anti"), losing.where("is_first")
+    if not repeated.isEmpty():
+        by_text = Window.partitionBy(key).orderBy(text_column)
+        numbered = meet(repeated, how="left_semi").withColumn(number, F.row_number().over(by_text))
+        kept = kept.unionByName(numbered.where(F.col(number) == 1).drop(number))
+    return kept.drop(key)

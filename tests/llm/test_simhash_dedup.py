@@ -7,7 +7,8 @@ from xxhash import xxh64_intdigest
 
 from funnelwright.llm import jobs
 from funnelwright.llm.simhash_dedup import drop_near_duplicates, fingerprint_components, near_duplicate_groups
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, smallest_reachable, with_clashes
+from funnelwright.session import temporary_settings
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, plan_of, prose, smallest_reachable, with_clashes
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -65,5 +66,21 @@ def test_one_row_of_each_group_stays_also_of_a_hot_one(spark):
     assert in_order(kept, "doc_id", "_number") == [(None, "own"), (None, "own"), (3, "own"), (100, "own")]
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark):
+    rows = documents(spark, [prose(seed % 40, 30) for seed in range(50)]).select("text", "doc_id")
+    kept = drop_near_duplicates(rows)
+    assert "hashpartitioning" not in plan_of(kept) and kept.columns == rows.columns
+    assert in_order(kept, "doc_id") == [(row,) for row in range(40)]
+
+
+def test_a_hot_id_and_many_null_ids_are_spread_when_nothing_is_broadcast(spark):
+    rows = spark.range(9000).selectExpr("element_at(array(NULL, -1, id), int(id % 3) + 1) AS doc_id", "string(id) text")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, settings):
+        kept = drop_near_duplicates(rows).selectExpr("text", "spark_partition_id() AS task").toPandas()
+    assert sorted(map(int, kept.text)) == [row for row in range(9000) if row % 3 != 1 or row == 1]
+    assert kept.task.value_counts().max() < 0.3 * len(kept)
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
