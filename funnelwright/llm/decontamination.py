@@ -4,6 +4,9 @@ The benchmark's normalised word n-grams are broadcast as a set of hashes. Every
 in it during the scan, and each hit is verified word for word. Only hits are shuffled, and everything is plain
 Spark SQL.
 
+Many items may share a passage, such as an instruction. A hit therefore names no item but the whole set of items that
+hold its window, and documents that meet the same sets have their items listed only once.
+
 A word is a run of ASCII letters and digits and of any characters outside ASCII, with A-Z in lower case.
 """
 
@@ -15,14 +18,19 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.columns import unused_name
 from funnelwright.operators.joins import union_all
+from funnelwright.operators.skew import HotKeys, join_many, lookup
 from funnelwright.storage.scratch import Scratch, materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
 # Listed one by one, the characters become a lookup table in Java, which is ten times faster than testing ranges.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = rf"[^{_SEPARATORS}]+"
-# What a window takes in the broadcast tables, besides its text and its item's id.
-_BYTES_PER_WINDOW = 128
+# What a window takes in the broadcast set, and besides its text in the table that verifies hits.
+_BYTES_PER_HASH, _BYTES_PER_WORDING = 16, 160
+_MAX_MEAN_BUCKET = 32
+_MEMORY_PER_JSON_BYTE = 4
+# First words are known by so few bits, which bounds their table whatever the benchmark's vocabulary.
+_OPENING_MASK = (1 << 16) - 1
 
 
 def words_of(text: Column | str) -> Column:
@@ -34,12 +42,23 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
+def _opening(word: Column | str) -> Column:
+    return F.xxhash64(word).bitwiseAND(_OPENING_MASK)
+
+
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each item's distinct windows of ``words``. An item with fewer words is one window, unless it has none."""
+    """The ``wording`` of each item's distinct windows. An item with fewer words is one window, unless it has none."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words_of("text").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.slice("words", start, window_words))
-    return items.where(F.size("words") > 0).select("item", F.explode(windows).alias("words")).distinct()
+    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, window_words)))
+    return items.where(F.size("words") > 0).select("item", F.explode(windows).alias("wording")).distinct()
+
+
+def _ngrams(windows: DataFrame) -> DataFrame:
+    """Each ``wording`` once. ``holders`` stands for the set of items that have it, by 128 bits of hash."""
+    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(half), "item"))) for half in range(2)]
+    ngrams, words = windows.groupBy("wording").agg(F.concat_ws("-", *halves).alias("holders")), F.split("wording", " ")
+    return ngrams.withColumns({"length": F.size(words), "opening": _opening(words[0]), "hash": F.xxhash64(words)})
 
 
 def _identity(id_column: str, text_column: str) -> Column:
@@ -47,43 +66,72 @@ def _identity(id_column: str, text_column: str) -> Column:
     return F.struct(F.xxhash64(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
 
 
-def _scan(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """The verified hits of windows that are few enough to broadcast: ``(document, item, start, length)``."""
-    openings = windows.select(F.xxhash64(F.col("words")[0]).alias("opening"), F.size("words").alias("length"))
-    hashes = windows.select(F.xxhash64("words").alias("hash"))
-    wordings = windows.select(F.concat_ws(" ", "words").alias("wording"), F.size("words").alias("length"), "item")
+def _candidates(texts: DataFrame, ngrams: DataFrame, count: int) -> DataFrame:
+    """``(document, start, wording)`` wherever a text has the hash of one of about ``count`` n-grams.
+
+    The set is broadcast as short arrays of hashes, because a row for each would take five times the memory.
+    """
+    openings = ngrams.select("opening", "length").distinct()
+    bucket = F.col("hash").bitwiseAND((1 << (count // _MAX_MEAN_BUCKET).bit_length()) - 1)
+    buckets = ngrams.groupBy(bucket.alias("bucket")).agg(F.collect_list("hash").alias("hashes"))
     # The outer form keeps the optimiser from splitting each text a second time to see whether it has words.
     places = texts.select("document", "words", F.posexplode_outer("words").alias("start", "word"))
-    opened = places.withColumn("opening", F.xxhash64("word")).join(F.broadcast(openings.distinct()), "opening")
+    opened = places.withColumn("opening", _opening("word")).join(F.broadcast(openings), "opening")
     window = F.slice("words", F.col("start") + 1, F.col("length"))
-    candidates = opened.withColumn("hash", F.xxhash64(window)).join(F.broadcast(hashes), "hash", "left_semi")
-    worded = candidates.select("document", "start", F.concat_ws(" ", window).alias("wording"))
-    return worded.join(F.broadcast(wordings), "wording").drop("wording")
+    is_in_set = (bucket == F.col("bucket")) & F.array_contains("hashes", F.col("hash"))
+    found = opened.withColumn("hash", F.xxhash64(window)).join(F.broadcast(buckets), is_in_set)
+    return found.select("document", "start", F.concat_ws(" ", window).alias("wording"))
 
 
-def _findings(texts: DataFrame, benchmark: DataFrame, window_words: int, max_broadcast_bytes: int) -> DataFrame:
-    """For each contaminated ``document``: its ``items`` and ``hit_words``, the numbers of its words within hits.
+def _hits(texts: DataFrame, ngrams: DataFrame, max_broadcast_bytes: int, scratch: Scratch) -> DataFrame:
+    """The candidates that equal an n-gram word for word, with its ``length`` and ``holders``.
 
-    A benchmark beyond the size bound is split by hash into parts within it, and the corpus is scanned once per part.
+    Wordings beyond the size bound meet the candidates in a shuffle. If even the hashes exceed it, they are split into
+    parts within it, and the corpus is scanned once per part.
     """
+    count, text_bytes = ngrams.selectExpr("count(*)", "coalesce(sum(octet_length(wording)), 0)").first()
+    wordings = ngrams.select("wording", "length", "holders")
+    if text_bytes + count * (_BYTES_PER_HASH + _BYTES_PER_WORDING) <= max_broadcast_bytes:
+        return _candidates(texts, ngrams, count).join(F.broadcast(wordings), "wording")
+    parts = math.ceil(count * _BYTES_PER_HASH / max_broadcast_bytes)
+    part_of = F.shiftrightunsigned("hash", 32) % parts
+    passes = (_candidates(texts, ngrams.where(part_of == part), count // parts) for part in range(parts))
+    candidates = union_all([scratch.materialize(found, f"candidates-{part}") for part, found in enumerate(passes)])
+    return lookup(candidates, wordings, HotKeys.find(candidates, "wording"), "inner")
+
+
+def _with_items(findings: DataFrame, windows: DataFrame, ngrams: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the sorted ``items`` that each document's array of ``holders`` stands for."""
+    findings = scratch.materialize(findings.withColumn("mix", F.sha2(F.array_join("holders", ","), 256)), "findings")
+    mixes = findings.select("mix", F.explode("holders").alias("holders")).distinct()
+    examples = ngrams.groupBy("holders").agg(F.min("wording").alias("wording"))
+    members = lookup(windows, examples, HotKeys.find(windows, "wording"), "inner")
+    members = scratch.materialize(members.select("holders", "item"), "members")
+    hot_mixes, *hot_holders = HotKeys.find_each((findings, "mix"), (mixes, "holders"), (members, "holders"))
+    items = F.sort_array(F.collect_set("item")).alias("items")
+    listed = join_many(mixes, members, *hot_holders).groupBy("mix").agg(items)
+    return lookup(findings, listed, hot_mixes, spread_by=["document"]).drop("mix")
+
+
+def _findings(
+    texts: DataFrame, benchmark: DataFrame, window_words: int, max_broadcast_bytes: int, list_items: bool
+) -> DataFrame:
+    """For each contaminated ``document``: its ``n_hit``, its ``spans`` and, if asked for, its ``items``."""
     with Scratch(texts.sparkSession, "decontamination") as scratch:
         windows = scratch.materialize(benchmark_windows(benchmark, window_words), "windows")
-        size = F.octet_length(F.concat_ws(" ", "item", "words")) + _BYTES_PER_WINDOW
-        parts = math.ceil((windows.agg(F.sum(size)).first()[0] or 1) / max_broadcast_bytes)
-        found = []
-        for part in range(parts):
-            hits = _scan(texts, windows.where(F.pmod(F.xxhash64("item", "words"), F.lit(parts)) == part))
-            per_document = hits.groupBy("document").agg(
-                F.collect_set("item").alias("items"), F.collect_set(F.struct("start", "length")).alias("hits")
-            )
-            covered = F.transform("hits", lambda hit: F.sequence(hit["start"], hit["start"] + hit["length"] - 1))
-            summary = per_document.select("document", "items", F.array_distinct(F.flatten(covered)).alias("hit_words"))
-            found.append(scratch.materialize(summary, f"part-{part}"))
-        merged = [
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-            for name in ("items", "hit_words")
-        ]
-        return materialize(union_all(found).groupBy("document").agg(*merged), "contamination")
+        ngrams = scratch.materialize(_ngrams(windows), "ngrams")
+        hits = _hits(texts, ngrams, max_broadcast_bytes, scratch)
+        places = F.collect_set(F.struct("start", "length"))
+        covered = F.transform(places, lambda hit: F.sequence(hit["start"], hit["start"] + hit["length"] - 1))
+        per_document = hits.groupBy("document").agg(
+            F.sort_array(F.collect_set("holders")).alias("holders"),
+            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
+        )
+        n_hit, spans = F.size("hit_words").cast("long"), _spans(F.col("hit_words"))
+        findings = per_document.select("document", "holders", n_hit.alias("n_hit"), spans.alias("spans"))
+        if list_items:
+            findings = _with_items(findings, windows, ngrams, scratch)
+        return materialize(findings.drop("holders"), "contamination")
 
 
 def _spans(numbers: Column) -> Column:
@@ -93,6 +141,12 @@ def _spans(numbers: Column) -> Column:
     return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
 
 
+def _sized(findings: DataFrame, found: str) -> DataFrame:
+    """Keep Spark from broadcasting findings that are small only on disk, where repeated lists take no room."""
+    size = findings.agg(F.sum(F.octet_length(F.to_json(found)))).first()[0] or 0
+    return findings if size * _MEMORY_PER_JSON_BYTE <= MAX_BROADCAST_BYTES else findings.hint("merge")
+
+
 def mark_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -100,11 +154,12 @@ def mark_contamination(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    list_items: bool = True,
 ) -> DataFrame:
     """Add to each row what it shares with a benchmark of ``item_id`` and ``text``, replacing columns of these names.
 
     ``n_words`` counts its words and ``n_hit`` those inside any occurrence of a window. ``spans`` lists the runs of hit
-    words, numbered from 0, and ``items`` the ids of the items found, as sorted strings.
+    words, numbered from 0, and ``items`` the ids of the items found, as sorted strings, unless ``list_items`` is off.
 
     Null and empty texts have no words, on either side. Long texts are scanned in full. Repeated rows, and rows with
     null or repeated ids, each get the result of their own text. An item without an id contaminates but is not
@@ -115,17 +170,12 @@ def mark_contamination(
     identity = _identity(id_column, text_column)
     texts = documents.select(identity.alias("document"), words_of(text_column).alias("words"))
     key, found = unused_name(documents, "document"), unused_name(documents, "found")
-    findings = _findings(texts, benchmark, window_words, max_broadcast_bytes).select(
-        F.col("document").alias(key), F.struct("items", "hit_words").alias(found)
-    )
+    findings = _findings(texts, benchmark, window_words, max_broadcast_bytes, list_items)
+    if_clean = {"n_hit": F.lit(0), "spans": F.array()} | ({"items": F.array()} if list_items else {})
+    findings = findings.select(F.col("document").alias(key), F.struct(*if_clean).alias(found))
     n_words = F.regexp_count(F.coalesce(text_column, F.lit("")), F.lit(_WORD)).cast("long")
-    joined = documents.withColumns({key: identity, "n_words": n_words}).join(findings, key, "left")
-    hit_words = F.coalesce(F.col(found)["hit_words"], F.array())
-    results = {
-        "n_hit": F.size(hit_words).cast("long"),
-        "spans": _spans(hit_words),
-        "items": F.coalesce(F.col(found)["items"], F.array()),
-    }
+    joined = documents.withColumns({key: identity, "n_words": n_words}).join(_sized(findings, found), key, "left")
+    results = {name: F.coalesce(F.col(found)[name], value) for name, value in if_clean.items()}
     return joined.withColumns(results).drop(key, found)
 
 
@@ -145,7 +195,7 @@ def decontaminate(
     wrapped = documents.select(
         F.struct("*").alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")
     )
-    marked = mark_contamination(wrapped, benchmark, window_words)
+    marked = mark_contamination(wrapped, benchmark, window_words, list_items=False)
     if max_hit_share <= 0:
         return marked.where("n_hit = 0").select("row.*")
     # Piece 0 is what precedes the first word, and piece n + 1 is word n with the separators after it.

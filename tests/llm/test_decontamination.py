@@ -2,12 +2,14 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelwright.llm import jobs
 from funnelwright.llm.decontamination import MAX_BROADCAST_BYTES, decontaminate, mark_contamination
 from funnelwright.llm.definitions import BENCHMARK_OVERLAP_SQL
 from tests.comparison import assert_same_rows, query
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, plan_of, prose, with_clashes
+from tests.measuring import Meter
 
 
 def benchmark(spark, texts, ids=None):
@@ -36,7 +38,7 @@ def test_the_job_equals_its_definition(spark, small_data):
     assert any(found["contaminated"].to_pylist())
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 2500])
+@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 2500, 200])
 def test_against_a_plain_search_also_in_several_passes(spark, max_broadcast_bytes):
     draw = random.Random(0)
 
@@ -54,6 +56,18 @@ def test_against_a_plain_search_also_in_several_passes(spark, max_broadcast_byte
     assert in_order(marked, "doc_id", "n_words", "n_hit", "items") == expected
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 100_000])
+def test_a_passage_that_all_items_and_many_documents_share(spark, max_broadcast_bytes):
+    instruction = prose(5, 30)
+    items = benchmark(spark, [f"{instruction} q{item}" for item in range(3000)])
+    rows = documents(spark, [f"{instruction} d{row} " * 10 if row % 2 else "clean" for row in range(4000)])
+    with Meter(spark) as meter:
+        marked = mark_contamination(rows, items, max_broadcast_bytes=max_broadcast_bytes)
+        counts = in_order(marked.groupBy("n_hit", F.size("items").alias("items")).count(), "n_hit", "items", "count")
+    assert counts == [(0, 0, 2000), (300, 3000, 2000)]
+    assert "Python" not in meter.plans and "Broadcast" not in plan_of(marked)
+
+
 def test_spans_or_documents_are_removed(spark):
     items = benchmark(spark, ["what is the answer", "the answer is"])
     texts = ["> Intro. What is the ANSWER? Is it; more! the answer is.", "What is the answer", " clean; text ", None]
