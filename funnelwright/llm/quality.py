@@ -9,6 +9,7 @@ of punctuation. Shapes carry shouting, stuttering and symbol soup over to words
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.llm.support.batches import Texts, counts_per_text, map_texts, scramble, sum_runs
+from funnelwright.llm.support.batches import BATCH_BYTES, Texts, counts_per_text, map_texts, scramble, sum_runs
 from funnelwright.storage.scratch import Scratch
 
 FEATURE_BITS = 22
@@ -36,40 +37,65 @@ _BYTE_KINDS[ord("a") : ord("z") + 1] = _BYTE_KINDS[0x80:] = _LOWER
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of stretches of bytes, from one running sum over all of them."""
-    powers = np.cumprod(np.full(len(data), _BASE, np.uint64))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(powers * data, out=sums[1:])
-    inverse_powers = np.cumprod(np.full(len(data), pow(_BASE, -1, 1 << 64), np.uint64))
-    return scramble((sums[ends] - sums[starts]) * inverse_powers[starts])
-
-
-def ngram_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, end to end, and the offsets of the texts among them."""
-    kinds = _BYTE_KINDS.take(texts.data)
-    is_edge = np.diff(np.minimum(kinds, _LOWER), prepend=np.uint8(_SPACE), append=np.uint8(_SPACE)) != 0
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, block_bytes: int) -> np.ndarray:
+    """Polynomial hashes of ordered stretches of bytes, from a running sum over each block of the data."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for first in range(starts[0], ends[-1], block_bytes):
+        block = data[first : min(first + block_bytes, ends[-1])]
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(np.cumprod(np.full(len(block), _BASE, np.uint64)) * block, out=sums[1:])
+        inverse_powers = np.cumprod(np.full(len(block), pow(_BASE, -1, 1 << 64), np.uint64))
+        within = slice(np.searchsorted(ends, first, "right"), np.searchsorted(starts, first + len(block)))
+        low, high = np.maximum(starts[within] - first, 0), np.minimum(ends[within] - first, len(block))
+        terms = (sums[high] - sums[low]) * inverse_powers[low]
+        # The first stretch may go on from an earlier block.
+        terms[:1] *= np.uint64(pow(_BASE, max(first - int(starts[within.start]), 0), 1 << 64))
+        hashes[within] += terms
+    return scramble(hashes)
+
+
+def _token_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Where the tokens of a batch start and end."""
+    kinds = np.minimum(_BYTE_KINDS, _LOWER)[texts.data]
+    is_edge = np.diff(kinds, prepend=np.uint8(_SPACE), append=np.uint8(_SPACE)) != 0
     is_edge[texts.offsets] = True
-    edges = np.flatnonzero(is_edge)
-    is_token = kinds[edges[:-1]] != _SPACE
-    starts, ends = edges[:-1][is_token], edges[1:][is_token]
-    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, texts.offsets)))
+    is_in_token = kinds != _SPACE
+    return np.flatnonzero(is_edge[:-1] & is_in_token), np.flatnonzero(is_edge[1:] & is_in_token) + 1
 
-    tokens = _hash_spans(texts.data, starts, ends)
+
+def _ngrams(
+    texts: Texts, starts: np.ndarray, ends: np.ndarray, context: int, block_bytes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features of each kind in a run of tokens, and their texts. None starts at the first ``context`` tokens."""
+    owners = np.searchsorted(texts.offsets, starts, "right") - 1
+    tokens = _hash_spans(texts.data, starts, ends, block_bytes)
     is_repeat = np.zeros(len(tokens), bool)
     is_repeat[1:] = (tokens[1:] == tokens[:-1]) & (owners[1:] == owners[:-1])
-    shapes = np.where(kinds[starts] == _PUNCTUATION, tokens, 16 * kinds[starts] + 2 * kinds[ends - 1]) + is_repeat
-
-    features, holders = [], []
+    first_kinds, last_kinds = _BYTE_KINDS[texts.data[starts]], _BYTE_KINDS[texts.data[ends - 1]]
+    shapes = np.where(first_kinds == _PUNCTUATION, tokens, 16 * first_kinds + 2 * last_kinds) + is_repeat
+    tokens, shapes, owners = tokens[context:], shapes[context:], owners[context:]
     for units, length in ((tokens, 1), (tokens, 2), (shapes, 3)):
         count = max(len(units) - length + 1, 0)
         ngrams = np.full(count, length, np.uint64)
         for place in range(length):
             ngrams = (ngrams + units[place : place + count]) * np.uint64(_BASE)
         within_text = owners[:count] == owners[length - 1 :]
-        features.append(ngrams[within_text] >> np.uint64(64 - FEATURE_BITS))
-        holders.append(owners[:count][within_text])
-    distinct, _, offsets = counts_per_text(np.concatenate(features), np.concatenate(holders), len(texts))
+        yield (ngrams[within_text] >> np.uint64(64 - FEATURE_BITS)).view(np.int64), owners[:count][within_text]
+
+
+def ngram_features(texts: Texts, block_bytes: int = BATCH_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of each text, end to end, and the offsets of the texts among them.
+
+    A long text is taken in overlapping blocks. Their size bounds the working memory and changes no feature.
+    """
+    (starts, ends), block_tokens = _token_spans(texts), max(block_bytes // 4, 1)
+    distinct, offsets = np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64)
+    for first in range(0, len(starts), block_tokens):
+        # The token before a block shows whether its first one is a repeat, and two after it complete its triples.
+        block = slice(max(first - 1, 0), first + block_tokens + 2)
+        earlier = distinct, np.repeat(np.arange(len(texts)), np.diff(offsets))
+        found = _ngrams(texts, starts[block], ends[block], first - block.start, block_bytes)
+        distinct, _, offsets = counts_per_text(*map(np.concatenate, zip(earlier, *found, strict=True)), len(texts))
     return distinct, offsets
 
 

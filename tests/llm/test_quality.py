@@ -1,8 +1,11 @@
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from funnelwright.llm import jobs
 from funnelwright.llm.quality import (
@@ -51,6 +54,23 @@ def test_features_belong_to_a_text_and_not_to_its_batch():
     assert len(ngram_features(Texts.of(pa.array([" ".join(distinct)])))[0]) == 2 * len(distinct)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aaB1é.!  ", max_size=60), min_size=1, max_size=4), st.integers(1, 20))
+def test_the_size_of_the_blocks_changes_no_feature(texts, block_bytes):
+    batch = Texts.of(pa.array(texts))
+    np.testing.assert_equal(ngram_features(batch, block_bytes), ngram_features(batch))
+
+
+@pytest.mark.parametrize("passage", [prose(0, 50_000), "y" * 400_000], ids=["prose", "one word"])
+def test_a_long_text_needs_only_a_few_times_its_size(passage):
+    text = Texts.of(pa.array([passage * 40]))
+    tracemalloc.start()
+    ngram_features(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * len(text.data)
+
+
 def test_log_count_ratios_by_hand():
     ratios = log_count_ratios([np.array([0, 1]), np.array([0]), np.array([2])], np.array([1, 1, -1]), 3)
     assert ratios == pytest.approx(np.log(np.array([4.4 / 1.6, 3.4 / 1.6, 2.4 / 2.6]) * 5.8 / 10.2))
