@@ -13,7 +13,7 @@ from funnelwright.operators.joins import union_all
 from funnelwright.plans.marts import build_models
 from funnelwright.plans.quality import run_source_tests
 from funnelwright.plans.raw_layer import RawLayer
-from funnelwright.session import run_together
+from funnelwright.session import TEXT_BYTES_PER_TASK, run_together, small_tasks, temporary_settings
 from funnelwright.sources import csv_exports
 from funnelwright.sources.dataset import Dataset
 from funnelwright.storage.files import Files
@@ -57,7 +57,7 @@ def load_seed_folder(
     seeded = [source for source in SOURCES if files.exists(csv_exports.seed_file(data_dir, source))]
     if not seeded:
         raise FileNotFoundError(f"{data_dir} holds no file that is named after a source")
-    with Scratch(spark, "load") as scratch:
+    with temporary_settings(spark, small_tasks(spark, TEXT_BYTES_PER_TASK)), Scratch(spark, "load") as scratch:
         parsed = csv_exports.parse_seeds(spark, data_dir, seeded, scratch)
         raw.replace_sources(csv_exports.store(parsed, scratch), seeded, loaded_at)
     return union_all(

@@ -1,5 +1,7 @@
 """The Spark session, and small aids for running work on it."""
 
+import math
+import re
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -7,9 +9,17 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from funnelwright.storage.files import input_bytes
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+# Rows of short text take some thirty times their size in Parquet once they are sorted or hashed.
+PARQUET_BYTES_PER_TASK = 4 * 2**20
+TEXT_BYTES_PER_TASK = 32 * 2**20
+# Beyond this many tasks a stage gets larger tasks rather than more, unless the session asks for more.
+MANY_TASKS = 10_000
 
 
 def get_session() -> SparkSession:
@@ -48,6 +58,37 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def small_tasks(spark: SparkSession, task_bytes: int) -> dict[str, str]:
+    """Settings under which a task reads about ``task_bytes`` of files or of a shuffle. Lower ones stay."""
+    limits = {
+        SPLIT_BYTES: task_bytes,
+        "spark.sql.files.openCostInBytes": task_bytes // 4,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+    }
+    return {name: str(min(limit, _bytes_setting(spark, name))) for name, limit in limits.items()}
+
+
+@contextmanager
+def sized_for(*tables: DataFrame) -> Iterator[None]:
+    """Run a block with as many tasks as some Parquet tables need, so that larger input makes no task larger.
+
+    Shuffles, and the buckets of tables that begin in the block, never get fewer parts than the session sets.
+    A row group is still read by one task. Rows that are computed only after the block are not affected.
+    """
+    spark, size = tables[0].sparkSession, sum(map(input_bytes, tables))
+    least = lasting_partitions(spark)
+    most = max(least, MANY_TASKS)
+    settings = small_tasks(spark, max(PARQUET_BYTES_PER_TASK, size // most))
+    needed = math.ceil(size / int(settings[SPLIT_BYTES]))
+    with temporary_settings(spark, settings | {SHUFFLE_PARTITIONS: str(min(max(least, needed), most))}):
+        yield
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,10 +1,13 @@
 """File operations through Hadoop's file system, so that they work wherever Spark can read and write."""
 
+import posixpath
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
@@ -112,3 +115,11 @@ class Files:
         self._system.mkdirs(target.getParent())
         if not self._system.rename(self._path(path), target):
             raise OSError(f"Could not move {path} to {destination}")
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that a table is read from."""
+    total = 0
+    for folder, paths in groupby(sorted(map(unquote, rows.inputFiles())), key=posixpath.dirname):
+        total += sum(map(Files(rows.sparkSession, folder).size, paths))
+    return total

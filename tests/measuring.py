@@ -32,6 +32,17 @@ class Meter:
                 stages.append(store.lastStageAttempt(number))
         self.rows_read = sum(stage.inputRecords() for stage in stages)
         self.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+        self._stages = stages
+
+    def largest_task(self) -> int:
+        """The most rows that one task read, from files and from shuffles."""
+        store, most = self._context.statusStore(), 0
+        for stage in self._stages:
+            for task in self._as_list(store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())):
+                if task.taskMetrics().isDefined():
+                    metrics = task.taskMetrics().get()
+                    most = max(most, metrics.inputMetrics().recordsRead() + metrics.shuffleReadMetrics().recordsRead())
+        return most
 
     def _recent_queries(self) -> list:
         self._context.listenerBus().waitUntilEmpty()
