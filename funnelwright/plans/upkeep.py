@@ -16,7 +16,7 @@ from funnelwright.declarations import SESSIONS
 from funnelwright.functions.periods import week_of
 from funnelwright.operators import acquisition, changes, funnel
 from funnelwright.operators.joins import join_null_safe
-from funnelwright.operators.skew import HotKeys
+from funnelwright.operators.skew import HotKeys, with_weights
 from funnelwright.operators.staging import stage
 from funnelwright.operators.versions import current_rows
 from funnelwright.session import run_together
@@ -44,20 +44,43 @@ class SlicedHistory:
     They cannot be summed up, so the rows of a hot id are cut into slices that lie in different buckets.
     """
 
+    KEY = ("session_id", "slice")
+
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self.table = warehouse.table(Layer.STATE, name, bucket_by=["session_id", "slice"])
+        self.table = warehouse.table(Layer.STATE, name, bucket_by=self.KEY)
 
     def append(self, rows: DataFrame, batch: int) -> tuple[DataFrame, HotKeys]:
         """Store a batch. Returns its rows as stored, and the ids that have ever been sliced."""
         self.table.append(rows.withColumn("slice", HotKeys.find(rows, "session_id").one_slice(rows.columns)), batch)
-        sliced = self.table.read().where("slice > 0").groupBy("session_id").agg(F.max("slice") + 1)
-        return self.table.read_batch(batch).drop("slice"), HotKeys("session_id", dict(sliced.collect()))
+        return self.table.read_batch(batch).drop("slice"), self._sliced_ids()
 
     def lookup(self, wanted: DataFrame, hot: HotKeys, before: int) -> DataFrame | None:
         """The rows of earlier batches that have the session ids of ``wanted``."""
-        found = self.table.lookup(wanted.select("session_id").distinct().withColumn("slice", hot.every_slice()), before)
+        found = self.table.lookup(self._keys(wanted, hot), before)
         return None if found is None else found.drop("slice")
 
+    def lookup_in_batch(self, wanted: DataFrame, hot: HotKeys, batch: int) -> DataFrame:
+        """The rows of one batch that have the session ids of ``wanted``."""
+        keys = self.table.aligned(self._keys(wanted, hot).distinct())
+        return self.table.read_batch(batch).join(keys, list(self.KEY), "left_semi").drop("slice")
+
+    def without(self, visits: DataFrame, day: str, before: int) -> DataFrame:
+        """The rows of earlier batches whose session id and column ``day`` are those of none of the ``visits``."""
+        days = visits.groupBy("session_id").agg(F.collect_set(day).alias("_days"))
+        days = self.table.aligned(days.withColumn("slice", self._sliced_ids().every_slice()))
+        rows = self.table.read_before(before).join(days, list(self.KEY), "left")
+        return rows.where(f"array_contains(_days, {day}) IS NOT TRUE").drop("slice", "_days")
+
+    def _sliced_ids(self) -> HotKeys:
+        sliced = self.table.read().where("slice > 0").groupBy("session_id").agg(F.max("slice") + 1)
+        return HotKeys("session_id", dict(sliced.collect()))
+
+    @staticmethod
+    def _keys(wanted: DataFrame, hot: HotKeys) -> DataFrame:
+        """Where some ids may be stored. A hot id's rows become one before it is repeated for its slices."""
+        ids = with_weights(wanted.select("session_id"), hot, "rows")
+        return ids.select("session_id", hot.every_slice().alias("slice"))
+
 
 class CurrentSessions:
     """One up-to-date row per session. Rows stay raw, because ties between versions are decided on raw text."""

@@ -116,7 +116,11 @@ class StoredTable:
             return None
         keys, leading = wanted.select(*self._bucket_by), F.col(self._bucket_by[0])
         in_range = self._scan(stored).where(leading.between(*keys.agg(F.min(leading), F.max(leading)).first()))
-        return in_range.join(keys.distinct().hint("shuffle_hash"), self._bucket_by, "left_semi")
+        return in_range.join(self.aligned(keys.distinct()), self._bucket_by, "left_semi")
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt out like the buckets, so that a join on their key neither shuffles nor sorts the stored ones."""
+        return rows.repartition(self._buckets.count, *self._bucket_by).hint("shuffle_hash")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored. This uses up no batch number."""

@@ -10,10 +10,10 @@ from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUP_CHANGES, SIGNUP
 from funnelwright.functions.periods import week_of
 from funnelwright.operators import acquisition, changes, cohorts, funnel
 from funnelwright.operators.joins import union_all
-from funnelwright.operators.skew import HotKeys, lookup
 from funnelwright.operators.staging import stage
 from funnelwright.plans.upkeep import CurrentSignups, IncrementalFunnel, SlicedHistory
 from funnelwright.session import run_together
+from funnelwright.storage.scratch import Scratch
 from funnelwright.storage.warehouse import Layer, Warehouse
 from funnelwright.streaming.live_job import SMALL_STATE, LiveJob, for_each_batch, store_updates
 
@@ -89,19 +89,20 @@ class LiveFunnelEvents(LiveJob):
         (sessions, hot_sessions), (requests, hot_requests) = run_together(
             self.spark, partial(self.sessions.append, sessions, batch), partial(self.requests.append, matchable, batch)
         )
-        completed = [(sessions, requests)]
-        if (earlier_sessions := self.sessions.lookup(requests, hot_sessions, before=batch)) is not None:
-            earlier_requests = self.requests.lookup(sessions, hot_requests, before=batch)
-            completed += (earlier_sessions, requests), (sessions, earlier_requests)
-        pairs = (funnel.prompt_requests(*sides, hot_sessions, hot_requests, self.max_lag_days) for sides in completed)
-        self.matched.append(union_all(pairs), batch)
+        # Only the sessions that a request names leave their buckets to be paired.
+        completed = [(self.sessions.lookup(requests, hot_sessions, before=batch + 1), requests)]
+        with Scratch(self.spark, "pairs") as scratch:
+            if (waiting := self.requests.lookup(sessions, hot_requests, before=batch)) is not None:
+                waiting = scratch.materialize(waiting)
+                completed.append((self.sessions.lookup_in_batch(waiting, hot_sessions, batch), waiting))
+            hot = hot_sessions, hot_requests
+            pairs = (funnel.prompt_requests(*sides, *hot, self.max_lag_days) for sides in completed)
+            self.matched.append(union_all(pairs), batch)
 
     def finish(self) -> None:
         if self.matched.exists() and not self.unmatched.has_batch(batch := self.matched.last_batch()):
-            sessions = self.sessions.table.read_before(batch + 1).drop("slice")
-            answered = self.matched.read().select("session_id", "session_date").distinct()
-            hot = HotKeys.find(sessions, "session_id")
-            self.unmatched.replace_once(lookup(sessions, answered, hot, "left_anti", also_on=["session_date"]), batch)
+            unanswered = self.sessions.without(self.matched.read(), "session_date", before=batch + 1)
+            self.unmatched.replace_once(unanswered, batch)
 
     def result(self) -> DataFrame:
         self.finish()

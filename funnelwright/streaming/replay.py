@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.session import run_together
+from funnelwright.session import run_together, sized_for
 from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.deliveries import Deliveries, DeliveryLog
 from funnelwright.storage.files import Files
@@ -47,15 +47,16 @@ def replay(job: LiveJob, data: Dataset, batches: int = 3) -> DataFrame:
     """
     landing, tables = landing_folder(job), {table.name: data.raw(table) for table in job.inputs}
     deliveries = DeliveryLog(job.warehouse, job.name).plan(tables.values(), parts=batches)
-    with Scratch(job.spark, "outbox", parent=job.warehouse.path(Layer.STATE, job.name)) as outbox:
-        shipments = [
-            _Shipment(table, deliveries, f"{outbox.path}/{name}", f"{landing}/{name}") for name, table in tables.items()
-        ]
-        run_together(job.spark, *[shipment.pack for shipment in shipments])
-        # The last delivery is always visited: it may have landed just before a stop and still be unprocessed.
-        for number in sorted({deliveries.numbers[-1]}.union(*[shipment.due for shipment in shipments])):
-            for shipment in shipments:
-                shipment.land(number)
-            job.process(landing)
-    job.finish()
+    with sized_for(*tables.values()):
+        with Scratch(job.spark, "outbox", parent=job.warehouse.path(Layer.STATE, job.name)) as outbox:
+            shipments = [
+                _Shipment(table, deliveries, f"{outbox.path}/{name}", f"{landing}/{name}") for name, table in tables.items()
+            ]
+            run_together(job.spark, *[shipment.pack for shipment in shipments])
+            # The last delivery is always visited: it may have landed just before a stop and still be unprocessed.
+            for number in sorted({deliveries.numbers[-1]}.union(*[shipment.due for shipment in shipments])):
+                for shipment in shipments:
+                    shipment.land(number)
+                job.process(landing)
+        job.finish()
     return job.result()
