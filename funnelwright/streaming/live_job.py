@@ -10,7 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelwright.declarations import InputTable
 from funnelwright.operators.joins import union_all
-from funnelwright.session import SHUFFLE_PARTITIONS, lasting_partitions, temporary_settings
+from funnelwright.session import (
+    PARQUET_BYTES_PER_TASK,
+    SHUFFLE_PARTITIONS,
+    lasting_partitions,
+    small_tasks,
+    temporary_settings,
+)
 from funnelwright.storage.files import Files, follow_files
 from funnelwright.storage.tables import StoredTable
 from funnelwright.storage.warehouse import Layer, Warehouse
@@ -23,7 +29,7 @@ def large_state(spark: SparkSession) -> dict[str, str]:
     """Settings for state that grows with the data: on disk rather than on the heap, and in one partition per
     core unless the session asks for another number. The first run fixes that number for good."""
     store = "spark.sql.streaming.stateStore"
-    return {
+    return small_tasks(spark, PARQUET_BYTES_PER_TASK) | {
         SHUFFLE_PARTITIONS: str(lasting_partitions(spark)),
         f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
@@ -37,6 +43,7 @@ class LiveJob(ABC):
     name: ClassVar[str]
     inputs: ClassVar[tuple[InputTable, ...]]
     settings: Mapping[str, str] = {}
+    read_options: Mapping[str, int] = {}
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -58,7 +65,8 @@ class LiveJob(ABC):
         for table in self.inputs:
             folder = f"{landing}/{table.name}"
             Files(self.spark, folder).make_folder(folder)
-            streams.append(follow_files(self.spark).schema(table.schema).parquet(folder, recursiveFileLookup=True))
+            reader = follow_files(self.spark).schema(table.schema).options(**self.read_options)
+            streams.append(reader.parquet(folder, recursiveFileLookup=True))
         return streams
 
     def start(self, landing: str, every: str | None) -> list[StreamingQuery]:

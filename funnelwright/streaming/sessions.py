@@ -14,13 +14,18 @@ from funnelwright.operators.activity import merge_spells
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.staging import stage
 from funnelwright.plans.upkeep import add_to_totals
+from funnelwright.session import SHUFFLE_PARTITIONS, SPLIT_BYTES
 from funnelwright.sources.deliveries import arrival_stamp
 from funnelwright.storage.warehouse import Layer, Warehouse
 from funnelwright.streaming.live_job import SMALL_STATE, LiveJob, for_each_batch, large_state, store_updates
 
 
 class SessionDedup(LiveJob):
-    """Stages sessions as they arrive, dropping every row whose raw values have been seen before."""
+    """Stages sessions as they arrive, dropping every row whose raw values have been seen before.
+
+    A task holds its share of a micro-batch in memory, and the state cannot get more partitions later. So a large
+    load is taken in several micro-batches, each with a split's worth of files for every partition.
+    """
 
     name = "session_dedup"
     inputs = (SESSIONS,)
@@ -29,6 +34,8 @@ class SessionDedup(LiveJob):
         super().__init__(warehouse)
         self.table = warehouse.table(Layer.STAGING, "distinct_sessions")
         self.settings = large_state(self.spark)
+        batch_bytes = int(self.settings[SHUFFLE_PARTITIONS]) * int(self.settings[SPLIT_BYTES])
+        self.read_options = {"maxBytesPerTrigger": batch_bytes}
 
     def writers(self, sessions: DataFrame) -> dict[str, DataStreamWriter]:
         # dropDuplicates would shuffle all copies of a row to one task; an aggregate merges them first.

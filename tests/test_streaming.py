@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUP_CHANGES, SIGNUPS
+from funnelwright.session import temporary_settings
 from funnelwright.storage.warehouse import Warehouse
 from funnelwright.streaming.marts import LiveCohorts, LiveFunnelEvents
 from funnelwright.streaming.sessions import ActivitySpells, SessionChecks, SessionDedup, WeeklySessions
 from tests.made_up import arrow_table, raw, staged
+from tests.measuring import Meter
 
 
 @pytest.fixture
@@ -41,6 +43,20 @@ def test_a_copy_is_dropped_however_late_but_a_correction_stays(warehouse, delive
     assert deliver(job, SESSIONS, years_later, visit | {"page_views": "007"}).count() == 2
 
 
+def test_a_large_load_is_deduplicated_in_several_micro_batches(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing" / SESSIONS.name
+    folder.mkdir(parents=True)
+    for first in range(0, 2000, 500):
+        visits = [{"session_id": str(number)} for number in range(first, first + 1000)]
+        pq.write_table(arrow_table(SESSIONS, visits), folder / f"{first}.parquet")
+    small_splits = {"spark.sql.shuffle.partitions": "1", "spark.sql.files.maxPartitionBytes": "8k"}
+    with temporary_settings(spark, small_splits), Meter(spark) as meter:
+        job = SessionDedup(warehouse)
+        job.catch_up(str(folder.parent))
+    assert meter.largest_task() <= 1000
+    assert sorted(int(row.session_id) for row in job.result().collect()) == list(range(2500))
+
+
 def test_a_running_job_picks_up_loads_and_leaves_the_session_settings_alone(spark, warehouse, tmp_path):
     job = WeeklySessions(warehouse)
     queries = job.start(str(tmp_path / "landing"), every="1 second")
