@@ -12,6 +12,7 @@ from funnelwright.operators import data_tests, profiling, reconciliation
 from funnelwright.operators.acquisition import count_signups
 from funnelwright.operators.joins import union_all
 from funnelwright.operators.staging import unreadable_rows
+from funnelwright.session import sized_for
 from funnelwright.sources.dataset import Dataset
 from funnelwright.storage.scratch import materialize
 from funnelwright.storage.warehouse import Layer, Warehouse
@@ -102,7 +103,9 @@ def signups_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every source column: nulls, empty and distinct values, longest and commonest value."""
-    return profiling.column_profile(Dataset(spark, data_dir).raw_sources())
+    tables = Dataset(spark, data_dir).raw_sources()
+    with sized_for(*tables.values()):
+        return materialize(profiling.column_profile(tables), "profile")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,7 @@ def test_an_answered_day_leaves_every_slice_of_a_hot_id(spark):
     assert history.lookup_in_batch(visits, hot, 1).count() == 9000
     left = history.without(visits.where("id = 0"), "day", before=2).groupBy("day").count()
     assert dict(left.collect()) == {date(2025, 1, 2): 3000, None: 3000}
+
+
+def test_the_profile_spreads_the_distinct_values_over_tasks(measure):
+    assert measure("source_profile").largest_task() < VISITS / 2
