@@ -13,6 +13,7 @@ from funnelwright.declarations import CONTACTS, SESSIONS, SIGNUP_CHANGES, SIGNUP
 from funnelwright.operators import changes
 from funnelwright.operators.staging import stage
 from funnelwright.plans.upkeep import CurrentSessions, CurrentSignups, IncrementalCac, IncrementalFunnel
+from funnelwright.session import sized_for
 from funnelwright.sources.dataset import Dataset
 from funnelwright.sources.deliveries import DeliveryLog
 from funnelwright.storage.warehouse import Layer, Warehouse
@@ -28,8 +29,9 @@ def sessions_merge_latest(
     sessions, warehouse = Dataset(spark, data_dir).raw(SESSIONS), Warehouse(spark, target)
     current = CurrentSessions(warehouse)
     deliveries = DeliveryLog(warehouse, current.name).plan([sessions], cutoffs)
-    for number in deliveries.after(current.table.last_batch()):
-        current.apply(number, sessions.where(deliveries.holds(number)))
+    with sized_for(sessions):
+        for number in deliveries.after(current.table.last_batch()):
+            current.apply(number, sessions.where(deliveries.holds(number)))
     return current.read()
 
 
@@ -37,8 +39,10 @@ def _refresh(
     upkeep: IncrementalCac | IncrementalFunnel, tables: dict[Source, DataFrame], cutoffs: Sequence[datetime]
 ) -> DataFrame:
     deliveries = DeliveryLog(upkeep.warehouse, upkeep.name).plan(tables.values(), cutoffs)
-    for number in deliveries.after(upkeep.mart.last_batch()):
-        upkeep.apply(number, *[stage(raw.where(deliveries.holds(number)), source) for source, raw in tables.items()])
+    with sized_for(*tables.values()):
+        for number in deliveries.after(upkeep.mart.last_batch()):
+            delivered = [stage(raw.where(deliveries.holds(number)), source) for source, raw in tables.items()]
+            upkeep.apply(number, *delivered)
     return upkeep.mart.read()
 
 
@@ -62,10 +66,11 @@ def signups_upsert(spark: SparkSession, data_dir: str, target: str | None = None
     """Merge the change feed, in order of arrival, into a table of current signups."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, target)
     signups, feed = CurrentSignups(warehouse), data.raw(SIGNUP_CHANGES)
-    signups.create(data.current(SIGNUPS))
-    deliveries = DeliveryLog(warehouse, signups.name).plan([feed], parts=batches)
-    for number in deliveries.after(signups.table.last_batch()):
-        signups.apply(number, feed.where(deliveries.holds(number)))
+    with sized_for(data.raw(SIGNUPS), feed):
+        signups.create(data.current(SIGNUPS))
+        deliveries = DeliveryLog(warehouse, signups.name).plan([feed], parts=batches)
+        for number in deliveries.after(signups.table.last_batch()):
+            signups.apply(number, feed.where(deliveries.holds(number)))
     return signups.read()
 
 

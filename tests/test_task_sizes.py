@@ -62,3 +62,9 @@ def test_an_answered_day_leaves_every_slice_of_a_hot_id(spark):
 
 def test_the_profile_spreads_the_distinct_values_over_tasks(measure):
     assert measure("source_profile").largest_task() < VISITS / 2
+
+
+def test_a_large_delivery_is_merged_into_enough_buckets(measure):
+    meter = measure("sessions_merge_latest")
+    assert meter.rows_shuffled < 1.5 * VISITS
+    assert meter.largest_task() < VISITS / 2
