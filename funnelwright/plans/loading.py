@@ -13,7 +13,7 @@ from funnelwright.operators.joins import union_all
 from funnelwright.plans.marts import build_models
 from funnelwright.plans.quality import run_source_tests
 from funnelwright.plans.raw_layer import RawLayer
-from funnelwright.session import TEXT_BYTES_PER_TASK, run_together, small_tasks, temporary_settings
+from funnelwright.session import TEXT_BYTES_PER_TASK, run_together, sized_for, small_tasks, temporary_settings
 from funnelwright.sources import csv_exports
 from funnelwright.sources.dataset import Dataset
 from funnelwright.storage.files import Files
@@ -97,5 +97,7 @@ def files_to_channel_report(
         parsed = csv_exports.store(csv_exports.parse_folder(spark, data_dir, scratch), scratch)
         RawLayer(warehouse).replace_files(parsed, loaded_at)
     loaded = Dataset(spark, warehouse.path(Layer.RAW))
-    run_together(spark, partial(build_models, loaded, warehouse), partial(run_source_tests, loaded, warehouse))
+    # The tests size the session's tasks. Doing so first keeps the settings steady for the marts beside them.
+    with sized_for(*loaded.raw_sources().values()):
+        run_together(spark, partial(build_models, loaded, warehouse), partial(run_source_tests, loaded, warehouse))
     return channel_summary(loaded.signups, loaded.spend)

@@ -29,8 +29,9 @@ class SuiteResult(NamedTuple):
 
 def run_source_tests(data: Dataset, warehouse: Warehouse) -> SuiteResult:
     """Run every declared test, keep the results in the audit layer and say whether all passed."""
-    outcomes = data_tests.run_declared_tests(data.raw_sources())
-    results = warehouse.table(Layer.AUDIT, "source_tests").replace(outcomes)
+    tables = data.raw_sources()
+    with sized_for(*tables.values()):
+        results = warehouse.table(Layer.AUDIT, "source_tests").replace(data_tests.run_declared_tests(tables))
     failed = results.where("status = 'fail'").collect()
     for test in failed:
         log.info("%s fails on %s.%s: %d failures", test.test_name, test.source_table, test.column_name, test.failures)

@@ -68,3 +68,7 @@ def test_a_large_delivery_is_merged_into_enough_buckets(measure):
     meter = measure("sessions_merge_latest")
     assert meter.rows_shuffled < 1.5 * VISITS
     assert meter.largest_task() < VISITS / 2
+
+
+def test_the_source_tests_spread_the_ids_over_tasks(measure):
+    assert measure("source_test_suite").largest_task() < VISITS / 2
